@@ -1,0 +1 @@
+"""Statistical estimates and predictions, fitted on Spark."""

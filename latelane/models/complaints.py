@@ -1,0 +1,72 @@
+"""What poor reviews complain about, discovered from their text by latent Dirichlet allocation."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ELIGIBLE, percent, ratio
+from latelane.functions.parsing import parse_score
+from latelane.operators.deliveries import POOR_SCORE
+from latelane.operators.ranking import largest_first
+from latelane.session import materialize
+
+# The model's vocabulary: the commonest words that occur in more than one comment.
+VOCABULARY_SIZE = 50_000
+TERMS_SHOWN = 8
+PASSES = 15
+
+
+def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame:
+    """The distinct telling words of each poor review of an eligible order, so a rant weighs no more than a line."""
+    poor = reviews.where(f"{parse_score('review_score')} <= {POOR_SCORE} AND review_comment_message IS NOT NULL")
+    tokens = poor.selectExpr(
+        "order_id", r"array_distinct(regexp_extract_all(lower(review_comment_message), r'\p{L}{2,}+', 0)) AS tokens"
+    )
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    words = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
+    judged = words.transform(tokens).join(orders.where(ELIGIBLE), "order_id").where("size(words) > 0")
+    return judged.select("is_late", "words")
+
+
+def _vocabulary(comments: DataFrame) -> list[str]:
+    counts = comments.selectExpr("explode(words) AS word").groupBy("word").count().where("count > 1")
+    return [row.word for row in largest_first(counts, "count", "word").limit(VOCABULARY_SIZE).collect()]
+
+
+def _with_main_topic(comments: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
+    """Fit the topics and give each comment its likeliest one, with that topic's commonest words."""
+    if not vocabulary:
+        return comments.limit(0).selectExpr("*", "0L AS found", "'' AS top_terms")
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(comments)
+    model = LDA(
+        k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1], seed=seed
+    ).fit(vectors)
+    ranked = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :TERMS_SHOWN]
+    terms = ", ".join("'" + " ".join(vocabulary[word] for word in topic) + "'" for topic in ranked)
+    mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    return mixed.selectExpr("is_late", "array_position(mix, array_max(mix)) AS found").selectExpr(
+        "*", f"elt(int(found), {terms}) AS top_terms"
+    )
+
+
+def complaint_topics(
+    orders: DataFrame, reviews: DataFrame, topics: int = 5, language: str = "english", seed: int = 2
+) -> DataFrame:
+    """The topics of comments scored 1 or 2, largest first, with their shares among late and on-time orders.
+
+    Topics are found without looking at lateness. A `late_lift` above 1 marks a complaint that is more
+    typical of late orders; it is null if no on-time order has it.
+    """
+    comments = materialize(_comments(orders, reviews, language))
+    counts = named(reviews="count(*)", late_reviews="count_if(is_late = 1)", on_time_reviews="count_if(is_late = 0)")
+    found = _with_main_topic(comments, _vocabulary(comments), topics, seed).groupBy("found", "top_terms").agg(*counts)
+    return found.selectExpr(
+        "row_number() OVER (ORDER BY reviews DESC, found) AS topic",
+        "* EXCEPT (found)",
+        f"{percent('late_reviews', 'sum(late_reviews) OVER ()')} AS late_share_pct",
+        f"{percent('on_time_reviews', 'sum(on_time_reviews) OVER ()')} AS on_time_share_pct",
+    ).selectExpr("*", f"{ratio('late_share_pct', 'on_time_share_pct')} AS late_lift")

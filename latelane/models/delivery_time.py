@@ -1,0 +1,70 @@
+"""An order's delivery time and a promise it will usually meet, predicted at purchase time.
+
+Delays multiply rather than add, so the regression is on log days. The median of its errors gives the
+forecast and a high percentile of them the promise.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+from latelane.functions.columns import named
+from latelane.models import purchase_features as features
+from latelane.session import materialize
+from latelane.sources.releases import Release, begin
+
+# No two valid times are further apart than this, on the log scale.
+_LONGEST_LOG_DAYS = 16
+
+
+def score(model: Release, purchases: DataFrame) -> DataFrame:
+    """Each order's `predicted_days` and `promise_days` under a published model, beside its true duration."""
+
+    def days(error: str) -> str:
+        log_days = f"{features.linear_score(model.notes['coefficients'])} + {model.notes[error]!r}D"
+        return f"round(expm1(least(greatest({log_days}, 0), {_LONGEST_LOG_DAYS})), 6)"
+
+    durations = named(predicted_days=days("median_error"), promise_days=days("promise_error"))
+    return features.with_features(purchases, model).select("order_id", "delivery_days", *durations)
+
+
+def quality(model: Release, predictions: DataFrame) -> DataFrame:
+    """Over eligible orders: the error, that of always guessing the training median, and promises kept."""
+    return predictions.agg(
+        *named(
+            eligible_orders="count(delivery_days)",
+            mean_absolute_error="avg(abs(delivery_days - predicted_days))",
+            baseline_error=f"avg(abs(delivery_days - expm1({model.notes['median_log_days']!r}D)))",
+            promises_kept="avg(int(delivery_days <= promise_days))",
+        )
+    )
+
+
+def train(purchases: DataFrame, cutoff: date, output: str, coverage: float = 0.9) -> Release:
+    """Learn from deliveries before `cutoff` and score the orders bought from then on.
+
+    The release is the model, for later calls of `score`, with those `predictions` and their `quality`.
+    """
+    if not 0.5 <= coverage < 1:
+        raise ValueError("A promise must cover at least half of the orders, and cannot cover all.")
+    draft, purchases = begin(purchases.sparkSession, output), materialize(purchases)
+    training = features.learn_features(draft, purchases, cutoff)
+    features.fit_coefficients(draft, training, LinearRegression(labelCol="log_days", regParam=1e-4, solver="normal"))
+
+    def percentile(value: str, share: float) -> str:
+        # Rounding leaves a few thousand distinct values, which keeps an exact percentile small and repeatable.
+        return f"coalesce(percentile(rint(1000 * ({value})), {share}) / 1000, 0)"
+
+    error = f"log_days - {features.linear_score(draft.notes['coefficients'])}"
+    percentiles = named(
+        median_error=percentile(error, 0.5),
+        promise_error=percentile(error, coverage),
+        median_log_days=percentile("log_days", 0.5),
+    )
+    draft.notes.update(training.agg(*percentiles).first().asDict())
+    predictions = draft.replace("predictions", score(draft, features.bought_from(purchases, cutoff)))
+    draft.replace("quality", quality(draft, predictions))
+    return draft.publish()

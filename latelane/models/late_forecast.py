@@ -1,0 +1,105 @@
+"""Late orders to expect per customer state in the coming weeks, by the week in which their promise lapses.
+
+Most of them have been bought already, so the forecast works from the order book, not from a trend line:
+
+    open orders due that week  x  how often orders still open that long before their promise ended up late
+  + orders yet to be bought that will be due then, at the recent pace  x  the late rate of such promises
+
+A backlog that is building up therefore shows before any of it is late.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ELIGIBLE, PENDING, ratio
+from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
+from latelane.operators.frames import join_on
+
+WEEKS_AHEAD = 4
+# The pace of purchases is that of the last PACE_DAYS.
+PACE_DAYS = 56
+# Late rates come from promises that lapsed in the HISTORY_DAYS before the last SETTLING_DAYS, by which
+# time nearly all late parcels have arrived.
+HISTORY_DAYS, SETTLING_DAYS = 112, 21
+# A state's late rate counts as if it also held this many orders at the marketplace rate.
+PRIOR_ORDERS = 100
+# Weeks differ by more than chance; the interval allows for this relative spread, and covers about 90%.
+WEEKLY_SPREAD, INTERVAL_WIDTH = 0.2, 1.645
+
+
+def _timeline(orders: DataFrame, as_of: Column) -> DataFrame:
+    """Orders that were or may yet be delivered, with their dates as days after `as_of`."""
+    tracked = orders.where(f"{ELIGIBLE} OR ({PENDING} AND date({PROMISED}) >= date({PURCHASED}))")
+    return tracked.withColumn("today", as_of.cast("date")).select(
+        "customer_state",
+        "today",
+        "is_late",
+        *named(
+            bought=f"datediff(date({PURCHASED}), today)",
+            due=f"datediff(date({PROMISED}), today)",
+            arrived=f"if({ELIGIBLE}, datediff(date({ARRIVED}), today), NULL)",
+        ),
+    )
+
+
+def _within_week(days: str) -> str:
+    """The share of the days of `week` that are at most `days` away."""
+    return f"least(greatest(({days}) - 7 * (week - 1), 0), 7) / 7"
+
+
+def _pooled_rate(late: str, orders: str) -> str:
+    overall = ratio(f"sum({late}) OVER (PARTITION BY week)", f"sum({orders}) OVER (PARTITION BY week)")
+    return f"({late} + {PRIOR_ORDERS} * coalesce({overall}, 0)) / ({orders} + {PRIOR_ORDERS})"
+
+
+def forecast(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> DataFrame:
+    """Expected late orders, with a 90% range, per state and week after `as_of`. Later events are not used."""
+    known = (
+        _timeline(orders, as_of)
+        .where(f"bought <= 0 AND due > {-HISTORY_DAYS - SETTLING_DAYS}")
+        .withColumn("arrived", F.expr("if(arrived <= 0, arrived, NULL)"))
+        .selectExpr("*", f"explode(sequence(1, {weeks:d})) AS week")
+    )
+    # Seen from each day of the week-th week before its promise, an order was not yet bought, open or delivered.
+    placed = _within_week("due - bought")
+    was_open, was_unplaced = f"{placed} - {_within_week('coalesce(due - arrived, 0)')}", f"1 - {placed}"
+    settled, late = f"due <= {-SETTLING_DAYS}", "arrived > due"
+    evidence = known.groupBy("customer_state", "today", "week").agg(
+        *named(
+            open_orders="count_if(arrived IS NULL AND ceil(due / 7) = week)",
+            new_orders=f"sum(if(bought > {-PACE_DAYS}, {was_unplaced}, 0)) * 7 / {PACE_DAYS}",
+            past_open=f"sum(if({settled}, {was_open}, 0))",
+            past_open_late=f"sum(if({settled} AND {late}, {was_open}, 0))",
+            past_new=f"sum(if({settled}, {was_unplaced}, 0))",
+            past_new_late=f"sum(if({settled} AND {late}, {was_unplaced}, 0))",
+        )
+    )
+    expected = (
+        f"open_orders * {_pooled_rate('past_open_late', 'past_open')}"
+        f" + new_orders * {_pooled_rate('past_new_late', 'past_new')}"
+    )
+    margin = f"{INTERVAL_WIDTH} * sqrt(expected_late + pow({WEEKLY_SPREAD} * expected_late, 2))"
+    return evidence.selectExpr(
+        "customer_state",
+        "week AS weeks_ahead",
+        "date_add(today, 7 * week - 6) AS week_start",
+        "open_orders AS open_orders_due",
+        "new_orders AS expected_new_orders_due",
+        f"{expected} AS expected_late",
+    ).selectExpr(
+        "*",
+        f"bigint(rint(greatest(expected_late - {margin}, 0))) AS late_low",
+        f"bigint(rint(expected_late + {margin})) AS late_high",
+    )
+
+
+def backtest(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> DataFrame:
+    """The latest forecast whose weeks have all settled by `as_of`, beside the late orders that followed."""
+    then = F.date_sub(as_of.cast("date"), 7 * weeks + SETTLING_DAYS)
+    late = _timeline(orders, then).where(f"is_late = 1 AND due BETWEEN 1 AND {7 * weeks:d}")
+    actual = late.groupBy("customer_state", *named(weeks_ahead="int(ceil(due / 7))")).agg(*named(late="count(*)"))
+    compared = join_on(forecast(orders, then, weeks), actual, ["customer_state", "weeks_ahead"], "left")
+    return compared.selectExpr("* EXCEPT (late)", "coalesce(late, 0) AS actual_late")

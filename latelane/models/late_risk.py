@@ -1,0 +1,48 @@
+"""The chance, at purchase time, that an order will arrive late: a logistic regression."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ratio, total
+from latelane.models import purchase_features as features
+from latelane.session import materialize
+from latelane.sources.releases import Release, begin
+
+
+def score(model: Release, purchases: DataFrame) -> DataFrame:
+    """Each order's `risk` under a published model, beside its outcome where that is known."""
+    risk = f"round(1 / (1 + exp(-{features.linear_score(model.notes['coefficients'])})), 6)"
+    return features.with_features(purchases, model).selectExpr("order_id", "is_late", f"{risk} AS risk")
+
+
+def quality(predictions: DataFrame) -> DataFrame:
+    """Area under the ROC curve and calibration over eligible orders, from a histogram of 10,000 risk steps."""
+    steps = predictions.where("is_late IS NOT NULL").groupBy(*named(step="int(risk * 10000)"))
+    counts = steps.agg(*named(late="sum(is_late)", on_time="sum(1 - is_late)", risk="sum(risk)"))
+    ranked = counts.selectExpr("*", "sum(on_time) OVER (ORDER BY step) - on_time / 2 AS outranked")
+    return ranked.agg(
+        *named(
+            eligible_orders=total("late + on_time"),
+            roc_auc=ratio("sum(late * outranked)", "double(sum(late)) * sum(on_time)"),
+            mean_risk=ratio("sum(risk)", "sum(late + on_time)"),
+            late_share=ratio("sum(late)", "sum(late + on_time)"),
+        )
+    )
+
+
+def train(purchases: DataFrame, cutoff: date, output: str) -> Release:
+    """Learn from deliveries before `cutoff` and score the orders bought from then on.
+
+    The release is the model, for later calls of `score`, with those `predictions` and their `quality`.
+    """
+    draft, purchases = begin(purchases.sparkSession, output), materialize(purchases)
+    training = features.learn_features(draft, purchases, cutoff)
+    features.fit_coefficients(draft, training, LogisticRegression(labelCol="is_late", regParam=1e-4, maxIter=50))
+    predictions = draft.replace("predictions", score(draft, features.bought_from(purchases, cutoff)))
+    draft.replace("quality", quality(predictions))
+    return draft.publish()

@@ -1,0 +1,107 @@
+"""What sellers, destinations and months each add to the late rate, with the other two held fixed.
+
+This is a least-squares fit with one unknown per seller, state and month. The sellers, of which there
+may be millions, never leave the cluster: given the other effects, a seller's own is just the mean of
+what they leave unexplained. Only the vector of state and month effects is held in Python, and it is
+found by conjugate gradients, each step one pass over the sellers. A few steps usually suffice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from latelane.functions.columns import named
+from latelane.operators.frames import join_on, union_all
+from latelane.operators.sellers import seller_cells
+from latelane.session import materialize
+
+# The fit ends when every level's mean fitted value is this close to its late rate.
+TOLERANCE = 1e-7
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Solve `multiply(x) = target`, preconditioned by the number of orders of each level."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / sizes
+    for _ in range(10 * len(target) + 10):
+        if np.all(np.abs(residual) <= TOLERANCE * sizes):
+            return solution
+        image, energy = multiply(direction), residual @ (residual / sizes)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / sizes + residual @ (residual / sizes) / energy * direction
+    raise ArithmeticError("The lateness effects did not converge.")
+
+
+def _levels(cells: DataFrame) -> pa.Table:
+    """The states and months with their counts, each with its `slot` in the vector of effects."""
+    both = "stack(2, 'state', state, 'month', month) AS (factor, level)"
+    counts = named(eligible="sum(eligible)", late="sum(late)")
+    levels = cells.selectExpr(both, "eligible", "late").groupBy("factor", "level").agg(*counts).toArrow()
+    return levels.append_column("slot", pa.array(range(len(levels)), pa.int32()))
+
+
+def _seller_rows(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """One row per seller that lists its cells, of which it has at most states times months."""
+    for factor in ("state", "month"):
+        slots = levels.where(f"factor = '{factor}'").selectExpr(f"level AS {factor}", f"slot AS {factor}_slot")
+        cells = join_on(cells, slots, [factor])
+    listed = "collect_list(struct(state_slot, month_slot, eligible, late))"
+    return cells.groupBy("seller_id").agg(*named(cells=listed, eligible="sum(eligible)", late="sum(late)"))
+
+
+def _explained(effects: np.ndarray) -> str:
+    """SQL for the late orders of a `cell` that the given state and month effects account for."""
+    vector = f"array({', '.join(f'{effect!r}D' for effect in effects.tolist())})"
+    return f"cell.eligible * ({vector}[cell.state_slot] + {vector}[cell.month_slot])"
+
+
+def _seller_mean(value: str) -> str:
+    return f"aggregate(cells, 0D, (so_far, cell) -> so_far + {value}) / eligible"
+
+
+def _within_sellers(sellers: DataFrame, value: str, slots: int) -> np.ndarray:
+    """Per state and month, the total of a cell value after each seller's mean per order is taken out."""
+    # Exploding the mean pins it to the seller's row, where it is computed once and not for every cell.
+    means = sellers.selectExpr("cells", f"explode(array({_seller_mean(value)})) AS mean")
+    centred = means.selectExpr("mean", "explode(cells) AS cell").selectExpr(
+        "explode(array(cell.state_slot, cell.month_slot)) AS slot", f"{value} - cell.eligible * mean AS excess"
+    )
+    totals = dict(centred.groupBy("slot").sum("excess").collect())
+    return np.array([totals[slot] for slot in range(slots)])
+
+
+def lateness_effects(seller_orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The overall late rate and each level's effect on it. Each factor's effects average 0 over the orders."""
+    spark = seller_orders.sparkSession
+    cells = seller_cells(seller_orders, sellers, state="customer_state", month="purchase_month")
+    cells = materialize(cells.select("seller_id", "state", "month", "eligible", "late"))
+    levels = _levels(cells)
+    if not len(levels):
+        return spark.createDataFrame(levels).selectExpr("* EXCEPT (slot)", "0D AS effect")
+    per_seller = materialize(_seller_rows(cells, spark.createDataFrame(levels)))
+
+    sizes, slots = levels["eligible"].to_numpy(), len(levels)
+    effects = _conjugate_gradients(
+        lambda vector: _within_sellers(per_seller, _explained(vector), slots),
+        _within_sellers(per_seller, "cell.late", slots),
+        sizes,
+    )
+    is_state = levels["factor"].to_numpy() == "state"
+    for factor in (is_state, ~is_state):
+        effects[factor] -= np.average(effects[factor], weights=sizes[factor])
+    rate = float(levels["late"].to_numpy().sum() / sizes.sum())
+
+    shared = spark.createDataFrame(levels.drop_columns("slot").append_column("effect", pa.array(effects)))
+    overall = shared.where("factor = 'state'").agg(
+        *named(factor="'overall'", eligible="sum(eligible)", late="sum(late)", effect=f"{rate!r}D")
+    )
+    own = f"late / eligible - {rate!r}D - {_seller_mean(_explained(effects))}"
+    by_seller = per_seller.selectExpr("'seller' AS factor", "seller_id AS level", "eligible", "late", f"{own} AS effect")
+    return union_all([by_seller, shared, overall])

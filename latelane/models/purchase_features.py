@@ -1,0 +1,133 @@
+"""What is known about an order when it is bought, as numbers for a linear model.
+
+Routes and sellers enter through their track record: how much longer or shorter than usual their past
+deliveries took, on a log scale. The records are tables that are joined, not indicator columns, so the
+model stays small however many sellers there are, and an unseen route or seller simply counts as usual.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ELIGIBLE, days_between
+from latelane.operators import facts
+from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
+from latelane.session import materialize
+from latelane.sources.releases import Draft, Release
+from latelane.sources.schemas import Tables
+
+# Known at purchase, but null where the data are missing; these get their mean over the training orders.
+ORDER_FEATURES = ("log_promised_days", "log_weight", "log_items", "several_sellers", "within_state")
+FEATURES = (*ORDER_FEATURES, "route_record", "seller_record")
+# A track record counts as if it also held this many usual deliveries, so that a short one says little.
+PRIOR_DELIVERIES = 5
+
+
+def purchases(sources: Tables) -> DataFrame:
+    """One row per order with a valid purchase time: its features, and its outcome for training and judging."""
+    grams = r"if(product_weight_g RLIKE r'\A\d{1,9}(\.\d+)?\z', nullif(double(product_weight_g), 0), NULL)"
+    weights = sources["products"].selectExpr("product_id", f"{grams} AS grams")
+    basket = named(
+        seller_id="min(seller_id)",
+        several_sellers="double(min(seller_id) <> max(seller_id))",
+        log_items="ln(count(*))",
+        log_weight="ln(max(grams))",
+    )
+    baskets = sources["order_items"].join(weights, "product_id", "left").groupBy("order_id").agg(*basket)
+    orders = (
+        facts.orders_with(sources, facts.with_customer)
+        .where(f"{PURCHASED} IS NOT NULL")
+        .join(baskets, "order_id", "left")
+        .join(sources["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
+    )
+    promised_days = days_between(PURCHASED, f"cast(date({PROMISED}) AS timestamp_ntz)") + " + 1"
+    return orders.select(
+        "order_id",
+        "is_late",
+        "delivery_days",
+        "log_weight",
+        "log_items",
+        "several_sellers",
+        *named(
+            bought_on=f"date({PURCHASED})",
+            arrived_on=f"if({ELIGIBLE}, date({ARRIVED}), NULL)",
+            log_days="ln(1 + delivery_days)",
+            log_promised_days=f"if({promised_days} > 0, ln(1 + {promised_days}), NULL)",
+            within_state="double(seller_state = customer_state)",
+            route="concat_ws(' ', customer_state, if(seller_state = customer_state, 'local', 'inbound'))",
+            seller="seller_id",
+        ),
+    )
+
+
+def bought_from(orders: DataFrame, cutoff: date) -> DataFrame:
+    """The orders to score: none of them can have been delivered before the cutoff."""
+    return orders.where(f"bought_on >= DATE '{cutoff.isoformat()}'")
+
+
+def _track_records(training: DataFrame, key: str, usual: str) -> DataFrame:
+    record = {f"{key}_excess": f"sum(log_days - ({usual}))", f"{key}_deliveries": "count(*)"}
+    return training.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(**record))
+
+
+def _record(key: str, own_excess: str | None = None) -> str:
+    """The mean excess of a route or seller. A training order's `own_excess` is left out of its record."""
+    excess, deliveries = f"{key}_excess", f"{key}_deliveries + {PRIOR_DELIVERIES}"
+    if own_excess:
+        excess, deliveries = f"{excess} - ({own_excess})", f"{deliveries} - 1"
+    return f"coalesce(({excess}) / ({deliveries}), 0)"
+
+
+def with_features(orders: DataFrame, model: Release, training: bool = False) -> DataFrame:
+    """Fill in all of `FEATURES`, none null, from a model's means and track records."""
+    means = model.notes["means"]
+    joined = orders.join(model["route_records"], "route", "left").join(model["seller_records"], "seller", "left")
+    excess = f"log_days - {means['log_days']!r}D"
+    features = {
+        **{name: f"coalesce({name}, {means[name]!r}D)" for name in ORDER_FEATURES},
+        "route_record": _record("route", excess if training else None),
+        "seller_record": _record("seller", f"{excess} - {_record('route')}" if training else None),
+    }
+    return joined.withColumns({name: F.expr(sql) for name, sql in features.items()})
+
+
+def learn_features(draft: Draft, orders: DataFrame, cutoff: date) -> DataFrame:
+    """Store the means and track records of deliveries before `cutoff`, and return those orders' features."""
+    training = orders.where(f"arrived_on < DATE '{cutoff.isoformat()}'")
+    averaged = {name: f"round(coalesce(avg({name}), 0), 6)" for name in ("log_days", *ORDER_FEATURES)}
+    count, *means = training.agg(*named(orders="count(*)", **averaged)).first()
+    draft.notes.update(cutoff=cutoff.isoformat(), training_orders=count, means=dict(zip(averaged, means)))
+
+    usual = f"{draft.notes['means']['log_days']!r}D"
+    routes = draft.replace("route_records", _track_records(training, "route", usual))
+    routed = training.join(routes, "route")
+    draft.replace("seller_records", _track_records(routed, "seller", f"{usual} + {_record('route')}"))
+    return materialize(with_features(training, draft, training=True).select("is_late", "log_days", *FEATURES))
+
+
+def fit_coefficients(draft: Draft, training: DataFrame, estimator: LinearRegression | LogisticRegression) -> None:
+    """Fit a linear model and note its coefficients in `draft`; all are 0 if there is nothing to learn from.
+
+    They are rounded so that the order in which the cluster happened to add things up leaves no trace.
+    """
+    values = [0.0] * (len(FEATURES) + 1)
+    if draft.notes["training_orders"]:
+        fitted = estimator.fit(training.withColumn("features", array_to_vector(F.array(*FEATURES))))
+        values = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    # With a single class to learn from, the intercept is infinite.
+    finite = (round(min(max(value, -1e6), 1e6), 6) for value in values)
+    draft.notes["coefficients"] = dict(zip(("intercept", *FEATURES), finite))
+
+
+def linear_score(coefficients: Mapping[str, float]) -> str:
+    """SQL for the linear predictor, so that scoring is plain arithmetic in the JVM."""
+    terms = (f"{coefficients[name]!r}D * {name}" for name in FEATURES)
+    return f"({coefficients['intercept']!r}D + {' + '.join(terms)})"

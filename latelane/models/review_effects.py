@@ -1,0 +1,90 @@
+"""How sure the review gap is, and how much of it remains with destination and month held fixed."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ELIGIBLE, ratio, total
+
+REVIEWED = f"{ELIGIBLE} AND review_score IS NOT NULL"
+# Variation below this share of a regressor's own size is rounding noise.
+_NOISE = 1e-10
+
+
+def review_gap_interval(orders: DataFrame, replicates: int = 2000, seed: int = 1) -> DataFrame:
+    """The late minus the on-time mean review, with a 95% bootstrap interval.
+
+    A Poisson bootstrap draws each order a Poisson(1) number of times, so n orders with the same score
+    are drawn Poisson(n) times together. Resampling therefore runs on the histogram of scores, and its
+    cost does not grow with the orders. Replicate 0 is the sample itself.
+    """
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (cell for batch in batches for cell in batch.to_pylist()):
+            draws = np.random.default_rng(cell["seed"] % 2**64).poisson(cell["orders"], replicates)
+            yield pa.record_batch(
+                {
+                    "replicate": np.arange(replicates + 1),
+                    "late": np.full(replicates + 1, cell["is_late"] == 1),
+                    "score": np.full(replicates + 1, cell["review_score"]),
+                    "drawn": np.append(cell["orders"], draws),
+                }
+            )
+
+    def mean(group: str) -> str:
+        # Decimal sums do not depend on the order of the rows, so a rerun gives the very same interval.
+        points = f"sum(cast(score AS decimal(16, 15)) * drawn) FILTER (WHERE {group})"
+        return ratio(points, f"sum(drawn) FILTER (WHERE {group})")
+
+    histogram = orders.where(REVIEWED).groupBy("is_late", "review_score").agg(*named(orders="count(*)"))
+    drawn = histogram.selectExpr("*", f"xxhash64({seed:d}, is_late, review_score) AS seed").mapInArrow(
+        resample, "replicate bigint, late boolean, score double, drawn bigint"
+    )
+    gaps = drawn.groupBy("replicate").agg(
+        *named(
+            late_drawn="sum(drawn) FILTER (WHERE late)",
+            on_time_drawn="sum(drawn) FILTER (WHERE NOT late)",
+            gap=f"{mean('late')} - {mean('NOT late')}",
+        )
+    )
+    observed = "max(if(replicate = 0, gap, NULL))"
+    return gaps.agg(
+        *named(
+            late_reviewed=total("if(replicate = 0, late_drawn, 0)"),
+            on_time_reviewed=total("if(replicate = 0, on_time_drawn, 0)"),
+            gap=observed,
+            gap_low=f"least({observed}, percentile(gap, 0.025))",
+            gap_high=f"greatest({observed}, percentile(gap, 0.975))",
+        )
+    )
+
+
+def score_regression(orders: DataFrame) -> DataFrame:
+    """Least-squares coefficients of lateness and delivery days on the score, within state and month.
+
+    Centring within each state and month absorbs its intercept, so one aggregation of co-moments and a
+    two-by-two system give the exact fit. Coefficients are null if the data do not determine them.
+    """
+    pairs = {
+        "late_late": "is_late, is_late",
+        "late_days": "is_late, delivery_days",
+        "days_days": "delivery_days, delivery_days",
+        "late_score": "is_late, review_score",
+        "days_score": "delivery_days, review_score",
+    }
+    moments = {name: f"count(*) * covar_pop({pair})" for name, pair in pairs.items()}
+    moments.update(orders="count(*)", days_size="sum(delivery_days * delivery_days)")
+    cells = orders.where(REVIEWED).groupBy("customer_state", "purchase_month").agg(*named(**moments))
+    pooled = cells.agg(*named(**{name: total(name) for name in moments}))
+
+    determinant = "(late_late * days_days - late_days * late_days)"
+    determined = f"""late_late > {_NOISE**2} * orders AND days_days > {_NOISE**2} * days_size
+        AND {determinant} > {_NOISE} * late_late * days_days"""
+    late = f"if({determined}, (days_days * late_score - late_days * days_score) / {determinant}, NULL)"
+    days = f"if({determined}, (late_late * days_score - late_days * late_score) / {determinant}, NULL)"
+    return pooled.selectExpr(f"stack(2, 'is_late', {late}, 'delivery_days', {days}) AS (term, coefficient)", "orders")

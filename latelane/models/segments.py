@@ -1,0 +1,48 @@
+"""Performance segments of sellers, by k-means."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from latelane.functions.columns import named
+from latelane.functions.measures import ELIGIBLE
+from latelane.operators.reports import seller_punctuality
+from latelane.session import materialize
+
+TRAITS = ("late_pct", "avg_delivery_days", "mean_review")
+# A trait that varies less than this is constant but for rounding.
+_LEAST_SPREAD = 1e-9
+
+
+def seller_segments(
+    seller_orders: DataFrame, sellers: DataFrame, segments: int = 4, minimum: int = 10, seed: int = 1
+) -> DataFrame:
+    """Cluster reviewed sellers by standardised late rate, delivery time and mean review.
+
+    Segments are numbered from 1 by rising mean late rate.
+    """
+    measured = seller_punctuality(
+        seller_orders.where(ELIGIBLE),
+        sellers,
+        minimum,
+        avg_delivery_days="avg(delivery_days)",
+        mean_review="avg(review_score)",
+    )
+    profiles = materialize(measured.where("mean_review IS NOT NULL").select("seller_id", "eligible_orders", *TRAITS))
+    scales = profiles.agg(*named(**{trait: f"struct(avg({trait}), stddev_pop({trait}))" for trait in TRAITS})).first()
+    standardised = [
+        f"({trait} - {mean!r}D) / {spread!r}D"
+        for trait, (mean, spread) in zip(TRAITS, scales)
+        if spread is not None and spread > _LEAST_SPREAD
+    ]
+    if not standardised:
+        return profiles.selectExpr("*", "1 AS segment")
+
+    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
+    clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points).transform(points)
+    late_rates = clustered.groupBy("prediction").avg("late_pct").collect()
+    order = ", ".join(str(cluster) for cluster, _ in sorted(late_rates, key=lambda row: row[::-1]))
+    return clustered.selectExpr(*profiles.columns, f"int(array_position(array({order}), prediction)) AS segment")

@@ -1,0 +1,78 @@
+"""Seller late rates pulled toward the marketplace rate, in place of a hard minimum sample."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from latelane.functions.measures import percent
+from latelane.operators.reports import seller_punctuality
+from latelane.session import materialize
+
+WEAKEST_PRIOR, STRONGEST_PRIOR = 1.0, 10_000.0
+_GRID_POINTS = 81
+_BISECTIONS = 50
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of log-gamma, by its asymptotic series after ten steps of the recurrence."""
+    far = x + 10
+    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
+    return series + 1 / (240 * far**8) - sum(1 / (x + step) for step in range(10))
+
+
+@dataclass(frozen=True)
+class _Likelihood:
+    """The beta-binomial log-likelihood as a sum of `weight * log(gamma(share s + count) / gamma(share s))`."""
+
+    count: np.ndarray
+    share: np.ndarray
+    weight: np.ndarray
+
+    def value(self, strength: float) -> float:
+        start = self.share * strength
+        return self.weight @ (_log_gamma(start + self.count) - _log_gamma(start))
+
+    def slope(self, strength: float) -> float:
+        start = self.share * strength
+        return (self.weight * self.share) @ (_digamma(start + self.count) - _digamma(start))
+
+    def peak(self) -> float:
+        """The best point of a grid, refined between its neighbours on the slope, which is the sharper guide."""
+        grid = np.geomspace(WEAKEST_PRIOR, STRONGEST_PRIOR, _GRID_POINTS)
+        best = int(np.argmax([self.value(strength) for strength in grid]))
+        low, high = grid[max(best - 1, 0)], grid[min(best + 1, _GRID_POINTS - 1)]
+        for _ in range(_BISECTIONS):
+            middle = (low + high) / 2
+            low, high = (middle, high) if self.slope(middle) > 0 else (low, middle)
+        return float(high if high == STRONGEST_PRIOR else low)
+
+
+def fit_prior(counts: DataFrame) -> tuple[float, float]:
+    """The marketplace late rate, and the strength of the beta prior under which the counts are likeliest.
+
+    The likelihood depends on the sellers only through three histograms: of late, on-time and eligible
+    orders. N orders allow at most sqrt(2N) distinct counts in each, so they are small enough to collect.
+    """
+    kinds = "stack(3, 0, late_orders, 1, eligible_orders - late_orders, 2, eligible_orders) AS (kind, orders)"
+    histograms = sorted(counts.selectExpr(kinds).groupBy("kind", "orders").count().collect())
+    kind, orders, sellers = np.array(histograms, dtype=np.int64).reshape(-1, 3).T
+    late, _, eligible = np.bincount(kind, orders * sellers, minlength=3)
+    rate = float(late / eligible) if eligible else 0.0
+    if rate in (0, 1) or orders.max() < 2:
+        return rate, STRONGEST_PRIOR
+    shares = np.array([rate, 1 - rate, 1])
+    return rate, _Likelihood(orders, shares[kind], np.where(kind == 2, -sellers, sellers)).peak()
+
+
+def shrunk_late_rates(seller_orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every seller's late rate as if it also had `prior_strength` orders at the marketplace rate."""
+    counts = materialize(seller_punctuality(seller_orders, sellers).select("seller_id", "eligible_orders", "late_orders"))
+    rate, strength = fit_prior(counts)
+    adjusted = percent(f"late_orders + {rate * strength!r}D", f"eligible_orders + {strength!r}D")
+    return counts.selectExpr("*", f"{strength!r}D AS prior_strength", f"{adjusted} AS adjusted_late_pct")

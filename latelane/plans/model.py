@@ -1,0 +1,64 @@
+"""Build and store the facts and components, and check them against their sources."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Row
+
+from latelane.operators.facts import priced_items
+from latelane.operators.model import COMPONENTS, FACTS, Model, derive
+from latelane.operators.quality import quality_warnings
+from latelane.operators.reconciliation import model_reconciliation
+from latelane.session import in_parallel
+from latelane.sources.parquet import ParquetFolder
+from latelane.sources.releases import Draft, begin
+from latelane.sources.schemas import SCHEMAS, SOURCES
+
+
+@dataclass(frozen=True)
+class ModelFindings:
+    # The rows of `reconciliation.model_reconciliation`.
+    checks: list[Row]
+    warnings: dict[str, int]
+
+
+def begin_from_tables(tables: ParquetFolder, output: str, copy: Collection[str] = ()) -> Draft:
+    """Start a release from sources that are Parquet already. Those not in `copy` are used where they lie."""
+    draft = begin(tables.spark, output)
+
+    def store(name: str) -> None:
+        draft.replace(name, priced_items(tables[name]) if name == "order_items" else tables[name])
+
+    for name in SOURCES:
+        if name not in copy:
+            draft.link(name, tables.path(name), SCHEMAS[name])
+    in_parallel(tables.spark, (partial(store, name) for name in copy))
+    return draft
+
+
+def store_model(draft: Draft, names: Collection[str] = (*FACTS, *COMPONENTS)) -> None:
+    """Store the order fact and the other named facts and components, each as soon as its input is stored.
+
+    Facts are partitioned by purchase year, the first filter of nearly every question.
+    """
+
+    def store(name: str) -> None:
+        draft.replace(name, derive(draft, name), partition_by=["purchase_year"] if name in FACTS else ())
+        following = [other for other, component in COMPONENTS.items() if component.fact == name]
+        if name == "order_fact":
+            following += [other for other in FACTS if other != name]
+        in_parallel(draft.spark, (partial(store, other) for other in following if other in names))
+
+    store("order_fact")
+
+
+def check_model(draft: Draft) -> ModelFindings:
+    """Reconcile the stored facts with their sources and count the warnings."""
+    model = Model(draft)
+    checks, warnings = in_parallel(
+        draft.spark, [lambda: model_reconciliation(model).collect(), lambda: quality_warnings(model).collect()]
+    )
+    return ModelFindings(checks, dict(warnings))
