@@ -8,7 +8,7 @@ ELIGIBLE = "eligible_delivery = 1"
 DELIVERY_GROUP = "if(is_late = 1, 'Late', 'On time')"
 DELAY_DAYS = "datediff(date(order_delivered_customer_date), date(order_estimated_delivery_date))"
 
-MICROSECONDS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def total(value: str) -> str:
@@ -37,5 +37,5 @@ def if_delivered(value: str) -> str:
 
 
 def days_between(start: str, end: str) -> str:
-    """Fractional days from one timestamp to another."""
-    return f"timestampdiff(MICROSECOND, {start}, {end}) / {MICROSECONDS_PER_DAY}D"
+    """Fractional days from one timestamp to another. Unlike `timestampdiff`, this ignores the session's zone."""
+    return f"double(cast({end} - {start} AS decimal(18, 6))) / {SECONDS_PER_DAY}"

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
 _PLAIN_AMOUNT = r"\A\d{1,16}+\.\d\d\z"
-_ANY_AMOUNT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_CENT_DIGITS = 18
+_ZERO_AMOUNT = r"\A *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)? *+\z"
+# The exponent has at most four digits: a longer one would keep the decimal cast busy for minutes.
+_POSITIVE_AMOUNT = r"\A *+\+?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?(?=\d)0*+\d{0,4}+)? *+\z"
 
 
 def parse_time(text: str) -> str:
@@ -22,23 +23,20 @@ def parse_score(text: str) -> str:
     return f"if({text} IN ('1', '2', '3', '4', '5'), try_cast({text} AS int), NULL)"
 
 
+def _significant_digits(number: str) -> str:
+    return rf"trim(BOTH '0' FROM regexp_replace({number}, r'[eE].*|\D', ''))"
+
+
 def parse_cents(text: str) -> str:
     """An amount from 0 to below 10^16 as exact cents. Fractions of a cent are refused, not rounded.
 
-    Amounts with two decimals take a short cut. All others are converted by moving the decimal
-    point within their digits, which is exact for any length and any exponent.
+    Amounts written with two decimals take a short cut. Any other is cast to two decimals, and was
+    whole cents exactly if that left its significant digits as they were.
     """
-    mantissa = rf"regexp_extract({text}, r'[\d.]+', 0)"
-    exponent = rf"if({text} RLIKE '[eE]', try_cast(regexp_extract({text}, r'[eE](\S+)', 1) AS int), 0)"
-    digits = f"replace({mantissa}, '.', '')"
-    significant = f"trim(BOTH '0' FROM {digits})"
-    whole_digits = f"length(substring_index({mantissa}, '.', 1))"
-    leading_zeros = f"length(regexp_extract({digits}, '0*', 0))"
-    width = f"2L + {exponent} + {whole_digits} - {leading_zeros}"
+    amount = f"try_cast({text} AS decimal(18, 2))"
+    unrounded = f"{_significant_digits(text)} = {_significant_digits(f'string({amount})')}"
     return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_AMOUNT}' THEN try_cast(replace({text}, '.', '') AS bigint)
-        WHEN NOT {text} RLIKE r'{_ANY_AMOUNT}' THEN NULL
-        WHEN {significant} = '' THEN 0L
-        WHEN NOT startswith(ltrim({text}), '-') AND {width} BETWEEN length({significant}) AND {_CENT_DIGITS}
-            THEN try_cast(rpad({significant}, try_cast({width} AS int), '0') AS bigint)
+        WHEN {text} RLIKE r'{_PLAIN_AMOUNT}' THEN bigint(replace({text}, '.', ''))
+        WHEN {text} RLIKE r'{_ZERO_AMOUNT}' THEN 0L
+        WHEN {text} RLIKE r'{_POSITIVE_AMOUNT}' AND {unrounded} THEN bigint({amount} * 100)
     END"""

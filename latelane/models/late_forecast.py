@@ -10,6 +10,8 @@ A backlog that is building up therefore shows before any of it is late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,12 @@ PRIOR_ORDERS = 100
 WEEKLY_SPREAD, INTERVAL_WIDTH = 0.2, 1.645
 
 
-def _timeline(orders: DataFrame, as_of: Column) -> DataFrame:
-    """Orders that were or may yet be delivered, with their dates as days after `as_of`."""
+def _timeline(orders: DataFrame, as_of: Column, days_back: Sequence[int] = (0,)) -> DataFrame:
+    """Orders that were or may yet be delivered, once per `today`, with their dates as days after it."""
     tracked = orders.where(f"{ELIGIBLE} OR ({PENDING} AND date({PROMISED}) >= date({PURCHASED}))")
-    return tracked.withColumn("today", as_of.cast("date")).select(
+    todays = ", ".join(f"date_sub(as_of, {days})" for days in days_back)
+    dated = tracked.withColumn("as_of", as_of.cast("date")).selectExpr("*", f"explode(array({todays})) AS today")
+    return dated.select(
         "customer_state",
         "today",
         "is_late",
@@ -51,15 +55,14 @@ def _within_week(days: str) -> str:
 
 
 def _pooled_rate(late: str, orders: str) -> str:
-    overall = ratio(f"sum({late}) OVER (PARTITION BY week)", f"sum({orders}) OVER (PARTITION BY week)")
+    all_states = "OVER (PARTITION BY today, week)"
+    overall = ratio(f"sum({late}) {all_states}", f"sum({orders}) {all_states}")
     return f"({late} + {PRIOR_ORDERS} * coalesce({overall}, 0)) / ({orders} + {PRIOR_ORDERS})"
 
 
-def forecast(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> DataFrame:
-    """Expected late orders, with a 90% range, per state and week after `as_of`. Later events are not used."""
+def _forecast(timeline: DataFrame, weeks: int) -> DataFrame:
     known = (
-        _timeline(orders, as_of)
-        .where(f"bought <= 0 AND due > {-HISTORY_DAYS - SETTLING_DAYS}")
+        timeline.where(f"bought <= 0 AND due > {-HISTORY_DAYS - SETTLING_DAYS}")
         .withColumn("arrived", F.expr("if(arrived <= 0, arrived, NULL)"))
         .selectExpr("*", f"explode(sequence(1, {weeks:d})) AS week")
     )
@@ -96,10 +99,16 @@ def forecast(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> Data
     )
 
 
-def backtest(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> DataFrame:
-    """The latest forecast whose weeks have all settled by `as_of`, beside the late orders that followed."""
-    then = F.date_sub(as_of.cast("date"), 7 * weeks + SETTLING_DAYS)
-    late = _timeline(orders, then).where(f"is_late = 1 AND due BETWEEN 1 AND {7 * weeks:d}")
-    actual = late.groupBy("customer_state", *named(weeks_ahead="int(ceil(due / 7))")).agg(*named(late="count(*)"))
-    compared = join_on(forecast(orders, then, weeks), actual, ["customer_state", "weeks_ahead"], "left")
+def forecast(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> DataFrame:
+    """Expected late orders, with a 90% range, per state and week after `as_of`. Later events are not used."""
+    return _forecast(_timeline(orders, as_of), weeks)
+
+
+def backtest(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD, forecasts: int = 13) -> DataFrame:
+    """Back-to-back past forecasts, up to the last that has settled by `as_of`, beside what then happened."""
+    timeline = _timeline(orders, as_of, [SETTLING_DAYS + 7 * weeks * (back + 1) for back in range(forecasts)])
+    late = timeline.where(f"is_late = 1 AND due BETWEEN 1 AND {7 * weeks:d}")
+    week = named(week_start="date_add(today, due - (due - 1) % 7)")
+    actual = late.groupBy("customer_state", *week).agg(*named(late="count(*)"))
+    compared = join_on(_forecast(timeline, weeks), actual, ["customer_state", "week_start"], "left")
     return compared.selectExpr("* EXCEPT (late)", "coalesce(late, 0) AS actual_late")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from latelane.functions.columns import named
-from latelane.functions.measures import DELAY_DAYS, ELIGIBLE, PENDING, percent, ratio
+from latelane.functions.measures import DELAY_DAYS, ELIGIBLE, PENDING, percent, ratio, total
 from latelane.functions.parsing import parse_time
 from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
 from latelane.operators.reports import MINIMUM_SAMPLE
+from latelane.session import materialize
 
 # Band -> the greatest delay in days that it holds; longer delays fall in LAST_DELAY_BAND.
 DELAY_BANDS = {"on_time": 0, "1-3": 3, "4-7": 7, "8-14": 14}
@@ -110,6 +111,6 @@ def frequent_late_products(orders: DataFrame, items: DataFrame, one_in: int = 20
     Late items are a small share of all and are counted before the shuffle, so the counts can be exact.
     """
     late_items = items.where("product_id IS NOT NULL").join(orders.where("is_late = 1"), "order_id", "left_semi")
-    counts = late_items.groupBy("product_id").agg(*named(late_items="count(*)"))
-    with_total = counts.withColumn("total_late_items", counts.agg(*named(total="sum(late_items)")).scalar())
-    return with_total.where(f"late_items * {one_in:d} >= total_late_items")
+    counts = materialize(late_items.groupBy("product_id").agg(*named(late_items="count(*)")))
+    [all_items] = counts.selectExpr(total("late_items")).first()
+    return counts.where(f"late_items * {one_in:d} >= {all_items}").selectExpr("*", f"{all_items}L AS total_late_items")

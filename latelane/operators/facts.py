@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named, quoted
-from latelane.functions.measures import DELAY_DAYS, DELIVERED, ELIGIBLE, days_between
+from latelane.functions.measures import DELIVERED, ELIGIBLE, days_between
 from latelane.functions.parsing import parse_cents, parse_score, parse_time
 from latelane.sources.schemas import MERGE_COLUMNS, SOURCES, Tables
 
@@ -21,6 +21,7 @@ PURCHASED = "order_purchase_timestamp"
 HANDED_OFF = "order_delivered_carrier_date"
 ARRIVED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
+SINGLE_SELLER = "seller_count = 1"
 
 ORDER_FACT_COLUMNS = (
     *SOURCES["market_orders"].columns,
@@ -64,23 +65,23 @@ def delivery_outcomes(orders: DataFrame) -> DataFrame:
     """
     timeline = (PURCHASED, ARRIVED, PROMISED)
     others = [quoted(column) for column in orders.columns if column not in (*timeline, HANDED_OFF)]
+    # Valid times begin with an ISO date, so days compare as text, which is cheaper than converting them.
     # `inline` keeps later filters above the parsing; pushed below it, each would parse the times again.
     parsed = orders.selectExpr(
         *others,
-        f"{PURCHASED} AS purchase_text",
+        f"left({PURCHASED}, 7) AS month_text",
+        f"left({PROMISED}, 10) >= left({PURCHASED}, 10) AS promised_ahead",
+        f"left({ARRIVED}, 10) > left({PROMISED}, 10) AS past_promise",
         f"{parse_time(HANDED_OFF)} AS {HANDED_OFF}",
         f"inline(array(struct({', '.join(f'{parse_time(time)} AS {time}' for time in timeline)})))",
     )
-    usable = f"{DELIVERED} AND {ARRIVED} >= {PURCHASED} AND date({PROMISED}) >= date({PURCHASED})"
-    judged = parsed.selectExpr(
-        "* EXCEPT (purchase_text)",
-        f"if({PURCHASED} IS NULL, NULL, substr(purchase_text, 1, 4)) AS purchase_year",
-        f"if({PURCHASED} IS NULL, NULL, substr(purchase_text, 1, 7)) AS purchase_month",
-        f"if({usable}, 1, 0) AS eligible_delivery",
-    )
-    return judged.selectExpr(
-        "*",
-        f"if({ELIGIBLE}, int({DELAY_DAYS} > 0), NULL) AS is_late",
+    eligible = f"{DELIVERED} AND {ARRIVED} >= {PURCHASED} AND {PROMISED} IS NOT NULL AND promised_ahead"
+    return parsed.selectExpr(
+        "* EXCEPT (month_text, promised_ahead, past_promise)",
+        f"if({PURCHASED} IS NULL, NULL, left(month_text, 4)) AS purchase_year",
+        f"if({PURCHASED} IS NULL, NULL, month_text) AS purchase_month",
+        f"if({eligible}, 1, 0) AS eligible_delivery",
+        f"if({ELIGIBLE}, int(past_promise), NULL) AS is_late",
         f"if({ELIGIBLE}, {days_between(PURCHASED, ARRIVED)}, NULL) AS delivery_days",
     )
 
@@ -193,7 +194,8 @@ def order_fact(sources: Tables) -> DataFrame:
     Further columns of the orders table follow the standard ones.
     """
     fact = orders_with(sources, with_customer, with_items, with_reviews)
-    return fact.select(*ORDER_FACT_COLUMNS, *(name for name in fact.columns if name not in ORDER_FACT_COLUMNS))
+    further = [quoted(name) for name in fact.columns if name not in ORDER_FACT_COLUMNS]
+    return fact.selectExpr(*ORDER_FACT_COLUMNS, *further)
 
 
 def seller_fact(orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -201,8 +203,8 @@ def seller_fact(orders: DataFrame, sellers: DataFrame) -> DataFrame:
 
     A delivery time belongs to the whole order, so it says nothing about any one of several sellers.
     """
-    located = listed_sellers(orders.where("seller_count = 1"), sellers)
-    return located.select(*orders.columns, "seller_city", "seller_state")
+    located = listed_sellers(orders.where(SINGLE_SELLER), sellers)
+    return located.selectExpr(*map(quoted, orders.columns), "seller_city", "seller_state")
 
 
 def category_fact(orders: DataFrame, sources: Tables) -> DataFrame:

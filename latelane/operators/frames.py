@@ -23,7 +23,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same name, in which null matches null."""
+    """An inner, left, semi or anti join on columns of the same name, in which null matches null."""
     aliases = {column: f"right_{column}" for column in key}
     condition = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())

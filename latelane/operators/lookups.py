@@ -1,0 +1,51 @@
+"""Find, or leave out, a batch's keys in a table that is far larger than the batch.
+
+A batch's keys are often too many to broadcast, and a plain join would then shuffle the whole table.
+So a large table is first passed through a Bloom filter of the keys, whose size is fixed. Only the rows
+that get through, the matches and a few more, take part in the exact join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from latelane.functions.columns import named
+from latelane.operators.frames import join_on
+
+# The filter is a table of at most this many 64-bit words. It lets through under 1% of the other rows for
+# 30 million keys and about 10% for 100 million; beyond that it saves less, but results stay exact.
+FILTER_WORDS = 1 << 23
+# A table below this size costs less to shuffle than to filter.
+LARGE_TABLE_BYTES = 32 << 20
+
+
+def _is_large(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > LARGE_TABLE_BYTES
+
+
+def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join with the filter, in which each key sets three bits of one word."""
+    code = f"xxhash64({', '.join(keys.columns)})"
+    word = f"({code} & {FILTER_WORDS - 1})"
+    bits = "(" + " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (40, 46, 52)) + ")"
+    bloom = keys.groupBy(*named(filter_word=word)).agg(*named(filter_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(bloom), F.expr(f"filter_word = {word} AND {bits} & ~filter_bits = 0"), how)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All of `rows` that match a row of `keys`, and perhaps others, found without shuffling `rows`."""
+    return _probe(rows, keys, "left_semi") if _is_large(rows) else rows
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of `keys` in all of its columns. Null matches null."""
+    return join_on(narrowed(rows, keys), keys, keys.columns, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    if not _is_large(rows):
+        return join_on(rows, keys, keys.columns, "left_anti")
+    cleared = join_on(_probe(rows, keys, "left_semi"), keys, keys.columns, "left_anti")
+    return _probe(rows, keys, "left_anti").union(cleared)

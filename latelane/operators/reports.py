@@ -19,7 +19,7 @@ from latelane.functions.measures import (
     ratio,
     total,
 )
-from latelane.operators.facts import PURCHASED, listed_sellers
+from latelane.operators.facts import PURCHASED, SINGLE_SELLER, listed_sellers
 from latelane.operators.frames import join_on, side_by_side
 from latelane.operators.ranking import largest_first
 
@@ -168,7 +168,7 @@ def executive_findings(orders: DataFrame, sellers: DataFrame, minimum: int = MIN
     """The figures of the management memo in one row. It reads the order fact four times: pass a stored one."""
     headline = headline_kpis(orders)
     first_state = state_priority(orders, minimum).limit(1)
-    first_seller = seller_priority(orders.where("seller_count = 1"), sellers, minimum).limit(1)
+    first_seller = seller_priority(orders.where(SINGLE_SELLER), sellers, minimum).limit(1)
     reviews = orders.agg(
         *named(
             on_time_reviewed="count(review_score) FILTER (WHERE is_late = 0)",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from latelane.operators import dashboard, reports
 from latelane.operators.dashboard import Selection
+from latelane.operators.facts import SINGLE_SELLER
 from latelane.session import in_parallel
 from latelane.sources.releases import Draft, begin
 from latelane.sources.schemas import Tables
@@ -18,7 +19,7 @@ CSV_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "monthly": lambda model: model["monthly_components"],
     "category_by_year_state": lambda model: model["category_components"],
     "seller_priority": lambda model: reports.seller_priority(
-        model["order_fact"].where("seller_count = 1"), model["sellers"]
+        model["order_fact"].where(SINGLE_SELLER), model["sellers"]
     ),
     "state_priority": lambda model: reports.state_priority(model["order_fact"]),
     "reviews_by_delivery": lambda model: reports.reviews_by_delivery(model["order_fact"]),

@@ -59,10 +59,9 @@ def _merge_source(draft: Draft, name: str, accepted: DataFrame) -> DataFrame:
     if "price_cents" in draft.columns(name):
         messages = priced_items(messages)
     if not source.key:
-        seen = draft[name].where("message_id IS NOT NULL").join(messages, "message_id", "left_semi")
-        unseen = messages.join(seen, "message_id", "left_anti")
+        unseen = messages.join(draft.lookup(name, messages.select("message_id")), "message_id", "left_anti")
         return draft.append(name, unseen.selectExpr("*", "'inserted' AS merge_action"))
-    stored = draft.lookup(name, messages.select(*source.key)).select(*source.key, *MERGE_COLUMNS)
+    stored = draft.lookup(name, messages.select(*source.key).distinct()).select(*source.key, *MERGE_COLUMNS)
     action = "if(replaced IS NULL, 'inserted', coalesce(replaced.merge_action, 'updated'))"
     winners = changes.superseding(messages, stored, source.key)
     return draft.upsert(name, winners.selectExpr("* EXCEPT (replaced)", f"{action} AS merge_action"), source.key)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latelane.functions.columns import named
 from latelane.operators.facts import priced_items
 from latelane.operators.frames import union_all
+from latelane.operators.lookups import matching, narrowed
 from latelane.operators.model import COMPONENTS, FACTS, Model, derive
 from latelane.operators.quality import require
 from latelane.operators.reconciliation import compare, figures
@@ -22,6 +23,7 @@ from latelane.plans import feeds as feed_jobs
 from latelane.plans.exports import write_reports
 from latelane.session import in_parallel, materialize
 from latelane.sources.releases import Draft, NothingPublished, Release, amend
+from latelane.sources.schemas import SOURCES
 
 # A sum of fractions -> the count of its terms. With no terms left it is reset, shedding any rounding error.
 _FRACTIONAL_SUMS = {"days_sum": "eligible", "review_sum": "reviewed"}
@@ -30,24 +32,23 @@ _FRACTIONAL_SUMS = {"days_sum": "eligible", "review_sum": "reviewed"}
 def _touched_orders(draft: Draft, changed: Mapping[str, DataFrame]) -> DataFrame:
     ids = [rows.select("order_id") for name, rows in changed.items() if name != "customers"]
     if "customers" in changed:
-        ids.append(draft.lookup("market_orders", changed["customers"].select("customer_id")).select("order_id"))
+        orders = matching(draft.history("market_orders"), changed["customers"].select("customer_id"))
+        ids.append(orders.select("order_id"))
     return draft.stage(union_all(ids).distinct())
 
 
 def _sources_of(draft: Draft, touched: DataFrame) -> dict[str, DataFrame]:
     """The merged rows that the touched orders are built from."""
 
-    def rows_of(name: str) -> DataFrame:
-        return draft.stage(draft.lookup(name, touched))
+    def with_parents(name: str, column: str) -> dict[str, DataFrame]:
+        rows, parent = draft.stage(draft.lookup(name, touched)), SOURCES[name].parents[column]
+        return {name: rows, parent: narrowed(draft[parent], rows.select(column))}
 
-    orders, items = in_parallel(draft.spark, [partial(rows_of, "market_orders"), partial(rows_of, "order_items")])
-    return {
-        "market_orders": orders,
-        "order_items": items,
-        "order_reviews": draft.lookup("order_reviews", touched),
-        "customers": draft.lookup("customers", orders.select("customer_id")),
-        "products": draft.lookup("products", items.select("product_id")),
-    }
+    orders, items = in_parallel(
+        draft.spark,
+        [partial(with_parents, "market_orders", "customer_id"), partial(with_parents, "order_items", "product_id")],
+    )
+    return {**orders, **items, "order_reviews": narrowed(draft["order_reviews"], touched)}
 
 
 def _adjust_component(draft: Draft, name: str, before: DataFrame, after: DataFrame) -> None:
@@ -65,13 +66,11 @@ def _adjust_component(draft: Draft, name: str, before: DataFrame, after: DataFra
 
 def _refresh_fact(draft: Draft, name: str, touched: DataFrame, inputs: Mapping[str, DataFrame]) -> None:
     """Replace the touched orders' rows of one fact, then refresh whatever is stored on top of it."""
-    before = materialize(draft.lookup(name, touched))
+    components = [other for other, component in COMPONENTS.items() if component.fact == name and other in draft]
+    # An order never leaves the order fact, so its earlier row there matters only to the components.
+    before = materialize(draft.lookup(name, touched)) if components or name != "order_fact" else None
     after = draft.upsert(name, derive(Model(draft, **inputs), name), FACTS[name].key, removed=before)
-    following = [
-        partial(_adjust_component, draft, other, before, after)
-        for other, component in COMPONENTS.items()
-        if component.fact == name and other in draft
-    ]
+    following = [partial(_adjust_component, draft, component, before, after) for component in components]
     if name == "order_fact":
         others = [other for other in FACTS if other != name and other in draft]
         following += [partial(_refresh_fact, draft, other, touched, {**inputs, name: after}) for other in others]

@@ -16,6 +16,10 @@ from latelane.session import in_parallel
 from latelane.sources.releases import Release, live
 
 
+class NotAQuery(ValueError):
+    """The text is not one read-only SQL query."""
+
+
 def open_tables(spark: SparkSession, output: str) -> list[str]:
     """Make the live release's tables available to SQL in this session, and return their names.
 
@@ -31,7 +35,7 @@ def _create_view(release: Release, name: str) -> None:
 
 
 def run_query(spark: SparkSession, statement: str) -> DataFrame:
-    """Run one SQL query. Anything else, such as INSERT or DROP, raises `ValueError` without being run.
+    """Run one SQL query. Anything else, such as INSERT or DROP, raises `NotAQuery` without being run.
 
     Spark's grammar allows only a query inside parentheses, so its own parser does the refusing.
     This guards against mistakes; access control belongs to the file system.
@@ -40,7 +44,7 @@ def run_query(spark: SparkSession, statement: str) -> DataFrame:
     try:
         return spark.sql(f"(\n{query}\n)")
     except ParseException as error:
-        raise ValueError(f"Expected a single read-only query. {error}") from error
+        raise NotAQuery(f"Expected a single read-only query. {error}") from error
 
 
 def standard_statements() -> list[str]:

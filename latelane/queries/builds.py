@@ -13,7 +13,8 @@ from latelane.operators.model import FACTS, reporting_model
 from latelane.plans import exports, snapshot, workbook
 from latelane.plans.model import begin_from_tables, check_model, store_model
 from latelane.plans.rebuild import fact_profile
-from latelane.queries.definitions import over_export
+from latelane.queries import facts, quality, reports
+from latelane.queries.definitions import as_numbers, over_export
 from latelane.session import in_parallel, work_folder
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import Draft, begin
@@ -80,6 +81,24 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, (partial(describe, name) for name in (*exports.CSV_REPORTS, "summary"))))
 
 
+REPORT_SQL = {
+    "monthly": facts.MONTHLY_COMPONENTS_SQL,
+    "category_by_year_state": facts.CATEGORY_COMPONENTS_SQL,
+    "seller_priority": reports.SELLER_PRIORITY_SQL,
+    "state_priority": reports.STATE_PRIORITY_SQL,
+    "reviews_by_delivery": reports.REVIEWS_BY_DELIVERY_SQL,
+}
+_ELIGIBLE_TOTAL = "coalesce(sum(COLUMNS('^eligible(_orders)?$')), 0)"
+_LATE_TOTAL = "coalesce(sum(COLUMNS('^late(_orders)?$')), 0)"
+EXPORT_REPORTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {rows})) AS header,
+               count(*) AS row_count, {_ELIGIBLE_TOTAL}::BIGINT AS eligible_total,
+               {"NULL" if name == "reviews_by_delivery" else _LATE_TOTAL}::BIGINT AS late_total
+        FROM ({rows})"""
+    for name, rows in {**REPORT_SQL, "summary": reports.HEADLINE_KPIS_SQL}.items()
+)
+
+
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, pack its dashboard snapshot, and read back each member's totals."""
     build, location = _draft_with_facts(spark, data_dir).publish(), work_folder(spark, "snapshot")
@@ -88,12 +107,54 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_control_totals(rows, member=name) for name, rows in members.items())
 
 
+SNAPSHOT_MEMBER_SQL = {
+    "overall": reports.HEADLINE_KPIS_SQL,
+    "warnings": quality.QUALITY_WARNINGS_SQL,
+    "monthly": facts.MONTHLY_COMPONENTS_SQL,
+    "sellers": facts.SELLER_COMPONENTS_SQL,
+    "categories": facts.CATEGORY_COMPONENTS_SQL,
+    "reviews": facts.REVIEW_COMPONENTS_SQL,
+}
+_MEMBER_LATE_TOTALS = {"warnings": "NULL", "reviews": "coalesce(sum(eligible) FILTER (is_late = 1), 0)"}
+SNAPSHOT_REFRESH_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS member, count(*) AS row_count,
+               {"NULL" if name == "warnings" else _ELIGIBLE_TOTAL}::BIGINT AS eligible_total,
+               {_MEMBER_LATE_TOTALS.get(name, _LATE_TOTAL)}::BIGINT AS late_total
+        FROM ({rows})"""
+    for name, rows in SNAPSHOT_MEMBER_SQL.items()
+)
+
+
 def sql_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, open its ten tables to SQL and run the ten standard statements."""
     workbook.open_tables(spark, _draft_with_facts(spark, data_dir).publish().output)
     return workbook.run_workbook(spark, workbook.standard_statements())
 
 
+# Each standard statement's rows, and the column that labels them.
+_WORKBOOK = [
+    (reports.STATUS_DISTRIBUTION_SQL, "order_status"),
+    (
+        f"""SELECT * EXCLUDE (first_purchase, last_purchase)
+                     RENAME (delivered_sales_brl AS delivered_item_sales_brl, aov_brl AS item_aov_brl)
+            FROM ({reports.HEADLINE_KPIS_SQL})""",
+        None,
+    ),
+    (reports.MONTHLY_TREND_SQL, "purchase_month"),
+    (reports.STATE_PRIORITY_SQL, "customer_state"),
+    (f"SELECT * EXCLUDE (seller_city, seller_state) FROM ({reports.SELLER_TOP_K_SQL})", "sole_seller_id"),
+    (reports.CATEGORY_PRIORITY_SQL, "category"),
+    (f"SELECT * RENAME (mean_review AS mean_order_review) FROM ({reports.REVIEWS_BY_DELIVERY_SQL})", "delivery_group"),
+    (over_export('SELECT count(*) AS "rows", count(DISTINCT order_id) AS distinct_orders FROM fact'), None),
+    (f"SELECT * EXCLUDE (seller_state) FROM ({reports.SELLER_RANK_IN_STATE_SQL})", "sole_seller_id"),
+    (reports.CANCELLATION_RATE_SQL, None),
+]
+SQL_WORKBOOK_SQL = " UNION ALL ".join(
+    f"SELECT {number} AS statement, label, metric, value FROM ({as_numbers(rows, label)})"
+    for number, (rows, label) in enumerate(_WORKBOOK, 1)
+)
+
+
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = FREIGHT_BY_STATE_QUESTION) -> DataFrame:
     """Publish a build and answer a read-only statement in a new session that knows only its location."""
     output = _draft_with_facts(spark, data_dir).publish().output

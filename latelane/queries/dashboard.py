@@ -17,7 +17,7 @@ from latelane.operators.facts import (
 )
 from latelane.operators.model import reporting_model
 from latelane.plans import exports, snapshot
-from latelane.queries.definitions import over_export
+from latelane.queries.definitions import as_numbers, over_export
 from latelane.session import work_folder
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.text_formats import read_csv
@@ -74,10 +74,11 @@ def scoped_monthly_sales(spark: SparkSession, data_dir: str, selection: Selectio
     return dashboard.monthly_sales(_monthly(spark, data_dir, with_items), selection)
 
 
-SCOPED_MONTHLY_SALES_SQL = over_export(f"""
+_MONTHLY_SALES = f"""
     SELECT purchase_month AS month, {_SALES.format("item_sales_cents")},
            count(*) FILTER (order_status = 'delivered') AS delivered
-    FROM fact WHERE customer_state = 'KV' GROUP BY ALL ORDER BY 1""")
+    FROM fact WHERE {{0}} GROUP BY ALL ORDER BY 1"""
+SCOPED_MONTHLY_SALES_SQL = over_export(_MONTHLY_SALES.format("customer_state = 'KV'"))
 
 
 def scoped_reviews(spark: SparkSession, data_dir: str, selection: Selection = YEAR_AND_STATE) -> DataFrame:
@@ -86,11 +87,12 @@ def scoped_reviews(spark: SparkSession, data_dir: str, selection: Selection = YE
     return dashboard.review_means(components.review_components(orders), selection)
 
 
-SCOPED_REVIEWS_SQL = over_export("""
+_REVIEW_MEANS = """
     SELECT delivery_group, count(review_score) AS reviewed, avg(review_score) AS mean_review
     FROM (VALUES (0, 'On time'), (1, 'Late')) kinds(lateness, delivery_group)
-    LEFT JOIN fact ON is_late = lateness AND year(bought) = 2017 AND customer_state = 'ZU'
-    GROUP BY ALL ORDER BY 1 DESC""")
+    LEFT JOIN fact ON is_late = lateness AND {0}
+    GROUP BY ALL ORDER BY 1 DESC"""
+SCOPED_REVIEWS_SQL = over_export(_REVIEW_MEANS.format("year(bought) = 2017 AND customer_state = 'ZU'"))
 
 
 def scoped_state_ranking(spark: SparkSession, data_dir: str, selection: Selection = EARLIER_YEAR) -> DataFrame:
@@ -186,3 +188,26 @@ def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     location = work_folder(spark, "snapshot")
     snapshot.write_snapshot(spark, reporting_model(ParquetFolder(spark, data_dir)), location)
     return snapshot.dashboard_view(spark, location, VIEWS)
+
+
+def _panels_sql(name: str, selection: Selection) -> str:
+    chosen = {"purchase_year": selection.year, "customer_state": selection.state}
+    scope = " AND ".join(f"{column} = '{value}'" for column, value in chosen.items() if value) or "true"
+
+    def ranking(table: str, key: str, k: int, measures: str = _LATENESS) -> str:
+        rows = f"SELECT {key}, {measures} FROM {table} WHERE {scope} GROUP BY 1 HAVING eligible >= {selection.minimum}"
+        return as_numbers(f"{rows} ORDER BY late DESC, 1 LIMIT {k}", key, f"late DESC, {key}")
+
+    panels = {
+        "kpis": as_numbers(f"SELECT {_KPIS} FROM fact WHERE {scope}", None),
+        "monthly": as_numbers(_MONTHLY_SALES.format(scope), "month", "month"),
+        "reviews": as_numbers(_REVIEW_MEANS.format(scope), "delivery_group", "delivery_group DESC"),
+        "states": ranking("fact", "customer_state", 7),
+        "focus": ranking("fact", "customer_state", 1),
+        "sellers": ranking("by_seller", "sole_seller_id", 15),
+        "categories": ranking("by_category", "category", 10, f"{_LATENESS}, {_SALES.format('category_sales_cents')}"),
+    }
+    return " UNION ALL ".join(f"SELECT '{name}' AS selection, '{panel}' AS panel, * {rows}" for panel, rows in panels.items())
+
+
+DASHBOARD_VIEW_SQL = over_export(" UNION ALL ".join(_panels_sql(*view) for view in VIEWS.items()))

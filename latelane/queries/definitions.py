@@ -145,5 +145,14 @@ def fact_rows(table: str) -> str:
         arrived AS order_delivered_customer_date, promised AS order_estimated_delivery_date) FROM {table}"""
 
 
+def as_numbers(rows: str, label: str | None, order: str = "NULL") -> str:
+    """One row per number in `rows`, with the `label` column and the `position` in `order` of its row."""
+    return f"""FROM (
+        SELECT (row_number() OVER (ORDER BY {order}))::INTEGER AS "position", {label or "NULL"}::VARCHAR AS label,
+               COLUMNS({f"* EXCLUDE ({label})" if label else "*"})::DOUBLE
+        FROM ({rows})
+    ) UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE ("position", label))))"""
+
+
 PUNCTUALITY = """count(is_late) AS eligible_orders, sum(is_late)::BIGINT AS late_orders,
     100 * sum(is_late) / count(is_late) AS late_pct"""

@@ -101,7 +101,7 @@ def late_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_volume_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same forecast as it would have been made seven weeks earlier, beside what then happened."""
+    """The same forecast as it would have been made every four weeks for a year, beside what then happened."""
     sources = ParquetFolder(spark, data_dir)
     as_of = deliveries.latest_purchase(sources["market_orders"])
     return late_forecast.backtest(orders_with(sources, with_customer), as_of)

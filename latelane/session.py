@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many plans with stages in common, far more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _folder_lock = threading.Lock()

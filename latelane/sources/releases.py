@@ -25,7 +25,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from latelane.operators.frames import join_on, last_per_key, union_all
+from latelane.functions.columns import quoted
+from latelane.operators.frames import last_per_key, union_all
+from latelane.operators.lookups import matching, without
 from latelane.session import in_parallel
 from latelane.sources.files import FileSystem
 
@@ -66,19 +68,28 @@ class Release:
         return self._locate(self.folders[name])
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table that match a row of `wanted` in all of its columns."""
-        table, wanted = self.tables[name], wanted.distinct()
-        if len(table["parts"]) == 1 or not set(wanted.columns) <= set(table["key"]):
-            return join_on(self[name], wanted, wanted.columns, "left_semi")
-        versions = join_on(self._versions(table, table["parts"]), wanted, wanted.columns, "left_semi")
-        return _present(_newest(versions, table["key"]))
+        """The rows of a table that match one of the distinct rows of `wanted` in all of its columns."""
+        table = self.tables[name]
+        if len(table["parts"]) > 1 and set(wanted.columns) <= set(table["key"]):
+            return _present(_newest(matching(self._versions(table, table["parts"]), wanted), table["key"]))
+        return matching(self[name], wanted)
+
+    def history(self, name: str) -> DataFrame:
+        """A table's rows, with any replaced ones that are still stored. Cheaper to scan than the table."""
+        return _present(self._versions(self.tables[name], self.tables[name]["parts"]))
+
+    def runs_in_use(self) -> list[str]:
+        """The run folders that this release reads. A retention policy may expire the older others."""
+        paths = [*self.folders.values(), *(part for table in self.tables.values() for part in table["parts"])]
+        return sorted({self._locate("/".join(path.split("/")[:2])) for path in paths if path.startswith("runs/")})
 
     def _locate(self, path: str) -> str:
         return f"{self.output}/{path}" if path.startswith("runs/") else path
 
     def _scan(self, table: dict, part: str) -> DataFrame:
         schema = _schema(table).add("_removed", "boolean")
-        return self.spark.read.schema(schema).parquet(self._locate(part)).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self._locate(part))
+        return rows.selectExpr(*map(quoted, schema.names)) if table["partition_by"] else rows
 
     def _versions(self, table: dict, parts: Sequence[str]) -> DataFrame:
         scans = (self._scan(table, part) for part in parts)
@@ -89,7 +100,7 @@ class Release:
             return union_all(self._scan(table, part) for part in parts).drop("_removed")
         # The first folder holds nearly all rows, so it is only filtered, never regrouped.
         key, changes = table["key"], self._versions(table, parts[1:])
-        unchanged = join_on(self._read(table, parts[:1]), changes.select(*key), key, "left_anti")
+        unchanged = without(self._read(table, parts[:1]), changes.selectExpr(*key))
         return unchanged.unionByName(_present(_newest(changes, key)))
 
 

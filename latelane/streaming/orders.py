@@ -13,6 +13,7 @@ from latelane.functions.measures import PENDING, percent, total
 from latelane.functions.parsing import parse_time
 from latelane.operators.changes import merged_source
 from latelane.operators.facts import PROMISED, delivery_outcomes
+from latelane.operators.lookups import narrowed
 from latelane.session import in_parallel
 from latelane.sources.releases import Draft, amend
 from latelane.sources.schemas import MESSAGE_VERSION
@@ -47,9 +48,9 @@ def track_orders(order_feed: DataFrame, output: str, every: str | None = None) -
     return start(order_feed, output, apply, every)
 
 
-def _located(orders: DataFrame, draft: Draft) -> DataFrame:
-    outcomes = delivery_outcomes(orders).select("order_id", *MESSAGE_VERSION, "customer_id", "eligible_delivery", "is_late")
-    return outcomes.join(draft["customer_states"], "customer_id", "left").drop("customer_id")
+def _located(orders: DataFrame, states: DataFrame) -> DataFrame:
+    located = delivery_outcomes(orders).join(states, "customer_id", "left")
+    return located.select("order_id", *MESSAGE_VERSION, "customer_state", "eligible_delivery", "is_late")
 
 
 def _store_state_rates(draft: Draft, totals: DataFrame) -> None:
@@ -59,9 +60,9 @@ def _store_state_rates(draft: Draft, totals: DataFrame) -> None:
 
 def _seed_state_rates(draft: Draft, orders: DataFrame, customers: DataFrame, customer_feed: DataFrame) -> None:
     current = merged_source("customers", customers, customer_feed.where("customer_id IS NOT NULL"))
-    draft.replace("customer_states", current.select("customer_id", "customer_state"))
+    states = draft.replace("customer_states", current.select("customer_id", "customer_state"))
     unversioned = orders.selectExpr("*", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS message_id")
-    stored = draft.replace("order_outcomes", _located(unversioned, draft))
+    stored = draft.replace("order_outcomes", _located(unversioned, states))
     sums = named(**{name: total(sql) for name, sql in _STATE_MEASURES.items()})
     _store_state_rates(draft, stored.groupBy("customer_state").agg(*sums))
     draft.publish()
@@ -85,9 +86,10 @@ def track_state_late_rates(
         _seed_state_rates(first, orders, customers, customer_feed)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        messages = _located(batch, narrowed(draft["customer_states"], batch.select("customer_id")))
         before = draft["state_late_rates"]
         totals = upsert_and_total(
-            draft, "order_outcomes", _located(batch, draft), ORDER_KEY, before, "customer_state", **_STATE_MEASURES
+            draft, "order_outcomes", messages, ORDER_KEY, before, "customer_state", **_STATE_MEASURES
         )
         _store_state_rates(draft, totals)
 

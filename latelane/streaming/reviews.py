@@ -20,7 +20,7 @@ MATCH_HOURS = 168
 
 def _matches(deliveries: DataFrame, reviews: DataFrame, hours: int) -> DataFrame:
     """Pairs for one order at most `hours` apart. Only messages of neighbouring periods are compared."""
-    period = f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', changed_at) DIV {hours + 1}"
+    period = f"unix_date(date(changed_at)) DIV {hours // 24 + 1}"
     late = deliveries.where("days_late IS NOT NULL").selectExpr(
         "order_id", f"{period} AS period", "message_id AS order_message_id", "changed_at AS reported", "days_late"
     )

@@ -41,7 +41,7 @@ def start(
 
 def winning_changes(draft: Draft, table: str, messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """The messages that change `table`, each with the row that it `replaced`, if any."""
-    stored = draft.lookup(table, messages.select(*key)) if table in draft else messages.limit(0)
+    stored = draft.lookup(table, messages.select(*key).distinct()) if table in draft else messages.limit(0)
     return superseding(messages, stored, key)
 
 
