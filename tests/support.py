@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,6 +25,28 @@ _DUCKDB_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+# The smallest export that passes every check: one late order.
+SOUND_EXPORT = {
+    "market_orders": [
+        {
+            "order_id": "o",
+            "customer_id": "c",
+            "order_status": "delivered",
+            "order_purchase_timestamp": "2018-03-01 08:00:00",
+            "order_delivered_customer_date": "2018-03-11 08:00:00",
+            "order_estimated_delivery_date": "2018-03-08",
+        }
+    ],
+    "customers": [{"customer_id": "c", "customer_unique_id": "person", "customer_state": "KV"}],
+    "order_items": [
+        {"order_id": "o", "order_item_id": "1", "product_id": "p", "seller_id": "s", "price": "9", "freight_value": "1"}
+    ],
+    "order_reviews": [{"order_id": "o", "review_score": "2"}],
+    "sellers": [{"seller_id": "s", "seller_state": "ZU"}],
+    "products": [{"product_id": "p", "product_category_name": "luz"}],
+    "category_translation": [{"product_category_name": "luz", "product_category_name_english": "lighting"}],
+}
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -44,6 +67,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def rows_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of at least one tuple, sent through Arrow, which is much faster than a plain list."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))), schema)
+
+
 def frames(spark: SparkSession, **rows: Iterable[Mapping]) -> dict[str, DataFrame]:
     """All seven sources, empty unless given."""
     return {name: frame(spark, name, rows.get(name, [])) for name in SOURCES}
@@ -53,7 +82,18 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write every input table as Parquet, empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet", row_group_size=500)
+    return str(folder)
+
+
+def write_export(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
+    """Write the seven sources as a spreadsheet would: one CSV file each, with byte order mark and CRLF."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        with open(folder / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.DictWriter(file, list(dict.fromkeys([*SOURCES[name].columns, *(rows[0] if rows else ())])))
+            writer.writeheader()
+            writer.writerows(rows)
     return str(folder)
 
 
