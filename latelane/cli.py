@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latelane.models import delivery_time, late_risk
-from latelane.models.purchase_features import purchases
+from latelane.estimators import delivery_time, late_risk
+from latelane.estimators.purchase_features import purchases
 from latelane.operators.dashboard import Selection
 from latelane.operators.facts import product_categories
 from latelane.operators.quality import ChecksFailed
 from latelane.operators.reports import MINIMUM_SAMPLE
-from latelane.plans import audit, exports, rebuild, refresh, snapshot, workbook
+from latelane.plans import audit, build, control_totals, exports, rebuild, refresh, snapshot, workbook
 from latelane.session import create_session
 from latelane.sources.files import FileSystem
 from latelane.sources.parquet import ParquetFolder
@@ -40,7 +40,16 @@ def _selection(args: argparse.Namespace) -> Selection:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and publish everything from a folder of seven CSV sources."""
-    _show(rebuild.build_summary(rebuild.rebuild(spark, args.sources, args.build)), vertical=True)
+    _show(control_totals.of_build(rebuild.rebuild(spark, args.sources, args.build)), vertical=True)
+
+
+def _model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build and publish the facts from sources that are Parquet already, and report any failed reconciliation."""
+    release = build.publish_model(ParquetFolder(spark, args.tables), args.build)
+    _show(control_totals.of_facts(release).orderBy("fact_name", "purchase_year"))
+    for check in release.notes["checks"]:
+        if not check["passed"]:
+            print(f"Does not reconcile: {check}", file=sys.stderr)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job("rebuild", _rebuild, "sources", "build")
+    job("model", _model, "tables", "build")
     job("audit", _audit, "sources", "output")
     job("apply-feeds", _apply_feeds, "feeds", "build")
     job("snapshot", _snapshot, "build", "snapshot")

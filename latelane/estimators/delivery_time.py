@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from latelane.estimators import purchase_features as features
 from latelane.functions.columns import named
-from latelane.models import purchase_features as features
 from latelane.session import materialize
 from latelane.sources.releases import Release, begin
 

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
+from latelane.estimators import purchase_features as features
 from latelane.functions.columns import named
 from latelane.functions.measures import ratio, total
-from latelane.models import purchase_features as features
 from latelane.session import materialize
 from latelane.sources.releases import Release, begin
 

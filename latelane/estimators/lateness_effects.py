@@ -103,5 +103,5 @@ def lateness_effects(seller_orders: DataFrame, sellers: DataFrame) -> DataFrame:
         *named(factor="'overall'", eligible="sum(eligible)", late="sum(late)", effect=f"{rate!r}D")
     )
     own = f"late / eligible - {rate!r}D - {_seller_mean(_explained(effects))}"
-    by_seller = per_seller.selectExpr("'seller' AS factor", "seller_id AS level", "eligible", "late", f"{own} AS effect")
+    by_seller = per_seller.select(*named(factor="'seller'", level="seller_id"), "eligible", "late", *named(effect=own))
     return union_all([by_seller, shared, overall])

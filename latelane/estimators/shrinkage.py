@@ -72,7 +72,7 @@ def fit_prior(counts: DataFrame) -> tuple[float, float]:
 
 def shrunk_late_rates(seller_orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Every seller's late rate as if it also had `prior_strength` orders at the marketplace rate."""
-    counts = materialize(seller_punctuality(seller_orders, sellers).select("seller_id", "eligible_orders", "late_orders"))
+    counts = materialize(seller_punctuality(seller_orders, sellers).drop("seller_city", "seller_state", "late_pct"))
     rate, strength = fit_prior(counts)
     adjusted = percent(f"late_orders + {rate * strength!r}D", f"eligible_orders + {strength!r}D")
     return counts.selectExpr("*", f"{strength!r}D AS prior_strength", f"{adjusted} AS adjusted_late_pct")

@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
-from latelane.functions.measures import DELIVERY_GROUP, PENDING, percent
+from latelane.functions.measures import DELIVERY_GROUP, percent
 from latelane.operators.facts import ARRIVED, PURCHASED
 
 PERSON = "customer_unique_id"
-# Blocks into which each state's people are dealt for pairing.
-PAIRING_BLOCKS = 4096
 
 
 def _purchases(orders: DataFrame) -> DataFrame:
@@ -67,26 +65,3 @@ def cohorts(orders: DataFrame) -> DataFrame:
         "people AS active_customers",
         "max(people) OVER (PARTITION BY cohort_month) AS cohort_size",
     ).selectExpr("*", f"{percent('active_customers', 'cohort_size')} AS retention_pct")
-
-
-def notification_test_groups(orders: DataFrame, seed: int = 1) -> DataFrame:
-    """Split people with open orders into 'treatment' and 'control', even to within one in each state.
-
-    A hash deals each state's people into blocks and shuffles them there; neighbours then get opposite
-    arms. The one person that a block of odd size leaves over is paired in a last block per state, so
-    no window holds a whole state. The same `seed` gives the same arms.
-    """
-    people = (
-        orders.where(f"{PENDING} AND {PERSON} IS NOT NULL")
-        .groupBy(PERSON)
-        .agg(*named(customer_state="min(customer_state)", open_orders="count(*)"))
-        .selectExpr("*", f"xxhash64({seed:d}, {PERSON}) AS draw")
-        .selectExpr("*", f"pmod(draw, {PAIRING_BLOCKS}) AS block")
-    )
-    block = "PARTITION BY customer_state, block"
-    place = f"row_number() OVER ({block} ORDER BY draw, {PERSON})"
-    left_over = f"{place} = 1 AND count(*) OVER ({block}) % 2 = 1"
-    coin = f"pmod(xxhash64({seed:d}, customer_state, block), 2)"
-    return people.withColumn("block", F.expr(f"if({left_over}, -1, block)")).selectExpr(
-        PERSON, "customer_state", "open_orders", f"if({place} % 2 = {coin}, 'treatment', 'control') AS arm"
-    )

@@ -13,11 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
-from latelane.operators.frames import join_on
 from latelane.session import materialize
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def largest_first(rows: DataFrame, value: str, tie_break: str) -> DataFrame:
     """Sort by `value` descending, then by `tie_break` with null last."""
@@ -33,24 +30,22 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.selectExpr("*", "spark_partition_id() AS slice"))
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), **values: str) -> DataFrame:
+def running_totals(rows: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
     """Add, for each keyword, the running sum of an integer expression and its grand total, `<name>_total`.
 
-    `order` lists ascending expressions that leave no ties. Sums restart in each `group`.
-    The running sum of `1` is the row's position.
+    `order` lists ascending expressions that leave no ties. The running sum of `1` is the row's position.
     """
-    sliced = sorted_slices(rows, [*group, *order])
-    slice_key = [*group, "slice"]
-    same_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    per_slice = sliced.groupBy(*slice_key).agg(*named(**{name: f"sum({sql})" for name, sql in values.items()}))
+    sliced = sorted_slices(rows, order)
+    per_slice = sliced.groupBy("slice").agg(*named(**{name: f"sum({sql})" for name, sql in values.items()}))
     carried = per_slice.selectExpr(
-        *slice_key,
-        *(f"sum({name}) OVER ({same_group} ORDER BY slice {EARLIER_ROWS}) AS {name}_before" for name in values),
-        *(f"sum({name}) OVER ({same_group}) AS {name}_total" for name in values),
+        "slice",
+        *(f"sum({name}) OVER (ORDER BY slice) - {name} AS {name}_before" for name in values),
+        *(f"sum({name}) OVER () AS {name}_total" for name in values),
     )
-    so_far = f"PARTITION BY {', '.join(slice_key)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return join_on(sliced, carried, slice_key).selectExpr(
+    so_far = f"PARTITION BY slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    # `carried` has one row per shuffle partition, whatever the size of the data.
+    return sliced.join(F.broadcast(carried), "slice").selectExpr(
         *rows.columns,
-        *(f"coalesce({name}_before, 0) + sum({sql}) OVER ({so_far}) AS {name}" for name, sql in values.items()),
+        *(f"{name}_before + sum({sql}) OVER ({so_far}) AS {name}" for name, sql in values.items()),
         *(f"{name}_total" for name in values),
     )

@@ -85,7 +85,8 @@ def seller_groups(orders: DataFrame, items: DataFrame, small_graph: int = SMALL_
     anchors = materialize(anchors.join(late, "order_id", "left").where("shared OR late"))
 
     partners = sold.join(anchors.where("shared"), "order_id").where("seller_id <> anchor")
-    components = connected_components(partners.selectExpr("anchor AS one", "seller_id AS other").distinct(), small_graph)
+    links = partners.selectExpr("anchor AS one", "seller_id AS other").distinct()
+    components = connected_components(links, small_graph)
 
     # All sellers of an order share a group, so counting it for its anchor counts it once for the group.
     anchored = anchors.selectExpr("anchor AS seller_id", "late", "shared")

@@ -6,14 +6,17 @@ Orders are aggregated before sellers are joined, so a seller with a large share
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from latelane.functions.columns import named
 from latelane.functions.measures import ELIGIBLE, days_between, percent, ratio
 from latelane.operators.facts import ARRIVED, HANDED_OFF, PURCHASED, listed_sellers
-from latelane.operators.frames import join_on, union_all
+from latelane.operators.frames import join_on
 from latelane.operators.ranking import running_totals
 from latelane.operators.reports import seller_punctuality
+from latelane.session import in_parallel
 
 SMALL_SAMPLE = 30
 QUEUE_ORDER = ("-late_orders", "seller_id")
@@ -105,14 +108,12 @@ def late_concentration(seller_orders: DataFrame, sellers: DataFrame) -> DataFram
 
 def queue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """How each seller moved between two investigation queues, given as `seller_id` and `late_orders`."""
-    queues = {"old": old, "new": new}
-    both = union_all(rows.selectExpr(f"'{name}' AS queue", "seller_id", "late_orders") for name, rows in queues.items())
-    numbered = running_totals(both, QUEUE_ORDER, group=["queue"], position="1")
-    sides = {
-        f"{name}_{column}": f"max(if(queue = '{name}', {column}, NULL))"
-        for name in queues
-        for column in ("position", "late_orders")
-    }
+
+    def numbered(name: str, queue: DataFrame) -> DataFrame:
+        positions = running_totals(queue.select("seller_id", "late_orders"), QUEUE_ORDER, position="1")
+        return positions.selectExpr("seller_id", f"position AS {name}_position", f"late_orders AS {name}_late_orders")
+
+    before, after = in_parallel(old.sparkSession, [partial(numbered, "old", old), partial(numbered, "new", new)])
     movement = """CASE
         WHEN old_position IS NULL THEN 'entered'
         WHEN new_position IS NULL THEN 'left'
@@ -120,4 +121,4 @@ def queue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         WHEN new_position > old_position THEN 'down'
         ELSE 'same'
     END"""
-    return numbered.groupBy("seller_id").agg(*named(**sides)).selectExpr("*", f"{movement} AS movement")
+    return before.join(after, "seller_id", "full").selectExpr("*", f"{movement} AS movement")

@@ -14,7 +14,7 @@ from latelane.operators.quality import quality_warnings
 from latelane.operators.reconciliation import model_reconciliation
 from latelane.session import in_parallel
 from latelane.sources.parquet import ParquetFolder
-from latelane.sources.releases import Draft, begin
+from latelane.sources.releases import Draft, Release, begin
 from latelane.sources.schemas import SCHEMAS, SOURCES
 
 
@@ -62,3 +62,15 @@ def check_model(draft: Draft) -> ModelFindings:
         draft.spark, [lambda: model_reconciliation(model).collect(), lambda: quality_warnings(model).collect()]
     )
     return ModelFindings(checks, dict(warnings))
+
+
+def publish_model(tables: ParquetFolder, output: str) -> Release:
+    """Publish the three facts of Parquet sources, with their reconciliation and warnings as notes.
+
+    Unlike a full rebuild, this takes the sources as they are and publishes whatever the checks find.
+    """
+    draft = begin_from_tables(tables, output)
+    store_model(draft, FACTS)
+    findings = check_model(draft)
+    draft.notes.update(checks=[check.asDict() for check in findings.checks], warnings=findings.warnings)
+    return draft.publish()

@@ -11,9 +11,9 @@ from latelane.operators import dashboard, reports
 from latelane.operators.dashboard import Selection
 from latelane.operators.facts import SINGLE_SELLER
 from latelane.session import in_parallel
-from latelane.sources.releases import Draft, begin
+from latelane.sources.releases import Draft, Release, begin
 from latelane.sources.schemas import Tables
-from latelane.sources.text_formats import write_csv, write_json
+from latelane.sources.text_formats import read_csv, read_json, write_csv, write_json
 
 CSV_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "monthly": lambda model: model["monthly_components"],
@@ -42,6 +42,12 @@ def write_reports(draft: Draft, model: Tables) -> None:
     in_parallel(draft.spark, [summary, *(partial(report, name) for name in CSV_REPORTS)])
 
 
+def read_report(release: Release, name: str) -> DataFrame:
+    """A published CSV report, with the columns of its header as text, or the summary."""
+    path = release.path(f"reports/{name}")
+    return read_csv(release.spark, path) if name in CSV_REPORTS else read_json(release.spark, path, SUMMARY_SCHEMA)
+
+
 def export_seller_queue(seller_components: DataFrame, selection: Selection, output: str) -> str:
     """Publish every qualifying seller of a selection as CSV, in ranking order, and return its folder."""
     queue = dashboard.seller_queue(seller_components, selection).selectExpr(

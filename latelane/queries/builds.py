@@ -6,19 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelane.functions.columns import named
-from latelane.functions.measures import total
 from latelane.operators.frames import union_all
 from latelane.operators.model import FACTS, reporting_model
-from latelane.plans import exports, snapshot, workbook
-from latelane.plans.model import begin_from_tables, check_model, store_model
-from latelane.plans.rebuild import fact_profile
+from latelane.plans import control_totals, exports, snapshot, workbook
+from latelane.plans.build import begin_from_tables, publish_model, store_model
 from latelane.queries import facts, quality, reports
 from latelane.queries.definitions import as_numbers, over_export
 from latelane.session import in_parallel, work_folder
 from latelane.sources.parquet import ParquetFolder
-from latelane.sources.releases import Draft, begin
-from latelane.sources.text_formats import read_csv, read_json
+from latelane.sources.releases import begin
 
 # An analyst's question that no standard report answers: is freight worth more where parcels run late?
 FREIGHT_BY_STATE_QUESTION = """
@@ -32,29 +28,15 @@ FREIGHT_BY_STATE_QUESTION = """
     ORDER BY late_pct DESC, customer_state"""
 
 
-def _draft_with_facts(spark: SparkSession, data_dir: str) -> Draft:
+def _published_facts(spark: SparkSession, data_dir: str) -> str:
     draft = begin_from_tables(ParquetFolder(spark, data_dir), work_folder(spark, "model"))
     store_model(draft, FACTS)
-    return draft
-
-
-def _control_totals(rows: DataFrame, **labels: str) -> DataFrame:
-    """One row with the given labels and the rows, eligible orders and late orders that an output holds."""
-    counts = {"eligible_total": "bigint(NULL)", "late_total": "bigint(NULL)"}
-    for column in rows.columns:
-        if (name := f"{column.removesuffix('_orders')}_total") in counts:
-            counts[name] = total(f"bigint({column})")
-    if "is_late" in rows.columns:
-        counts["late_total"] = total("is_late * eligible")
-    return rows.agg(*named(**{name: f"'{text}'" for name, text in labels.items()}, row_count="count(*)", **counts))
+    return draft.publish().output
 
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts, note their reconciliation and warnings, and total them by purchase year."""
-    draft = _draft_with_facts(spark, data_dir)
-    findings = check_model(draft)
-    draft.notes.update(checks=[check.asDict() for check in findings.checks], warnings=findings.warnings)
-    return fact_profile(draft.publish())
+    return control_totals.of_facts(publish_model(ParquetFolder(spark, data_dir), work_folder(spark, "model")))
 
 
 BUILD_MODEL_SQL = over_export("""
@@ -74,9 +56,9 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     release = draft.publish()
 
     def describe(name: str) -> DataFrame:
-        path = release.path(f"reports/{name}")
-        rows = read_csv(spark, path) if name in exports.CSV_REPORTS else read_json(spark, path, exports.SUMMARY_SCHEMA)
-        return _control_totals(rows, report=name, header=",".join(rows.columns))
+        rows = exports.read_report(release, name)
+        header = ",".join(rows.columns)
+        return control_totals.of_report(rows).selectExpr(f"'{name}' AS report", f"'{header}' AS header", "*")
 
     return union_all(in_parallel(spark, (partial(describe, name) for name in (*exports.CSV_REPORTS, "summary"))))
 
@@ -101,10 +83,12 @@ EXPORT_REPORTS_SQL = " UNION ALL ".join(
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, pack its dashboard snapshot, and read back each member's totals."""
-    build, location = _draft_with_facts(spark, data_dir).publish(), work_folder(spark, "snapshot")
-    snapshot.refresh_snapshot(spark, build.output, location)
-    members = snapshot.read_snapshot(spark, location)
-    return union_all(_control_totals(rows, member=name) for name, rows in members.items())
+    location = work_folder(spark, "snapshot")
+    snapshot.refresh_snapshot(spark, _published_facts(spark, data_dir), location)
+    return union_all(
+        control_totals.of_report(rows).selectExpr(f"'{name}' AS member", "*")
+        for name, rows in snapshot.read_snapshot(spark, location).items()
+    )
 
 
 SNAPSHOT_MEMBER_SQL = {
@@ -127,7 +111,7 @@ SNAPSHOT_REFRESH_SQL = " UNION ALL ".join(
 
 def sql_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, open its ten tables to SQL and run the ten standard statements."""
-    workbook.open_tables(spark, _draft_with_facts(spark, data_dir).publish().output)
+    workbook.open_tables(spark, _published_facts(spark, data_dir))
     return workbook.run_workbook(spark, workbook.standard_statements())
 
 
@@ -157,7 +141,7 @@ SQL_WORKBOOK_SQL = " UNION ALL ".join(
 
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = FREIGHT_BY_STATE_QUESTION) -> DataFrame:
     """Publish a build and answer a read-only statement in a new session that knows only its location."""
-    output = _draft_with_facts(spark, data_dir).publish().output
+    output = _published_facts(spark, data_dir)
     analyst = spark.newSession()
     workbook.open_tables(analyst, output)
     return workbook.run_query(analyst, statement)

@@ -207,7 +207,9 @@ def _panels_sql(name: str, selection: Selection) -> str:
         "sellers": ranking("by_seller", "sole_seller_id", 15),
         "categories": ranking("by_category", "category", 10, f"{_LATENESS}, {_SALES.format('category_sales_cents')}"),
     }
-    return " UNION ALL ".join(f"SELECT '{name}' AS selection, '{panel}' AS panel, * {rows}" for panel, rows in panels.items())
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS selection, '{panel}' AS panel, * {rows}" for panel, rows in panels.items()
+    )
 
 
 DASHBOARD_VIEW_SQL = over_export(" UNION ALL ".join(_panels_sql(*view) for view in VIEWS.items()))

@@ -6,10 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelane.models import complaints, delivery_time, late_forecast, late_risk, review_effects, segments, shrinkage
-from latelane.models import lateness_effects as effects
-from latelane.models.purchase_features import purchases
-from latelane.operators import customers, deliveries, sketches
+from latelane.estimators import (
+    complaints,
+    delivery_time,
+    experiments,
+    late_forecast,
+    late_risk,
+    review_effects,
+    segments,
+    shrinkage,
+)
+from latelane.estimators import lateness_effects as effects
+from latelane.estimators.purchase_features import purchases
+from latelane.operators import deliveries, sketches
 from latelane.operators.facts import orders_with, with_customer, with_reviews, with_sole_seller
 from latelane.queries.definitions import over_export
 from latelane.session import work_folder
@@ -60,7 +69,14 @@ def review_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_test_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a balanced random split of the people with open orders, for testing delay notices."""
     orders = orders_with(ParquetFolder(spark, data_dir), with_customer)
-    return _stored("assignments", customers.notification_test_groups(orders))
+    return _stored("assignments", experiments.assign_arms(orders))
+
+
+def notification_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The difference between the two arms in the reviews that the feed brought for their open orders."""
+    tables = ParquetFolder(spark, data_dir)
+    orders, reviews = orders_with(tables, with_customer), tables["review_feed"].dropDuplicates(["message_id"])
+    return experiments.readout(experiments.assign_arms(orders), orders, reviews)
 
 
 def lateness_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,22 @@ def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_ITEM_TOTALS_SQL = over_export("FROM baskets")
 
 
+def order_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews reduced to one mean score per order."""
+    return facts.order_review_totals(ParquetFolder(spark, data_dir)["order_reviews"])
+
+
+ORDER_REVIEW_TOTALS_SQL = over_export("SELECT order_id, mean_score AS review_score, review_records FROM scores")
+
+
+def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category label under which each product is reported."""
+    return facts.product_categories(ParquetFolder(spark, data_dir))
+
+
+PRODUCT_CATEGORIES_SQL = over_export("FROM labels")
+
+
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central fact: each order with its customer, item totals, mean review and delivery outcome."""
     return facts.order_fact(ParquetFolder(spark, data_dir))

@@ -13,7 +13,7 @@ from latelane.operators.model import COMPONENTS, FACTS
 from latelane.operators.reports import seller_punctuality
 from latelane.operators.status_history import status_periods
 from latelane.plans import feeds
-from latelane.plans.model import begin_from_tables, store_model
+from latelane.plans.build import begin_from_tables, store_model
 from latelane.plans.refresh import apply_feeds
 from latelane.queries.definitions import JUDGED_FEEDS, fact_rows, over_export, over_merged
 from latelane.session import work_folder

@@ -29,6 +29,8 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     load_uploads(draft, ParquetFolder(spark, data_dir)["csv_files"])
     release = draft.publish()
     return union_all(
-        release[name].selectExpr(f"'{name}' AS source_name", "file_name", f"array({', '.join(source.columns)}) AS fields")
+        release[name].selectExpr(
+            f"'{name}' AS source_name", "file_name", f"array({', '.join(source.columns)}) AS fields"
+        )
         for name, source in SOURCES.items()
     )

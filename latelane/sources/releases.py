@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,7 +53,7 @@ class Release:
         self.number: int = listing["number"]
         self.tables: dict[str, dict] = dict(listing.get("tables", {}))
         self.folders: dict[str, str] = dict(listing.get("folders", {}))
-        self.notes: dict[str, str] = dict(listing.get("notes", {}))
+        self.notes: dict[str, Any] = dict(listing.get("notes", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables

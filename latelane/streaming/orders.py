@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latelane.functions.columns import named
 from latelane.functions.measures import PENDING, percent, total
 from latelane.functions.parsing import parse_time
-from latelane.operators.changes import merged_source
+from latelane.operators.changes import REPORTED_LATE, merged_source
 from latelane.operators.facts import PROMISED, delivery_outcomes
 from latelane.operators.lookups import narrowed
 from latelane.session import in_parallel
@@ -20,7 +20,6 @@ from latelane.sources.schemas import MESSAGE_VERSION
 from latelane.streaming.runner import span_of, start, upsert_and_total, winning_changes
 
 ORDER_KEY = ("order_id",)
-REPORTING_DELAY = "INTERVAL 24 HOURS"
 
 _STATE_MEASURES = {"orders": "1", "eligible_orders": "eligible_delivery", "late_orders": "is_late"}
 
@@ -105,7 +104,7 @@ def count_daily_statuses(order_feed: DataFrame, output: str, every: str | None =
         "message_id",
         "date(changed_at) AS day",
         "order_status",
-        f"received_at > changed_at + {REPORTING_DELAY} AS delayed",
+        f"{REPORTED_LATE} AS delayed",
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:

@@ -37,7 +37,7 @@ VERDICTS = {
     HEADER: "no_records",
     HEADER + b"\r\n\r\n\n": "no_records",
 }
-PIECES = ["a", "NA", "null", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\t", "#", "\u00e9", "\U0001f4e6", "\u2028"]
+PIECES = ["NA", "null", '""', '\\"', "\r\n", *'a ,"\\\n\t#\0\xe9\N{PACKAGE}\N{LINE SEPARATOR}\N{BYTE ORDER MARK}']
 
 
 def random_text(chance):
@@ -98,9 +98,9 @@ def test_uploads_parse_like_the_csv_module(spark):
     chance, source = random.Random(1), SOURCES["order_reviews"]
     contents = [random_file(chance, source) for _ in range(300)]
     contents.append(b'order_id,review_score\n"' + b'a""\n' * 30_000 + b'",5\n' + b"a,1\n" * 30_000)
-    records = uploads.parse_records(uploads.judge_files(uploaded(spark, "order_reviews", contents)))
-    expected = [(str(at), fields) for at, content in enumerate(contents) for fields in records_of(content, source)]
-    assert_rows(records.drop("source_name").collect(), expected)
+    accepted = uploads.judge_files(uploaded(spark, "order_reviews", contents)).where(uploads.ACCEPTED)
+    expected = [(*fields, str(at)) for at, content in enumerate(contents) for fields in records_of(content, source)]
+    assert_rows(uploads.source_rows(accepted, "order_reviews").collect(), expected)
 
 
 def test_sample_uploads(spark, sample):
@@ -112,7 +112,8 @@ def test_sample_uploads(spark, sample):
         if verdicts[file["file_name"]] == "ok"
     }
     assert len(files) / 2 < len(records) < len(files)
-    ingested = [(file["source_name"], file["file_name"], row) for file in files for row in records.get(file["file_name"], [])]
+    sources = {file["file_name"]: file["source_name"] for file in files}
+    ingested = [(sources[name], name, row) for name, rows in records.items() for row in rows]
     assert_rows(upload_queries.csv_ingest(spark, sample).collect(), ingested)
     counts = {name: len(rows) for name, rows in records.items()}
     manifest = [
@@ -136,12 +137,14 @@ def test_export_files_are_judged_and_hashed(spark, tmp_path, whole_file_bytes):
         return by_records if file.verdict == "ok" else file.verdict
 
     by_hash = {hashlib.sha256(content).hexdigest(): content for content in contents}
-    assert {by_hash[file.sha256]: verdict(file) for file in present} == {content: VERDICTS[content] for content in contents}
+    expected = {content: VERDICTS[content] for content in contents}
+    assert {by_hash[file.sha256]: verdict(file) for file in present} == expected
 
 
 def test_export_files_parse_like_the_csv_module(spark, tmp_path):
     chance, source = random.Random(2), SOURCES["order_reviews"]
     contents = [random_file(chance, source) for _ in range(40)]
+    contents += [b"order_id,review_score" + end + b'mixed,1\r\nline,"2"\r\n\r\nends,3\n' for end in (b"\n", b"\r\n")]
     files = inspect_export(spark, export_folder(tmp_path, "order_reviews", contents))
     rows = read_source(spark, "order_reviews", files).collect()
     expected = [record for content in contents for record in records_of(content, source)]

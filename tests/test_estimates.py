@@ -10,12 +10,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from latelane.models import complaints, delivery_time, late_forecast, late_risk, review_effects, shrinkage
-from latelane.models.lateness_effects import lateness_effects
-from latelane.models.purchase_features import bought_from, purchases
-from latelane.operators import customers, facts
+from latelane.estimators import (
+    complaints,
+    delivery_time,
+    experiments,
+    late_forecast,
+    late_risk,
+    review_effects,
+    shrinkage,
+)
+from latelane.estimators.lateness_effects import lateness_effects
+from latelane.estimators.purchase_features import bought_from, purchases
+from latelane.operators import facts
 from latelane.queries import estimates
-from latelane.queries.definitions import over_export
+from latelane.queries.definitions import VALID_SCORE, over_export
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import live
 from latelane.sources.schemas import SOURCES
@@ -113,14 +121,16 @@ def assert_least_squares(orders, rows):
 
 def test_lateness_effects_fit_every_level(spark, odd):
     orders = "SELECT sole_seller_id, customer_state, purchase_month, is_late FROM by_seller WHERE is_late IS NOT NULL"
-    assert_least_squares(map(dict.values, sql_rows(odd, over_export(orders))), estimates.lateness_effects(spark, odd).collect())
+    effects = estimates.lateness_effects(spark, odd)
+    assert_least_squares(map(dict.values, sql_rows(odd, over_export(orders))), effects.collect())
 
 
 def test_lateness_effects_of_a_barely_connected_design(spark):
     chance = random.Random(8)
-    orders = [(f"s{at}", f"state {at + step}", "2018-01", chance.randint(0, 1)) for at in range(8) for step in (0, 1, 1)]
+    orders = [(f"s{at}", str(at + step), "2018-01", chance.randint(0, 1)) for at in range(8) for step in (0, 1, 1)]
     orders += [("alone", None, "2018-02", 1), ("alone", None, "2018-03", 0)]
-    table = rows_frame(spark, orders, "sole_seller_id string, customer_state string, purchase_month string, is_late int")
+    schema = "sole_seller_id string, customer_state string, purchase_month string, is_late int"
+    table = rows_frame(spark, orders, schema)
     sellers = frame(spark, "sellers", [{"seller_id": seller} for seller in {order[0] for order in orders}])
     effects = lateness_effects(table.selectExpr("*", "1 AS eligible_delivery", "1D AS delivery_days"), sellers)
     assert_least_squares(orders, effects.collect())
@@ -140,7 +150,8 @@ def test_the_prior_strength_maximises_the_likelihood(spark, odd):
     [best] = {row.prior_strength for row in rows}
     assert likelihood(best) > max(map(likelihood, [best * 0.999, best * 1.001, *np.geomspace(1, 10_000, 200)]))
     for row in rows:
-        assert row.adjusted_late_pct == pytest.approx(100 * (row.late_orders + rate * best) / (row.eligible_orders + best))
+        shrunk = (row.late_orders + rate * best) / (row.eligible_orders + best)
+        assert row.adjusted_late_pct == pytest.approx(100 * shrunk)
 
 
 @pytest.mark.parametrize(
@@ -171,9 +182,9 @@ def test_segments_are_compact_and_ordered_by_late_rate(spark, large):
     assert distances[found.index, found.segment - 1].sum() <= 0.6 * (points.values**2).sum()
 
 
-@pytest.mark.parametrize("blocks", [7, customers.PAIRING_BLOCKS])
+@pytest.mark.parametrize("blocks", [7, experiments.PAIRING_BLOCKS])
 def test_arms_are_balanced_unrelated_to_ids_and_repeatable(spark, large, monkeypatch, blocks):
-    monkeypatch.setattr(customers, "PAIRING_BLOCKS", blocks)
+    monkeypatch.setattr(experiments, "PAIRING_BLOCKS", blocks)
     rows = sorted(estimates.notification_test_groups(spark, large).collect())
     people = """SELECT customer_unique_id, min(customer_state), count(*) FROM fact
         WHERE order_status IN ('processing', 'shipped') AND customer_unique_id IS NOT NULL GROUP BY 1"""
@@ -183,8 +194,24 @@ def test_arms_are_balanced_unrelated_to_ids_and_repeatable(spark, large, monkeyp
     largest = [row.arm for row in rows if row.customer_state == "KV"]
     assert 0.4 < np.mean([one == other for one, other in zip(largest, largest[1:])]) < 0.6
     orders = facts.orders_with(ParquetFolder(spark, large), facts.with_customer).repartition(5)
-    assert sorted(customers.notification_test_groups(orders).collect()) == rows
-    assert sorted(customers.notification_test_groups(orders, seed=2).collect()) != rows
+    assert sorted(experiments.assign_arms(orders).collect()) == rows
+    assert sorted(experiments.assign_arms(orders, seed=2).collect()) != rows
+
+
+def test_the_readout_compares_people_by_their_mean_scores(spark, odd):
+    arms = dict(estimates.notification_test_groups(spark, odd).select("customer_unique_id", "arm").collect())
+    scores = f"""SELECT customer_unique_id, avg(score) AS score FROM fact JOIN (
+            SELECT order_id, avg(review_score::INTEGER) AS score
+            FROM (SELECT DISTINCT * FROM review_feed WHERE {VALID_SCORE}) GROUP BY 1) USING (order_id)
+        WHERE order_status IN ('processing', 'shipped') GROUP BY 1"""
+    people = pd.DataFrame(sql_rows(odd, over_export(scores)))
+    groups = {arm: people.score[people.customer_unique_id.map(arms) == arm] for arm in experiments.ARMS}
+    sizes = Counter(arms.values())
+    per_arm = [value for arm, group in groups.items() for value in (sizes[arm], len(group), group.mean())]
+    effect = groups["treatment"].mean() - groups["control"].mean()
+    margin = 1.96 * math.hypot(*(group.sem() for group in groups.values()))
+    expected = (*per_arm, effect, effect - margin, effect + margin)
+    assert_rows(estimates.notification_test_readout(spark, odd).collect(), [expected])
 
 
 def test_late_risk_on_held_out_orders(spark, large, large_orders, tmp_path):
@@ -206,7 +233,8 @@ def test_late_risk_on_held_out_orders(spark, large, large_orders, tmp_path):
 def test_delivery_times_on_held_out_orders(spark, large, large_orders):
     scored = estimates.delivery_time_model(spark, large).toPandas()
     assert ((0 <= scored.predicted_days) & (scored.predicted_days <= scored.promise_days)).all()
-    earlier = [order for order in large_orders if order["eligible_delivery"] and order["arrived"].date() < estimates.TRAINING_CUTOFF]
+    eligible = (order for order in large_orders if order["eligible_delivery"])
+    earlier = [order for order in eligible if order["arrived"].date() < estimates.TRAINING_CUTOFF]
     judged = scored.dropna()
     baseline = (judged.delivery_days - np.median([order["delivery_days"] for order in earlier])).abs().mean()
     assert (judged.delivery_days - judged.predicted_days).abs().mean() <= 0.95 * baseline
@@ -259,7 +287,10 @@ def test_the_forecast_does_not_look_ahead(spark, odd):
 
 def test_planted_complaints_are_found(spark):
     # Review comments made up for the test: late orders mostly speak of waiting, the others of damage.
-    themes = {1: "waited weeks courier overdue missing stuck depot slow", 0: "broken dented cracked torn leaking bent chipped smashed"}
+    themes = {
+        0: "broken dented cracked torn leaking bent chipped smashed",
+        1: "waited weeks courier overdue missing stuck depot slow",
+    }
     chance, orders, reviews = random.Random(9), [], []
     for number in range(400):
         theme = themes[(number + (chance.random() < 0.1)) % 2].split()
@@ -283,6 +314,7 @@ def test_planted_complaints_are_found(spark):
         (estimates.review_gap_interval, 1, 1),
         (estimates.review_score_regression, 2, 2),
         (estimates.notification_test_groups, 0, 0),
+        (estimates.notification_test_readout, 1, 1),
         (estimates.lateness_effects, 0, 4),
         (estimates.seller_rate_shrinkage, 0, 1),
         (estimates.seller_segments, 0, 0),

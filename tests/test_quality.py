@@ -30,7 +30,11 @@ def test_a_sound_export_passes_all_checks(spark):
         ("order_items", {"order_item_id": "01"}, set()),
         ("order_items", {"order_item_id": None, "price": "1.001"}, {"key_not_null", "valid_price"}),
         ("order_items", {"order_id": None}, {"key_not_null", "references_order_id"}),
-        ("order_items", {"seller_id": "S", "freight_value": None}, {"key_unique", "references_seller_id", "valid_freight_value"}),
+        (
+            "order_items",
+            {"seller_id": "S", "freight_value": None},
+            {"key_unique", "references_seller_id", "valid_freight_value"},
+        ),
         ("order_items", {"order_item_id": "2", "product_id": None}, {"references_product_id"}),
         ("market_orders", {"order_id": "new", "customer_id": "c "}, {"references_customer_id"}),
         ("market_orders", {"order_id": "new", facts.PURCHASED: "2018"}, {"valid_order_purchase_timestamp"}),

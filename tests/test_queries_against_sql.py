@@ -2,7 +2,18 @@
 
 import pytest
 
-from latelane.queries import builds, dashboard, diagnostics, estimates, facts, feeds, quality, reports, streams
+from latelane.queries import (
+    builds,
+    dashboard,
+    diagnostics,
+    estimates,
+    facts,
+    feeds,
+    monitoring,
+    quality,
+    reports,
+    streams,
+)
 from tests.support import assert_matches_sql
 
 # Queries whose order of rows is part of the answer.
@@ -22,7 +33,7 @@ def with_sql(*modules):
     ]
 
 
-ANSWERS = with_sql(facts, reports, dashboard, quality, diagnostics) + [
+ANSWERS = with_sql(facts, reports, dashboard, quality, diagnostics, monitoring) + [
     pytest.param(estimates.approx_late_products, estimates.FREQUENT_LATE_PRODUCTS_SQL, id="approx_late_products")
 ]
 JOBS = with_sql(builds, feeds, streams) + [

@@ -13,11 +13,20 @@ from latelane.cli import main
 from latelane.operators.dashboard import Selection
 from latelane.operators.model import Model
 from latelane.operators.quality import ChecksFailed
-from latelane.plans import audit, load, rebuild, snapshot, workbook
-from latelane.queries import builds, dashboard, facts, quality, reports
+from latelane.plans import audit, control_totals, load, rebuild, snapshot, workbook
+from latelane.queries import builds, dashboard, facts, quality
 from latelane.sources.releases import NothingPublished, live
 from latelane.sources.schemas import SOURCES
-from tests.support import SOUND_EXPORT, assert_matches_sql, assert_rows, read_rows, run_sql, sql_rows, write_export
+from tests.support import (
+    SOUND_EXPORT,
+    assert_matches_sql,
+    assert_rows,
+    read_rows,
+    run_sql,
+    sql_rows,
+    write_export,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +93,7 @@ def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(s
     damaged = {**SOUND_EXPORT, "order_reviews": [{"order_id": "lost", "review_score": "6"}]}
     with pytest.raises(ChecksFailed) as refusal:
         rebuild.rebuild(spark, write_export(tmp_path / "damaged", damaged), output)
-    assert {failure["check_name"] for failure in refusal.value.failures} == {"references_order_id", "valid_review_score"}
+    assert {check["check_name"] for check in refusal.value.failures} == {"references_order_id", "valid_review_score"}
 
     def stop(stage):
         if stage == "facts written":
@@ -105,7 +114,11 @@ def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(s
 @pytest.mark.parametrize(
     ("content", "verdict"),
     # Broken files, made up for the test.
-    [(b"", "missing_source"), (b"seller id\n", "bad_header"), (b"seller_id,seller_city,seller_state\ns,,,", "long_record")],
+    [
+        (b"", "missing_source"),
+        (b"seller id\n", "bad_header"),
+        (b"seller_id,seller_city,seller_state\ns,,,", "long_record"),
+    ],
 )
 def test_a_broken_file_refuses_the_build(spark, tmp_path, capsys, content, verdict):
     folder = write_export(tmp_path / "export", SOUND_EXPORT)
@@ -115,11 +128,19 @@ def test_a_broken_file_refuses_the_build(spark, tmp_path, capsys, content, verdi
     assert main(["status", f"{tmp_path}/build"]) == 1
 
 
-def test_an_export_that_fails_can_still_be_loaded_and_audited(spark, tmp_path):
-    folder = write_export(tmp_path / "export", {**SOUND_EXPORT, "products": []})
+def test_a_source_without_rows_is_not_loaded(spark, tmp_path):
+    with pytest.raises(ChecksFailed, match="source_name=products, check_name=not_empty"):
+        load.load_sources(spark, write_export(tmp_path, {**SOUND_EXPORT, "products": []}), f"{tmp_path}/sources")
+
+
+def test_an_export_that_fails_can_still_be_loaded_modelled_and_audited(spark, tmp_path, capsys):
+    tables = {**SOUND_EXPORT, "products": [{"product_id": "another"}]}
+    assert main(["model", write_tables(tmp_path / "tables", tables), f"{tmp_path}/model"]) == 0
+    assert "category_sales" in capsys.readouterr().err
+    folder = write_export(tmp_path / "export", tables)
     loaded = load.load_sources(spark, folder, f"{tmp_path}/sources")
-    assert {check["check_name"] for check in loaded.notes["checks"] if not check["passed"]} == {"not_empty", "references_product_id"}
-    assert ("order_items", "price_cents", 1, 0, 900) in rebuild.source_profile(loaded).collect()
+    assert [check["check_name"] for check in loaded.notes["checks"] if not check["passed"]] == ["references_product_id"]
+    assert ("order_items", "price_cents", 1, 0, 900) in control_totals.of_sources(loaded).collect()
     entries = audit.audit_entries(rebuild.audit_export(spark, folder, f"{tmp_path}/audit"))
     failed = entries.where("section = 'checks' AND value = 0").collect()
     assert {row.name for row in failed} == {"order_items.product_id", "category_sales"}

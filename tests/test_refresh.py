@@ -11,8 +11,8 @@ from latelane.operators import lookups
 from latelane.operators.model import Model
 from latelane.operators.quality import ChecksFailed
 from latelane.plans import refresh
+from latelane.plans.build import begin_from_tables, store_model
 from latelane.plans.exports import write_reports
-from latelane.plans.model import begin_from_tables, store_model
 from latelane.queries import feeds
 from latelane.queries.definitions import fact_rows, over_merged
 from latelane.sources.parquet import ParquetFolder
@@ -57,7 +57,9 @@ def test_overlapping_batches_out_of_order_equal_a_rebuild(spark, odd, tmp_path,
         assert_matches_sql(release[name], odd, over_merged(statement))
     rebuilt = Model({"order_fact": release["order_fact"]})["review_components"]
     assert_rows(release["review_components"].collect(), rebuilt.collect())
-    quarantined = [(feed, row.message_id, row.reason) for feed in FEEDS for row in release[f"{feed}_quarantine"].collect()]
+    quarantined = [
+        (feed, row.message_id, row.reason) for feed in FEEDS for row in release[f"{feed}_quarantine"].collect()
+    ]
     assert_rows(quarantined, run_sql(odd, feeds.FEED_QUARANTINE_SQL)[1])
 
 
@@ -65,7 +67,8 @@ def test_an_older_message_never_overwrites_a_newer_one(spark, draft):
     output = draft.publish().output
     apply(spark, output, order_feed=[message("order_feed", 5, day=9, order_status=None)])
     release = apply(spark, output, order_feed=[message("order_feed", 4, day=9), message("order_feed", 6, day=8)])
-    assert release["market_orders"].select("order_status", "message_id", "merge_action").collect() == [(None, 5, "updated")]
+    [order] = release["market_orders"].collect()
+    assert (order.order_status, order.message_id, order.merge_action) == (None, 5, "updated")
 
 
 def test_a_batch_stopped_before_publishing_is_neither_lost_nor_doubled(spark, draft, monkeypatch):

@@ -62,12 +62,14 @@ def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, monkeypatch, l
     draft.replace("pairs", pairs(spark, expected.items()))
     for step in range(1, 8):
         written, removed = dict.fromkeys(chance.sample(keys, 6), step), chance.sample(keys, 6)
-        stored = draft.upsert("pairs", pairs(spark, written.items()), ["key"], pairs(spark, [(key, 0) for key in removed]))
+        removals = pairs(spark, [(key, 0) for key in removed])
+        stored = draft.upsert("pairs", pairs(spark, written.items()), ["key"], removals)
         expected = {key: value for key, value in expected.items() if key not in removed} | written
         assert dict(stored.collect()) == written
         assert_rows(draft["pairs"].collect(), expected.items())
     wanted = pairs(spark, [(key, 0) for key in keys]).select("key")
-    assert_rows(draft.publish().lookup("pairs", wanted).collect(), [item for item in expected.items() if item[0] in keys])
+    found = draft.publish().lookup("pairs", wanted)
+    assert_rows(found.collect(), [(key, value) for key, value in expected.items() if key in keys])
     assert len(draft.tables["pairs"]["parts"]) <= 3
 
 

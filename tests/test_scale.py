@@ -17,16 +17,14 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 def test_running_totals_carry_across_slices(spark, configure):
     configure(MANY_SLICES)
     chance = random.Random(6)
-    rows = [(chance.choice(["big", "big", "big", "small", None]), chance.randint(1, 4), name) for name in range(600)]
-    table = rows_frame(spark, rows, "team string, points bigint, name bigint")
-    assert ranking.sorted_slices(table, ["team", "name"]).groupBy("slice").count().agg({"count": "max"}).first()[0] < 60
-    expected = []
-    for team in ("big", "small", None):
-        members = sorted((row for row in rows if row[0] == team), key=lambda row: (-row[1], row[2]))
-        sums = list(itertools.accumulate(row[1] for row in members))
-        expected += [(*row, at + 1, sums[at], len(members), sums[-1]) for at, row in enumerate(members)]
-    totals = ranking.running_totals(table, ["-points", "name"], ["team"], place="1", so_far="points")
-    assert_rows(totals.collect(), expected)
+    rows = [(chance.choice([1, 1, 1, 2, 9]), name) for name in range(600)]
+    table = rows_frame(spark, rows, "points bigint, name bigint")
+    slices = ranking.sorted_slices(table, ["-points", "name"]).groupBy("slice").count()
+    assert max(size for _, size in slices.collect()) < 60
+    rows.sort(key=lambda row: (-row[0], row[1]))
+    sums = list(itertools.accumulate(points for points, _ in rows))
+    expected = [(*row, at + 1, sums[at], len(rows), sums[-1]) for at, row in enumerate(rows)]
+    assert_rows(ranking.running_totals(table, ["-points", "name"], place="1", so_far="points").collect(), expected)
 
 
 def test_status_periods_are_joined_up_across_slices(spark, configure):

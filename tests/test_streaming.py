@@ -118,7 +118,8 @@ def test_reviews_match_up_to_exactly_a_week_either_way(spark, tmp_path):
     week, instant = timedelta(hours=168), timedelta(microseconds=1)
     gaps = [-week - instant, -week, week, week + instant]
     inbox.deliver("order_feed", [])
-    inbox.deliver("review_feed", [message(at, noon + gap, order_id="o", review_score="1") for at, gap in enumerate(gaps)])
+    reviews = [message(number, noon + gap, order_id="o", review_score="1") for number, gap in enumerate(gaps)]
+    inbox.deliver("review_feed", reviews)
     inbox.run()
     inbox.deliver("order_feed", [message(1, noon, **SOUND_EXPORT["market_orders"][0])])
     inbox.run()
