@@ -14,14 +14,23 @@ from latelane.functions.columns import named
 from latelane.operators.frames import join_on
 
 # The filter is a table of at most this many 64-bit words. It lets through under 1% of the other rows for
-# 30 million keys and about 10% for 100 million; beyond that it saves less, but results stay exact.
-FILTER_WORDS = 1 << 23
+# 15 million keys and about 10% for 50 million; beyond that it saves less, but results stay exact.
+FILTER_WORDS = 1 << 22
 # A table below this size costs less to shuffle than to filter.
 LARGE_TABLE_BYTES = 32 << 20
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _is_large(rows: DataFrame) -> bool:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > LARGE_TABLE_BYTES
+    return _estimated_bytes(rows) > LARGE_TABLE_BYTES
+
+
+def _plain_join_is_cheap(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether the table is small, or the keys so few that Spark will broadcast them by itself."""
+    return not _is_large(rows) or _estimated_bytes(keys) <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -40,12 +49,13 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Null matches null."""
-    return join_on(narrowed(rows, keys), keys, keys.columns, "left_semi")
+    candidates = rows if _plain_join_is_cheap(rows, keys) else _probe(rows, keys, "left_semi")
+    return join_on(candidates, keys, keys.columns, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    if not _is_large(rows):
+    if _plain_join_is_cheap(rows, keys):
         return join_on(rows, keys, keys.columns, "left_anti")
     cleared = join_on(_probe(rows, keys, "left_semi"), keys, keys.columns, "left_anti")
     return _probe(rows, keys, "left_anti").union(cleared)

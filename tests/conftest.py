@@ -4,6 +4,7 @@ from contextlib import ExitStack
 
 import pytest
 
+from latelane.operators import lookups
 from latelane.session import create_session
 from tests.odd_tables import damaged_tables
 from tests.support import sample_folder, write_tables
@@ -39,6 +40,17 @@ def configure(spark):
         yield change
 
 
+@pytest.fixture
+def treat_tables_as_large(configure, monkeypatch):
+    """A switch after which nothing is small enough to broadcast, or to shuffle without filtering it first."""
+
+    def switch() -> None:
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(lookups, "LARGE_TABLE_BYTES", 0)
+
+    return switch
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A clean export with its feeds and uploads."""

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from latelane.cli import main
-from latelane.operators import lookups
 from latelane.operators.model import Model
 from latelane.operators.quality import ChecksFailed
 from latelane.plans import refresh
@@ -36,13 +35,13 @@ def draft(spark, tmp_path):
     return begin_from_tables(ParquetFolder(spark, write_tables(tmp_path / "export", SOUND_EXPORT)), f"{tmp_path}/build")
 
 
-def test_overlapping_batches_out_of_order_equal_a_rebuild(spark, odd, tmp_path, monkeypatch):
+def test_overlapping_batches_out_of_order_equal_a_rebuild(spark, odd, tmp_path, treat_tables_as_large):
     tables, output = ParquetFolder(spark, odd), str(tmp_path)
     draft = begin_from_tables(tables, output, copy=FEEDS.values())
     store_model(draft)
     draft.publish()
     refresh.apply_feeds(spark, output, {feed: tables[feed].where("message_id % 3 > 0") for feed in FEEDS})
-    monkeypatch.setattr(lookups, "LARGE_TABLE_BYTES", 0)
+    treat_tables_as_large()
     release = refresh.apply_feeds(spark, output, {feed: tables[feed].where("message_id % 3 < 2") for feed in FEEDS})
 
     merged = {

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from latelane.operators import lookups
 from latelane.sources import releases
 from latelane.sources.releases import NothingPublished, PublishConflict, amend, begin, live, publish_tables
 from tests.support import assert_rows, rows_frame
@@ -52,12 +51,13 @@ def test_partition_values_keep_their_type_and_place(spark, tmp_path):
     assert_rows(begin(spark, str(tmp_path)).replace("years", pairs(spark, rows), partition_by=["key"]).collect(), rows)
 
 
-@pytest.mark.parametrize("large_table_bytes", [lookups.LARGE_TABLE_BYTES, 0], ids=["small", "large"])
-def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, monkeypatch, large_table_bytes):
+@pytest.mark.parametrize("large", [False, True], ids=["small", "large"])
+def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, monkeypatch, treat_tables_as_large, large):
     monkeypatch.setattr(releases, "MAX_PARTS", 3)
-    monkeypatch.setattr(lookups, "LARGE_TABLE_BYTES", large_table_bytes)
+    if large:
+        treat_tables_as_large()
     chance, keys = random.Random(4), [None, "", *map(str, range(20))]
-    expected = {str(number): 0 for number in range(10, 5000 if large_table_bytes == 0 else 15)}
+    expected = {str(number): 0 for number in range(10, 5000 if large else 15)}
     draft = begin(spark, str(tmp_path))
     draft.replace("pairs", pairs(spark, expected.items()))
     for step in range(1, 8):

@@ -70,8 +70,8 @@ def test_components_of_a_chain_a_star_and_pairs(spark, small_graph):
 
 
 @pytest.mark.parametrize("words", [2, lookups.FILTER_WORDS], ids=["saturated", "roomy"])
-def test_lookups_are_exact_however_full_the_filter(spark, monkeypatch, words):
-    monkeypatch.setattr(lookups, "LARGE_TABLE_BYTES", 0)
+def test_lookups_are_exact_however_full_the_filter(spark, monkeypatch, treat_tables_as_large, words):
+    treat_tables_as_large()
     monkeypatch.setattr(lookups, "FILTER_WORDS", words)
     rows = list(itertools.product([None, *map(str, range(60))], repeat=2))
     wanted = rows[::37]
