@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from latelane.estimators.purchase_features import purchases
 from latelane.operators.dashboard import Selection
 from latelane.operators.facts import product_categories
 from latelane.operators.quality import ChecksFailed
-from latelane.operators.reports import MINIMUM_SAMPLE
+from latelane.operators.reports import MINIMUM_SAMPLE, executive_findings
 from latelane.plans import audit, build, control_totals, exports, rebuild, refresh, snapshot, workbook
 from latelane.session import create_session
 from latelane.sources.files import FileSystem
@@ -94,6 +95,29 @@ def _workbook(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(workbook.run_query(spark, statement))
 
 
+def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the figures of the management memo for a build."""
+    release = live(spark, args.build)
+    _show(executive_findings(release["order_fact"], release["sellers"]), vertical=True)
+
+
+def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        module, function = name.split(".")
+        return getattr(importlib.import_module(f"latelane.queries.{module}"), function)
+    except (ValueError, ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{name} is not in latelane.queries") from error
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a question of latelane.queries, such as diagnostics.lane_priority, from Parquet tables."""
+    result = args.question(spark, args.tables)
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        _show(result)
+
+
 def _start_stream(name: str, tables: ParquetFolder, output: str, every: str | None) -> StreamingQuery:
     if name == "landing":
         return landing.land_files(tables.stream("csv_files"), output, every)
@@ -130,8 +154,8 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"release {release.number}")
     for name in release.tables:
         print(f"table {name}")
-    for name in release.folders:
-        print(f"file {name} {release.path(name)}")
+    for name, path in release.files.items():
+        print(f"file {name} {path}")
     for folder in release.runs_in_use():
         print(f"run {folder}")
 
@@ -139,12 +163,13 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="latelane", description="Marketplace delivery and seller analytics.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
+    special = {"job": {"choices": STREAMS}, "model": {"choices": MODELS}, "question": {"type": _query_function}}
 
-    def job(name: str, run, *arguments: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, choices={"job": STREAMS, "model": MODELS}.get(argument))
+            command.add_argument(argument, **special.get(argument, {}))
         return command
 
     job("rebuild", _rebuild, "sources", "build")
@@ -158,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--minimum", type=int, default=MINIMUM_SAMPLE, help="eligible orders needed to be ranked")
     job("sql", _sql, "output", "statement")
     job("workbook", _workbook, "build")
+    job("findings", _findings, "build")
+    job("query", _query, "question", "tables").add_argument("--to", help="write all rows to this new Parquet folder")
     stream = job("stream", _stream, "job", "tables", "output")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     train = job("train", _train, "model", "build", "output")

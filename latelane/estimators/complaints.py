@@ -18,18 +18,22 @@ from latelane.session import materialize
 VOCABULARY_SIZE = 50_000
 TERMS_SHOWN = 8
 PASSES = 15
+# A topic's example is the shortest comment that belongs to it by at least this share.
+CLEAR_FIT = 0.9
 
 
 def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame:
     """The distinct telling words of each poor review of an eligible order, so a rant weighs no more than a line."""
     poor = reviews.where(f"{parse_score('review_score')} <= {POOR_SCORE} AND review_comment_message IS NOT NULL")
     tokens = poor.selectExpr(
-        "order_id", r"array_distinct(regexp_extract_all(lower(review_comment_message), r'\p{L}{2,}+', 0)) AS tokens"
+        "order_id",
+        "review_comment_message AS comment",
+        r"array_distinct(regexp_extract_all(lower(review_comment_message), r'[\p{L}\p{M}]{2,}+', 0)) AS tokens",
     )
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     words = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
     judged = words.transform(tokens).join(orders.where(ELIGIBLE), "order_id").where("size(words) > 0")
-    return judged.select("is_late", "words")
+    return judged.select("is_late", "comment", "words")
 
 
 def _vocabulary(comments: DataFrame) -> list[str]:
@@ -38,9 +42,9 @@ def _vocabulary(comments: DataFrame) -> list[str]:
 
 
 def _with_main_topic(comments: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    """Fit the topics and give each comment its likeliest one, with that topic's commonest words."""
+    """Fit the topics and give each comment its likeliest one; null if it has no word of the vocabulary."""
     if not vocabulary:
-        return comments.limit(0).selectExpr("*", "0L AS found", "'' AS top_terms")
+        return comments.selectExpr("*", "0D AS fit", "int(NULL) AS found", "string(NULL) AS top_terms")
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(comments)
     model = LDA(
         k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1], seed=seed
@@ -48,9 +52,8 @@ def _with_main_topic(comments: DataFrame, vocabulary: list[str], topics: int, se
     ranked = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :TERMS_SHOWN]
     terms = ", ".join("'" + " ".join(vocabulary[word] for word in topic) + "'" for topic in ranked)
     mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixed.selectExpr("is_late", "array_position(mix, array_max(mix)) AS found").selectExpr(
-        "*", f"elt(int(found), {terms}) AS top_terms"
-    )
+    main = mixed.selectExpr("*", "array_max(mix) AS fit", "if(fit > 0, int(array_position(mix, fit)), NULL) AS found")
+    return main.selectExpr("*", f"elt(found, {terms}) AS top_terms")
 
 
 def complaint_topics(
@@ -62,7 +65,12 @@ def complaint_topics(
     typical of late orders; it is null if no on-time order has it.
     """
     comments = materialize(_comments(orders, reviews, language))
-    counts = named(reviews="count(*)", late_reviews="count_if(is_late = 1)", on_time_reviews="count_if(is_late = 0)")
+    counts = named(
+        example=f"min_by(comment, struct(fit < {CLEAR_FIT}, length(comment), comment))",
+        reviews="count(*)",
+        late_reviews="count_if(is_late = 1)",
+        on_time_reviews="count_if(is_late = 0)",
+    )
     found = _with_main_topic(comments, _vocabulary(comments), topics, seed).groupBy("found", "top_terms").agg(*counts)
     return found.selectExpr(
         "row_number() OVER (ORDER BY reviews DESC, found) AS topic",

@@ -40,6 +40,17 @@ ORDER_FACT_COLUMNS = (
     "is_late",
     "delivery_days",
 )
+# Columns of the facts that no component or standard report reads.
+DETAIL_COLUMNS = (
+    "customer_id",
+    "customer_unique_id",
+    HANDED_OFF,
+    ARRIVED,
+    PROMISED,
+    "item_count",
+    "freight_cents",
+    "review_records",
+)
 # What an order passes on to each of its categories.
 CATEGORY_ORDER_COLUMNS = (
     "order_id",

@@ -1,7 +1,7 @@
 """Find, or leave out, a batch's keys in a table that is far larger than the batch.
 
-A batch's keys are often too many to broadcast, and a plain join would then shuffle the whole table.
-So a large table is first passed through a Bloom filter of the keys, whose size is fixed. Only the rows
+When a batch's keys are too many for Spark to broadcast, a plain join shuffles the whole table.
+So a large table is then first passed through a Bloom filter of the keys, whose size is fixed. Only the rows
 that get through, the matches and a few more, take part in the exact join.
 """
 
@@ -28,9 +28,8 @@ def _is_large(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) > LARGE_TABLE_BYTES
 
 
-def _plain_join_is_cheap(rows: DataFrame, keys: DataFrame) -> bool:
-    """Whether the table is small, or the keys so few that Spark will broadcast them by itself."""
-    return not _is_large(rows) or _estimated_bytes(keys) <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _will_be_broadcast(keys: DataFrame) -> bool:
+    return _estimated_bytes(keys) <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -44,18 +43,21 @@ def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All of `rows` that match a row of `keys`, and perhaps others, found without shuffling `rows`."""
-    return _probe(rows, keys, "left_semi") if _is_large(rows) else rows
+    if not _is_large(rows):
+        return rows
+    return matching(rows, keys) if _will_be_broadcast(keys) else _probe(rows, keys, "left_semi")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Null matches null."""
-    candidates = rows if _plain_join_is_cheap(rows, keys) else _probe(rows, keys, "left_semi")
-    return join_on(candidates, keys, keys.columns, "left_semi")
+    if _is_large(rows) and not _will_be_broadcast(keys):
+        rows = _probe(rows, keys, "left_semi")
+    return join_on(rows, keys, keys.columns, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    if _plain_join_is_cheap(rows, keys):
-        return join_on(rows, keys, keys.columns, "left_anti")
-    cleared = join_on(_probe(rows, keys, "left_semi"), keys, keys.columns, "left_anti")
-    return _probe(rows, keys, "left_anti").union(cleared)
+    if _is_large(rows) and not _will_be_broadcast(keys):
+        cleared = join_on(_probe(rows, keys, "left_semi"), keys, keys.columns, "left_anti")
+        return _probe(rows, keys, "left_anti").union(cleared)
+    return join_on(rows, keys, keys.columns, "left_anti")

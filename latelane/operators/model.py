@@ -64,7 +64,6 @@ def derive(tables: Tables, name: str) -> DataFrame:
 
 def reporting_model(sources: Tables) -> Model:
     """A model for several reports at once: the order fact is computed once, without the columns they skip."""
-    unused = ("customer_id", "customer_unique_id", "item_count", "freight_cents", "review_records")
-    fact = materialize(facts.order_fact(sources).drop(*unused, facts.HANDED_OFF, facts.ARRIVED, facts.PROMISED))
+    fact = materialize(facts.order_fact(sources).drop(*facts.DETAIL_COLUMNS))
     by_seller = components.seller_components(fact.where(facts.SINGLE_SELLER), sources["sellers"])
     return Model(sources, order_fact=fact, seller_components=by_seller)

@@ -15,7 +15,7 @@ from latelane.operators.reconciliation import model_reconciliation
 from latelane.session import in_parallel
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import Draft, Release, begin
-from latelane.sources.schemas import SCHEMAS, SOURCES
+from latelane.sources.schemas import SOURCES
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def begin_from_tables(tables: ParquetFolder, output: str, copy: Collection[str]
 
     for name in SOURCES:
         if name not in copy:
-            draft.link(name, tables.path(name), SCHEMAS[name])
+            draft.link(name, tables.path(name), dict.fromkeys(SOURCES[name].columns, "string"))
     in_parallel(tables.spark, (partial(store, name) for name in copy))
     return draft
 

@@ -34,17 +34,17 @@ def write_reports(draft: Draft, model: Tables) -> None:
     """Write the five CSV reports and the JSON summary as `reports/<name>`, in place of any earlier ones."""
 
     def report(name: str) -> None:
-        write_csv(CSV_REPORTS[name](model), draft.new_path(f"reports/{name}"))
+        write_csv(CSV_REPORTS[name](model), draft.new_file(f"reports/{name}"))
 
     def summary() -> None:
-        write_json(reports.headline_kpis(model["order_fact"]), draft.new_path("reports/summary"))
+        write_json(reports.headline_kpis(model["order_fact"]), draft.new_file("reports/summary"))
 
     in_parallel(draft.spark, [summary, *(partial(report, name) for name in CSV_REPORTS)])
 
 
 def read_report(release: Release, name: str) -> DataFrame:
     """A published CSV report, with the columns of its header as text, or the summary."""
-    path = release.path(f"reports/{name}")
+    path = release.files[f"reports/{name}"]
     return read_csv(release.spark, path) if name in CSV_REPORTS else read_json(release.spark, path, SUMMARY_SCHEMA)
 
 
@@ -57,5 +57,5 @@ def export_seller_queue(seller_components: DataFrame, selection: Selection, outp
         "cast(late_pct AS decimal(7, 4)) AS late_pct",
     )
     draft = begin(seller_components.sparkSession, output)
-    write_csv(queue, draft.new_path("seller_queue"))
-    return draft.publish().path("seller_queue")
+    write_csv(queue, draft.new_file("seller_queue"))
+    return draft.publish().files["seller_queue"]

@@ -54,9 +54,10 @@ def store_refused(draft: Draft, feeds: Mapping[str, DataFrame], accepted: Mappin
 
 def _merge_source(draft: Draft, name: str, accepted: DataFrame) -> DataFrame:
     source = SOURCES[name]
-    draft.add_columns(name, "changed_at timestamp_ntz, message_id bigint, merge_action string")
+    columns = draft.tables[name].columns
+    draft.set_columns(name, columns | MERGE_COLUMNS)
     messages = accepted.select(*source.columns, *MESSAGE_VERSION)
-    if "price_cents" in draft.columns(name):
+    if "price_cents" in columns:
         messages = priced_items(messages)
     if not source.key:
         unseen = messages.join(draft.lookup(name, messages.select("message_id")), "message_id", "left_anti")

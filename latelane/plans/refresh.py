@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from latelane.functions.columns import named
-from latelane.operators.facts import priced_items
+from latelane.operators.facts import DETAIL_COLUMNS, priced_items
 from latelane.operators.frames import union_all
 from latelane.operators.lookups import matching, narrowed
 from latelane.operators.model import COMPONENTS, FACTS, Model, derive
@@ -21,7 +21,7 @@ from latelane.operators.quality import require
 from latelane.operators.reconciliation import compare, figures
 from latelane.plans import feeds as feed_jobs
 from latelane.plans.exports import write_reports
-from latelane.session import in_parallel, materialize
+from latelane.session import in_parallel, materialize, staged
 from latelane.sources.releases import Draft, NothingPublished, Release, amend
 from latelane.sources.schemas import SOURCES
 
@@ -32,16 +32,17 @@ _FRACTIONAL_SUMS = {"days_sum": "eligible", "review_sum": "reviewed"}
 def _touched_orders(draft: Draft, changed: Mapping[str, DataFrame]) -> DataFrame:
     ids = [rows.select("order_id") for name, rows in changed.items() if name != "customers"]
     if "customers" in changed:
-        orders = matching(draft.history("market_orders"), changed["customers"].select("customer_id"))
-        ids.append(orders.select("order_id"))
-    return draft.stage(union_all(ids).distinct())
+        # An order that has since moved to another customer is merely modelled once more than it need be.
+        orders = draft.tables["market_orders"].history(draft.spark)
+        ids.append(matching(orders, changed["customers"].select("customer_id")).select("order_id"))
+    return staged(union_all(ids).distinct())
 
 
 def _sources_of(draft: Draft, touched: DataFrame) -> dict[str, DataFrame]:
     """The merged rows that the touched orders are built from."""
 
     def with_parents(name: str, column: str) -> dict[str, DataFrame]:
-        rows, parent = draft.stage(draft.lookup(name, touched)), SOURCES[name].parents[column]
+        rows, parent = staged(draft.lookup(name, touched)), SOURCES[name].parents[column]
         return {name: rows, parent: narrowed(draft[parent], rows.select(column))}
 
     orders, items = in_parallel(
@@ -55,7 +56,8 @@ def _adjust_component(draft: Draft, name: str, before: DataFrame, after: DataFra
     key, build = COMPONENTS[name].key, COMPONENTS[name].build
     gained = build(after)
     measures = gained.columns[len(key) :]
-    change = materialize(gained.unionByName(build(before).selectExpr(*key, *(f"-{m} AS {m}" for m in measures))))
+    lost = build(before).selectExpr(*key, *(f"-{measure} AS {measure}" for measure in measures))
+    change = staged(gained.unionByName(lost))
     sums = {measure: f"sum({measure})" for measure in measures}
     for measure in sums.keys() & _FRACTIONAL_SUMS:
         sums[measure] = f"if(sum({_FRACTIONAL_SUMS[measure]}) = 0, 0, sum({measure}))"
@@ -68,7 +70,8 @@ def _refresh_fact(draft: Draft, name: str, touched: DataFrame, inputs: Mapping[s
     """Replace the touched orders' rows of one fact, then refresh whatever is stored on top of it."""
     components = [other for other, component in COMPONENTS.items() if component.fact == name and other in draft]
     # An order never leaves the order fact, so its earlier row there matters only to the components.
-    before = materialize(draft.lookup(name, touched)) if components or name != "order_fact" else None
+    needs_earlier_rows = name != "order_fact" or bool(components)
+    before = materialize(draft.lookup(name, touched).drop(*DETAIL_COLUMNS)) if needs_earlier_rows else None
     after = draft.upsert(name, derive(Model(draft, **inputs), name), FACTS[name].key, removed=before)
     following = [partial(_adjust_component, draft, component, before, after) for component in components]
     if name == "order_fact":
@@ -122,7 +125,7 @@ def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame]
         changed = feed_jobs.merge_sources(draft, accepted)
         if changed and "order_fact" in draft:
             refresh_model(draft, changed)
-        if "reports/summary" in draft.folders:
+        if "reports/summary" in draft.files:
             write_reports(draft, Model(draft))
 
     in_parallel(spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])

@@ -57,7 +57,7 @@ def write_snapshot(spark: SparkSession, model: Tables, location: str) -> Release
         "reviews": model["review_components"],
     }
     draft = begin(spark, location)
-    in_parallel(spark, (partial(write_json, rows, draft.new_path(name), "gzip") for name, rows in members.items()))
+    in_parallel(spark, (partial(write_json, rows, draft.new_file(name), "gzip") for name, rows in members.items()))
     return draft.publish()
 
 
@@ -70,7 +70,7 @@ def read_snapshot(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The live snapshot's members by name. Raises `SnapshotUnreadable` if it or one of them is missing."""
     try:
         release = live(spark, location)
-        return {name: read_json(spark, release.path(name), schema) for name, schema in MEMBER_SCHEMAS.items()}
+        return {name: read_json(spark, release.files[name], schema) for name, schema in MEMBER_SCHEMAS.items()}
     except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
         raise SnapshotUnreadable(location) from error
 

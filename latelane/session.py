@@ -68,6 +68,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: slower to write, yet Spark knows its true size when it plans a join."""
+    path = work_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

@@ -8,13 +8,11 @@ writes into a folder of its own and finishes by adding one small file that lists
 
 A job that is refused or stopped adds no such file, so readers never see its work and a restart has
 nothing to clean up. Nothing is ever overwritten or deleted.
-
-A table is a list of Parquet folders, oldest first. Appends and upserts write only their own rows as
-one more folder; in a keyed table, a later folder's row replaces an earlier one's.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import json
 import uuid
@@ -24,16 +22,15 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from latelane.functions.columns import quoted
-from latelane.operators.frames import last_per_key, union_all
-from latelane.operators.lookups import matching, without
+from latelane.operators.frames import union_all
 from latelane.session import in_parallel
 from latelane.sources.files import FileSystem
+from latelane.sources.stored_table import REMOVED, StoredTable
 
 # A table with more folders than this has its newest ones rewritten as one.
 MAX_PARTS = 8
+COMPACTED_FILE_BYTES = 64 << 20
 
 
 class NothingPublished(LookupError):
@@ -47,171 +44,126 @@ class PublishConflict(RuntimeError):
 class Release:
     """The tables, file outputs and notes that one job published together."""
 
-    def __init__(self, spark: SparkSession, output: str, listing: dict):
+    def __init__(self, spark: SparkSession, output: str, listing: dict[str, Any]):
         self.spark = spark
         self.output = output.rstrip("/")
         self.number: int = listing["number"]
-        self.tables: dict[str, dict] = dict(listing.get("tables", {}))
-        self.folders: dict[str, str] = dict(listing.get("folders", {}))
-        self.notes: dict[str, Any] = dict(listing.get("notes", {}))
+        self.files: dict[str, str] = {name: self._resolve(path) for name, path in listing.get("files", {}).items()}
+        self.notes: dict[str, Any] = listing.get("notes", {})
+        self.tables = {
+            name: StoredTable(**table).with_parts([self._resolve(part) for part in table["parts"]])
+            for name, table in listing.get("tables", {}).items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.tables[name], self.tables[name]["parts"])
-
-    def columns(self, name: str) -> list[str]:
-        return _schema(self.tables[name]).names
-
-    def path(self, name: str) -> str:
-        """Where a file output, such as a report or a fitted model, lies."""
-        return self._locate(self.folders[name])
-
-    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table that match one of the distinct rows of `wanted` in all of its columns."""
-        table = self.tables[name]
-        if len(table["parts"]) > 1 and set(wanted.columns) <= set(table["key"]):
-            return _present(_newest(matching(self._versions(table, table["parts"]), wanted), table["key"]))
-        return matching(self[name], wanted)
+        return self.tables[name].read(self.spark)
 
-    def history(self, name: str) -> DataFrame:
-        """A table's rows, with any replaced ones that are still stored. Cheaper to scan than the table."""
-        return _present(self._versions(self.tables[name], self.tables[name]["parts"]))
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that match one of the distinct rows of `keys` in all of its columns."""
+        return self.tables[name].lookup(keys)
 
     def runs_in_use(self) -> list[str]:
         """The run folders that this release reads. A retention policy may expire the older others."""
-        paths = [*self.folders.values(), *(part for table in self.tables.values() for part in table["parts"])]
-        return sorted({self._locate("/".join(path.split("/")[:2])) for path in paths if path.startswith("runs/")})
+        runs = f"{self.output}/runs/"
+        paths = itertools.chain(self.files.values(), *(table.parts for table in self.tables.values()))
+        return sorted({runs + path.removeprefix(runs).split("/")[0] for path in paths if path.startswith(runs)})
 
-    def _locate(self, path: str) -> str:
+    def _resolve(self, path: str) -> str:
         return f"{self.output}/{path}" if path.startswith("runs/") else path
 
-    def _scan(self, table: dict, part: str) -> DataFrame:
-        schema = _schema(table).add("_removed", "boolean")
-        rows = self.spark.read.schema(schema).parquet(self._locate(part))
-        return rows.selectExpr(*map(quoted, schema.names)) if table["partition_by"] else rows
+    def _listing(self) -> dict[str, Any]:
+        """What `__init__` reads. Paths are relative to the output, so that it can be moved or copied."""
 
-    def _versions(self, table: dict, parts: Sequence[str]) -> DataFrame:
-        scans = (self._scan(table, part) for part in parts)
-        return union_all(scan.selectExpr("*", f"{age} AS _part") for age, scan in enumerate(scans))
+        def relative(path: str) -> str:
+            return path.removeprefix(f"{self.output}/") if path.startswith(f"{self.output}/runs/") else path
 
-    def _read(self, table: dict, parts: Sequence[str]) -> DataFrame:
-        if len(parts) == 1 or not table["key"]:
-            return union_all(self._scan(table, part) for part in parts).drop("_removed")
-        # The first folder holds nearly all rows, so it is only filtered, never regrouped.
-        key, changes = table["key"], self._versions(table, parts[1:])
-        unchanged = without(self._read(table, parts[:1]), changes.selectExpr(*key))
-        return unchanged.unionByName(_present(_newest(changes, key)))
+        tables = {name: table.with_parts(list(map(relative, table.parts))) for name, table in self.tables.items()}
+        return {
+            "number": self.number,
+            "tables": {name: dataclasses.asdict(table) for name, table in tables.items()},
+            "files": {name: relative(path) for name, path in self.files.items()},
+            "notes": self.notes,
+        }
 
 
 class Draft(Release):
-    """The next release while it is being written. It reads like a release, but only to its own job."""
+    """The next release while it is being written. It reads like a release, but only to its own job.
 
-    def __init__(self, spark: SparkSession, output: str, listing: dict):
-        super().__init__(spark, output, {**listing, "number": listing["number"] + 1})
-        self._files = FileSystem(spark, output)
-        self._run = f"runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
+    Each write returns its rows as stored, so that later steps need not compute them again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, previous: dict[str, Any]):
+        super().__init__(spark, output, {**previous, "number": previous["number"] + 1})
+        self._run = f"{self.output}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
         self._writes = itertools.count()
 
-    def new_path(self, name: str) -> str:
-        """A place for a file output, which takes over from the earlier output of that name."""
-        self.folders[name] = f"{self._run}/{name}"
-        return self.path(name)
+    def new_file(self, name: str) -> str:
+        """The path for a file output, such as a report. It takes over from any earlier one of that name."""
+        self.files[name] = f"{self._run}/{name}"
+        return self.files[name]
 
-    def link(self, name: str, path: str, schema: str) -> None:
+    def link(self, name: str, path: str, columns: dict[str, str]) -> None:
         """Include an existing Parquet table without copying it. Its owner must not change it."""
-        self._create(name, StructType.fromDDL(schema), FileSystem(self.spark, path).absolute(path))
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Store an intermediate result that is no table. Spark then knows its true size when it plans joins."""
-        return self.spark.read.schema(rows.schema).parquet(self._locate(self._write("staged", rows)))
+        self.tables[name] = StoredTable(columns, [FileSystem(self.spark, path).absolute(path)])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store `rows` as the whole table. Like the other writes, it returns them as stored."""
-        self._create(name, rows.schema, self._write(name, rows, partition_by), partition_by)
+        """Store `rows` as the whole table."""
+        self.tables[name] = StoredTable(dict(rows.dtypes), [self._write(name, rows, partition_by)], partition_by)
         return self[name]
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table without a key, creating it, partitioned as given, if need be."""
         return self._extend(name, rows, key=()) if name in self else self.replace(name, rows, partition_by)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
         """Insert or replace `rows`, one per key, and drop the keys of `removed` that are not among them."""
         if name not in self:
             return self.replace(name, rows)
         if removed is not None:
-            rows = union_all([rows, removed.selectExpr(*key, "true AS _removed")])
+            rows = union_all([rows, removed.selectExpr(*key, f"true AS {REMOVED}")])
         return self._extend(name, rows, key)
 
-    def add_columns(self, name: str, schema: str) -> None:
-        """Give a table those of the columns that it lacks. They are null in the rows that it has."""
-        known = _schema(self.tables[name])
-        added = [column for column in StructType.fromDDL(schema) if column.name not in known.names]
-        self.tables[name] = {**self.tables[name], "schema": StructType(known.fields + added).jsonValue()}
-
-    def hide_columns(self, name: str, *columns: str) -> None:
-        """Take columns out of a table without rewriting it."""
-        kept = [column for column in _schema(self.tables[name]) if column.name not in columns]
-        self.tables[name] = {**self.tables[name], "schema": StructType(kept).jsonValue()}
+    def set_columns(self, name: str, columns: dict[str, str]) -> None:
+        """Change which columns a table has, without rewriting it. New ones are null in the existing rows."""
+        self.tables[name] = dataclasses.replace(self.tables[name], columns=columns)
 
     def publish(self) -> Release:
         """Make everything written so far live, in one step."""
-        listing = {"number": self.number, "tables": self.tables, "folders": self.folders, "notes": self.notes}
-        pending = self._locate(f"{self._run}/release.json")
-        self._files.write_text(pending, json.dumps(listing))
-        if not self._files.rename_if_absent(pending, f"{self.output}/releases/{self.number:010d}.json"):
+        system, listing, pending = FileSystem(self.spark, self.output), self._listing(), f"{self._run}/release.json"
+        system.write_text(pending, json.dumps(listing))
+        if not system.rename_if_absent(pending, f"{self.output}/releases/{self.number:010d}.json"):
             raise PublishConflict(f"Release {self.number} of {self.output} was published by another job.")
         return Release(self.spark, self.output, listing)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         part = f"{self._run}/{name}/{next(self._writes)}"
-        rows.write.parquet(self._locate(part), partitionBy=list(partition_by) or None)
+        rows.write.parquet(part, partitionBy=list(partition_by) or None)
         return part
 
-    def _create(self, name: str, schema: StructType, part: str, partition_by: Sequence[str] = ()) -> None:
-        layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
-        self.tables[name] = {**layout, "key": [], "parts": [part]}
-
     def _extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         table = self.tables[name]
-        part = self._write(name, rows, table["partition_by"])
-        table = {**table, "key": list(key), "parts": [*table["parts"], part]}
-        if len(table["parts"]) > MAX_PARTS:
-            table["parts"] = self._compact(name, table)
-        self.tables[name] = table
-        return _present(self._scan(table, part))
-
-    def _compact(self, name: str, table: dict) -> list[str]:
-        """Rewrite the newest folders as one, leaving alone any folder larger than all that follow it."""
-        parts = table["parts"]
-        sizes = [FileSystem(self.spark, path).size(path) for path in map(self._locate, parts)]
-        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
-        if first == 0:
-            return [self._write(name, self._read(table, parts), table["partition_by"])]
-        versions = self._versions(table, parts[first:])
-        merged = _newest(versions, table["key"]) if table["key"] else versions
-        return [*parts[:first], self._write(name, merged.drop("_part"), table["partition_by"])]
-
-
-def _schema(table: dict) -> StructType:
-    return StructType.fromJson(table["schema"])
-
-
-def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    return last_per_key(versions, key, ["_part", "_removed IS NULL"])
+        part = self._write(name, rows, table.partition_by)
+        table = dataclasses.replace(table, key=key, parts=[*table.parts, part])
+        self.tables[name] = self._compacted(name, table) if len(table.parts) > MAX_PARTS else table
+        return table.with_parts([part]).history(self.spark)
 
-
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where("_removed IS NULL").drop("_removed", "_part")
-
-
-def _live_listing(spark: SparkSession, output: str) -> dict:
-    files = FileSystem(spark, output)
-    name = files.last_name(f"{output}/releases/[0-9]*.json")
-    return json.loads(files.read_text(f"{output}/releases/{name}")) if name else {"number": 0}
+    def _compacted(self, name: str, table: StoredTable) -> StoredTable:
+        """Rewrite the newest folders as one, leaving alone any folder larger than all that follow it."""
+        sizes = [FileSystem(self.spark, part).size(part) for part in table.parts]
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = table.with_parts(table.parts[kept:]).net_changes(self.spark) if kept else table.read(self.spark)
+        # Merging neighbouring partitions, unlike a shuffle, keeps rows that arrived together in one file.
+        rows = rows.coalesce(sum(sizes[kept:]) // COMPACTED_FILE_BYTES + 1)
+        return table.with_parts([*table.parts[:kept], self._write(name, rows, table.partition_by)])
+
+
+def _live_listing(spark: SparkSession, output: str) -> dict[str, Any]:
+    system = FileSystem(spark, output)
+    name = system.last_name(f"{output}/releases/[0-9]*.json")
+    return json.loads(system.read_text(f"{output}/releases/{name}")) if name else {"number": 0}
 
 
 def live(spark: SparkSession, output: str) -> Release:

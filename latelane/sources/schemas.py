@@ -104,7 +104,7 @@ MESSAGE_HEADER = "message_id bigint, changed_at timestamp_ntz, received_at times
 # Of two messages for one key, the one greater in these columns is the newer.
 MESSAGE_VERSION = ("changed_at", "message_id")
 # What a merge adds to a stored source row; all null in rows that came from the export.
-MERGE_COLUMNS = (*MESSAGE_VERSION, "merge_action")
+MERGE_COLUMNS = {"changed_at": "timestamp_ntz", "message_id": "bigint", "merge_action": "string"}
 
 
 def text_schema(columns: Iterable[str]) -> str:

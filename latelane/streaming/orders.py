@@ -17,7 +17,7 @@ from latelane.operators.lookups import narrowed
 from latelane.session import in_parallel
 from latelane.sources.releases import Draft, amend
 from latelane.sources.schemas import MESSAGE_VERSION
-from latelane.streaming.runner import span_of, start, upsert_and_total, winning_changes
+from latelane.streaming.runner import days_of, start, upsert_and_total, winning_changes
 
 ORDER_KEY = ("order_id",)
 
@@ -110,7 +110,7 @@ def count_daily_statuses(order_feed: DataFrame, output: str, every: str | None =
     def apply(draft: Draft, batch: DataFrame) -> None:
         unseen = batch.distinct()
         if "seen_messages" in draft:
-            seen = draft["seen_messages"].where(span_of(batch, "day"))
+            seen = narrowed(draft["seen_messages"].where(days_of(batch)), batch.select("message_id"))
             unseen = unseen.join(seen, "message_id", "left_anti")
         terms = draft.append("seen_messages", unseen.sortWithinPartitions("day")).selectExpr(
             "day", "order_status", "1L AS messages", "bigint(delayed) AS delayed_messages"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,18 +14,23 @@ from latelane.operators.deliveries import POOR_SCORE
 from latelane.operators.facts import delivery_outcomes
 from latelane.operators.frames import union_all
 from latelane.sources.releases import Draft
-from latelane.streaming.runner import span_of, start
+from latelane.streaming.runner import days_of, start
 
 MATCH_HOURS = 168
 
 
+def _days_apart(hours: int) -> int:
+    """How many calendar days apart two changes within `hours` can be."""
+    return max(math.ceil(hours / 24), 1)
+
+
 def _matches(deliveries: DataFrame, reviews: DataFrame, hours: int) -> DataFrame:
     """Pairs for one order at most `hours` apart. Only messages of neighbouring periods are compared."""
-    period = f"unix_date(date(changed_at)) DIV {hours // 24 + 1}"
-    late = deliveries.where("days_late IS NOT NULL").selectExpr(
+    period = f"unix_date(day) DIV {_days_apart(hours)}"
+    late = deliveries.where("feed = 'order_feed'").selectExpr(
         "order_id", f"{period} AS period", "message_id AS order_message_id", "changed_at AS reported", "days_late"
     )
-    poor = reviews.where("review_score IS NOT NULL").selectExpr(
+    poor = reviews.where("feed = 'review_feed'").selectExpr(
         "order_id",
         f"explode(sequence({period} - 1, {period} + 1)) AS period",
         "message_id AS review_message_id",
@@ -33,7 +39,7 @@ def _matches(deliveries: DataFrame, reviews: DataFrame, hours: int) -> DataFrame
     )
     return (
         late.join(poor, ["order_id", "period"])
-        .where(f"abs(reviewed - reported) <= INTERVAL {hours} HOURS")
+        .where(f"abs(reviewed - reported) <= INTERVAL {hours:d} HOURS")
         .select("order_message_id", "review_message_id", "order_id", "review_score", "days_late")
     )
 
@@ -41,9 +47,9 @@ def _matches(deliveries: DataFrame, reviews: DataFrame, hours: int) -> DataFrame
 def _add_matches(hours: int, draft: Draft, batch: DataFrame) -> None:
     earlier = batch.limit(0)
     if "candidates" in draft:
-        earlier = draft["candidates"].where(span_of(batch, "changed_at", f"INTERVAL {hours} HOURS"))
+        earlier = narrowed(draft["candidates"].where(days_of(batch, _days_apart(hours))), batch.select("order_id"))
     unseen = batch.distinct().join(earlier, ["feed", "message_id"], "left_anti")
-    new = draft.append("candidates", unseen.sortWithinPartitions("changed_at"))
+    new = draft.append("candidates", unseen.sortWithinPartitions("day"))
     # Every new pair has a new message on at least one side, and falls under exactly one of these.
     pairs = _matches(new, earlier.unionByName(new), hours).unionByName(_matches(earlier, new, hours))
     draft.append("late_review_matches", pairs)
@@ -65,4 +71,5 @@ def match_late_reviews(
             scored.where(f"review_score <= {POOR_SCORE}"),
         ]
     )
-    return start(candidates.where("order_id IS NOT NULL"), output, partial(_add_matches, int(hours)), every)
+    dated = candidates.where("order_id IS NOT NULL").selectExpr("*", "date(changed_at) AS day")
+    return start(dated, output, partial(_add_matches, hours), every)

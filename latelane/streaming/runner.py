@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latelane.functions.columns import named
@@ -69,13 +70,12 @@ def upsert_and_total(
     return union_all(terms).groupBy(group).agg(*named(**{name: total(name) for name in measures}))
 
 
-def span_of(batch: DataFrame, column: str, margin: str = "INTERVAL 0 DAYS") -> str:
-    """A SQL condition for the range of a time column that `batch` covers, widened by `margin`.
+def days_of(batch: DataFrame, margin: int = 0) -> Column:
+    """The condition that `day` lies within `margin` days of the range that it has in `batch`.
 
-    Its bounds are constants, so Parquet skips the stored files that lie outside them.
+    Its bounds are constants, so Parquet skips the stored rows of all other days unread.
     """
-    kind = dict(batch.dtypes)[column]
-    low, high = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    if low is None:
-        return "false"
-    return f"{column} BETWEEN {kind} '{low}' - {margin} AND {kind} '{high}' + {margin}"
+    first, last = batch.selectExpr("unix_date(min(day))", "unix_date(max(day))").first()
+    if first is None:
+        return F.lit(False)
+    return F.expr(f"day BETWEEN date_from_unix_date({first - margin}) AND date_from_unix_date({last + margin})")

@@ -8,8 +8,9 @@ import random
 import pytest
 
 from latelane.queries import uploads as upload_queries
-from latelane.sources import csv_export, uploads
-from latelane.sources.csv_export import FILE_COLUMN, TOO_LONG_COLUMN, inspect_export, read_source
+from latelane.sources import csv_inspection, uploads
+from latelane.sources.csv_export import FILE_COLUMN, TOO_LONG_COLUMN, read_source
+from latelane.sources.csv_inspection import inspect_export
 from latelane.sources.schemas import SOURCES
 from latelane.sources.text_formats import read_csv, write_csv
 from tests.support import assert_rows, frame, read_rows
@@ -123,7 +124,7 @@ def test_sample_uploads(spark, sample):
     assert_rows(upload_queries.source_manifest(spark, sample).collect(), manifest)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_export.WHOLE_FILE_BYTES, 0], ids=["whole", "streamed"])
+@pytest.mark.parametrize("whole_file_bytes", [csv_inspection.WHOLE_FILE_BYTES, 0], ids=["whole", "streamed"])
 def test_export_files_are_judged_and_hashed(spark, tmp_path, whole_file_bytes):
     contents = [content for content in VERDICTS if content]
     files = inspect_export(spark, export_folder(tmp_path, "sellers", contents), whole_file_bytes)
@@ -151,13 +152,17 @@ def test_export_files_parse_like_the_csv_module(spark, tmp_path):
     assert_rows((row[: len(source.columns)] for row in rows), expected)
 
 
-def test_a_large_file_without_quotes_is_split_among_tasks(spark, tmp_path, configure, monkeypatch):
+@pytest.mark.parametrize("line_break", ["", "\n"], ids=["one line each", "line break in quotes"])
+def test_a_large_file_is_split_among_tasks_where_that_is_safe(spark, tmp_path, configure, monkeypatch, line_break):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    monkeypatch.setattr(csv_export, "CHUNK_BYTES", 101)
-    content = b"\xef\xbb\xbf" + HEADER + "".join(f"\r\n{n}, s\u00e3o \\,KV\r\n\r\n{n}" for n in range(1000)).encode()
+    monkeypatch.setattr(csv_inspection, "CHUNK_BYTES", 101)
+    chance, text = random.Random(4), io.StringIO()
+    records = [[number, *("".join(random_text(chance).splitlines()) for _ in range(2))] for number in range(3000)]
+    csv.writer(text).writerows([*(record[: chance.randint(0, 6)] for record in records), ["last", line_break]])
+    content = b"\xef\xbb\xbf" + HEADER + b"\r\n" + text.getvalue().encode()
     files = inspect_export(spark, export_folder(tmp_path, "sellers", [content]), whole_file_bytes=0)
     rows = read_source(spark, "sellers", files).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert len({row.task for row in rows}) > 5
+    assert (len({row.task for row in rows}) == 1) == bool(line_break)
     assert_rows((row[:3] for row in rows), records_of(content, SOURCES["sellers"]))
 
 

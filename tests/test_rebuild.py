@@ -69,14 +69,14 @@ def test_csv_reports(build, sample, name):
     types, expected = run_sql(sample, builds.REPORT_SQL[name])
     convert = [{"string": str, "bigint": int, "double": float}[kind] for _, kind in types]
     rows = []
-    for header, *records in map(csv.reader, lines_of(build.path(f"reports/{name}"))):
+    for header, *records in map(csv.reader, lines_of(build.files[f"reports/{name}"])):
         assert header == [column for column, _ in types]
         rows += [[kind(text) if text else None for kind, text in zip(convert, record)] for record in records]
     assert_rows(rows, expected, ordered=name.endswith("priority"))
 
 
 def test_the_audit_record(build, export, sample):
-    record = json.loads(Path(build.path(audit.AUDIT_FILE)).read_text())
+    record = json.loads(Path(build.files[audit.AUDIT_FILE]).read_text())
     assert record["source"] == export and record["generated_utc"].endswith("+00:00")
     assert list(record["checks"].values()) == [True] * 14
     assert record["warnings"] == dict(run_sql(sample, quality.QUALITY_WARNINGS_SQL)[1])
@@ -89,6 +89,7 @@ def test_the_audit_record(build, export, sample):
 
 def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(spark, build, tmp_path):
     output = str(shutil.copytree(build.output, tmp_path / "build"))
+    before = live(spark, output)
     # Made up to fail two checks at once.
     damaged = {**SOUND_EXPORT, "order_reviews": [{"order_id": "lost", "review_score": "6"}]}
     with pytest.raises(ChecksFailed) as refusal:
@@ -103,12 +104,13 @@ def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(s
     sound = write_export(tmp_path / "sound", extended)
     with pytest.raises(InterruptedError):
         rebuild.rebuild(spark, sound, output, progress=stop)
-    assert (live(spark, output).tables, live(spark, output).folders) == (build.tables, build.folders)
+    assert (live(spark, output).tables, live(spark, output).files) == (before.tables, before.files)
+    assert before["order_fact"].count() == build["order_fact"].count()
 
     rebuild.rebuild(spark, sound, output)
     restarted = live(spark, output)
     assert restarted["seller_fact"].select("order_id", "canal_nº1").collect() == [("o", "app")]
-    assert [len(lines) for lines in lines_of(restarted.path("reports/seller_priority"))] == [1]
+    assert [len(lines) for lines in lines_of(restarted.files["reports/seller_priority"])] == [1]
 
 
 @pytest.mark.parametrize(
@@ -151,7 +153,7 @@ def test_the_snapshot_holds_the_components_and_no_ids(spark, snapshot_location,
     for name, statement in builds.SNAPSHOT_MEMBER_SQL.items():
         assert_matches_sql(members[name], sample, statement)
     release = live(spark, snapshot_location)
-    lines = (line for name in members for part in lines_of(release.path(name), gzip.open) for line in part)
+    lines = (line for name in members for part in lines_of(release.files[name], gzip.open) for line in part)
     values = {value for line in lines for value in json.loads(line).values()}
     ids = sql_rows(sample, "SELECT order_id, customer_id, customer_unique_id FROM market_orders NATURAL JOIN customers")
     assert not values & {value for row in ids for value in row.values() if value}
@@ -174,7 +176,7 @@ def test_a_missing_or_damaged_snapshot_is_reported(spark, snapshot_location, tmp
         snapshot.read_snapshot(spark, str(tmp_path))
     location = str(shutil.copytree(snapshot_location, tmp_path / "copy"))
     # Corruption made up for the test.
-    next(Path(live(spark, location).path("sellers")).glob("part-*")).write_bytes(b"not gzip")
+    next(Path(live(spark, location).files["sellers"]).glob("part-*")).write_bytes(b"not gzip")
     with pytest.raises(snapshot.SnapshotUnreadable):
         snapshot.dashboard_view(spark, location, {"all": Selection()})
 
@@ -207,11 +209,14 @@ def test_opening_an_empty_output_fails_clearly(spark, tmp_path):
         workbook.open_tables(spark, str(tmp_path))
 
 
-def test_reading_commands(build, snapshot_location, tmp_path, capsys):
+def test_reading_commands(build, snapshot_location, sample, tmp_path, capsys):
     for command, expected in [
-        (["status", build.output], build.path("reports/summary")),
+        (["status", build.output], build.files["reports/summary"]),
         (["sql", build.output, "SELECT count(*) AS known FROM category_translation"], "|58"),
         (["workbook", build.output], "cancellation_pct"),
+        (["findings", build.output], "top_seller_id"),
+        (["query", "diagnostics.lane_priority", sample], "seller_state"),
+        (["train", "delivery-time", build.output, f"{tmp_path}/model", "--cutoff", "2018-06-01"], "promises_kept"),
         (["dashboard", snapshot_location, "--state", "KV", "--minimum", "30"], "focus"),
         (["seller-queue", snapshot_location, str(tmp_path), "--year", "2018"], "seller_queue"),
     ]:

@@ -96,7 +96,7 @@ def test_a_correction_moves_an_order_and_empties_its_groups(spark, draft, tmp_pa
     release = live(spark, output)
     assert release["seller_components"].collect() == [("2018", None, "s", 1, 1, 1, 1250, 1, 1, 10.0, 2.0, 1)]
     assert release["review_components"].collect() == [("2018", None, 1, 1, 1, 2.0)]
-    [summary] = Path(release.path("reports/summary")).glob("part-*")
+    [summary] = Path(release.files["reports/summary"]).glob("part-*")
     assert json.loads(summary.read_text())["delivered_sales_brl"] == 12.5
 
 

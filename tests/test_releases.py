@@ -70,7 +70,7 @@ def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, monkeypatch, t
     wanted = pairs(spark, [(key, 0) for key in keys]).select("key")
     found = draft.publish().lookup("pairs", wanted)
     assert_rows(found.collect(), [(key, value) for key, value in expected.items() if key in keys])
-    assert len(draft.tables["pairs"]["parts"]) <= 3
+    assert len(draft.tables["pairs"].parts) <= 3
 
 
 def test_small_writes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
