@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
 from latelane.operators.ranking import sorted_slices
+from latelane.session import staged
 from latelane.sources.schemas import MESSAGE_VERSION
 
+# An order with more messages than this is spread over several tasks.
+FLOOD_MESSAGES = 100_000
+
 
 def _runs(sliced: DataFrame) -> DataFrame:
     """Consecutive messages of one status, numbered from 1 within each order and slice."""
@@ -21,6 +25,7 @@ def _runs(sliced: DataFrame) -> DataFrame:
         steps.selectExpr("*", f"sum(int(starts_run)) OVER ({sequence} ROWS UNBOUNDED PRECEDING) AS run")
         .groupBy("order_id", "slice", "run", "order_status")
         .agg(*named(started="min(changed_at)", messages="count(*)"))
+        .selectExpr("*", "lead(started) OVER (PARTITION BY order_id, slice ORDER BY run) AS next_run")
     )
 
 
@@ -50,17 +55,19 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
 
 
-def status_periods(order_feed: DataFrame) -> DataFrame:
-    """One row per stretch of an order's messages, in order of change, that share a status.
+def _ordinary_periods(messages: DataFrame) -> DataFrame:
+    """Each order is one slice, so its runs are its periods, and one shuffle serves all steps."""
+    runs = _runs(messages.repartition("order_id").distinct().selectExpr("*", "0 AS slice"))
+    return runs.selectExpr(
+        "order_id", "int(run) AS version", "order_status", "started AS valid_from", "next_run AS valid_to", "messages"
+    )
 
-    A period lasts until the next begins; the last stays open. Messages are cut into even slices first,
-    so an order with a flood of them is spread over many tasks and its periods are joined up afterwards.
-    """
-    messages = order_feed.where("order_id IS NOT NULL").select("order_id", *MESSAGE_VERSION, "order_status")
+
+def _flooded_periods(messages: DataFrame) -> DataFrame:
+    """The messages are cut into even slices, and runs that continue across a cut are joined up."""
     runs = _runs(sorted_slices(messages.distinct(), ["order_id", *MESSAGE_VERSION]))
     return (
-        runs.selectExpr("*", "lead(started) OVER (PARTITION BY order_id, slice ORDER BY run) AS next_run")
-        .join(F.broadcast(_seams(runs)), ["order_id", "slice"], "left")
+        runs.join(F.broadcast(_seams(runs)), ["order_id", "slice"], "left")
         .groupBy("order_id", *named(version="int(run + coalesce(shift, 0))"), "order_status")
         .agg(
             *named(
@@ -70,3 +77,16 @@ def status_periods(order_feed: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def status_periods(order_feed: DataFrame, flood: int = FLOOD_MESSAGES) -> DataFrame:
+    """One row per stretch of an order's distinct messages, in order of change, that share a status.
+
+    A period lasts until the next begins; the last stays open.
+    """
+    messages = order_feed.where("order_id IS NOT NULL").select("order_id", *MESSAGE_VERSION, "order_status")
+    flooded = staged(messages.groupBy("order_id").count().where(f"count > {flood:d}"))
+    if flooded.isEmpty():
+        return _ordinary_periods(messages)
+    ordinary = _ordinary_periods(messages.join(flooded, "order_id", "left_anti"))
+    return ordinary.union(_flooded_periods(messages.join(flooded, "order_id", "left_semi")))

@@ -23,10 +23,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from that rule.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets Spark drop a checkpoint once nothing reads it, which matters to a stream that runs for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many plans with stages in common, far more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session loads classes of its own, and without per-session class loaders code is generated faster.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _folder_lock = threading.Lock()

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from latelane.operators import lookups, ranking, seller_network
-from latelane.operators.status_history import status_periods
+from latelane.operators.status_history import FLOOD_MESSAGES, status_periods
 from latelane.queries import dashboard, diagnostics, facts, reports, uploads
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, read_rows, rows_frame, write_tables
 
@@ -27,7 +27,8 @@ def test_running_totals_carry_across_slices(spark, configure):
     assert_rows(ranking.running_totals(table, ["-points", "name"], place="1", so_far="points").collect(), expected)
 
 
-def test_status_periods_are_joined_up_across_slices(spark, configure):
+@pytest.mark.parametrize("flood", [0, 400, FLOOD_MESSAGES], ids=["all flooded", "one flooded", "none flooded"])
+def test_status_periods_are_joined_up_across_slices(spark, configure, flood):
     configure(MANY_SLICES)
     chance, messages, expected = random.Random(7), [], []
     for order_id, stretches in [("flooded", 40), ("plain", 2), ("stuck", 1)]:
@@ -54,7 +55,7 @@ def test_status_periods_are_joined_up_across_slices(spark, configure):
         messages += history
     messages += messages[::9]
     chance.shuffle(messages)
-    assert_rows(status_periods(frame(spark, "order_feed", messages)).collect(), expected)
+    assert_rows(status_periods(frame(spark, "order_feed", messages), flood).collect(), expected)
 
 
 @pytest.mark.parametrize("small_graph", [0, 100, seller_network.SMALL_GRAPH_LINKS])
