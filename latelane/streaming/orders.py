@@ -141,9 +141,9 @@ def track_overdue_orders(order_feed: DataFrame, output: str, every: str | None =
         winners = winning_changes(draft, "current_orders", batch, ORDER_KEY).drop("replaced")
         changed = draft.upsert("current_orders", winners, ORDER_KEY)
         latest = changed.selectExpr("string(date(max(changed_at)))").first()[0]
-        yesterday = draft.notes.get("today")
-        today = draft.notes["today"] = max(filter(None, [yesterday, latest]), default=date.min.isoformat())
-        if today == yesterday:
+        day_so_far = draft.notes.get("today")
+        today = draft.notes["today"] = max(filter(None, [day_so_far, latest]), default=date.min.isoformat())
+        if today == day_so_far:
             draft.upsert("overdue_alerts", overdue(changed, today), ORDER_KEY, removed=changed)
         else:
             draft.replace("overdue_alerts", overdue(draft["current_orders"], today))

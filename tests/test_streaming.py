@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from latelane.cli import main
 from latelane.queries import streams, uploads
+from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import Draft, live
 from latelane.streaming.landing import landing_summary
+from latelane.streaming.orders import track_orders
 from tests.support import SOUND_EXPORT, arrow_table, assert_matches_sql, assert_rows, read_rows
 
 STATIC_TABLES = ("market_orders", "customers", "customer_feed", "products", "category_translation")
@@ -26,7 +28,8 @@ class Inbox:
     def deliver(self, name, rows):
         table = self.folder / f"{name}.parquet"
         table.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), self.folder / "arriving")
+        (self.folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
     def run(self):
         assert main(["stream", self.job, str(self.folder), self.output]) == 0
@@ -94,10 +97,31 @@ def test_files_in_disorder(spark, sample, tmp_path, monkeypatch):
     assert_rows(streams.stream_csv_landing(spark, sample).collect(), expected)
 
 
+def test_losing_the_checkpoint_doubles_nothing(spark, sample, tmp_path):
+    assert main(["stream", "daily-counts", sample, f"{tmp_path}/first"]) == 0
+    output = str(shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns("checkpoint")))
+    assert main(["stream", "daily-counts", sample, output]) == 0
+    assert live(spark, output).number == 2
+    assert_matches_sql(live(spark, output)["daily_status_counts"], sample, streams.STREAM_DAILY_STATUS_COUNTS_SQL)
+
+
 def message(number, changed_at, **columns):
     return {"message_id": number, "changed_at": changed_at, "received_at": changed_at, **columns}
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox, tables = Inbox(tmp_path, "orders"), ParquetFolder(spark, str(tmp_path))
+    inbox.deliver("order_feed", [message(1, datetime(2018, 10, 1), order_id="o", order_status="processing")])
+    query = track_orders(tables.stream("order_feed"), inbox.output, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.deliver("order_feed", [message(2, datetime(2018, 10, 2), order_id="o", order_status="shipped")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [row.order_status for row in live(spark, inbox.output)["current_orders"].collect()] == ["shipped"]
+
+
 def test_an_alert_opens_as_time_passes_and_is_withdrawn(spark, tmp_path):
     inbox = Inbox(tmp_path, "overdue")
 
