@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
 from latelane.functions.measures import brl, percent, ratio, total
+from latelane.operators.facts import PURCHASED
 from latelane.operators.frames import union_all
+from latelane.operators.model import Model
 from latelane.operators.ranking import largest_first
 from latelane.operators.reports import MINIMUM_SAMPLE, QUEUE_LENGTH
 from latelane.sources.schemas import Tables
@@ -53,6 +55,12 @@ class Selection:
                 rows = rows.where(F.col(column) == value)
         return rows
 
+    def prune(self, sources: Tables) -> Tables:
+        """The sources without the orders of other years, told by their raw text so that the scan can skip them."""
+        if self.year is None:
+            return sources
+        return Model(sources, market_orders=sources["market_orders"].where(F.col(PURCHASED).startswith(self.year)))
+
 
 def _kpis() -> list[Column]:
     return named(

@@ -84,10 +84,10 @@ def late_rate_change(monthly: DataFrame) -> DataFrame:
 
 
 def late_rate_spikes(orders: DataFrame, weeks: int = 13, minimum: int = 30, threshold: float = 3.0) -> DataFrame:
-    """The purchase weeks in which a customer state's late rate jumped above that of its previous `weeks`.
+    """Each customer state's late rate by purchase week, and whether it jumped above that of the previous `weeks`.
 
-    `z_score` compares the two rates on the arcsine scale, where chance varies alike at any rate. Both
-    periods need `minimum` eligible orders.
+    `z_score` compares the two rates on the arcsine scale, where chance varies alike at any rate. A week is
+    judged only if both periods have `minimum` eligible orders.
     """
     monday = f"date_sub(date({PURCHASED}), weekday(date({PURCHASED})))"
     counts = named(eligible_orders="count(*)", late_orders="sum(is_late)")
@@ -101,5 +101,8 @@ def late_rate_spikes(orders: DataFrame, weeks: int = 13, minimum: int = 30, thre
         f"{percent(f'sum(late_orders) {before}', f'sum(eligible_orders) {before}')} AS baseline_late_pct",
     )
     jump = "2 * (asin(sqrt(late_pct / 100)) - asin(sqrt(baseline_late_pct / 100)))"
-    scored = rates.selectExpr("*", f"{jump} / sqrt(1 / eligible_orders + 1 / baseline_orders) AS z_score")
-    return scored.where(f"eligible_orders >= {minimum:d} AND baseline_orders >= {minimum:d} AND z_score >= {threshold}")
+    return rates.where(f"eligible_orders >= {minimum:d} AND baseline_orders >= {minimum:d}").selectExpr(
+        "*",
+        f"{jump} / sqrt(1 / eligible_orders + 1 / baseline_orders) AS z_score",
+        f"z_score >= {threshold:f} AS is_spike",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from latelane.operators import dashboard, reports
 from latelane.operators.dashboard import Selection
@@ -42,6 +42,13 @@ def write_reports(draft: Draft, model: Tables) -> None:
     in_parallel(draft.spark, [summary, *(partial(report, name) for name in CSV_REPORTS)])
 
 
+def publish_reports(spark: SparkSession, model: Tables, output: str) -> Release:
+    """Publish the reports on their own. All six replace those of an earlier run in one step."""
+    draft = begin(spark, output)
+    write_reports(draft, model)
+    return draft.publish()
+
+
 def read_report(release: Release, name: str) -> DataFrame:
     """A published CSV report, with the columns of its header as text, or the summary."""
     path = release.files[f"reports/{name}"]

@@ -14,7 +14,6 @@ from latelane.queries import facts, quality, reports
 from latelane.queries.definitions import as_numbers, over_export
 from latelane.session import in_parallel, work_folder
 from latelane.sources.parquet import ParquetFolder
-from latelane.sources.releases import begin
 
 # An analyst's question that no standard report answers: is freight worth more where parcels run late?
 FREIGHT_BY_STATE_QUESTION = """
@@ -51,9 +50,8 @@ BUILD_MODEL_SQL = over_export("""
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five CSV reports and the JSON summary, and read back each one's header and totals."""
-    draft = begin(spark, work_folder(spark, "reports"))
-    exports.write_reports(draft, reporting_model(ParquetFolder(spark, data_dir)))
-    release = draft.publish()
+    model = reporting_model(ParquetFolder(spark, data_dir))
+    release = exports.publish_reports(spark, model, work_folder(spark, "reports"))
 
     def describe(name: str) -> DataFrame:
         rows = exports.read_report(release, name)

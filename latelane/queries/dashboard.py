@@ -22,11 +22,12 @@ from latelane.session import work_folder
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.text_formats import read_csv
 
+EVERYTHING = Selection()
 YEAR_AND_STATE = Selection(year="2017", state="ZU")
 ONE_STATE = Selection(state="KV", minimum=30)
 EARLIER_YEAR = Selection(year="2017", minimum=30)
 LATER_YEAR = Selection(year="2018", minimum=30)
-VIEWS = {"default": Selection(), "filtered": Selection(year="2018", state="KV", minimum=30)}
+VIEWS = {"default": EVERYTHING, "filtered": Selection(year="2018", state="KV", minimum=30)}
 
 _LATENESS = "count(is_late) AS eligible, count(*) FILTER (is_late = 1) AS late, 100 * avg(is_late) AS late_pct"
 _SALES = "coalesce(sum({0}) FILTER (order_status = 'delivered'), 0) / 100 AS sales_brl"
@@ -40,18 +41,22 @@ _IN_YEAR = "(scope_year IS NULL OR scope_year = purchase_year)"
 _IN_STATE = "(scope_state IS NULL OR scope_state = customer_state)"
 
 
-def _monthly(spark: SparkSession, data_dir: str, *steps: Step) -> DataFrame:
-    return components.monthly_components(orders_with(ParquetFolder(spark, data_dir), with_customer, *steps))
+def _orders(spark: SparkSession, data_dir: str, selection: Selection, *steps: Step) -> DataFrame:
+    return orders_with(selection.prune(ParquetFolder(spark, data_dir)), with_customer, *steps)
 
 
-def _sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = ParquetFolder(spark, data_dir)
-    return components.seller_components(orders_with(sources, with_customer, with_sole_seller), sources["sellers"])
+def _monthly(spark: SparkSession, data_dir: str, selection: Selection, *steps: Step) -> DataFrame:
+    return components.monthly_components(_orders(spark, data_dir, selection, *steps))
+
+
+def _sellers(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    orders = _orders(spark, data_dir, selection, with_sole_seller)
+    return components.seller_components(orders, ParquetFolder(spark, data_dir)["sellers"])
 
 
 def scoped_late_rate(spark: SparkSession, data_dir: str, selection: Selection = YEAR_AND_STATE) -> DataFrame:
     """A selection's late rate straight from order rows, to verify what the dashboard shows."""
-    orders = orders_with(ParquetFolder(spark, data_dir), with_customer)
+    orders = _orders(spark, data_dir, selection)
     return reports.late_rate(selection.filter(orders, year="purchase_year", state="customer_state"))
 
 
@@ -63,7 +68,7 @@ SCOPED_LATE_RATE_SQL = over_export("""
 
 def scoped_kpis(spark: SparkSession, data_dir: str, selection: Selection = YEAR_AND_STATE) -> DataFrame:
     """A selection's headline figures, recomputed from the monthly components."""
-    return dashboard.kpis(_monthly(spark, data_dir, with_items), selection)
+    return dashboard.kpis(_monthly(spark, data_dir, selection, with_items), selection)
 
 
 SCOPED_KPIS_SQL = over_export(f"SELECT {_KPIS} FROM fact WHERE year(bought) = 2017 AND customer_state = 'ZU'")
@@ -71,7 +76,7 @@ SCOPED_KPIS_SQL = over_export(f"SELECT {_KPIS} FROM fact WHERE year(bought) = 20
 
 def scoped_monthly_sales(spark: SparkSession, data_dir: str, selection: Selection = ONE_STATE) -> DataFrame:
     """A selection's delivered sales by purchase month."""
-    return dashboard.monthly_sales(_monthly(spark, data_dir, with_items), selection)
+    return dashboard.monthly_sales(_monthly(spark, data_dir, selection, with_items), selection)
 
 
 _MONTHLY_SALES = f"""
@@ -83,7 +88,7 @@ SCOPED_MONTHLY_SALES_SQL = over_export(_MONTHLY_SALES.format("customer_state = '
 
 def scoped_reviews(spark: SparkSession, data_dir: str, selection: Selection = YEAR_AND_STATE) -> DataFrame:
     """A selection's mean review for on-time and for late orders."""
-    orders = orders_with(ParquetFolder(spark, data_dir), with_customer, with_reviews)
+    orders = _orders(spark, data_dir, selection, with_reviews)
     return dashboard.review_means(components.review_components(orders), selection)
 
 
@@ -97,7 +102,7 @@ SCOPED_REVIEWS_SQL = over_export(_REVIEW_MEANS.format("year(bought) = 2017 AND c
 
 def scoped_state_ranking(spark: SparkSession, data_dir: str, selection: Selection = EARLIER_YEAR) -> DataFrame:
     """The seven customer states with the most late orders in a selection."""
-    return dashboard.state_ranking(_monthly(spark, data_dir), selection)
+    return dashboard.state_ranking(_monthly(spark, data_dir, selection), selection)
 
 
 SCOPED_STATE_RANKING_SQL = over_export(f"""
@@ -107,7 +112,7 @@ SCOPED_STATE_RANKING_SQL = over_export(f"""
 
 def scoped_seller_ranking(spark: SparkSession, data_dir: str, selection: Selection = LATER_YEAR) -> DataFrame:
     """The fifteen sellers with the most late orders in a selection."""
-    return dashboard.seller_ranking(_sellers(spark, data_dir), selection)
+    return dashboard.seller_ranking(_sellers(spark, data_dir, selection), selection)
 
 
 SCOPED_SELLER_RANKING_SQL = over_export(f"""
@@ -117,7 +122,7 @@ SCOPED_SELLER_RANKING_SQL = over_export(f"""
 
 def scoped_category_ranking(spark: SparkSession, data_dir: str, selection: Selection = ONE_STATE) -> DataFrame:
     """The ten categories with the most late orders in a selection, with their sales."""
-    orders = orders_with(ParquetFolder(spark, data_dir), with_customer, with_categories)
+    orders = _orders(spark, data_dir, selection, with_categories)
     return dashboard.category_ranking(components.category_components(orders), selection)
 
 
@@ -128,7 +133,7 @@ SCOPED_CATEGORY_RANKING_SQL = over_export(f"""
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase years and customer states that a dashboard user can select."""
-    return dashboard.filter_domains(_monthly(spark, data_dir))
+    return dashboard.filter_domains(_monthly(spark, data_dir, EVERYTHING))
 
 
 FILTER_DOMAINS_SQL = over_export("""
@@ -138,7 +143,7 @@ FILTER_DOMAINS_SQL = over_export("""
 
 def investigation_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer state to investigate first, for every selectable year and minimum sample."""
-    return dashboard.investigation_focus(_monthly(spark, data_dir))
+    return dashboard.investigation_focus(_monthly(spark, data_dir, EVERYTHING))
 
 
 INVESTIGATION_FOCUS_SQL = over_export(f"""
@@ -149,7 +154,7 @@ INVESTIGATION_FOCUS_SQL = over_export(f"""
 
 def all_scope_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every year and state selection that the dashboard offers."""
-    return dashboard.all_scope_kpis(_monthly(spark, data_dir, with_items))
+    return dashboard.all_scope_kpis(_monthly(spark, data_dir, EVERYTHING, with_items))
 
 
 ALL_SCOPE_KPIS_SQL = over_export(f"""
@@ -159,7 +164,7 @@ ALL_SCOPE_KPIS_SQL = over_export(f"""
 
 def all_scope_seller_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top fifteen sellers for every year, state and minimum that the dashboard offers."""
-    return dashboard.all_scope_seller_queues(_sellers(spark, data_dir))
+    return dashboard.all_scope_seller_queues(_sellers(spark, data_dir, EVERYTHING))
 
 
 ALL_SCOPE_SELLER_QUEUES_SQL = over_export(f"""
@@ -173,7 +178,8 @@ ALL_SCOPE_SELLER_QUEUES_SQL = over_export(f"""
 
 def seller_queue_export(spark: SparkSession, data_dir: str, selection: Selection = LATER_YEAR) -> DataFrame:
     """Export every qualifying seller of a selection as CSV, and read the file back."""
-    path = exports.export_seller_queue(_sellers(spark, data_dir), selection, work_folder(spark, "seller-queue"))
+    sellers = _sellers(spark, data_dir, selection)
+    path = exports.export_seller_queue(sellers, selection, work_folder(spark, "seller-queue"))
     return read_csv(spark, path, exports.SELLER_QUEUE_SCHEMA)
 
 

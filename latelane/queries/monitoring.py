@@ -68,7 +68,7 @@ LATE_RATE_CHANGE_SQL = over_export("""
 
 
 def late_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weeks in which a customer state's late rate jumped above that of its previous quarter."""
+    """Weekly late rates per customer state, flagged where they jumped above those of the previous quarter."""
     return monitoring.late_rate_spikes(orders_with(ParquetFolder(spark, data_dir), with_customer))
 
 
@@ -83,8 +83,8 @@ LATE_RATE_SPIKES_SQL = over_export(f"""
         GROUP BY ALL HAVING baseline_orders >= 30
     )
     SELECT *, (acos(1 - late_pct / 50) - acos(1 - baseline_late_pct / 50))
-              / sqrt(1 / eligible_orders + 1 / baseline_orders) AS z_score
-    FROM compared WHERE z_score >= 3""")
+              / sqrt(1 / eligible_orders + 1 / baseline_orders) AS z_score, z_score >= 3 AS is_spike
+    FROM compared""")
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

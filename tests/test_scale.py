@@ -137,7 +137,7 @@ def test_plans_stay_in_the_jvm_and_pair_rows_by_key_only(spark, sample):
 def test_a_selection_reaches_the_scan_and_unused_columns_are_not_read(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(dashboard.scoped_kpis(spark, sample))
-    assert "EqualTo(customer_state,ZU)" in plan
+    assert "EqualTo(customer_state,ZU)" in plan and "StringStartsWith(order_purchase_timestamp,2017)" in plan
     assert not [column for column in ("seller_id", "freight_value", "customer_city", "carrier") if column in plan]
 
 
