@@ -23,7 +23,10 @@ CLEAR_FIT = 0.9
 
 
 def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame:
-    """The distinct telling words of each poor review of an eligible order, so a rant weighs no more than a line."""
+    """The poor reviews of eligible orders, counted by their set of telling words.
+
+    The topics are fitted to these sets, so neither a long rant nor a comment pasted a million times sways them.
+    """
     poor = reviews.where(f"{parse_score('review_score')} <= {POOR_SCORE} AND review_comment_message IS NOT NULL")
     tokens = poor.selectExpr(
         "order_id",
@@ -33,7 +36,12 @@ def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     words = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
     judged = words.transform(tokens).join(orders.where(ELIGIBLE), "order_id").where("size(words) > 0")
-    return judged.select("is_late", "comment", "words")
+    counts = named(
+        comment="min_by(comment, struct(length(comment), comment))",
+        late_reviews="count_if(is_late = 1)",
+        on_time_reviews="count_if(is_late = 0)",
+    )
+    return judged.groupBy(*named(words="sort_array(words)")).agg(*counts)
 
 
 def _vocabulary(comments: DataFrame) -> list[str]:
@@ -67,9 +75,9 @@ def complaint_topics(
     comments = materialize(_comments(orders, reviews, language))
     counts = named(
         example=f"min_by(comment, struct(fit < {CLEAR_FIT}, length(comment), comment))",
-        reviews="count(*)",
-        late_reviews="count_if(is_late = 1)",
-        on_time_reviews="count_if(is_late = 0)",
+        reviews="sum(late_reviews + on_time_reviews)",
+        late_reviews="sum(late_reviews)",
+        on_time_reviews="sum(on_time_reviews)",
     )
     found = _with_main_topic(comments, _vocabulary(comments), topics, seed).groupBy("found", "top_terms").agg(*counts)
     return found.selectExpr(
