@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from latelane.functions.columns import named
 from latelane.operators.frames import union_all
-from latelane.session import materialize
+from latelane.session import materialize, staged
 
 # A graph that has shrunk to this many links is finished in one task.
 SMALL_GRAPH_LINKS = 200_000
@@ -64,8 +64,9 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_LINKS)
     links = materialize(links)
     passes: list[DataFrame] = []
     while links.count() > small_graph:
-        passes.append(materialize(_choose_leaders(links, seed=len(passes))))
-        links = materialize(_contract(links, passes[-1]))
+        # A checkpoint would carry the joins' size estimate along, and that is cubed with every pass.
+        passes.append(staged(_choose_leaders(links, seed=len(passes))))
+        links = staged(_contract(links, passes[-1]))
     labels = _label_small_graph(links)
     for leaders in reversed(passes):
         known = leaders.join(labels.toDF("leader", "component"), "leader", "left")
