@@ -41,13 +41,10 @@ def purchases(sources: Tables) -> DataFrame:
         log_items="ln(count(*))",
         log_weight="ln(max(grams))",
     )
-    baskets = sources["order_items"].join(weights, "product_id", "left").groupBy("order_id").agg(*basket)
-    orders = (
-        facts.orders_with(sources, facts.with_customer)
-        .where(f"{PURCHASED} IS NOT NULL")
-        .join(baskets, "order_id", "left")
-        .join(sources["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
-    )
+    items = facts.join_parent(sources["order_items"], weights, "left", sources, "order_items")
+    bought = facts.orders_with(sources, facts.with_customer).where(f"{PURCHASED} IS NOT NULL")
+    with_baskets = bought.join(items.groupBy("order_id").agg(*basket), "order_id", "left")
+    orders = facts.join_seller(with_baskets, sources["sellers"].select("seller_id", "seller_state"), "left", sources)
     promised_days = days_between(PURCHASED, f"cast(date({PROMISED}) AS timestamp_ntz)") + " + 1"
     return orders.select(
         "order_id",

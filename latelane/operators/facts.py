@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from latelane.functions.columns import named, quoted
 from latelane.functions.measures import DELIVERED, ELIGIBLE, days_between
 from latelane.functions.parsing import parse_cents, parse_score, parse_time
+from latelane.operators.skew import hot_keys, salted_join
 from latelane.sources.schemas import MERGE_COLUMNS, SOURCES, Tables
 
 PURCHASED = "order_purchase_timestamp"
@@ -140,10 +141,22 @@ def product_categories(sources: Tables) -> DataFrame:
     )
 
 
+def join_parent(rows: DataFrame, parent: DataFrame, how: str, sources: Tables, child: str) -> DataFrame:
+    """Join rows of the source `child` to a `parent` whose first column is its key, salting the hot keys."""
+    key = parent.columns[0]
+    return salted_join(rows, parent, key, how, hot_keys(sources[child], key), SOURCES[child].key)
+
+
+def join_seller(orders: DataFrame, sellers: DataFrame, how: str, sources: Tables) -> DataFrame:
+    """The same for orders and one seller of each. The items tell which sellers are hot."""
+    hot = hot_keys(sources["order_items"], "seller_id")
+    return salted_join(orders, sellers, sellers.columns[0], how, hot, ["order_id"])
+
+
 def with_customer(orders: DataFrame, sources: Tables) -> DataFrame:
     """Add the person and their state, null for an unknown customer."""
     customers = sources["customers"].select("customer_id", "customer_unique_id", "customer_state")
-    return orders.join(customers, "customer_id", "left")
+    return join_parent(orders, customers, "left", sources, "market_orders")
 
 
 def with_items(orders: DataFrame, sources: Tables) -> DataFrame:
@@ -174,20 +187,19 @@ def with_sole_seller(orders: DataFrame, sources: Tables) -> DataFrame:
 
 def with_categories(orders: DataFrame, sources: Tables) -> DataFrame:
     """Repeat each order once per category among its items, with that category's share of the sales."""
-    sales = (
-        priced_items(sources["order_items"])
-        .select("order_id", "product_id", "price_cents")
-        .join(product_categories(sources), "product_id")
-        .groupBy("order_id", "category")
-        .agg(*named(category_sales_cents="sum(price_cents)"))
-    )
+    items = priced_items(sources["order_items"]).select("order_id", "order_item_id", "product_id", "price_cents")
+    labelled = join_parent(items, product_categories(sources), "inner", sources, "order_items")
+    sales = labelled.groupBy("order_id", "category").agg(*named(category_sales_cents="sum(price_cents)"))
     return orders.join(sales, "order_id")
 
 
+def _locations(sellers: DataFrame) -> DataFrame:
+    return sellers.selectExpr("seller_id AS sole_seller_id", "seller_city", "seller_state")
+
+
 def listed_sellers(rows: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Keep the rows whose `sole_seller_id` is a known seller, and add that seller's city and state."""
-    locations = sellers.selectExpr("seller_id AS sole_seller_id", "seller_city", "seller_state")
-    return rows.join(locations, "sole_seller_id")
+    """Keep the aggregated rows whose `sole_seller_id` is a known seller, and add that seller's city and state."""
+    return rows.join(_locations(sellers), "sole_seller_id")
 
 
 def orders_with(sources: Tables, *steps: Step) -> DataFrame:
@@ -209,12 +221,12 @@ def order_fact(sources: Tables) -> DataFrame:
     return fact.selectExpr(*ORDER_FACT_COLUMNS, *further)
 
 
-def seller_fact(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_fact(orders: DataFrame, sources: Tables) -> DataFrame:
     """The order fact's rows that one known seller alone answers for.
 
     A delivery time belongs to the whole order, so it says nothing about any one of several sellers.
     """
-    located = listed_sellers(orders.where(SINGLE_SELLER), sellers)
+    located = join_seller(orders.where(SINGLE_SELLER), _locations(sources["sellers"]), "inner", sources)
     return located.selectExpr(*map(quoted, orders.columns), "seller_city", "seller_state")
 
 

@@ -12,24 +12,11 @@ from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
 from latelane.operators.frames import join_on
+from latelane.operators.sizes import is_large, will_be_broadcast
 
 # The filter is a table of at most this many 64-bit words. It lets through under 1% of the other rows for
 # 15 million keys and about 10% for 50 million; beyond that it saves less, but results stay exact.
 FILTER_WORDS = 1 << 22
-# A table below this size costs less to shuffle than to filter.
-LARGE_TABLE_BYTES = 32 << 20
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _is_large(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) > LARGE_TABLE_BYTES
-
-
-def _will_be_broadcast(keys: DataFrame) -> bool:
-    return _estimated_bytes(keys) <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -43,21 +30,21 @@ def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All of `rows` that match a row of `keys`, and perhaps others, found without shuffling `rows`."""
-    if not _is_large(rows):
+    if not is_large(rows):
         return rows
-    return matching(rows, keys) if _will_be_broadcast(keys) else _probe(rows, keys, "left_semi")
+    return matching(rows, keys) if will_be_broadcast(keys) else _probe(rows, keys, "left_semi")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Null matches null."""
-    if _is_large(rows) and not _will_be_broadcast(keys):
+    if is_large(rows) and not will_be_broadcast(keys):
         rows = _probe(rows, keys, "left_semi")
     return join_on(rows, keys, keys.columns, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    if _is_large(rows) and not _will_be_broadcast(keys):
+    if is_large(rows) and not will_be_broadcast(keys):
         cleared = join_on(_probe(rows, keys, "left_semi"), keys, keys.columns, "left_anti")
         return _probe(rows, keys, "left_anti").union(cleared)
     return join_on(rows, keys, keys.columns, "left_anti")

@@ -28,7 +28,7 @@ class Component:
 
 FACTS = {
     "order_fact": Fact(("order_id",), facts.order_fact),
-    "seller_fact": Fact(("order_id",), lambda model: facts.seller_fact(model["order_fact"], model["sellers"])),
+    "seller_fact": Fact(("order_id",), lambda model: facts.seller_fact(model["order_fact"], model)),
     "category_fact": Fact(("order_id", "category"), lambda model: facts.category_fact(model["order_fact"], model)),
 }
 COMPONENTS = {

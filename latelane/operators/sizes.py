@@ -1,0 +1,21 @@
+"""Spark's own estimate of a frame's size, for choosing between a plain plan and one made for large data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Below this size a table is cheap to shuffle, however its keys are distributed.
+LARGE_TABLE_BYTES = 32 << 20
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_large(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) > LARGE_TABLE_BYTES
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast `rows` in a join without being told to."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -75,7 +75,7 @@ ORDER_FACT_SQL = over_export(fact_rows("fact"))
 def seller_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that one seller alone answers for, with that seller's location."""
     sources = ParquetFolder(spark, data_dir)
-    return facts.seller_fact(facts.order_fact(sources), sources["sellers"])
+    return facts.seller_fact(facts.order_fact(sources), sources)
 
 
 SELLER_FACT_SQL = over_export(fact_rows("by_seller"))

@@ -14,6 +14,7 @@ from latelane.functions.parsing import parse_time
 from latelane.operators.changes import REPORTED_LATE, merged_source
 from latelane.operators.facts import PROMISED, delivery_outcomes
 from latelane.operators.lookups import narrowed
+from latelane.operators.skew import hot_keys, salted_join
 from latelane.session import in_parallel
 from latelane.sources.releases import Draft, amend
 from latelane.sources.schemas import MESSAGE_VERSION
@@ -48,7 +49,8 @@ def track_orders(order_feed: DataFrame, output: str, every: str | None = None) -
 
 
 def _located(orders: DataFrame, states: DataFrame) -> DataFrame:
-    located = delivery_outcomes(orders).join(states, "customer_id", "left")
+    hot = hot_keys(orders, "customer_id")
+    located = salted_join(delivery_outcomes(orders), states, "customer_id", "left", hot, ["order_id", "message_id"])
     return located.select("order_id", *MESSAGE_VERSION, "customer_state", "eligible_delivery", "is_late")
 
 

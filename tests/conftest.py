@@ -4,7 +4,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from latelane.operators import lookups
+from latelane.operators import sizes
 from latelane.session import create_session
 from tests.odd_tables import damaged_tables
 from tests.support import sample_folder, write_tables
@@ -46,7 +46,7 @@ def treat_tables_as_large(configure, monkeypatch):
 
     def switch() -> None:
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(lookups, "LARGE_TABLE_BYTES", 0)
+        monkeypatch.setattr(sizes, "LARGE_TABLE_BYTES", 0)
 
     return switch
 

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
-from latelane.operators import lookups, ranking, seller_network
+from latelane.operators import lookups, ranking, seller_network, skew
 from latelane.operators.status_history import FLOOD_MESSAGES, status_periods
 from latelane.queries import dashboard, diagnostics, facts, reports, uploads
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, read_rows, rows_frame, write_tables
@@ -94,7 +96,7 @@ def skewed(sample, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("skewed"), tables)
 
 
-@pytest.mark.parametrize(
+hot_joins = pytest.mark.parametrize(
     ("query", "statement", "key"),
     [
         (facts.order_fact, facts.ORDER_FACT_SQL, "customer_id"),
@@ -103,7 +105,31 @@ def skewed(sample, tmp_path_factory):
     ],
     ids=["customer", "seller", "product"],
 )
-def test_hot_join_keys_are_split(spark, skewed, configure, query, statement, key):
+
+
+@hot_joins
+def test_hot_keys_of_large_tables_are_salted(spark, skewed, treat_tables_as_large, query, statement, key):
+    treat_tables_as_large()
+    result = query(spark, skewed)
+    assert_matches_sql(result, skewed, statement)
+    assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt#", executed_plan(result))
+
+
+def test_salting_evens_out_the_tasks_and_keeps_unmatched_rows(spark, configure, treat_tables_as_large):
+    treat_tables_as_large()
+    configure({"spark.sql.adaptive.enabled": "false"})
+    many = spark.range(8000).selectExpr("id", "elt(int(id % 4 + 1), 'hot', 'unknown', NULL, string(id)) AS key")
+    one = rows_frame(spark, [("hot", 1), ("3", 2), (None, 3)], "key string, value bigint")
+    hot = skew.hot_keys(many, "key")
+    assert set(hot) == {"hot", "unknown", None}
+    joined = skew.salted_join(many, one, "key", "left", hot, ["id"])
+    rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row.value for row in rows) == {1: 2000, 2: 1, None: 5999}
+    assert max(Counter(row.task for row in rows).values()) < 2000
+
+
+@hot_joins
+def test_hot_keys_that_are_not_salted_can_be_split_by_spark(spark, skewed, configure, query, statement, key):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
