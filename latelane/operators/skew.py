@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from latelane.operators.sizes import is_large
 
 # A key is hot if it has HOT_SHARE of the GLANCE_ROWS looked at, so there are at most 50 hot keys.
-GLANCE_ROWS, HOT_SHARE = 5000, 0.02
+GLANCE_ROWS, HOT_SHARE = 2000, 0.02
 SALTS_PER_PARTITION = 4
 
 
