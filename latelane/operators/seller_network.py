@@ -2,92 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from latelane.functions.columns import named
 from latelane.operators.frames import union_all
-from latelane.session import materialize, staged
+from latelane.operators.graph import connected_components
+from latelane.operators.skew import spread_join
+from latelane.session import materialize
 
-# A graph that has shrunk to this many links is finished in one task.
-SMALL_GRAPH_LINKS = 200_000
 # Shares into which a group is split while its totals are joined back to its members.
 GROUP_SHARES = 256
 
 
-def _label_small_graph(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(one)] = root(other)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return links.coalesce(1).mapInArrow(union_find, "node string, component string")
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours hashes lowest."""
-    lower = f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other)"
-    offers = links.selectExpr("explode(array(one, other)) AS node", f"{lower} AS leader")
-    return offers.groupBy("node").agg(*named(leader=f"min_by(leader, xxhash64({seed}, leader))"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct links that remain once every node is replaced by its leader."""
-    return (
-        links.join(leaders.toDF("one", "first"), "one")
-        .join(leaders.toDF("other", "second"), "other")
-        .where("first <> second")
-        .selectExpr("least(first, second) AS one", "greatest(first, second) AS other")
-        .distinct()
-    )
-
-
-def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_LINKS) -> DataFrame:
-    """Label each `node` of the links (`one`, `other`) with one node of its `component`.
-
-    Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): each pass merges nodes into a neighbour and shrinks the graph by a constant factor,
-    so even one long chain needs only logarithmically many passes, and the links never multiply.
-    """
-    links = materialize(links)
-    passes: list[DataFrame] = []
-    while links.count() > small_graph:
-        # A checkpoint would carry the joins' size estimate along, and that is cubed with every pass.
-        passes.append(staged(_choose_leaders(links, seed=len(passes))))
-        links = staged(_contract(links, passes[-1]))
-    labels = _label_small_graph(links)
-    for leaders in reversed(passes):
-        known = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = known.selectExpr("node", "coalesce(component, leader) AS component")
-    return labels
-
-
-def seller_groups(orders: DataFrame, items: DataFrame, small_graph: int = SMALL_GRAPH_LINKS) -> DataFrame:
+def seller_groups(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each seller with its group's smallest id, size, late orders and late orders shared among sellers.
 
     An order's sellers are each linked to its smallest one, not to one another, so a bulk order adds
     as many links as it has sellers.
     """
-    sold = items.where("seller_id IS NOT NULL").select("order_id", "seller_id")
+    sold = items.where("seller_id IS NOT NULL").select("order_id", "order_item_id", "seller_id")
     late = orders.where("is_late = 1").selectExpr("order_id", "true AS late")
     anchors = sold.groupBy("order_id").agg(*named(anchor="min(seller_id)", shared="min(seller_id) <> max(seller_id)"))
     anchors = materialize(anchors.join(late, "order_id", "left").where("shared OR late"))
 
-    partners = sold.join(anchors.where("shared"), "order_id").where("seller_id <> anchor")
+    partners = spread_join(sold, anchors.where("shared"), "order_id", spread_by=["order_item_id"])
     links = partners.selectExpr("anchor AS one", "seller_id AS other").distinct()
-    components = connected_components(links, small_graph)
+    components = connected_components(links)
 
     # All sellers of an order share a group, so counting it for its anchor counts it once for the group.
     anchored = anchors.selectExpr("anchor AS seller_id", "late", "shared")
@@ -105,7 +45,7 @@ def seller_groups(orders: DataFrame, items: DataFrame, small_graph: int = SMALL_
     whole_group = "OVER (PARTITION BY component)"
     totals = members.groupBy("component", "share").agg(
         *named(
-            group_id=f"min(min(seller_id)) {whole_group}",
+            group_id="component",
             group_size=f"sum(count(*)) {whole_group}",
             group_late_orders=f"sum(sum(late_orders)) {whole_group}",
             group_shared_late_orders=f"sum(sum(shared_late_orders)) {whole_group}",

@@ -1,44 +1,64 @@
-"""Many-to-one joins in which one customer, product or seller may have a large share of the rows.
+"""Many-to-one joins in which one customer, product, seller or other key may have a large share of the rows.
 
 Adaptive execution splits a hot key only once its shuffled bytes stand out, and rows that share a key
-compress so well that tens of millions of them can go unnoticed. So keys that are plainly hot are salted
-beforehand. Which keys are salted affects only the speed of a join, never its rows.
+compress so well that tens of millions of them can go unnoticed. So the whole key column is counted first,
+and hot keys are salted. Which keys are salted affects only the speed of a join, never its rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.operators.sizes import is_large
+# A key is hot if it would fill half a shuffle partition by itself and has HOT_ROWS rows at least.
+HOT_ROWS, MOST_HOT_KEYS = 1000, 1000
+# Counters of the sketch for each key that can be hot. More of them make its counts more exact.
+COUNTERS_PER_KEY = 16
+SALTS_PER_PARTITION = 16
 
-# A key is hot if it has HOT_SHARE of the GLANCE_ROWS looked at, so there are at most 50 hot keys.
-GLANCE_ROWS, HOT_SHARE = 2000, 0.02
-SALTS_PER_PARTITION = 4
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def hot_keys(table: DataFrame, column: str) -> list[str | None]:
-    """The values of `column` that dominate a glance at a large table. Any it misses are left to Spark."""
-    if not is_large(table):
-        return []
-    counts = Counter(key for (key,) in table.select(column).take(GLANCE_ROWS))
-    return [key for key, count in counts.items() if count >= HOT_SHARE * GLANCE_ROWS]
+
+def hot_keys(table: DataFrame, column: str) -> dict[Hashable, float]:
+    """The hot values of a text or number column, null included, each with its share of the rows.
+
+    Every row goes through a frequent-items sketch of fixed size, so no key is shuffled to find them.
+    """
+    most = min(2 * _partitions(table), MOST_HOT_KEYS)
+    [(frequent, rows)] = table.selectExpr(
+        f"approx_top_k({column}, {most}, {COUNTERS_PER_KEY * most})", "count(*)"
+    ).collect()
+    return {key: count / rows for key, count in frequent if count >= max(HOT_ROWS, rows / most)}
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, key: str, how: str, hot: Collection[str | None], spread_by: Sequence[str]
+    many: DataFrame, one: DataFrame, key: str, how: str, hot: Mapping[Hashable, float], spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner or left join that deals the rows of `hot` keys over all tasks, by a hash of `spread_by`.
+    """An inner, left, semi or anti join that deals the rows of `hot` keys over tasks, by a hash of `spread_by`.
 
-    Only the rows of `one` that have a hot key are repeated.
+    Only the rows of `one` that have a hot key are repeated, each in proportion to its key's share.
     """
     if not hot:
         return many.join(one, key, how)
-    salts = SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isNull() | F.col(key).isin(list(hot))
-    dealt = many.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    all_salts = SALTS_PER_PARTITION * _partitions(many)
+    counts = {value: math.ceil(share * all_salts) for value, share in hot.items()}
+    salts = F.when(F.col(key).isNull(), counts.pop(None, 1))
+    if counts:
+        lookup = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))
+        salts = salts.when(F.col(key).isin(list(counts)), lookup[F.col(key)])
+    salts = salts.otherwise(1)
+    dealt = many.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def spread_join(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] | None = None
+) -> DataFrame:
+    """`salted_join` with the hot keys of `many` itself, which is read twice and so should be a stored table."""
+    return salted_join(many, one, key, how, hot_keys(many, key), spread_by or many.columns)

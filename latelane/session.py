@@ -7,16 +7,21 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from latelane.sources.files import FileSystem
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -72,13 +77,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: slower to write, yet Spark knows its true size when it plans a join."""
-    path = work_folder(frame.sparkSession, "staged")
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that readers prune columns and joins know its true size.
+
+    The files go when the application ends.
+    """
+    path = work_folder(frame.sparkSession, "staged")
+    stored = _store(frame, path)
+    FileSystem(frame.sparkSession, path).remove_at_exit(path)
+    return stored
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `staged` for the steps of a long job, whose files go at the end of the block.
+
+    Within the block Spark also drops the shuffle files of each finished action, so the job needs the disk
+    of its largest step and not that of all steps together.
+    """
+    folder, steps, before = work_folder(spark, "scratch"), count(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda frame: _store(frame, f"{folder}/{next(steps)}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        FileSystem(spark, folder).remove(folder)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

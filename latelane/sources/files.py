@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `location`, with the session's credentials. It deletes nothing."""
+    """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
@@ -43,3 +43,11 @@ class FileSystem:
         """Make a finished file appear under `target` in one step, unless that name is taken."""
         self._system.mkdirs(self._path(target).getParent())
         return not self.exists(target) and self._system.rename(self._path(path), self._path(target))
+
+    def remove(self, own_folder: str) -> None:
+        """Delete a folder that the running job made for itself under a fresh name."""
+        self._system.delete(self._path(own_folder), True)
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Like `remove`, but only when the application ends."""
+        self._system.deleteOnExit(self._path(own_folder))

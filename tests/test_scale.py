@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from latelane.operators import lookups, ranking, seller_network, skew
+from latelane.operators import graph, lookups, ranking, skew
 from latelane.operators.status_history import FLOOD_MESSAGES, status_periods
 from latelane.queries import dashboard, diagnostics, facts, reports, uploads
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, read_rows, rows_frame, write_tables
@@ -60,16 +60,14 @@ def test_status_periods_are_joined_up_across_slices(spark, configure, flood):
     assert_rows(status_periods(frame(spark, "order_feed", messages), flood).collect(), expected)
 
 
-@pytest.mark.parametrize("small_graph", [0, 100, seller_network.SMALL_GRAPH_LINKS])
-def test_components_of_a_chain_a_star_and_pairs(spark, small_graph):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     links = [(f"chain {at}", f"chain {at + 1}") for at in range(400)]
     links += [("star centre", f"star {at}") for at in range(200)]
     links += [(f"pair{at} left", f"pair{at} right") for at in range(20)]
-    labels = seller_network.connected_components(rows_frame(spark, links, "one string, other string"), small_graph)
-    labels = labels.collect()
+    labels = graph.connected_components(rows_frame(spark, links, "one string, other string")).collect()
     assert sorted(node for node, _ in labels) == sorted({node for link in links for node in link})
     assert all(node.split()[0] == component.split()[0] for node, component in labels)
-    assert len({component for _, component in labels}) == 22
+    assert {component for _, component in labels} == {"chain 0", "star 0", *(f"pair{at} left" for at in range(20))}
 
 
 @pytest.mark.parametrize("words", [2, lookups.FILTER_WORDS], ids=["saturated", "roomy"])
