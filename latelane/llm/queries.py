@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latelane.llm import bpe, packing, sharding
+from latelane.llm import bpe, chat, jaccard, licenses, packing, passages, pivots, sharding, toxicity, vantage
 from latelane.llm.tables import read_table, tokenizer_file
 from latelane.session import staged
 
@@ -16,6 +16,29 @@ SHARDS, RECORD_HEADER_BYTES = 40, 16
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
 
 
+def formatted_chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations with turn tags, and read each one back from the output."""
+    return chat.read_back(chat.format_conversations(conversations, chat.chat_template()))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, where two are linked if they share nine tenths of their three-word shingles."""
+    return jaccard.components(read_table(spark, folder, "documents"), jaccard.Similarity(width=3, threshold=0.9))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return vantage.VantageIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def license_families(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares."""
+    docs = read_table(spark, folder, "documents")
+    model = licenses.LicenseModel.fit(licenses.notice_examples(spark))
+    return licenses.by_document(docs, model.scan(docs))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document. Shards hold near-equal bytes, and equal texts share one."""
     text = "coalesce(text, '')"
@@ -47,6 +70,12 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty highest inner products, in steps of 1/64, for each embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return pivots.top_inner_products(embeddings, embeddings.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of the documents, with their token ids, in sequences of the production length."""
     vocabulary = bpe.ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json", tokenizers))
@@ -58,3 +87,19 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return pack_documents(read_table(spark, folder, "documents"), tokenizers).selectExpr(
         "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where they were."""
+    trimmed = passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = "aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start)"
+    return trimmed.selectExpr("doc_id", "text", f"{removed} AS removed_chars", "removed_spans")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document. A third of the labels is held out, so that the scores can be judged."""
+    docs, held_out = read_table(spark, folder, "documents"), "crc32(string(doc_id)) % 3 = 1"
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(f"NOT ({held_out})"))
+    return model.score(docs).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}D) AS predicted"
+    )
