@@ -88,8 +88,8 @@ NOTICES = {
     ),
 }
 
-# Made-up prose that shares words with the notices but grants nothing, and notices of licences outside the families.
-OTHER_PARAGRAPHS = (
+# Made-up prose that shares words with the notices but grants nothing.
+OTHER_PROSE = (
     "She studied at MIT and was released from her contract under a cloud.",
     "Wir fahren mit dem Zug und kommen mit Freunden.",
     "You need a valid driving license to rent a car.",
@@ -112,6 +112,9 @@ OTHER_PARAGRAPHS = (
     "The authors thank the publisher for a copy of the text.",
     "Offices in Raleigh, NC, Fargo, ND and Adelaide, SA.",
     "Choosing a software license is a question of copyright and of terms.",
+)
+# Notices of licences outside the families.
+OTHER_NOTICES = (
     "Licensed under the Eclipse Public License, version 2.0.",
     "Released under the Artistic License.",
     "This font is licensed under the SIL Open Font License.",

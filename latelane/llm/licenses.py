@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
-from latelane.llm.license_notices import NOTICES, OTHER_PARAGRAPHS, STOP_WORDS
+from latelane.llm.license_notices import NOTICES, OTHER_NOTICES, OTHER_PROSE, STOP_WORDS
 from latelane.session import staged
 
 UNKNOWN = "unknown"
@@ -58,14 +58,21 @@ def _notice_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) ->
 
 
 def notice_examples(spark: SparkSession, variants: int = 24) -> DataFrame:
-    """Labelled paragraphs made from the built-in notices, some with words left out or with other prose attached."""
-    others = F.array(*map(F.lit, OTHER_PARAGRAPHS[: len(OTHER_PARAGRAPHS) // 2]))
-    draw = "pmod(xxhash64(text, variant, at), 100) / 100"
-    damaged = f"array_join(filter(split(text, ' '), (word, at) -> variant < 4 OR {draw} >= {_DROPPED_WORD_SHARE}), ' ')"
-    attached = F.when(F.expr("variant % 4 = 0"), others[F.pmod(F.hash("text", "variant"), F.size(others))])
-    notices = _notice_table(spark, {**NOTICES, UNKNOWN: OTHER_PARAGRAPHS})
+    """Labelled paragraphs made from the built-in notices, some with words left out or with other prose attached.
+
+    Every word of a notice is also an example of the unknown class by itself, as the German "mit" would be.
+    """
+    others = F.lit(list(OTHER_PROSE))
+    kept = f"variant % 2 = 1 OR pmod(xxhash64(text, variant, at), 100) >= {100 * _DROPPED_WORD_SHARE}"
+    damaged = F.expr(f"array_join(filter(split(text, ' '), (word, at) -> {kept}), ' ')")
+    attached = F.when(F.expr("variant % 3 = 0"), others[F.pmod(F.hash("text", "variant"), len(OTHER_PROSE))])
+    notices = _notice_table(spark, {**NOTICES, UNKNOWN: OTHER_PROSE + OTHER_NOTICES})
     varied = notices.selectExpr("*", f"explode(sequence(1, {variants})) AS variant")
-    return varied.select("family", F.concat_ws(" ", attached, F.expr(damaged), "variant").alias("text"))
+    words = _with_words(notices).selectExpr("explode(words) AS word").distinct()
+    strays = words.selectExpr(f"'{UNKNOWN}' AS family", "word", "explode(sequence(1, 4)) AS variant")
+    return varied.select("family", F.concat_ws(" ", attached, damaged, "variant").alias("text")).union(
+        strays.select("family", F.concat_ws(" ", "word", "variant"))
+    )
 
 
 @dataclass(frozen=True)
@@ -177,7 +184,8 @@ class LicenseModel:
         winner = F.expr("int(array_position(probabilities, array_max(probabilities)))")
         predicted = (
             self._with_probabilities(scored)
-            .withColumns({"family": F.element_at(F.lit(self.families), winner), "probability": F.array_max("probabilities")})
+            .withColumn("family", F.element_at(F.lit(self.families), winner))
+            .withColumn("probability", F.array_max("probabilities"))
             .where(f"family <> '{UNKNOWN}' AND probability >= {min_probability}")
         )
         compared = "struct(size(array_intersect(one.grams, grams)) / size(one.grams) AS similarity, one.text AS text)"

@@ -80,6 +80,7 @@ class Segment:
             going = _may_reach(needed, query_squares[active], most_square, gaps)
             active, needed = active[going], needed[going]
             scores = (left[active] @ right[members].T).astype(np.int64)
+            self.compared += scores.size
             rows, columns = np.nonzero((scores >= needed[:, None]) & (query_ids[active, None] != self.ids[members]))
             best.offer(active[rows], self.ids[members][columns], -scores[rows, columns])
             return active

@@ -27,9 +27,9 @@ Scope = dict[str, object]
 Functions = Mapping[str, Callable]
 
 _CODE = r"""((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)"""
-_TAG = re.compile(
-    rf"(?:\s*\{{\{{-|\{{\{{){_CODE}(?:-\}}\}}\s*|\}}\}})|(?:\s*\{{%-|\{{%){_CODE}(?:-%\}}\s*|%\}})|\{{#.*?#\}}", re.DOTALL
-)
+_VALUE_TAG = r"(?:\s*\{\{-|\{\{)" + _CODE + r"(?:-\}\}\s*|\}\})"
+_STATEMENT_TAG = r"(?:\s*\{%-|\{%)" + _CODE + r"(?:-%\}\s*|%\})"
+_TAG = re.compile("|".join([_VALUE_TAG, _STATEMENT_TAG, r"\{#.*?#\}"]), re.DOTALL)
 _OPERATORS = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
