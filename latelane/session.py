@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latelane.sources.files import FileSystem
 
 Result = TypeVar("Result")
+Stage = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,6 +33,11 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets Spark drop a checkpoint once nothing reads it, which matters to a stream that runs for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream lies on disk, and a micro-batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job runs many plans with stages in common, far more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No session loads classes of its own, and without per-session class loaders code is generated faster.
@@ -94,7 +100,7 @@ def staged(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Stage]:
     """A function like `staged` for the steps of a long job, whose files go at the end of the block.
 
     Within the block Spark also drops the shuffle files of each finished action, so the job needs the disk
