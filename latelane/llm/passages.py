@@ -8,7 +8,7 @@ ends, and it means that no collision of digests can remove anything.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from latelane.functions.columns import named
 from latelane.llm import gear
 from latelane.llm.batches import slices
 from latelane.operators.skew import spread_join
-from latelane.session import scratch, staged
+from latelane.session import Stage, scratch, staged
 
 # A shared passage reaches at most this far beyond its outermost shared chunk.
 _MARGIN = gear.WINDOW + gear.DIGEST_BYTES
@@ -48,7 +48,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, start int, length int, digest long, again boolean")
 
 
-def _excerpts(texts: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _excerpts(texts: DataFrame, stage: Stage) -> DataFrame:
     """For each document with copied chunks, the earlier text around their originals and the byte where it lines up."""
     chunks = stage(_chunks(texts))
     originals = (

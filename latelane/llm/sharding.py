@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
 from latelane.operators.skew import spread_join
-from latelane.session import scratch, staged
+from latelane.session import Stage, scratch, staged
 
 _LOOSE_BATCHES = 2
 
@@ -51,7 +51,7 @@ def difference(weights: Sequence[int], parts: int) -> list[int]:
     return part_of
 
 
-def _shard_items(items: DataFrame, shards: int, batch_items: int, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _shard_items(items: DataFrame, shards: int, batch_items: int, stage: Stage) -> DataFrame:
     """The `shard` of each `item` of some `weight`."""
 
     def split_batch(batch: pa.Table) -> pa.Table:
