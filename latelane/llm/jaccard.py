@@ -3,7 +3,8 @@
 1. Documents with equal sets form a class, and only its smallest id, the representative, goes on.
 2. Each representative posts its prefix under the first global order, rarest shingles first. A token that several
    post is led by the smallest of them, and the documents of one leader's tokens are a neighbourhood. Every similar
-   pair lies in one, and no pairs are formed to find them.
+   pair lies in one, and no pairs are formed to find them. The prefixes are a little longer than they need be, so
+   that similar sets share many of their tokens and a document that merely shares some lines joins none.
 3. Neighbourhoods are pooled or split into tiles of bounded size. Within a tile, candidates must share prefix tokens
    under every global order before they are verified: see `order_filter`.
 4. For components, a neighbourhood too large for a tile is first linked up in linear work. Only its documents that
@@ -33,12 +34,14 @@ from latelane.llm.shingles import fit_shingler
 from latelane.llm.shipping import broadcast
 from latelane.operators.graph import connected_components
 from latelane.operators.skew import spread_join
-from latelane.session import scratch, staged
+from latelane.session import Stage, scratch, staged
 
 # What a document counts towards a tile besides its shingles. It bounds the number of documents there.
 _DOCUMENT_LOAD = 250
 # One block's worth of a large neighbourhood, divided by this, joins every block and so ties the blocks together.
 _ANCHOR_DIVISOR = 8
+# A posted prefix has a surplus of one token for this many that the set must share with a similar one.
+_SURPLUS_DIVISOR = 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Similarity:
 class _Join:
     """The steps that components and pairs have in common, with their stored tables."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, stage: Callable[[DataFrame], DataFrame]):
+    def __init__(self, docs: DataFrame, similarity: Similarity, stage: Stage):
         self.similarity, self.stage = similarity, stage
         self.texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         self.shingler = broadcast(docs.sparkSession, fit_shingler(self.texts, similarity.width))
@@ -79,8 +82,9 @@ class _Join:
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 sets = shingler.value.sets(batch["text"])
-                prefixes = [prefix(tokens, threshold) for tokens in sets]
                 sizes = np.array([len(tokens) for tokens in sets])
+                surpluses = sizes * threshold.numerator // (threshold.denominator * _SURPLUS_DIVISOR)
+                prefixes = [prefix(tokens, threshold, 0, surplus) for tokens, surplus in zip(sets, surpluses)]
                 alone = (sizes == 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
                 digests = pa.array([xxhash.xxh3_128_hexdigest(tokens) for tokens in sets], pa.string(), mask=alone)
                 posted = to_lists(np.concatenate(prefixes).view(np.int64), bounds_of(list(map(len, prefixes))))
@@ -94,17 +98,26 @@ class _Join:
         """One row per `leader` and `doc_id`, with the document's `load` and the `blocks` that all of them fill."""
         numerator, denominator = self.similarity.fraction.as_integer_ratio()
         tile = self.similarity.tile_shingles
-        # If a token is the first that two sets share, the tokens after it limit the size of the other set.
-        reach = f"(n_shingles - pos) * {numerator + denominator} DIV {numerator} - n_shingles"
+        surplus = f"({{}} * {numerator} DIV {denominator * _SURPLUS_DIVISOR})".format
+        # If a token is among the first that two sets share, the tokens after it limit the size of the other set.
+        missed = f"greatest(pos - {surplus('n_shingles')}, 0)"
+        reach = f"(n_shingles - {missed}) * {numerator + denominator} DIV {numerator} - n_shingles"
         postings = profiles.selectExpr("doc_id", "n_shingles", "posexplode(prefix) AS (pos, token)")
         shared = (
             postings.groupBy("token")
             .agg(*named(leader="min(doc_id)", posts="count(*)", smallest="min(n_shingles)", furthest=f"max({reach})"))
             .where("posts > 1 AND smallest <= furthest")
         )
+        # A document has at least `spare` + 1 posted tokens in common with a similar one, and they need meet only at
+        # the least posted of them. So its `spare` most posted tokens, usually boilerplate, take it nowhere.
+        spare = surplus(f"(n_shingles * {numerator} DIV {denominator})")
+        commoner = "sum(count(*)) OVER (PARTITION BY doc_id ORDER BY posts DESC, leader)"
         members = self.stage(
             spread_join(postings, shared, "token", spread_by=["doc_id"])
             .where(f"smallest <= {reach} AND n_shingles <= furthest")
+            .groupBy("doc_id", "n_shingles", "posts", "leader")
+            .agg(*named(up_to_here=commoner))
+            .where(f"up_to_here > {spare}")
             .groupBy("leader", "doc_id")
             .agg(*named(load=f"least(max(n_shingles) + {_DOCUMENT_LOAD}, {math.ceil(tile / 4)})"))
         )

@@ -17,9 +17,12 @@ import pyarrow as pa
 from latelane.llm.batches import bounds_of, scramble
 
 
-def prefix(tokens: np.ndarray, threshold: Fraction, order: int = 0) -> np.ndarray:
-    """The first tokens of a sorted set under an order: 0 is rarest first, the others are pseudo-random."""
-    length = len(tokens) * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+def prefix(tokens: np.ndarray, threshold: Fraction, order: int = 0, surplus: int = 0) -> np.ndarray:
+    """The first tokens of a sorted set under an order: 0 is rarest first, the others are pseudo-random.
+
+    Similar sets share one token of their prefixes, and one more for each token of `surplus`.
+    """
+    length = len(tokens) * (threshold.denominator - threshold.numerator) // threshold.denominator + 1 + surplus
     ranked = np.partition(scramble(tokens + np.uint64(order)), length - 1) if order else tokens
     return ranked[:length]
 
