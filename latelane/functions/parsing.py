@@ -9,8 +9,7 @@ from __future__ import annotations
 _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
 _PLAIN_AMOUNT = r"\A\d{1,16}+\.\d\d\z"
 _ZERO_AMOUNT = r"\A *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)? *+\z"
-# The exponent has at most four digits: a longer one would keep the decimal cast busy for minutes.
-_POSITIVE_AMOUNT = r"\A *+\+?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?(?=\d)0*+\d{0,4}+)? *+\z"
+_POSITIVE_AMOUNT = r"\A *+\+?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def parse_time(text: str) -> str:
@@ -23,20 +22,20 @@ def parse_score(text: str) -> str:
     return f"if({text} IN ('1', '2', '3', '4', '5'), try_cast({text} AS int), NULL)"
 
 
-def _significant_digits(number: str) -> str:
-    return rf"trim(BOTH '0' FROM regexp_replace({number}, r'[eE].*|\D', ''))"
-
-
 def parse_cents(text: str) -> str:
     """An amount from 0 to below 10^16 as exact cents. Fractions of a cent are refused, not rounded.
 
-    Amounts written with two decimals take a short cut. Any other is cast to two decimals, and was
-    whole cents exactly if that left its significant digits as they were.
+    Amounts written with two decimals take a short cut. For any other, the places of the point and of the first
+    significant digit, and the exponent, tell how many digits the cents have. So no power of ten is ever computed.
     """
-    amount = f"try_cast({text} AS decimal(18, 2))"
-    unrounded = f"{_significant_digits(text)} = {_significant_digits(f'string({amount})')}"
+    digits = rf"regexp_replace({text}, r'[eE].*|\D', '')"
+    significant = f"trim(BOTH '0' FROM {digits})"
+    before_point = rf"length(regexp_extract({text}, r'\A[ +]*+(\d*+)', 1))"
+    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE](\S++)', 1) AS double), 0)"
+    width = f"({before_point} - regexp_instr({digits}, '[1-9]') + {exponent} + 3)"
     return f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_AMOUNT}' THEN bigint(replace({text}, '.', ''))
         WHEN {text} RLIKE r'{_ZERO_AMOUNT}' THEN 0L
-        WHEN {text} RLIKE r'{_POSITIVE_AMOUNT}' AND {unrounded} THEN bigint({amount} * 100)
+        WHEN {text} RLIKE r'{_POSITIVE_AMOUNT}' AND {width} >= length({significant})
+        THEN try_cast(try_cast(rpad({significant}, int(least({width}, 19)), '0') AS decimal(18, 0)) AS bigint)
     END"""

@@ -34,6 +34,8 @@ def test_valid_amounts_are_exact(spark):
         "0.000000000000000000000000000000000000000001e42": 100,
         "9999999999999999.99": 10**18 - 1,
         "0000000000000000001.10": 110,
+        "0." + "0" * 9999 + "1e10000": 100,
+        "25" + "0" * 100_000 + "e-100001": 250,
     }
     assert parsed(spark, parse_cents, expected) == expected
 
@@ -41,6 +43,7 @@ def test_valid_amounts_are_exact(spark):
 def test_bad_amounts_are_refused_and_never_rounded(spark):
     texts = [None, "", " ", ".", "-1", "-0.01", "12.345", "0.005", "0.999", "1,50", "NaN", "Infinity", "1e", "1e16"]
     texts += ["9999999999999999.995", "12.34" + "0" * 60 + "1", "1e-999999999", "1\t", "1.00\n", "\uff11", "1_0", "1d"]
+    texts += ["1e" + "9" * 400, "1e-" + "9" * 400]
     assert parsed(spark, parse_cents, texts) == dict.fromkeys(texts)
 
 
