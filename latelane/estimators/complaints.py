@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -11,11 +11,12 @@ from latelane.functions.columns import named
 from latelane.functions.measures import ELIGIBLE, percent, ratio
 from latelane.functions.parsing import parse_score
 from latelane.operators.deliveries import POOR_SCORE
-from latelane.operators.ranking import largest_first
-from latelane.session import materialize
+from latelane.operators.skew import spread_join
+from latelane.session import materialize, staged
 
-# The model's vocabulary: the commonest words that occur in more than one comment.
-VOCABULARY_SIZE = 50_000
+# Every word is hashed to one of this many features, so the model has a fixed size and no word is left out.
+FEATURES = 1 << 15
+NO_WORDS = "(no telling words)"
 TERMS_SHOWN = 8
 PASSES = 15
 # A topic's example is the shortest comment that belongs to it by at least this share.
@@ -31,11 +32,12 @@ def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame
     tokens = poor.selectExpr(
         "order_id",
         "review_comment_message AS comment",
+        "review_creation_date AS written",
         r"array_distinct(regexp_extract_all(lower(review_comment_message), r'[\p{L}\p{M}]{2,}+', 0)) AS tokens",
     )
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     words = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    judged = words.transform(tokens).join(orders.where(ELIGIBLE), "order_id").where("size(words) > 0")
+    judged = spread_join(words.transform(tokens), orders.where(ELIGIBLE), "order_id", spread_by=["comment", "written"])
     counts = named(
         comment="min_by(comment, struct(length(comment), comment))",
         late_reviews="count_if(is_late = 1)",
@@ -44,24 +46,27 @@ def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame
     return judged.groupBy(*named(words="sort_array(words)")).agg(*counts)
 
 
-def _vocabulary(comments: DataFrame) -> list[str]:
-    counts = comments.selectExpr("explode(words) AS word").groupBy("word").count().where("count > 1")
-    return [row.word for row in largest_first(counts, "count", "word").limit(VOCABULARY_SIZE).collect()]
-
-
-def _with_main_topic(comments: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    """Fit the topics and give each comment its likeliest one; null if it has no word of the vocabulary."""
-    if not vocabulary:
-        return comments.selectExpr("*", "0D AS fit", "int(NULL) AS found", "string(NULL) AS top_terms")
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(comments)
+def _with_main_topic(comments: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Fit the topics and give each comment its likeliest one as `found`; null if it has no telling word."""
+    vectors = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(comments)
+    worded = vectors.where("size(words) > 0")
+    if worded.isEmpty():
+        return comments.selectExpr("*", "0D AS fit", "int(NULL) AS found")
     model = LDA(
         k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1], seed=seed
-    ).fit(vectors)
-    ranked = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :TERMS_SHOWN]
-    terms = ", ".join("'" + " ".join(vocabulary[word] for word in topic) + "'" for topic in ranked)
+    ).fit(worded)
     mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    main = mixed.selectExpr("*", "array_max(mix) AS fit", "if(fit > 0, int(array_position(mix, fit)), NULL) AS found")
-    return main.selectExpr("*", f"elt(found, {terms}) AS top_terms")
+    main = ("array_max(mix) AS fit", "if(fit > 0, int(array_position(mix, fit)), NULL) AS found")
+    return mixed.selectExpr(*comments.columns, *main)
+
+
+def _top_terms(assigned: DataFrame) -> DataFrame:
+    """The words that most reviews of each topic use."""
+    uses = assigned.selectExpr("found", "explode(words) AS word", "late_reviews + on_time_reviews AS reviews")
+    place = "row_number() OVER (PARTITION BY found ORDER BY sum(reviews) DESC, word)"
+    ranked = uses.groupBy("found", "word").agg(*named(place=place)).where(f"place <= {TERMS_SHOWN}")
+    terms = "array_join(sort_array(collect_list(struct(place, word))).word, ' ')"
+    return ranked.groupBy("found").agg(*named(top_terms=terms))
 
 
 def complaint_topics(
@@ -70,7 +75,8 @@ def complaint_topics(
     """The topics of comments scored 1 or 2, largest first, with their shares among late and on-time orders.
 
     Topics are found without looking at lateness. A `late_lift` above 1 marks a complaint that is more
-    typical of late orders; it is null if no on-time order has it.
+    typical of late orders; it is null if no on-time order has it. Comments without a telling word are
+    counted in a row of their own, whose `topic` is null.
     """
     comments = materialize(_comments(orders, reviews, language))
     counts = named(
@@ -79,10 +85,12 @@ def complaint_topics(
         late_reviews="sum(late_reviews)",
         on_time_reviews="sum(on_time_reviews)",
     )
-    found = _with_main_topic(comments, _vocabulary(comments), topics, seed).groupBy("found", "top_terms").agg(*counts)
+    assigned = staged(_with_main_topic(comments, topics, seed))
+    found = assigned.groupBy("found").agg(*counts).join(_top_terms(assigned), "found", "left")
     return found.selectExpr(
-        "row_number() OVER (ORDER BY reviews DESC, found) AS topic",
-        "* EXCEPT (found)",
+        "nvl2(found, row_number() OVER (ORDER BY found IS NULL, reviews DESC, found), NULL) AS topic",
+        f"coalesce(top_terms, '{NO_WORDS}') AS top_terms",
+        "* EXCEPT (found, top_terms)",
         f"{percent('late_reviews', 'sum(late_reviews) OVER ()')} AS late_share_pct",
         f"{percent('on_time_reviews', 'sum(on_time_reviews) OVER ()')} AS on_time_share_pct",
     ).selectExpr("*", f"{ratio('late_share_pct', 'on_time_share_pct')} AS late_lift")

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
-from latelane.functions.measures import ELIGIBLE, PENDING, ratio
+from latelane.functions.measures import ratio, total
 from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
-from latelane.operators.frames import join_on
+from latelane.operators.frames import union_all
 
 WEEKS_AHEAD = 4
 # The pace of purchases is that of the last PACE_DAYS.
@@ -33,8 +33,12 @@ WEEKLY_SPREAD, INTERVAL_WIDTH = 0.2, 1.645
 
 
 def _timeline(orders: DataFrame, as_of: Column, days_back: Sequence[int] = (0,)) -> DataFrame:
-    """Orders that were or may yet be delivered, once per `today`, with their dates as days after it."""
-    tracked = orders.where(f"{ELIGIBLE} OR ({PENDING} AND date({PROMISED}) >= date({PURCHASED}))")
+    """All promised orders, once per `today`, with their dates as days after it.
+
+    A status has no date, so it would tell of later events and is not used. An order that was canceled is
+    therefore open until its promise lapses, in the order book and in the late rates alike.
+    """
+    tracked = orders.where(f"date({PROMISED}) >= date({PURCHASED})")
     todays = ", ".join(f"date_sub(as_of, {days})" for days in days_back)
     dated = tracked.withColumn("as_of", as_of.cast("date")).selectExpr("*", f"explode(array({todays})) AS today")
     return dated.select(
@@ -44,7 +48,7 @@ def _timeline(orders: DataFrame, as_of: Column, days_back: Sequence[int] = (0,))
         *named(
             bought=f"datediff(date({PURCHASED}), today)",
             due=f"datediff(date({PROMISED}), today)",
-            arrived=f"if({ELIGIBLE}, datediff(date({ARRIVED}), today), NULL)",
+            arrived=f"if({ARRIVED} >= {PURCHASED}, datediff(date({ARRIVED}), today), NULL)",
         ),
     )
 
@@ -105,10 +109,15 @@ def forecast(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD) -> Data
 
 
 def backtest(orders: DataFrame, as_of: Column, weeks: int = WEEKS_AHEAD, forecasts: int = 13) -> DataFrame:
-    """Back-to-back past forecasts, up to the last that has settled by `as_of`, beside what then happened."""
+    """Back-to-back past forecasts, up to the last that has settled by `as_of`, beside what then happened.
+
+    A state that had no orders to forecast from, but late ones afterwards, is listed with a forecast of 0.
+    """
     timeline = _timeline(orders, as_of, [SETTLING_DAYS + 7 * weeks * (back + 1) for back in range(forecasts)])
-    late = timeline.where(f"is_late = 1 AND due BETWEEN 1 AND {7 * weeks:d}")
-    week = named(week_start="date_add(today, due - (due - 1) % 7)")
-    actual = late.groupBy("customer_state", *week).agg(*named(late="count(*)"))
-    compared = join_on(_forecast(timeline, weeks), actual, ["customer_state", "week_start"], "left")
-    return compared.selectExpr("* EXCEPT (late)", "coalesce(late, 0) AS actual_late")
+    late = timeline.where(f"is_late = 1 AND due BETWEEN 1 AND {7 * weeks:d}").select(
+        "customer_state",
+        *named(weeks_ahead="int(ceil(due / 7))", week_start="date_add(today, due - (due - 1) % 7)", actual_late="1L"),
+    )
+    entries = union_all([_forecast(timeline, weeks), late])
+    week, figures = entries.columns[:3], entries.columns[3:]
+    return entries.groupBy(*week).agg(*named(**{name: total(name) for name in figures}))

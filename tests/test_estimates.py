@@ -283,6 +283,15 @@ def test_the_forecast_does_not_look_ahead(spark, odd):
     forecast = late_forecast.forecast(orders, F.lit(today)).collect()
     assert sum(row.expected_late for row in forecast) > 0
     assert_rows(forecast, late_forecast.forecast(then, F.lit(today)).collect())
+    canceled_later = then.replace("shipped", "canceled", "order_status")
+    assert_rows(forecast, late_forecast.forecast(canceled_later, F.lit(today)).collect())
+
+
+def test_the_backtest_keeps_late_orders_of_a_state_without_a_forecast(spark, tmp_path):
+    orders = facts.orders_with(ParquetFolder(spark, write_tables(tmp_path, SOUND_EXPORT)), facts.with_customer)
+    # The one forecast is made on 20 February, before the state's first order.
+    weeks = late_forecast.backtest(orders, F.lit(date(2018, 4, 10)), forecasts=1).collect()
+    assert weeks == [("KV", 3, date(2018, 3, 7), 0, 0.0, 0.0, 0, 0, 1)]
 
 
 def test_planted_complaints_are_found(spark):
@@ -301,11 +310,22 @@ def test_planted_complaints_are_found(spark):
     reviews += [{"order_id": "0", "review_score": "2", "review_comment_message": text} for text in (None, " ", "?")]
     orders = rows_frame(spark, orders, "order_id string, eligible_delivery int, is_late int")
     topics = complaints.complaint_topics(orders, frame(spark, "order_reviews", reviews), topics=2).collect()
-    damage, delay = sorted(topics, key=lambda topic: topic.late_lift)
+    wordless, damage, delay = sorted(topics, key=lambda topic: topic.late_lift)
+    assert (wordless.topic, wordless.top_terms, wordless.reviews) == (None, complaints.NO_WORDS, 2)
     assert [set(topic.top_terms.split()) for topic in (damage, delay)] == [set(themes[late].split()) for late in (0, 1)]
     assert damage.reviews + delay.reviews == 400 and delay.late_lift > 5 and damage.late_lift < 0.2
 
 
+def test_a_complaint_that_is_always_worded_alike_keeps_its_terms(spark):
+    # Review comments made up for the test.
+    comments = ["parcel never arrived"] * 300 + ["wrong colour", "wrong size", "broken lid", "broken box"]
+    reviews = [{"order_id": "o", "review_score": "1", "review_comment_message": text} for text in comments]
+    orders = rows_frame(spark, [("o", 1, 1)], "order_id string, eligible_delivery int, is_late int")
+    topics = complaints.complaint_topics(orders, frame(spark, "order_reviews", reviews)).orderBy("topic").collect()
+    assert topics[0].reviews >= 300 and topics[0].top_terms.startswith("arrived never parcel")
+    assert sum(topic.reviews for topic in topics) == 304 and all(topic.topic <= 5 for topic in topics)
+
+
 @pytest.mark.parametrize(
     ("query", "rows_from_none", "rows_from_one"),
     [
