@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import importlib
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -18,21 +20,37 @@ from latelane.operators.dashboard import Selection
 from latelane.operators.facts import product_categories
 from latelane.operators.quality import ChecksFailed
 from latelane.operators.reports import MINIMUM_SAMPLE, executive_findings
-from latelane.plans import audit, build, control_totals, exports, rebuild, refresh, snapshot, workbook
+from latelane.plans import audit, build, cases, control_totals, exports, rebuild, refresh, snapshot, workbook
 from latelane.session import create_session
 from latelane.sources.files import FileSystem
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import NothingPublished, PublishConflict, live
-from latelane.sources.schemas import FEEDS
+from latelane.sources.schemas import FEEDS, SOURCES
 from latelane.streaming import items, landing, orders, reviews
 
 MODELS = {"late-risk": late_risk, "delivery-time": delivery_time}
 STREAMS = ("landing", "orders", "state-rates", "daily-counts", "overdue", "care-cases", "category-sales")
-ROWS_SHOWN = 1000
 
 
-def _show(rows: DataFrame, vertical: bool = False) -> None:
-    rows.show(ROWS_SHOWN, truncate=False, vertical=vertical)
+def _show(rows: DataFrame) -> None:
+    """Print all rows as CSV. They are fetched one partition at a time."""
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(rows.columns)
+    out.writerows(rows.toLocalIterator(prefetchPartitions=True))
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.to:
+        rows.write.parquet(args.to)
+    else:
+        _show(rows)
+
+
+def _file_name(text: str) -> tuple[str, str]:
+    source, _, name = text.partition("=")
+    if source not in SOURCES or not name:
+        raise argparse.ArgumentTypeError(f"expected SOURCE=NAME, with one of {', '.join(SOURCES)}")
+    return source, name
 
 
 def _selection(args: argparse.Namespace) -> Selection:
@@ -41,7 +59,7 @@ def _selection(args: argparse.Namespace) -> Selection:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and publish everything from a folder of seven CSV sources."""
-    _show(control_totals.of_build(rebuild.rebuild(spark, args.sources, args.build)), vertical=True)
+    _show(control_totals.of_build(rebuild.rebuild(spark, args.sources, args.build, dict(args.file))))
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,7 +73,7 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try a CSV export out and publish only its audit record."""
-    _show(audit.audit_entries(rebuild.audit_export(spark, args.sources, args.output)))
+    _show(audit.audit_entries(rebuild.audit_export(spark, args.sources, args.output, dict(args.file))))
 
 
 def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,6 +81,8 @@ def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, files = ParquetFolder(spark, args.feeds), FileSystem(spark, args.feeds)
     present = {feed: tables[feed] for feed in FEEDS if files.exists(tables.path(feed))}
     print(f"Published release {refresh.apply_feeds(spark, args.build, present).number}")
+    if args.snapshot:
+        _snapshot(spark, args)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,9 +91,11 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show every dashboard panel for a selection."""
+    """Show every dashboard panel for a selection, and the quality counts of the whole build."""
     view = snapshot.dashboard_view(spark, args.snapshot, {"chosen": _selection(args)})
     _show(view.drop("selection").orderBy("panel", "position", "metric"))
+    print()
+    _show(snapshot.quality_counts(spark, args.snapshot))
 
 
 def _seller_queue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +107,7 @@ def _seller_queue(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one read-only statement on the tables of any output."""
     workbook.open_tables(spark, args.output)
-    _show(workbook.run_query(spark, args.statement))
+    _deliver(workbook.run_query(spark, args.statement), args)
 
 
 def _workbook(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,12 +115,13 @@ def _workbook(spark: SparkSession, args: argparse.Namespace) -> None:
     workbook.open_tables(spark, args.build)
     for statement in workbook.standard_statements():
         _show(workbook.run_query(spark, statement))
+        print()
 
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the figures of the management memo for a build."""
     release = live(spark, args.build)
-    _show(executive_findings(release["order_fact"], release["sellers"]), vertical=True)
+    _show(executive_findings(release["order_fact"], release["sellers"]))
 
 
 def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -111,18 +134,15 @@ def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a question of latelane.queries, such as diagnostics.lane_priority, from Parquet tables."""
-    result = args.question(spark, args.tables)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        _show(result)
+    _deliver(args.question(spark, args.tables), args)
 
 
 def _start_stream(name: str, tables: ParquetFolder, output: str, every: str | None) -> StreamingQuery:
     if name == "landing":
         return landing.land_files(tables.stream("csv_files"), output, every)
     if name == "category-sales":
-        return items.track_category_sales(tables.stream("item_feed"), product_categories(tables), output, every)
+        feed, categories = tables.stream("item_feed"), product_categories(tables)
+        return items.track_category_sales(feed, categories, output, every, tables["item_feed"])
     feed = tables.stream("order_feed")
     if name == "care-cases":
         return reviews.match_late_reviews(feed, tables.stream("review_feed"), output, every=every)
@@ -145,7 +165,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a prediction model on a build and show its quality on later orders."""
     model = MODELS[args.model].train(purchases(live(spark, args.build)), args.cutoff, args.output)
-    _show(model["quality"], vertical=True)
+    _show(model["quality"])
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +180,18 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"run {folder}")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the run folders of an output that its live release does not need, for a retention job to remove."""
+    for folder in live(spark, args.output).unused_runs():
+        print(folder)
+
+
+def _cases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the late orders of a build, or of one year and state, for investigators."""
+    release = cases.publish_cases(live(spark, args.build), args.output, args.year, args.state)
+    print(f"Published release {release.number}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="latelane", description="Marketplace delivery and seller analytics.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -172,24 +204,28 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **special.get(argument, {}))
         return command
 
-    job("rebuild", _rebuild, "sources", "build")
+    for command in job("rebuild", _rebuild, "sources", "build"), job("audit", _audit, "sources", "output"):
+        renamed = "a source whose file or directory is not called SOURCE.csv"
+        command.add_argument("--file", type=_file_name, action="append", default=[], metavar="SOURCE=NAME", help=renamed)
     job("model", _model, "tables", "build")
-    job("audit", _audit, "sources", "output")
-    job("apply-feeds", _apply_feeds, "feeds", "build")
+    job("apply-feeds", _apply_feeds, "feeds", "build").add_argument("--snapshot", help="renew this snapshot as well")
     job("snapshot", _snapshot, "build", "snapshot")
-    for command in job("dashboard", _dashboard, "snapshot"), job("seller-queue", _seller_queue, "snapshot", "output"):
+    rankings = job("dashboard", _dashboard, "snapshot"), job("seller-queue", _seller_queue, "snapshot", "output")
+    for command in *rankings, job("cases", _cases, "build", "output"):
         command.add_argument("--year", help="purchase year; all if left out")
         command.add_argument("--state", help="customer state; all if left out")
+    for command in rankings:
         command.add_argument("--minimum", type=int, default=MINIMUM_SAMPLE, help="eligible orders needed to be ranked")
-    job("sql", _sql, "output", "statement")
+    for command in job("sql", _sql, "output", "statement"), job("query", _query, "question", "tables"):
+        command.add_argument("--to", help="write the rows to this new Parquet folder instead of printing them")
     job("workbook", _workbook, "build")
     job("findings", _findings, "build")
-    job("query", _query, "question", "tables").add_argument("--to", help="write all rows to this new Parquet folder")
     stream = job("stream", _stream, "job", "tables", "output")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     train = job("train", _train, "model", "build", "output")
     train.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day that is not learnt from")
     job("status", _status, "output")
+    job("unused", _unused, "output")
     return parser
 
 
@@ -198,6 +234,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("latelane").setLevel(logging.INFO)
+    # A job that is told to stop unwinds like one that fails, and so discards its unfinished work.
+    signal.signal(signal.SIGTERM, lambda number, _frame: sys.exit(128 + number))
     try:
         args.run(create_session(), args)
     except (ChecksFailed, NothingPublished, PublishConflict, snapshot.SnapshotUnreadable, workbook.NotAQuery) as error:

@@ -20,6 +20,7 @@ from latelane.functions.columns import named
 from latelane.functions.measures import ELIGIBLE, days_between
 from latelane.operators import facts
 from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
+from latelane.operators.skew import hot_keys, salted_join, spread_join
 from latelane.session import materialize
 from latelane.sources.releases import Draft, Release
 from latelane.sources.schemas import Tables
@@ -86,7 +87,9 @@ def _record(key: str, own_excess: str | None = None) -> str:
 def with_features(orders: DataFrame, model: Release, training: bool = False) -> DataFrame:
     """Fill in all of `FEATURES`, none null, from a model's means and track records."""
     means = model.notes["means"]
-    joined = orders.join(model["route_records"], "route", "left").join(model["seller_records"], "seller", "left")
+    joined = orders
+    for key in ("route", "seller"):
+        joined = salted_join(joined, model[f"{key}_records"], key, "left", hot_keys(orders, key), ["order_id"])
     excess = f"log_days - {means['log_days']!r}D"
     features = {
         **{name: f"coalesce({name}, {means[name]!r}D)" for name in ORDER_FEATURES},
@@ -105,7 +108,7 @@ def learn_features(draft: Draft, orders: DataFrame, cutoff: date) -> DataFrame:
 
     usual = f"{draft.notes['means']['log_days']!r}D"
     routes = draft.replace("route_records", _track_records(training, "route", usual))
-    routed = training.join(routes, "route")
+    routed = spread_join(training, routes, "route", spread_by=["order_id"])
     draft.replace("seller_records", _track_records(routed, "seller", f"{usual} + {_record('route')}"))
     return materialize(with_features(training, draft, training=True).select("is_late", "log_days", *FEATURES))
 

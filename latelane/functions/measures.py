@@ -16,6 +16,11 @@ def total(value: str) -> str:
     return f"coalesce(sum({value}), 0)"
 
 
+def exact_sum(cents: str) -> str:
+    """A sum that may exceed 64 bits, as ten of the largest valid amounts do."""
+    return f"sum(cast({cents} AS decimal(38, 0)))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient in double precision, null for a zero denominator."""
     return f"try_divide(double({numerator}), {denominator})"

@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from latelane.functions.columns import named
-from latelane.functions.measures import DELIVERED, ELIGIBLE, if_delivered, total
-from latelane.operators.facts import listed_sellers
+from latelane.functions.measures import (
+    DELIVERED,
+    DELIVERY_GROUP,
+    ELIGIBLE,
+    brl,
+    exact_sum,
+    if_delivered,
+    percent,
+    ratio,
+    total,
+)
+from latelane.operators.facts import PURCHASED, listed_sellers
+from latelane.operators.frames import union_all
 
 COMPONENT_KEY = ("year", "state", "label")
 REVIEW_COMPONENT_KEY = ("year", "state", "is_late")
@@ -53,3 +64,41 @@ def review_components(orders: DataFrame) -> DataFrame:
     measures = {"eligible": "count(*)", "reviewed": "count(review_score)", "review_sum": total("review_score")}
     grouped = orders.where(ELIGIBLE).groupBy("purchase_year", "customer_state", "is_late")
     return grouped.agg(*named(**measures)).toDF(*REVIEW_COMPONENT_KEY, *measures)
+
+
+def daily_components(orders: DataFrame) -> DataFrame:
+    """Orders per day of purchase. Unlike a first and a last day, these counts can be corrected."""
+    return orders.groupBy(*named(day=f"date({PURCHASED})")).agg(*named(orders="count(*)"))
+
+
+def as_orders(components: DataFrame) -> DataFrame:
+    """Components under the column names of the facts, for reports that only add up eligible and late orders."""
+    return components.selectExpr(
+        "state AS customer_state", "label AS sole_seller_id", "eligible AS eligible_delivery", "late AS is_late"
+    )
+
+
+def headline(monthly: DataFrame, daily: DataFrame) -> DataFrame:
+    """The row of `reports.headline_kpis`, without reading a fact."""
+    sales = f"if(sum(sales_orders) > 0, {brl(exact_sum('sales_cents'))}, NULL)"
+    return union_all([monthly, daily.select("day")]).agg(
+        *named(
+            all_orders=total("orders"),
+            first_purchase="min(day)",
+            last_purchase="max(day)",
+            delivered_orders=total("delivered"),
+            delivered_sales_brl=sales,
+            aov_brl=ratio(sales, "sum(sales_orders)"),
+            eligible_orders=total("eligible"),
+            late_orders="if(sum(eligible) > 0, sum(late), NULL)",
+            late_pct=percent("sum(late)", "sum(eligible)"),
+            avg_delivery_days=ratio("sum(days_sum)", "sum(eligible)"),
+        )
+    )
+
+
+def reviews_by_delivery(reviews: DataFrame) -> DataFrame:
+    """The rows of `reports.reviews_by_delivery`, from the review components."""
+    mean = ratio("sum(review_sum)", "sum(reviewed)")
+    measures = named(eligible_orders="sum(eligible)", reviewed_orders="sum(reviewed)", mean_review=mean)
+    return reviews.groupBy(*named(delivery_group=DELIVERY_GROUP)).agg(*measures)

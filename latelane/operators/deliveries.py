@@ -9,6 +9,7 @@ from latelane.functions.measures import DELAY_DAYS, ELIGIBLE, PENDING, percent,
 from latelane.functions.parsing import parse_time
 from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
 from latelane.operators.reports import MINIMUM_SAMPLE
+from latelane.operators.skew import spread_join
 from latelane.session import materialize
 
 # Band -> the greatest delay in days that it holds; longer delays fall in LAST_DELAY_BAND.
@@ -105,12 +106,30 @@ def daily_backlog(orders: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def delivery_survival(orders: DataFrame, as_of: Column) -> DataFrame:
+    """Per customer state, the Kaplan-Meier share of parcels that arrive within each number of calendar days.
+
+    An order that is still under way has waited until `as_of` at least. Leaving such orders out, as the delivery
+    metrics do, makes deliveries look faster than they are. The windows see one row per state and day.
+    """
+    counted = orders.where(f"{ELIGIBLE} OR ({PENDING} AND {PURCHASED} IS NOT NULL)").withColumn("as_of", as_of)
+    wait = f"datediff(date(if({ELIGIBLE}, {ARRIVED}, as_of)), date({PURCHASED}))"
+    waits = counted.groupBy("customer_state", *named(wait_days=wait)).agg(
+        *named(ended="count(*)", delivered=f"count_if({ELIGIBLE})")
+    )
+    by_wait = "PARTITION BY customer_state ORDER BY wait_days"
+    steps = waits.selectExpr("customer_state", "wait_days", f"sum(ended) OVER ({by_wait} DESC) AS at_risk", "delivered")
+    waiting = f"if(delivered = at_risk, 0, exp(sum(log1p(-delivered / at_risk)) OVER ({by_wait})))"
+    return steps.where("delivered > 0").selectExpr("*", f"100 * (1 - {waiting}) AS delivered_pct")
+
+
 def frequent_late_products(orders: DataFrame, items: DataFrame, one_in: int = 200) -> DataFrame:
     """The products that make up at least one in `one_in` of the items in late orders.
 
     Late items are a small share of all and are counted before the shuffle, so the counts can be exact.
     """
-    late_items = items.where("product_id IS NOT NULL").join(orders.where("is_late = 1"), "order_id", "left_semi")
+    sold, late = items.where("product_id IS NOT NULL"), orders.where("is_late = 1")
+    late_items = spread_join(sold, late, "order_id", "left_semi", ["order_item_id"])
     counts = materialize(late_items.groupBy("product_id").agg(*named(late_items="count(*)")))
     [all_items] = counts.selectExpr(total("late_items")).first()
     return counts.where(f"late_items * {one_in:d} >= {all_items}").selectExpr("*", f"{all_items}L AS total_late_items")

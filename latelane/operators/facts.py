@@ -115,7 +115,8 @@ def order_item_totals(items: DataFrame) -> DataFrame:
         item_count="count(*)",
         item_sales_cents="sum(price_cents)",
         freight_cents="sum(freight_cents)",
-        seller_count="count(DISTINCT seller_id)",
+        # Unlike a distinct count, a set combines before the shuffle and needs no second one.
+        seller_count="bigint(size(collect_set(seller_id)))",
         sole_seller_id="min(seller_id)",
     )
     return priced_items(items).groupBy("order_id").agg(*totals)
@@ -172,7 +173,7 @@ def with_reviews(orders: DataFrame, sources: Tables) -> DataFrame:
 def with_sole_seller(orders: DataFrame, sources: Tables) -> DataFrame:
     """Keep single-seller orders and add that seller, the sales and the seller's handoff deadline.
 
-    Comparing the least and the greatest seller takes one shuffle, where counting sellers takes two.
+    Comparing the least and the greatest seller is cheaper than counting sellers.
     Whether the seller is listed is left to `listed_sellers`, once rows have been aggregated.
     """
     totals = named(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from latelane.operators import components, facts
 from latelane.operators.components import COMPONENT_KEY, REVIEW_COMPONENT_KEY
-from latelane.session import materialize
+from latelane.session import staged
 from latelane.sources.schemas import Tables
 
 
@@ -36,6 +36,7 @@ COMPONENTS = {
     "seller_components": Component(COMPONENT_KEY, "seller_fact", components.seller_components),
     "category_components": Component(COMPONENT_KEY, "category_fact", components.category_components),
     "review_components": Component(REVIEW_COMPONENT_KEY, "order_fact", components.review_components),
+    "daily_components": Component(("day",), "order_fact", components.daily_components),
 }
 
 
@@ -64,6 +65,6 @@ def derive(tables: Tables, name: str) -> DataFrame:
 
 def reporting_model(sources: Tables) -> Model:
     """A model for several reports at once: the order fact is computed once, without the columns they skip."""
-    fact = materialize(facts.order_fact(sources).drop(*facts.DETAIL_COLUMNS))
+    fact = staged(facts.order_fact(sources).drop(*facts.DETAIL_COLUMNS))
     by_seller = components.seller_components(fact.where(facts.SINGLE_SELLER), sources["sellers"])
     return Model(sources, order_fact=fact, seller_components=by_seller)

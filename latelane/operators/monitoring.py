@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from latelane.functions.columns import named
-from latelane.functions.measures import DELIVERED, ELIGIBLE, PENDING, percent
+from latelane.functions.measures import DELIVERED, ELIGIBLE, PENDING, if_delivered, percent
 from latelane.operators.facts import ARRIVED, PROMISED, PURCHASED
 
 # Why a delivered order is not eligible; the first that applies.
@@ -106,3 +106,37 @@ def late_rate_spikes(orders: DataFrame, weeks: int = 13, minimum: int = 30, thre
         f"{jump} / sqrt(1 / eligible_orders + 1 / baseline_orders) AS z_score",
         f"z_score >= {threshold:f} AS is_spike",
     )
+
+
+def monthly_restatement(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Why each purchase month's orders, eligible and late orders and sales differ between two order facts.
+
+    An order is put down to the first cause that applies. A month's old totals and its rows add up to its new ones.
+    """
+    figures = {
+        "orders": "1",
+        "eligible": "eligible_delivery",
+        "late": "is_late",
+        "sales_cents": if_delivered("item_sales_cents"),
+    }
+    counted = ", ".join(f"coalesce(bigint({sql}), 0) AS {name}" for name, sql in figures.items())
+
+    def contributions(fact: DataFrame, side: str) -> DataFrame:
+        return fact.selectExpr("order_id", f"order_status AS {side}_status", f"struct(purchase_month, {counted}) AS {side}")
+
+    cause = """CASE
+        WHEN old IS NULL THEN 'new_order'
+        WHEN NOT old.purchase_month <=> new.purchase_month THEN 'moved'
+        WHEN NOT old_status <=> new_status THEN 'status'
+        WHEN old.eligible <> new.eligible OR old.late <> new.late THEN 'dates'
+        ELSE 'items' END"""
+    changed = contributions(new, "new").join(contributions(old, "old"), "order_id", "left").where("NOT old <=> new")
+    entries = changed.selectExpr(f"{cause} AS cause", "stack(2, 1, new, -1, old) AS (sign, entry)")
+    return (
+        entries.where("entry IS NOT NULL")
+        .groupBy(*named(purchase_month="entry.purchase_month"), "cause")
+        .agg(
+            *named(changed_orders="count_if(sign = 1 OR cause = 'moved')"),
+            *named(**{f"{name}_change": f"sum(sign * entry.{name})" for name in figures}),
+        )
+    )

@@ -7,7 +7,7 @@ before the shuffle like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, Row
 
@@ -20,6 +20,8 @@ KEYED = [name for name, source in SOURCES.items() if source.key]
 # (child table, column, parent table)
 FOREIGN_KEYS = [(name, *link) for name, source in SOURCES.items() for link in source.parents.items()]
 _CHILDREN = [name for name, source in SOURCES.items() if source.parents]
+# (table, column, the parser that must accept it)
+_RULES = [(name, *rule) for name, source in SOURCES.items() for rule in source.rules.items()]
 
 
 class ChecksFailed(Exception):
@@ -39,23 +41,32 @@ def require(stage: str, checks: Iterable[Row]) -> None:
         raise ChecksFailed(stage, failures)
 
 
-def _key_census(sources: Tables, tables: Iterable[str], with_children: bool) -> DataFrame:
-    """Per table and key value, the table's own rows and, in a column per child, the rows pointing at it."""
+def _key_census(sources: Tables, tables: Collection[str], with_children: bool, with_values: bool = False) -> DataFrame:
+    """Per table and key value, the table's own rows and, in a column per child, the rows pointing at it.
 
-    def uses(table: str, user: str, key: tuple[str, ...]) -> DataFrame:
-        return sources[user].selectExpr(
-            f"'{table}' AS keyed_table",
-            f"{key[0]} AS key_1",
-            f"{key[1] if len(key) > 1 else 'string(NULL)'} AS key_2",
-            f"{' OR '.join(f'{column} IS NULL' for column in key)} AS incomplete",
-            f"'{user}' AS used_by",
+    Each source is scanned once, and each of its rows gives all its uses of keys. `with_values` also counts the
+    rows' invalid values, in a column per rule.
+    """
+    rules = _RULES if with_values else []
+
+    def uses(user: str) -> list[tuple[str, tuple[str, ...]]]:
+        own = [(user, SOURCES[user].key)] if user in tables else []
+        return own + [(parent, (column,)) for column, parent in SOURCES[user].parents.items() if with_children]
+
+    def scan(user: str) -> DataFrame:
+        entries = ", ".join(
+            f"""struct('{table}' AS keyed_table, {key[0]} AS key_1, {key[1] if key[1:] else "string(NULL)"} AS key_2,
+                       {" OR ".join(f"{column} IS NULL" for column in key)} AS incomplete, {at == 0} AS first_use)"""
+            for at, (table, key) in enumerate(uses(user))
         )
+        invalid = [f"first_use AND {parse(column)} IS NULL AS {column}" for name, column, parse in rules if name == user]
+        used = sources[user].selectExpr(*SOURCES[user].rules, f"inline(array({entries}))")
+        return used.selectExpr("keyed_table", "key_1", "key_2", "incomplete", f"'{user}' AS used_by", *invalid)
 
-    found = [uses(table, table, SOURCES[table].key) for table in tables]
-    if with_children:
-        found += [uses(parent, child, (column,)) for child, column, parent in FOREIGN_KEYS]
     counts = {child: f"count_if(used_by = '{child}')" for child in _CHILDREN}
-    grouped = union_all(found).groupBy("keyed_table", "key_1", "key_2", "incomplete")
+    counts |= {column: f"count_if({column})" for _, column, _ in rules}
+    found = union_all(scan(user) for user in SOURCES if uses(user))
+    grouped = found.groupBy("keyed_table", "key_1", "key_2", "incomplete")
     return grouped.agg(*named(own_rows="count_if(used_by = keyed_table)", **counts))
 
 
@@ -92,43 +103,31 @@ def _violations(rows: DataFrame, checks: dict[tuple[str, str], str]) -> DataFram
     return rows.agg(*named(results=f"array({results})")).selectExpr("inline(results)")
 
 
-def _key_checks(sources: Tables) -> DataFrame:
-    orphans = {child: f"sum(if(incomplete OR own_rows = 0, {child}, 0))" for child in _CHILDREN}
+def source_gate(sources: Tables) -> DataFrame:
+    """Every fatal check on the seven sources, with its number of violations. See `require` for the verdict."""
     counts = named(
         all_rows="sum(own_rows)",
         null_keys="sum(if(incomplete, own_rows, 0))",
         repeated_keys="count_if(NOT incomplete AND own_rows > 1)",
-        **orphans,
+        **{f"{name}_rows": f"sum({name})" for name in SOURCES if name not in KEYED},
+        **{f"{child}_orphans": f"sum(if(incomplete OR own_rows = 0, {child}, 0))" for child in _CHILDREN},
+        **{column: f"sum({column})" for _, column, _ in _RULES},
     )
-    per_table = _key_census(sources, KEYED, with_children=True).groupBy("keyed_table").agg(*counts)
+    per_table = _key_census(sources, KEYED, with_children=True, with_values=True).groupBy("keyed_table").agg(*counts)
 
     def of(table: str, count: str) -> str:
         return total(f"if(keyed_table = '{table}', {count}, 0)")
 
-    checks = {}
+    checks = {(name, "not_empty"): f"{total(f'{name}_rows')} = 0" for name in SOURCES if name not in KEYED}
     for table in KEYED:
         checks[table, "not_empty"] = f"{of(table, 'all_rows')} = 0"
         checks[table, "key_not_null"] = of(table, "null_keys")
         checks[table, "key_unique"] = of(table, "repeated_keys")
     for child, column, parent in FOREIGN_KEYS:
-        checks[child, f"references_{column}"] = of(parent, child)
-    return _violations(per_table, checks)
-
-
-def _value_checks(sources: Tables, name: str) -> DataFrame:
-    source = SOURCES[name]
-    checks = {
-        (name, f"valid_{column}"): f"count(*) - count({parse(column)})" for column, parse in source.rules.items()
-    }
-    if not source.key:
-        checks[name, "not_empty"] = "count(*) = 0"
-    return _violations(sources[name], checks)
-
-
-def source_gate(sources: Tables) -> DataFrame:
-    """Every fatal check on the seven sources, with its number of violations. See `require` for the verdict."""
-    values = [_value_checks(sources, name) for name, source in SOURCES.items() if source.rules]
-    return union_all([_key_checks(sources), *values]).selectExpr("*", "violations = 0 AS passed")
+        checks[child, f"references_{column}"] = of(parent, f"{child}_orphans")
+    for name, column, _ in _RULES:
+        checks[name, f"valid_{column}"] = total(column)
+    return _violations(per_table, checks).selectExpr("*", "violations = 0 AS passed")
 
 
 def quality_warnings(model: Tables) -> DataFrame:

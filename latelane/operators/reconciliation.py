@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from latelane.functions.columns import named
@@ -12,48 +14,69 @@ from latelane.operators.frames import union_all
 from latelane.operators.reports import headline_kpis
 
 
+def _sides(rows: DataFrame, sides: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    entries = ", ".join(
+        f"struct('{name}' AS check_name, '{side}' AS side, bigint({sql}) AS figure)"
+        for side, aggregates in sides.items()
+        for name, sql in aggregates.items()
+    )
+    return rows.agg(*named(entries=f"array({entries})")).selectExpr("inline(entries)")
+
+
 def figures(side: str, rows: DataFrame, **aggregates: str) -> DataFrame:
     """One row per named aggregate over `rows`, as the 'expected' or the 'actual' side of a comparison."""
-    values = rows.agg(*named(**{name: f"bigint({sql})" for name, sql in aggregates.items()}))
-    return values.unpivot([], None, "check_name", side)
+    return _sides(rows, {side: aggregates})
 
 
 def compare(*sides: DataFrame) -> DataFrame:
     """Pair up `figures` by name. A total over nothing counts as 0."""
-    paired = union_all(sides).groupBy("check_name").agg(*named(expected=total("expected"), actual=total("actual")))
-    return paired.selectExpr("*", "expected = actual AS passed")
+    sums = {side: total(f"if(side = '{side}', figure, 0)") for side in ("expected", "actual")}
+    return union_all(sides).groupBy("check_name").agg(*named(**sums)).selectExpr("*", "expected = actual AS passed")
 
 
-def _snapshot_figures(headline: DataFrame, monthly: DataFrame) -> list[DataFrame]:
-    return [
-        figures("expected", headline, snapshot_orders="sum(all_orders)", snapshot_late="sum(late_orders)"),
-        figures("actual", monthly, snapshot_orders="sum(orders)", snapshot_late="sum(late)"),
-    ]
+def _monthly_figures(monthly: DataFrame) -> DataFrame:
+    return figures("actual", monthly, snapshot_orders="sum(orders)", snapshot_late="sum(late)")
 
 
 def snapshot_reconciliation(headline: DataFrame, monthly: DataFrame) -> DataFrame:
     """Check that the monthly components add up to the headline's orders and late orders."""
-    return compare(*_snapshot_figures(headline, monthly))
+    expected = figures("expected", headline, snapshot_orders="sum(all_orders)", snapshot_late="sum(late_orders)")
+    return compare(expected, _monthly_figures(monthly))
 
 
-def model_reconciliation(model: Tables) -> DataFrame:
-    """Check order grain, sales to the cent, and that the components add up to the headline."""
-    orders, items, fact = model["market_orders"], priced_items(model["order_items"]), model["order_fact"]
+def fact_figures(model: Tables, **expected_of_fact: str) -> list[DataFrame]:
+    """Both sides of order grain, item sales and, if the model has that fact, category sales.
+
+    The order fact is read once. That pass also gives the expected side of any checks named as keywords.
+    """
+    orders, items = model["market_orders"], priced_items(model["order_items"])
+    of_fact = {
+        "actual": {
+            "order_grain": "count(*)",
+            "distinct_orders": "count(DISTINCT order_id)",
+            "item_sales": "sum(item_sales_cents)",
+        },
+        "expected": expected_of_fact,
+    }
+    sides = [
+        figures("expected", orders, order_grain="count(*)", distinct_orders="count(*)"),
+        _sides(model["order_fact"], of_fact),
+    ]
+    if "category_fact" not in model:
+        return [*sides, figures("expected", items, item_sales="sum(price_cents)")]
     sales_per_order = items.groupBy("order_id").agg(*named(cents="sum(price_cents)"))
     order_sales = sales_per_order.join(orders.select("order_id", "order_status").where(DELIVERED), "order_id", "left")
-    return compare(
-        figures("expected", orders, order_grain="count(*)", distinct_orders="count(*)"),
+    return [
+        *sides,
         figures("expected", order_sales, item_sales="sum(cents)", category_sales=f"sum({if_delivered('cents')})"),
-        figures(
-            "actual",
-            fact,
-            order_grain="count(*)",
-            distinct_orders="count(DISTINCT order_id)",
-            item_sales="sum(item_sales_cents)",
-        ),
         figures("actual", model["category_fact"], category_sales=f"sum({if_delivered('category_sales_cents')})"),
-        *_snapshot_figures(headline_kpis(fact), model["monthly_components"]),
-    )
+    ]
+
+
+def model_reconciliation(model: Tables) -> DataFrame:
+    """Check order grain, sales to the cent, and that the components add up to the headline."""
+    sides = fact_figures(model, snapshot_orders="count(*)", snapshot_late="sum(is_late)")
+    return compare(*sides, _monthly_figures(model["monthly_components"]))
 
 
 def independent_reconciliation(orders: DataFrame, items: DataFrame, fact: DataFrame) -> DataFrame:

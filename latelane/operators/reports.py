@@ -14,6 +14,7 @@ from latelane.functions.measures import (
     DELIVERY_GROUP,
     ELIGIBLE,
     brl,
+    exact_sum,
     if_delivered,
     percent,
     ratio,
@@ -42,7 +43,7 @@ def headline_kpis(orders: DataFrame, **measures: str) -> DataFrame:
 
     Sales leave out freight, and the average order value counts only orders that have priced items.
     """
-    sales = brl(f"sum({_DELIVERED_SALES})")
+    sales = brl(exact_sum(_DELIVERED_SALES))
     return orders.agg(
         *named(
             all_orders="count(*)",
@@ -85,7 +86,7 @@ def cancellation_rate(orders: DataFrame) -> DataFrame:
 
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Volume, delivered sales and late rate by purchase month. A month without sales has null, not 0."""
-    measures = named(all_orders="count(*)", sales_brl=brl(f"sum({_DELIVERED_SALES})"), late_pct=_LATE_PCT)
+    measures = named(all_orders="count(*)", sales_brl=brl(exact_sum(_DELIVERED_SALES)), late_pct=_LATE_PCT)
     return orders.groupBy("purchase_month").agg(*measures).orderBy("purchase_month")
 
 
@@ -151,7 +152,7 @@ def category_priority(
     category_orders: DataFrame, minimum: int = MINIMUM_SAMPLE, k: int = QUEUE_LENGTH
 ) -> DataFrame:
     """The categories with the most late orders, with their delivered sales."""
-    sales = brl(f"sum({if_delivered('category_sales_cents')})")
+    sales = brl(exact_sum(if_delivered("category_sales_cents")))
     categories = punctuality(category_orders, "category", minimum=minimum, sales_brl=sales)
     return largest_first(categories, "late_orders", "category").limit(k)
 

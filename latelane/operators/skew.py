@@ -37,14 +37,20 @@ def hot_keys(table: DataFrame, column: str) -> dict[Hashable, float]:
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, key: str, how: str, hot: Mapping[Hashable, float], spread_by: Sequence[str]
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str,
+    hot: Mapping[Hashable, float],
+    spread_by: Sequence[str],
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of `hot` keys over tasks, by a hash of `spread_by`.
 
     Only the rows of `one` that have a hot key are repeated, each in proportion to its key's share.
     """
     if not hot:
-        return many.join(one, key, how)
+        return many.join(one, [key, *also_on], how)
     all_salts = SALTS_PER_PARTITION * _partitions(many)
     counts = {value: math.ceil(share * all_salts) for value, share in hot.items()}
     salts = F.when(F.col(key).isNull(), counts.pop(None, 1))
@@ -54,7 +60,7 @@ def salted_join(
     salts = salts.otherwise(1)
     dealt = many.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
 def spread_join(

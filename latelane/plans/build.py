@@ -42,11 +42,16 @@ def begin_from_tables(tables: ParquetFolder, output: str, copy: Collection[str]
 def store_model(draft: Draft, names: Collection[str] = (*FACTS, *COMPONENTS)) -> None:
     """Store the order fact and the other named facts and components, each as soon as its input is stored.
 
-    Facts are partitioned by purchase year, the first filter of nearly every question.
+    Facts are partitioned by purchase year and sorted by state within each file. These are the filters of nearly
+    every question, and Parquet's statistics then skip the other states without a shuffle to group them.
     """
 
     def store(name: str) -> None:
-        draft.replace(name, derive(draft, name), partition_by=["purchase_year"] if name in FACTS else ())
+        rows = derive(draft, name)
+        if name in FACTS:
+            draft.replace(name, rows.sortWithinPartitions("purchase_year", "customer_state"), ["purchase_year"])
+        else:
+            draft.replace(name, rows)
         following = [other for other, component in COMPONENTS.items() if component.fact == name]
         if name == "order_fact":
             following += [other for other in FACTS if other != name]
@@ -69,8 +74,8 @@ def publish_model(tables: ParquetFolder, output: str) -> Release:
 
     Unlike a full rebuild, this takes the sources as they are and publishes whatever the checks find.
     """
-    draft = begin_from_tables(tables, output)
-    store_model(draft, FACTS)
-    findings = check_model(draft)
-    draft.notes.update(checks=[check.asDict() for check in findings.checks], warnings=findings.warnings)
-    return draft.publish()
+    with begin_from_tables(tables, output) as draft:
+        store_model(draft, FACTS)
+        findings = check_model(draft)
+        draft.notes.update(checks=[check.asDict() for check in findings.checks], warnings=findings.warnings)
+        return draft.publish()

@@ -8,6 +8,7 @@ from latelane.functions.columns import named, quoted
 from latelane.functions.measures import total
 from latelane.operators.frames import side_by_side, union_all
 from latelane.operators.reports import headline_kpis
+from latelane.plans import audit, exports, snapshot
 from latelane.sources.releases import Release
 from latelane.sources.schemas import SOURCES
 
@@ -70,3 +71,14 @@ def of_report(rows: DataFrame) -> DataFrame:
 
     late = total("is_late * eligible") if "is_late" in rows.columns else orders("late")
     return rows.agg(*named(row_count="count(*)", eligible_total=orders("eligible"), late_total=late))
+
+
+def of_outputs(build: Release, snapshot_location: str) -> DataFrame:
+    """The counts that a build's audit record, facts, current reports and dashboard give, by `section` and `name`."""
+    logged = audit.audit_entries(build).where("section <> 'checks'").selectExpr("'audit_' || section", "name", "value")
+    shown = snapshot.quality_counts(build.spark, snapshot_location).selectExpr("'dashboard_warnings'", "*")
+    entries = [logged, shown, *(build[name].selectExpr("'facts'", f"'{name}'", "count(*)") for name in SALES_COLUMNS)]
+    for name in exports.REPORTS:
+        totals = f"stack(2, 'report_rows', '{name}', row_count, 'report_eligible', '{name}', eligible_total)"
+        entries.append(of_report(exports.read_report(build.spark, build.output, name)).selectExpr(totals))
+    return union_all(rows.toDF("section", "name", "value") for rows in entries)

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from latelane.operators import dashboard, reports
+from latelane.operators.components import as_orders, headline, reviews_by_delivery
 from latelane.operators.dashboard import Selection
-from latelane.operators.facts import SINGLE_SELLER
 from latelane.session import in_parallel
 from latelane.sources.releases import Draft, Release, begin
 from latelane.sources.schemas import Tables
@@ -18,41 +18,48 @@ from latelane.sources.text_formats import read_csv, read_json, write_csv, write_
 CSV_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "monthly": lambda model: model["monthly_components"],
     "category_by_year_state": lambda model: model["category_components"],
-    "seller_priority": lambda model: reports.seller_priority(
-        model["order_fact"].where(SINGLE_SELLER), model["sellers"]
-    ),
-    "state_priority": lambda model: reports.state_priority(model["order_fact"]),
-    "reviews_by_delivery": lambda model: reports.reviews_by_delivery(model["order_fact"]),
+    "seller_priority": lambda model: reports.seller_priority(as_orders(model["seller_components"]), model["sellers"]),
+    "state_priority": lambda model: reports.state_priority(as_orders(model["monthly_components"])),
+    "reviews_by_delivery": lambda model: reviews_by_delivery(model["review_components"]),
 }
+REPORTS = (*CSV_REPORTS, "summary")
 SUMMARY_SCHEMA = """all_orders bigint, first_purchase date, last_purchase date, delivered_orders bigint,
     delivered_sales_brl double, aov_brl double, eligible_orders bigint, late_orders bigint, late_pct double,
     avg_delivery_days double"""
 SELLER_QUEUE_SCHEMA = "seller_id string, eligible_orders bigint, late_orders bigint, late_pct double"
 
 
+def _current(name: str) -> str:
+    return f"reports/{name}.{'csv' if name in CSV_REPORTS else 'json'}"
+
+
 def write_reports(draft: Draft, model: Tables) -> None:
-    """Write the five CSV reports and the JSON summary as `reports/<name>`, in place of any earlier ones."""
+    """Write the five CSV reports and the JSON summary from the components, in place of any earlier ones.
 
-    def report(name: str) -> None:
-        write_csv(CSV_REPORTS[name](model), draft.new_file(f"reports/{name}"))
+    Once published, they are also the single files `<output>/reports/<name>.csv` and `summary.json`.
+    """
 
-    def summary() -> None:
-        write_json(reports.headline_kpis(model["order_fact"]), draft.new_file("reports/summary"))
+    def report(name: str) -> None:
+        path = draft.new_file(f"reports/{name}", also_at=_current(name))
+        if name in CSV_REPORTS:
+            write_csv(CSV_REPORTS[name](model), path)
+        else:
+            write_json(headline(model["monthly_components"], model["daily_components"]), path)
 
-    in_parallel(draft.spark, [summary, *(partial(report, name) for name in CSV_REPORTS)])
+    in_parallel(draft.spark, (partial(report, name) for name in REPORTS))
 
 
 def publish_reports(spark: SparkSession, model: Tables, output: str) -> Release:
     """Publish the reports on their own. All six replace those of an earlier run in one step."""
-    draft = begin(spark, output)
-    write_reports(draft, model)
-    return draft.publish()
+    with begin(spark, output) as draft:
+        write_reports(draft, model)
+        return draft.publish()
 
 
-def read_report(release: Release, name: str) -> DataFrame:
-    """A published CSV report, with the columns of its header as text, or the summary."""
-    path = release.files[f"reports/{name}"]
-    return read_csv(release.spark, path) if name in CSV_REPORTS else read_json(release.spark, path, SUMMARY_SCHEMA)
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A current report from its fixed path: a CSV report with the columns of its header as text, or the summary."""
+    path = f"{output}/{_current(name)}"
+    return read_csv(spark, path) if name in CSV_REPORTS else read_json(spark, path, SUMMARY_SCHEMA)
 
 
 def export_seller_queue(seller_components: DataFrame, selection: Selection, output: str) -> str:
@@ -63,6 +70,6 @@ def export_seller_queue(seller_components: DataFrame, selection: Selection, outp
         "late AS late_orders",
         "cast(late_pct AS decimal(7, 4)) AS late_pct",
     )
-    draft = begin(seller_components.sparkSession, output)
-    write_csv(queue, draft.new_file("seller_queue"))
-    return draft.publish().files["seller_queue"]
+    with begin(seller_components.sparkSession, output) as draft:
+        write_csv(queue, draft.new_file("seller_queue", also_at="seller_queue.csv"))
+        return draft.publish().files["seller_queue"]

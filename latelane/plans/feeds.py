@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from latelane.operators import changes
 from latelane.operators.facts import priced_items
-from latelane.session import in_parallel
+from latelane.operators.frames import matching, union_all
+from latelane.session import Stage, in_parallel
 from latelane.sources.releases import Draft
 from latelane.sources.schemas import FEEDS, MERGE_COLUMNS, MESSAGE_VERSION, SOURCES, Tables
 
@@ -24,20 +26,62 @@ def quarantine_table(feed: str) -> str:
     return f"{feed}_quarantine"
 
 
-def with_waiting_orphans(draft: Draft, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The given messages and those in quarantine for want of a parent, which may have arrived since."""
-    messages = dict(feeds)
-    for feed in FEEDS:
-        if quarantine_table(feed) in draft:
-            waiting = draft[quarantine_table(feed)].where("reason = 'orphan'").drop("reason")
-            messages[feed] = feeds[feed].unionByName(waiting) if feed in feeds else waiting
-    return messages
+def due_messages(draft: Draft, feeds: Mapping[str, DataFrame], stage: Stage) -> dict[str, DataFrame]:
+    """The given messages that were not merged before, and the waiting orphans of any parent among them."""
+    due: dict[str, DataFrame] = {}
 
+    def gather(feed: str) -> None:
+        found = [feeds[feed]] if feed in feeds else []
+        if found and accepted_table(feed) in draft:
+            merged = draft.lookup(accepted_table(feed), feeds[feed].select(*MESSAGE_KEY))
+            found = [feeds[feed].join(merged, list(MESSAGE_KEY), "left_anti")]
+        for column, parent in SOURCES[FEEDS[feed]].parents.items():
+            if SOURCES[parent].feed in due and quarantine_table(feed) in draft:
+                waiting = draft[quarantine_table(feed)].where("reason = 'orphan'").drop("reason")
+                retried = waiting.join(due[SOURCES[parent].feed], column, "left_semi")
+                found.append(retried.select(waiting.columns))
+        if found:
+            due[feed] = stage(union_all(found)) if accepted_table(feed) in draft else found[0]
 
-def store_accepted(draft: Draft, sources: Tables, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each feed's accepted messages, once each, to `<feed>_accepted` and return them."""
+    for level in changes.FEED_LEVELS:
+        in_parallel(draft.spark, (partial(gather, feed) for feed in level))
+    return due
+
+
+def rows_around(draft: Draft, messages: Mapping[str, DataFrame], stage: Stage) -> dict[str, DataFrame]:
+    """The stored rows that the messages may replace or refer to, with all that their orders are built from.
+
+    This is the batch's one pass over the sources. Only the two key columns of the orders are read twice.
+    """
+    given = {FEEDS[feed]: rows for feed, rows in messages.items()}
+    ids = [rows.select("order_id") for name, rows in given.items() if name != "customers"]
+    if "customers" in given:
+        # An order that has since moved to another customer is merely fetched in vain.
+        orders = draft.tables["market_orders"].history(draft.spark)
+        ids.append(matching(orders, given["customers"].select("customer_id")).select("order_id"))
+    order_ids, found = stage(union_all(ids).distinct()), {}
+
+    def fetch(name: str, keys: DataFrame) -> None:
+        found[name] = stage(draft.lookup(name, keys))
+        following = []
+        for column, parent in SOURCES[name].parents.items():
+            if parent != "market_orders":
+                users = [found[name], *(given[table] for table in (name, parent) if table in given)]
+                following.append(partial(fetch, parent, union_all(rows.select(column) for rows in users).distinct()))
+        in_parallel(draft.spark, following)
+
+    children = ("order_items", "order_reviews") if "order_fact" in draft else ("order_items",)
+    in_parallel(draft.spark, (partial(fetch, name, order_ids) for name in ("market_orders", *children)))
+    return found
+
+
+def store_accepted(
+    draft: Draft, sources: Tables, feeds: Mapping[str, DataFrame], batch: str | None = None
+) -> dict[str, DataFrame]:
+    """Add each feed's accepted messages, once each and with their `batch`, to `<feed>_accepted`, and return them."""
+    label = F.lit(batch or f"release {draft.number}")
     return changes.accepted_messages(
-        sources, feeds, lambda feed, rows: draft.upsert(accepted_table(feed), rows, MESSAGE_KEY)
+        sources, feeds, lambda feed, rows: draft.append(accepted_table(feed), rows.withColumn("batch", label))
     )
 
 
@@ -52,28 +96,29 @@ def store_refused(draft: Draft, feeds: Mapping[str, DataFrame], accepted: Mappin
     in_parallel(draft.spark, (partial(store, feed) for feed in feeds))
 
 
-def _merge_source(draft: Draft, name: str, accepted: DataFrame) -> DataFrame:
+def _merge_source(draft: Draft, name: str, stored: Tables, accepted: DataFrame) -> DataFrame:
     source = SOURCES[name]
-    columns = draft.tables[name].columns
-    draft.set_columns(name, columns | MERGE_COLUMNS)
     messages = accepted.select(*source.columns, *MESSAGE_VERSION)
-    if "price_cents" in columns:
+    if "price_cents" in draft.tables[name].columns:
         messages = priced_items(messages)
     if not source.key:
-        unseen = messages.join(draft.lookup(name, messages.select("message_id")), "message_id", "left_anti")
-        return draft.append(name, unseen.selectExpr("*", "'inserted' AS merge_action"))
-    stored = draft.lookup(name, messages.select(*source.key).distinct()).select(*source.key, *MERGE_COLUMNS)
+        return draft.append(name, messages.selectExpr("*", "'inserted' AS merge_action"))
     action = "if(replaced IS NULL, 'inserted', coalesce(replaced.merge_action, 'updated'))"
-    winners = changes.superseding(messages, stored, source.key)
+    winners = changes.superseding(messages, stored[name].select(*source.key, *MERGE_COLUMNS), source.key)
     return draft.upsert(name, winners.selectExpr("* EXCEPT (replaced)", f"{action} AS merge_action"), source.key)
 
 
-def merge_sources(draft: Draft, accepted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Upsert accepted messages into their sources and return, per source, the rows that were written.
+def allow_merges(draft: Draft) -> None:
+    """Give the sources that have a feed the columns in which a row remembers its message."""
+    for name in FEEDS.values():
+        draft.set_columns(name, draft.tables[name].columns | MERGE_COLUMNS)
+
+
+def merge_sources(draft: Draft, stored: Tables, accepted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Upsert newly accepted messages into their sources and return, per source, the rows that were written.
 
-    A message replaces the whole row unless that came from a newer message; a review message adds one row.
-    Rows remember their message, so applying a batch again writes nothing. `merge_action` tells whether
-    a row is 'inserted' or 'updated' compared with the export.
+    A message replaces the whole `stored` row unless that came from a newer message; a review message adds one
+    row. `merge_action` tells whether a row is 'inserted' or 'updated' compared with the export.
     """
-    merges = {FEEDS[feed]: partial(_merge_source, draft, FEEDS[feed], rows) for feed, rows in accepted.items()}
+    merges = {FEEDS[feed]: partial(_merge_source, draft, FEEDS[feed], stored, rows) for feed, rows in accepted.items()}
     return dict(zip(merges, in_parallel(draft.spark, merges.values())))

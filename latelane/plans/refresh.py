@@ -1,8 +1,8 @@
 """Bring a published build up to date with the feeds, without rebuilding it.
 
-Only the orders that a change touches are modelled again. Their new fact rows are upserted, and the
-components gain what those orders contribute now and lose what they contributed before. The stored
-tables are scanned to find these orders, but all that is written is in proportion to the changes.
+Each stored table is scanned once, for the rows around the batch's orders. All later steps work on those rows:
+the touched orders are modelled again, their fact rows are upserted, and the components, row counts and warnings
+gain what those orders contribute now and lose what they contributed before. The reports come from the components.
 """
 
 from __future__ import annotations
@@ -13,120 +13,137 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from latelane.functions.columns import named
-from latelane.operators.facts import DETAIL_COLUMNS, priced_items
-from latelane.operators.frames import union_all
-from latelane.operators.lookups import matching, narrowed
+from latelane.operators.facts import DETAIL_COLUMNS
+from latelane.operators.frames import matching, union_all, without
 from latelane.operators.model import COMPONENTS, FACTS, Model, derive
-from latelane.operators.quality import require
-from latelane.operators.reconciliation import compare, figures
+from latelane.operators.quality import quality_warnings, require
+from latelane.operators.reconciliation import compare, fact_figures, figures
 from latelane.plans import feeds as feed_jobs
+from latelane.plans.audit import AUDIT_FILE, refresh_audit
 from latelane.plans.exports import write_reports
-from latelane.session import in_parallel, materialize, staged
+from latelane.session import Stage, in_parallel, scratch
 from latelane.sources.releases import Draft, NothingPublished, Release, amend
 from latelane.sources.schemas import SOURCES
 
 # A sum of fractions -> the count of its terms. With no terms left it is reset, shedding any rounding error.
 _FRACTIONAL_SUMS = {"days_sum": "eligible", "review_sum": "reviewed"}
-
-
-def _touched_orders(draft: Draft, changed: Mapping[str, DataFrame]) -> DataFrame:
-    ids = [rows.select("order_id") for name, rows in changed.items() if name != "customers"]
-    if "customers" in changed:
-        # An order that has since moved to another customer is merely modelled once more than it need be.
-        orders = draft.tables["market_orders"].history(draft.spark)
-        ids.append(matching(orders, changed["customers"].select("customer_id")).select("order_id"))
-    return staged(union_all(ids).distinct())
-
-
-def _sources_of(draft: Draft, touched: DataFrame) -> dict[str, DataFrame]:
-    """The merged rows that the touched orders are built from."""
-
-    def with_parents(name: str, column: str) -> dict[str, DataFrame]:
-        rows, parent = staged(draft.lookup(name, touched)), SOURCES[name].parents[column]
-        return {name: rows, parent: narrowed(draft[parent], rows.select(column))}
-
-    orders, items = in_parallel(
-        draft.spark,
-        [partial(with_parents, "market_orders", "customer_id"), partial(with_parents, "order_items", "product_id")],
-    )
-    return {**orders, **items, "order_reviews": narrowed(draft["order_reviews"], touched)}
-
-
-def _adjust_component(draft: Draft, name: str, before: DataFrame, after: DataFrame) -> None:
-    key, build = COMPONENTS[name].key, COMPONENTS[name].build
-    gained = build(after)
-    measures = gained.columns[len(key) :]
-    lost = build(before).selectExpr(*key, *(f"-{measure} AS {measure}" for measure in measures))
-    change = staged(gained.unionByName(lost))
-    sums = {measure: f"sum({measure})" for measure in measures}
-    for measure in sums.keys() & _FRACTIONAL_SUMS:
-        sums[measure] = f"if(sum({_FRACTIONAL_SUMS[measure]}) = 0, 0, sum({measure}))"
-    groups = draft.lookup(name, change.select(*key)).unionByName(change).groupBy(*key).agg(*named(**sums))
-    # The first measure counts the group's rows.
-    draft.upsert(name, groups.where(f"{measures[0]} > 0"), key, removed=change)
-
-
-def _refresh_fact(draft: Draft, name: str, touched: DataFrame, inputs: Mapping[str, DataFrame]) -> None:
-    """Replace the touched orders' rows of one fact, then refresh whatever is stored on top of it."""
-    components = [other for other, component in COMPONENTS.items() if component.fact == name and other in draft]
-    # An order never leaves the order fact, so its earlier row there matters only to the components.
-    needs_earlier_rows = name != "order_fact" or bool(components)
-    before = materialize(draft.lookup(name, touched).drop(*DETAIL_COLUMNS)) if needs_earlier_rows else None
-    after = draft.upsert(name, derive(Model(draft, **inputs), name), FACTS[name].key, removed=before)
-    following = [partial(_adjust_component, draft, component, before, after) for component in components]
-    if name == "order_fact":
-        others = [other for other in FACTS if other != name and other in draft]
-        following += [partial(_refresh_fact, draft, other, touched, {**inputs, name: after}) for other in others]
-    in_parallel(draft.spark, following)
-
-
-def _refresh_checks(draft: Draft, touched: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of the whole tables, and distinct orders and sales of the touched ones.
-
-    The files of all other orders are unchanged and were reconciled when they were written.
-    """
-    orders = inputs["market_orders"]
-    items = priced_items(inputs["order_items"]).join(orders, "order_id", "left_semi")
-    refreshed = draft.lookup("order_fact", touched)
-    whole_counts = {"order_grain": figures("actual", draft["order_fact"], order_grain="count(*)")}
-    if "monthly_components" in draft:
-        whole_counts["monthly_orders"] = figures("actual", draft["monthly_components"], monthly_orders="sum(orders)")
-    return compare(
-        figures("expected", draft["market_orders"], **dict.fromkeys(whole_counts, "count(*)")),
-        *whole_counts.values(),
-        figures("expected", orders, distinct_orders="count(*)"),
-        figures("expected", items, item_sales="sum(price_cents)"),
-        figures("actual", refreshed, distinct_orders="count(DISTINCT order_id)", item_sales="sum(item_sales_cents)"),
-    )
-
-
-def refresh_model(draft: Draft, changed: Mapping[str, DataFrame]) -> None:
-    """Update the facts and components that `draft` holds for the source rows that a merge `changed`."""
-    touched = _touched_orders(draft, changed)
-    inputs = _sources_of(draft, touched)
-    _refresh_fact(draft, "order_fact", touched, inputs)
-    require("Reconciling the refresh", _refresh_checks(draft, touched, inputs).collect())
-
-
-def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame]) -> Release:
+_BY_ORDER = ("market_orders", "order_items", "order_reviews")
+
+
+class _Refresh:
+    """The touched orders' source and fact rows `before` and `after` a merge that wrote the `changed` rows."""
+
+    def __init__(self, draft: Draft, around: Mapping[str, DataFrame], changed: Mapping[str, DataFrame], stage: Stage):
+        self.draft, self.stage = draft, stage
+        ids = [rows.select("order_id") for name, rows in changed.items() if name in _BY_ORDER]
+        if "customers" in changed:
+            ids.append(matching(around["market_orders"], changed["customers"].select("customer_id")).select("order_id"))
+        self.touched = stage(union_all(ids).distinct())
+        self.before = {**around, **{name: matching(around[name], self.touched) for name in _BY_ORDER}}
+        self.after = dict(self.before)
+
+        def apply(name: str) -> None:
+            key, rows = SOURCES[name].key, changed[name]
+            kept = without(self.before[name], rows.select(*key)) if key else self.before[name]
+            self.after[name] = stage(kept.unionByName(rows))
+
+        in_parallel(draft.spark, (partial(apply, name) for name in changed))
+
+    def _adjust_component(self, name: str) -> None:
+        key, fact, build = COMPONENTS[name].key, COMPONENTS[name].fact, COMPONENTS[name].build
+        gained = build(self.after[fact])
+        measures = gained.columns[len(key) :]
+        lost = build(self.before[fact]).selectExpr(*key, *(f"-{measure} AS {measure}" for measure in measures))
+        change = gained.unionByName(lost)
+        sums = {measure: f"sum({measure})" for measure in measures}
+        for measure in sums.keys() & _FRACTIONAL_SUMS:
+            sums[measure] = f"if(sum({_FRACTIONAL_SUMS[measure]}) = 0, 0, sum({measure}))"
+        groups = self.draft.lookup(name, change.select(*key)).unionByName(change).groupBy(*key).agg(*named(**sums))
+        # The first measure counts the group's rows.
+        self.draft.upsert(name, groups.where(f"{measures[0]} > 0"), key, removed=lost)
+
+    def update_fact(self, name: str) -> None:
+        """Replace the touched orders' rows of one fact, then update whatever is stored on top of it."""
+        draft, earlier = self.draft, self.draft.lookup(name, self.touched).drop(*DETAIL_COLUMNS)
+        self.before[name], rows = in_parallel(
+            draft.spark, [partial(self.stage, earlier), partial(derive, Model(draft, **self.after), name)]
+        )
+        self.after[name] = draft.upsert(name, rows, FACTS[name].key, removed=self.before[name])
+        following = {other: self._adjust_component for other, part in COMPONENTS.items() if part.fact == name}
+        if name == "order_fact":
+            following |= {other: self.update_fact for other in FACTS if other != name}
+        in_parallel(draft.spark, (partial(update, other) for other, update in following.items() if other in draft))
+
+    def checks(self, stored_orders: int) -> DataFrame:
+        """Grain and sales of the touched orders, and that the months add up to all orders.
+
+        The rows of all other orders are unchanged and were reconciled when they were written.
+        """
+        before, after = self.before["market_orders"], self.after["market_orders"]
+        model = {**self.after, "order_items": matching(self.after["order_items"], after.select("order_id"))}
+        if AUDIT_FILE not in self.draft.files:
+            # Unchecked sources may hold items of unknown products, which are in no category.
+            model.pop("category_fact", None)
+        sides = [
+            *fact_figures(model),
+            figures("expected", before, stored_order_grain="count(*)"),
+            figures("actual", self.before["order_fact"], stored_order_grain="count(*)"),
+        ]
+        if "monthly_components" in self.draft:
+            sides += [
+                figures("expected", before, monthly_orders=f"{stored_orders} - count(*)"),
+                figures("expected", after, monthly_orders="count(*)"),
+                figures("actual", self.draft["monthly_components"], monthly_orders="sum(orders)"),
+            ]
+        return compare(*sides)
+
+    def growth(self) -> dict[str, int]:
+        """By name, how many rows each source has gained and, if they are audited, each kind of warning."""
+        terms = []
+        for sign, tables in (1, self.after), (-1, self.before):
+            terms += [tables[name].selectExpr(f"'{name}'", f"{sign}L") for name in (*_BY_ORDER, "customers")]
+            if AUDIT_FILE in self.draft.files:
+                terms.append(quality_warnings(tables).selectExpr("warning", f"{sign} * records"))
+        return dict(union_all(term.toDF("name", "gain") for term in terms).groupBy("name").sum().collect())
+
+
+def _refresh_model(refresh: _Refresh, stored_orders: int) -> None:
+    draft = refresh.draft
+    refresh.update_fact("order_fact")
+    steps = [lambda: refresh.checks(stored_orders).collect(), refresh.growth]
+    if "reports/summary" in draft.files:
+        steps.append(partial(write_reports, draft, Model(draft)))
+    checks, growth, *_ = in_parallel(draft.spark, steps)
+    require("Reconciling the refresh", checks)
+    draft.notes["orders"] = stored_orders + growth.get("market_orders", 0)
+    if AUDIT_FILE in draft.files:
+        refresh_audit(draft, growth)
+
+
+def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame], batch: str | None = None) -> Release:
     """Apply a batch of messages, by feed name, to the live release of `output` and publish the next.
 
-    Quarantine, sources and whichever facts, components and reports the release holds change together.
-    Batches may overlap and come in any order: a child that arrives before its parent waits in
-    quarantine and is merged with the batch that brings the parent.
+    Quarantine, sources and whichever facts, components, reports and audit record the release holds change
+    together. Batches may overlap and come in any order: a child that arrives before its parent waits in
+    quarantine and is merged with the batch that brings the parent. Merged messages are recorded under the name
+    `batch`, or else under the number of the release.
     """
-    draft = amend(spark, output)
-    if "market_orders" not in draft:
-        raise NothingPublished(f"{output} holds no sources to apply messages to.")
-    messages = feed_jobs.with_waiting_orphans(draft, feeds)
-    accepted = feed_jobs.store_accepted(draft, draft, messages)
-
-    def merge() -> None:
-        changed = feed_jobs.merge_sources(draft, accepted)
-        if changed and "order_fact" in draft:
-            refresh_model(draft, changed)
-        if "reports/summary" in draft.files:
-            write_reports(draft, Model(draft))
-
-    in_parallel(spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])
-    return draft.publish()
+    with amend(spark, output) as draft, scratch(spark) as stage:
+        if "market_orders" not in draft:
+            raise NothingPublished(f"{output} holds no sources to apply messages to.")
+        feed_jobs.allow_merges(draft)
+        messages = feed_jobs.due_messages(draft, feeds, stage)
+        if not messages:
+            return draft.publish()
+        stored_orders = draft["market_orders"]
+        around = feed_jobs.rows_around(draft, messages, stage)
+        accepted = feed_jobs.store_accepted(draft, around, messages, batch)
+
+        def merge() -> None:
+            changed = feed_jobs.merge_sources(draft, around, accepted)
+            if "order_fact" in draft:
+                count = draft.notes.get("orders") or stored_orders.count()
+                _refresh_model(_Refresh(draft, around, changed, stage), count)
+
+        in_parallel(spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])
+        return draft.publish()

@@ -56,9 +56,9 @@ def write_snapshot(spark: SparkSession, model: Tables, location: str) -> Release
         "categories": model["category_components"],
         "reviews": model["review_components"],
     }
-    draft = begin(spark, location)
-    in_parallel(spark, (partial(write_json, rows, draft.new_file(name), "gzip") for name, rows in members.items()))
-    return draft.publish()
+    with begin(spark, location) as draft:
+        in_parallel(spark, (partial(write_json, rows, draft.new_file(name), "gzip") for name, rows in members.items()))
+        return draft.publish()
 
 
 def refresh_snapshot(spark: SparkSession, build_output: str, location: str) -> Release:
@@ -75,6 +75,11 @@ def read_snapshot(spark: SparkSession, location: str) -> dict[str, DataFrame]:
         raise SnapshotUnreadable(location) from error
 
 
+def quality_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The warnings to show beside the dashboard. They describe the whole build, whatever is selected."""
+    return read_snapshot(spark, location)["warnings"].orderBy("warning")
+
+
 def dashboard_view(spark: SparkSession, location: str, selections: Mapping[str, Selection]) -> DataFrame:
     """Answer every dashboard panel for the named selections from the snapshot alone.
 

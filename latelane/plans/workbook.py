@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from importlib.resources import files
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
@@ -15,6 +16,8 @@ from latelane.operators.frames import union_all
 from latelane.session import in_parallel
 from latelane.sources.releases import Release, live
 
+_EXPLAIN = re.compile(r"\A(?:\s|--.*\n)*EXPLAIN(?:\s+(?:EXTENDED|FORMATTED|CODEGEN|COST))?\b", re.IGNORECASE)
+
 
 class NotAQuery(ValueError):
     """The text is not one read-only SQL query."""
@@ -35,16 +38,23 @@ def _create_view(release: Release, name: str) -> None:
 
 
 def run_query(spark: SparkSession, statement: str) -> DataFrame:
-    """Run one SQL query. Anything else, such as INSERT or DROP, raises `NotAQuery` without being run.
+    """Run one SQL query, or EXPLAIN one. Anything else, such as INSERT or DROP, raises `NotAQuery` without being run.
 
-    Spark's grammar allows only a query inside parentheses, so its own parser does the refusing.
+    Spark's grammar allows only a query after DESCRIBE QUERY, so its own parser judges the text as it was given.
     This guards against mistakes; access control belongs to the file system.
     """
-    query = statement.strip().removesuffix(";")
     try:
-        return spark.sql(f"(\n{query}\n)")
+        described = spark.sql(f"DESCRIBE QUERY\n{_EXPLAIN.sub('', statement)}")
     except ParseException as error:
         raise NotAQuery(f"Expected a single read-only query. {error}") from error
+    except AnalysisException as error:
+        # A command of one word, such as RESET, reads as the name of a column in a table called QUERY.
+        if "`QUERY`" not in str(error):
+            raise
+        described = None
+    if described is None or described.columns[0] != "col_name":
+        raise NotAQuery("Expected a single read-only query.")
+    return spark.sql(statement)
 
 
 def standard_statements() -> list[str]:

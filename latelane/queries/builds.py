@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latelane.operators.frames import union_all
 from latelane.operators.model import FACTS, reporting_model
-from latelane.plans import control_totals, exports, snapshot, workbook
+from latelane.plans import cases, control_totals, exports, snapshot, workbook
 from latelane.plans.build import begin_from_tables, publish_model, store_model
 from latelane.queries import facts, quality, reports
-from latelane.queries.definitions import as_numbers, over_export
+from latelane.queries.definitions import as_numbers, over_export, valid_time
 from latelane.session import in_parallel, work_folder
 from latelane.sources.parquet import ParquetFolder
+from latelane.sources.releases import live
 
 # An analyst's question that no standard report answers: is freight worth more where parcels run late?
 FREIGHT_BY_STATE_QUESTION = """
@@ -54,11 +55,11 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     release = exports.publish_reports(spark, model, work_folder(spark, "reports"))
 
     def describe(name: str) -> DataFrame:
-        rows = exports.read_report(release, name)
+        rows = exports.read_report(spark, release.output, name)
         header = ",".join(rows.columns)
         return control_totals.of_report(rows).selectExpr(f"'{name}' AS report", f"'{header}' AS header", "*")
 
-    return union_all(in_parallel(spark, (partial(describe, name) for name in (*exports.CSV_REPORTS, "summary"))))
+    return union_all(in_parallel(spark, (partial(describe, name) for name in exports.REPORTS)))
 
 
 REPORT_SQL = {
@@ -149,3 +150,19 @@ FREIGHT_BY_STATE_SQL = over_export("""
     SELECT customer_state, count(*) AS eligible_orders, 100 * avg(is_late) AS late_pct,
            100 * sum(freight_cents) / nullif(sum(item_sales_cents), 0) AS freight_pct_of_sales
     FROM fact WHERE is_late IS NOT NULL GROUP BY ALL""")
+
+
+def late_order_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a build, write the cases of all its late orders, and read them back."""
+    return cases.publish_cases(live(spark, _published_facts(spark, data_dir)), work_folder(spark, "cases"))["cases"]
+
+
+LATE_ORDER_CASES_SQL = over_export(f"""
+    SELECT order_id, purchase_year, customer_state, (arrived::DATE - promised::DATE)::INTEGER AS days_late,
+           item_sales_cents, review_score,
+           list_sort(list_distinct(ARRAY(SELECT seller_id FROM priced WHERE order_id = fact.order_id))) AS seller_ids,
+           list_sort(ARRAY(SELECT category FROM by_category WHERE order_id = fact.order_id)) AS categories,
+           CASE WHEN handed_off >= bought AND handed_off <= arrived THEN handed_off > (
+               SELECT max({valid_time("shipping_limit_date")}) FROM priced WHERE order_id = fact.order_id)
+           END AS missed_handoff
+    FROM fact WHERE is_late = 1""")

@@ -187,3 +187,24 @@ DAILY_BACKLOG_SQL = over_export("""
         FROM fact
         WHERE is_late IS NOT NULL OR (order_status IN ('processing', 'shipped') AND promised IS NOT NULL)
     ) GROUP BY ALL""")
+
+
+def delivery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's parcels that arrive within each number of days, counting those still under way."""
+    sources = ParquetFolder(spark, data_dir)
+    as_of = deliveries.latest_purchase(sources["market_orders"])
+    return deliveries.delivery_survival(orders_with(sources, with_customer), as_of)
+
+
+DELIVERY_SURVIVAL_SQL = over_export("""
+    SELECT *, 100 * (1 - product(1 - delivered / at_risk) OVER (PARTITION BY customer_state ORDER BY wait_days))
+                  AS delivered_pct
+    FROM (
+        SELECT DISTINCT customer_state, wait_days,
+               count(*) OVER (PARTITION BY customer_state ORDER BY wait_days DESC) AS at_risk,
+               count(is_late) OVER (PARTITION BY customer_state, wait_days) AS delivered
+        FROM (
+            SELECT *, (if(is_late IS NULL, max(bought) OVER (), arrived)::DATE - bought::DATE)::INTEGER AS wait_days
+            FROM fact
+        ) WHERE is_late IS NOT NULL OR order_status IN ('processing', 'shipped') AND bought IS NOT NULL
+    ) WHERE delivered > 0""")

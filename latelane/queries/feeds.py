@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelane.operators import changes, sellers
-from latelane.operators.facts import orders_with, with_sole_seller
+from latelane.operators import changes, monitoring, sellers
+from latelane.operators.facts import orders_with, with_items, with_sole_seller
 from latelane.operators.frames import union_all
 from latelane.operators.model import COMPONENTS, FACTS
 from latelane.operators.reports import seller_punctuality
@@ -22,6 +23,7 @@ from latelane.sources.releases import Release, begin, publish_tables
 from latelane.sources.schemas import FEEDS, SOURCES, Tables
 
 SECOND_BATCH_START = "TIMESTAMP_NTZ '2018-11-01'"
+ARRIVAL_WEEK = "trunc(date(received_at), 'week')"
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,57 @@ SOURCES_MERGE_SQL = over_merged("""
     FROM current_market_orders""")
 
 
+def _message_outcomes(release: Release, feed: str) -> DataFrame:
+    standing = release[FEEDS[feed]].where("message_id IS NOT NULL").selectExpr("message_id", "true AS stands")
+    messages = union_all(release[table(feed)] for table in (feeds.accepted_table, feeds.quarantine_table))
+    return messages.join(standing, "message_id", "left").selectExpr(
+        f"'{feed}' AS feed_name",
+        "message_id",
+        f"{ARRIVAL_WEEK} AS arrival_week",
+        "date(batch) AS merged_week",
+        "coalesce(reason, if(merged_week = arrival_week, 'accepted', 'released')) AS outcome",
+        "stands IS NOT NULL AS is_current",
+    )
+
+
+def feed_orphan_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feeds week by week, and tell of each message when it was merged and whether it still stands."""
+    tables, output = ParquetFolder(spark, data_dir), work_folder(spark, "weekly-merge")
+    begin_from_tables(tables, output, copy=FEEDS.values()).publish()
+    arrivals = union_all(tables[feed].selectExpr(f"string({ARRIVAL_WEEK}) AS week") for feed in FEEDS).distinct()
+    # Without any message, one empty batch still makes the tables that are read below.
+    for week in sorted(row.week for row in arrivals.collect()) or [date.min.isoformat()]:
+        batch = {feed: tables[feed].where(f"{ARRIVAL_WEEK} = DATE '{week}'") for feed in FEEDS}
+        release = apply_feeds(spark, output, batch, week)
+    return union_all(_message_outcomes(release, feed) for feed in FEEDS)
+
+
+def _timed_feed(feed: str) -> str:
+    """A feed's judged messages with the week in which they and the last of their parents were there."""
+    weeks = ["date_trunc('week', received_at)::DATE"]
+    weeks += [
+        f"""if(own.{column} IN (SELECT {column} FROM {parent}), NULL,
+               (SELECT min(merged_week) FROM timed_{SOURCES[parent].feed} WHERE {column} = own.{column}))"""
+        for column, parent in SOURCES[FEEDS[feed]].parents.items()
+        if SOURCES[parent].feed
+    ]
+    rivals = f"PARTITION BY reason, {', '.join(SOURCES[FEEDS[feed]].key or ['message_id'])}"
+    return f"""timed_{feed} AS (
+        SELECT *, {weeks[0]} AS arrival_week, if(reason IS NULL, greatest({", ".join(weeks)}), NULL) AS merged_week,
+               reason IS NULL AND row_number() OVER ({rivals} ORDER BY changed_at DESC, message_id DESC) = 1
+                   AS is_current
+        FROM judged_{feed} own)"""
+
+
+_TIMED_FEEDS = ", ".join(_timed_feed(feed) for level in changes.FEED_LEVELS for feed in level)
+FEED_ORPHAN_RETRY_SQL = f"WITH {JUDGED_FEEDS}, {_TIMED_FEEDS} " + " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed_name, message_id, arrival_week, merged_week,
+               coalesce(reason, if(merged_week > arrival_week, 'released', 'accepted')) AS outcome, is_current
+        FROM timed_{feed}"""
+    for feed in FEEDS
+)
+
+
 def _refreshed(spark: SparkSession, data_dir: str, stored: Collection[str]) -> Release:
     tables, output = ParquetFolder(spark, data_dir), work_folder(spark, "refresh")
     draft = begin_from_tables(tables, output)
@@ -87,15 +140,47 @@ def components_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPONENTS_REFRESH_SQL = over_merged("FROM components")
 
 
-def seller_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the accepted messages move sellers into, out of and within the investigation queue."""
-    tables = ParquetFolder(spark, data_dir)
+def _merged_orders_and_items(tables: Tables) -> Tables:
     accepted = changes.accepted_messages(tables, {feed: tables[feed] for feed in FEEDS if feed != "review_feed"})
-    merged = {
+    return {
         name: changes.merged_source(name, tables[name], accepted[SOURCES[name].feed])
         for name in ("market_orders", "order_items")
     }
 
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How and why the accepted messages change each purchase month's figures, for review before they go out."""
+    tables = ParquetFolder(spark, data_dir)
+    old, new = (orders_with(sources, with_items) for sources in (tables, _merged_orders_and_items(tables)))
+    return monitoring.monthly_restatement(old, new)
+
+
+_CONTRIBUTIONS = """
+    SELECT order_id, purchase_month, order_status, is_late, [1, eligible_delivery, coalesce(is_late, 0),
+           if(order_status = 'delivered', coalesce(item_sales_cents, 0), 0)] AS figures
+    FROM fact"""
+MONTHLY_RESTATEMENT_SQL = f"""
+    WITH earlier AS ({over_export(_CONTRIBUTIONS)}), later AS ({over_merged(_CONTRIBUTIONS)}), causes AS (
+        SELECT later.order_id, CASE
+            WHEN earlier.order_id IS NULL THEN 'new_order'
+            WHEN earlier.purchase_month IS DISTINCT FROM later.purchase_month THEN 'moved'
+            WHEN earlier.figures = later.figures THEN NULL
+            WHEN earlier.order_status IS DISTINCT FROM later.order_status THEN 'status'
+            WHEN earlier.is_late IS DISTINCT FROM later.is_late THEN 'dates' ELSE 'items' END AS cause
+        FROM later LEFT JOIN earlier ON earlier.order_id = later.order_id
+    )
+    SELECT purchase_month, cause, count(DISTINCT order_id) AS changed_orders,
+           sum(way * figures[1])::BIGINT AS orders_change, sum(way * figures[2])::BIGINT AS eligible_change,
+           sum(way * figures[3])::BIGINT AS late_change, sum(way * figures[4])::BIGINT AS sales_cents_change
+    FROM (SELECT *, 1 AS way FROM later UNION ALL SELECT *, -1 FROM earlier) JOIN causes USING (order_id)
+    WHERE cause IS NOT NULL GROUP BY ALL"""
+
+
+def seller_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the accepted messages move sellers into, out of and within the investigation queue."""
+    tables = ParquetFolder(spark, data_dir)
+    merged = _merged_orders_and_items(tables)
+
     def queue(sources: Tables) -> DataFrame:
         return seller_punctuality(orders_with(sources, with_sole_seller), tables["sellers"], sellers.SMALL_SAMPLE)
 

@@ -106,7 +106,8 @@ STREAM_LATE_REVIEW_MATCHES_SQL = f"""
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of the reported items per category, with corrections applied."""
     tables, output = ParquetFolder(spark, data_dir), work_folder(spark, "category-sales")
-    items.track_category_sales(tables.stream("item_feed"), product_categories(tables), output).awaitTermination()
+    feed, categories = tables.stream("item_feed"), product_categories(tables)
+    items.track_category_sales(feed, categories, output, arrived=tables["item_feed"]).awaitTermination()
     return live(spark, output)["category_sales"]
 
 

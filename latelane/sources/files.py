@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +14,21 @@ class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = self._hadoop("fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+
+    def _data_files(self, path: str) -> Sequence[JavaObject]:
+        """A file by itself, or those in a folder that Spark would read, in order. The listing stays in the JVM."""
+        if not self.exists(path):
+            return []
+        status = self._system.getFileStatus(self._path(path))
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        return self._system.globStatus(self._path(f"{literal}/[^_.]*")) if status.isDirectory() else [status]
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -25,10 +39,14 @@ class FileSystem:
         """Bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last file, in sort order, that matches a glob."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def count_files(self, path: str) -> int:
+        return len(self._data_files(path))
+
+    def smallest_file(self, path: str) -> str:
+        return min(self._data_files(path), key=lambda status: status.getLen()).getPath().toString()
+
+    def names(self, folder: str) -> list[str]:
+        return [status.getPath().getName() for status in self._data_files(folder)]
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
@@ -39,6 +57,28 @@ class FileSystem:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def join_parts(self, path: str, target: str, headed: bool) -> None:
+        """Create one file with the content of a folder's parts, keeping only the first of their header lines."""
+        header_bytes = 0
+        with closing(self._system.create(self._path(target), False)) as joined:
+            for status in self._data_files(path):
+                with closing(self._system.open(status.getPath())) as part:
+                    part.skipNBytes(header_bytes)
+                    if headed and not header_bytes:
+                        header = part.readLine() + "\n"
+                        joined.writeBytes(header)
+                        header_bytes = len(header)
+                    part.transferTo(joined)
+
+    def supersede(self, path: str, target: str) -> None:
+        """Make a finished file the content of `target` in one step. It fails if that is a folder."""
+        self._system.mkdirs(self._path(target).getParent())
+        choice = self._hadoop("fs.Options$Rename")
+        options = self._gateway.new_array(choice, 1)
+        options[0] = choice.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path(self.absolute(path)), self._path(self.absolute(target)), options)
+
     def rename_if_absent(self, path: str, target: str) -> bool:
         """Make a finished file appear under `target` in one step, unless that name is taken."""
         self._system.mkdirs(self._path(target).getParent())

@@ -5,9 +5,11 @@ writes into a folder of its own and finishes by adding one small file that lists
 
     <output>/runs/<time>-<id>/<name>/...    written once and never changed
     <output>/releases/0000000007.json       the highest number is the live release
+    <output>/releases/latest                a recent number, so that readers need not list all releases
+    <output>/reports/<name>.csv             copies of the live reports, at paths that never change
 
-A job that is refused or stopped adds no such file, so readers never see its work and a restart has
-nothing to clean up. Nothing is ever overwritten or deleted.
+A job that is refused or stopped adds no release, so readers never see its work, and it discards its own folder
+on the way out. No job removes what another run wrote.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from latelane.operators.frames import union_all
 from latelane.session import in_parallel
 from latelane.sources.files import FileSystem
-from latelane.sources.stored_table import REMOVED, StoredTable
+from latelane.sources.stored_table import REMOVED, VERSION, StoredTable
 
-# A table with more folders than this has its newest ones rewritten as one.
-MAX_PARTS = 8
+# A table with more folders than this has its changes rewritten as one.
+MAX_PARTS = 16
 COMPACTED_FILE_BYTES = 64 << 20
+_LATEST = "releases/latest"
 
 
 class NothingPublished(LookupError):
@@ -66,11 +69,16 @@ class Release:
         return self.tables[name].lookup(keys)
 
     def runs_in_use(self) -> list[str]:
-        """The run folders that this release reads. A retention policy may expire the older others."""
+        """The run folders that this release reads, however old they are."""
         runs = f"{self.output}/runs/"
         paths = itertools.chain(self.files.values(), *(table.parts for table in self.tables.values()))
         return sorted({runs + path.removeprefix(runs).split("/")[0] for path in paths if path.startswith(runs)})
 
+    def unused_runs(self) -> list[str]:
+        """The other run folders: replaced, or left by a killed job. They can go once no job or reader is at work."""
+        names = FileSystem(self.spark, self.output).names(f"{self.output}/runs")
+        return sorted({f"{self.output}/runs/{name}" for name in names} - set(self.runs_in_use()))
+
     def _resolve(self, path: str) -> str:
         return f"{self.output}/{path}" if path.startswith("runs/") else path
 
@@ -92,17 +100,32 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads like a release, but only to its own job.
 
-    Each write returns its rows as stored, so that later steps need not compute them again.
+    Each write returns its rows as stored, so that later steps need not compute them again. Used in a `with`
+    block, a draft that is not published by the end of the block is discarded.
     """
 
     def __init__(self, spark: SparkSession, output: str, previous: dict[str, Any]):
         super().__init__(spark, output, {**previous, "number": previous["number"] + 1})
         self._run = f"{self.output}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
         self._writes = itertools.count()
+        self._copies: dict[str, str] = {}
+        self._may_be_live = False
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        if not self._may_be_live:
+            FileSystem(self.spark, self.output).remove(self._run)
 
-    def new_file(self, name: str) -> str:
-        """The path for a file output, such as a report. It takes over from any earlier one of that name."""
+    def new_file(self, name: str, also_at: str | None = None) -> str:
+        """The path for a file output, such as a report. It takes over from any earlier one of that name.
+
+        On publishing, its parts also become the content of the one file `<output>/<also_at>`.
+        """
         self.files[name] = f"{self._run}/{name}"
+        if also_at:
+            self._copies[also_at] = self.files[name]
         return self.files[name]
 
     def link(self, name: str, path: str, columns: dict[str, str]) -> None:
@@ -124,7 +147,8 @@ class Draft(Release):
             return self.replace(name, rows)
         if removed is not None:
             rows = union_all([rows, removed.selectExpr(*key, f"true AS {REMOVED}")])
-        return self._extend(name, rows, key)
+        version = (self.number << 32) + next(self._writes)
+        return self._extend(name, rows.selectExpr("*", f"{version}L AS {VERSION}"), key)
 
     def set_columns(self, name: str, columns: dict[str, str]) -> None:
         """Change which columns a table has, without rewriting it. New ones are null in the existing rows."""
@@ -133,9 +157,17 @@ class Draft(Release):
     def publish(self) -> Release:
         """Make everything written so far live, in one step."""
         system, listing, pending = FileSystem(self.spark, self.output), self._listing(), f"{self._run}/release.json"
+        for name, parts in self._copies.items():
+            system.join_parts(parts, f"{self._run}/copies/{name}", headed=name.endswith(".csv"))
+        system.write_text(f"{self._run}/copies/{_LATEST}", str(self.number))
         system.write_text(pending, json.dumps(listing))
-        if not system.rename_if_absent(pending, f"{self.output}/releases/{self.number:010d}.json"):
+        # If the rename is interrupted, nobody knows whether it happened, and the folder has to stay.
+        self._may_be_live = True
+        self._may_be_live = system.rename_if_absent(pending, _release_file(self.output, self.number))
+        if not self._may_be_live:
             raise PublishConflict(f"Release {self.number} of {self.output} was published by another job.")
+        for name in (*self._copies, _LATEST):
+            system.supersede(f"{self._run}/copies/{name}", f"{self.output}/{name}")
         return Release(self.spark, self.output, listing)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
@@ -151,19 +183,25 @@ class Draft(Release):
         return table.with_parts([part]).history(self.spark)
 
     def _compacted(self, name: str, table: StoredTable) -> StoredTable:
-        """Rewrite the newest folders as one, leaving alone any folder larger than all that follow it."""
-        sizes = [FileSystem(self.spark, part).size(part) for part in table.parts]
-        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
-        rows = table.with_parts(table.parts[kept:]).net_changes(self.spark) if kept else table.read(self.spark)
+        """Rewrite the changes as one folder, or the whole table once they outweigh its first folder."""
+        first, *changes = (FileSystem(self.spark, part).size(part) for part in table.parts)
+        kept = table.parts[:1] if first > sum(changes) else []
+        rows = table.with_parts(table.parts[1:]).net_changes(self.spark) if kept else table.read(self.spark)
         # Merging neighbouring partitions, unlike a shuffle, keeps rows that arrived together in one file.
-        rows = rows.coalesce(sum(sizes[kept:]) // COMPACTED_FILE_BYTES + 1)
-        return table.with_parts([*table.parts[:kept], self._write(name, rows, table.partition_by)])
+        rows = rows.coalesce(sum(changes) // COMPACTED_FILE_BYTES + 1)
+        return table.with_parts([*kept, self._write(name, rows, table.partition_by)])
+
+
+def _release_file(output: str, number: int) -> str:
+    return f"{output}/releases/{number:010d}.json"
 
 
 def _live_listing(spark: SparkSession, output: str) -> dict[str, Any]:
-    system = FileSystem(spark, output)
-    name = system.last_name(f"{output}/releases/[0-9]*.json")
-    return json.loads(system.read_text(f"{output}/releases/{name}")) if name else {"number": 0}
+    system, latest = FileSystem(spark, output), f"{output}/{_LATEST}"
+    number = int(system.read_text(latest)) if system.exists(latest) else 0
+    while system.exists(_release_file(output, number + 1)):
+        number += 1
+    return json.loads(system.read_text(_release_file(output, number))) if number else {"number": 0}
 
 
 def live(spark: SparkSession, output: str) -> Release:
@@ -186,6 +224,6 @@ def amend(spark: SparkSession, output: str) -> Draft:
 
 def publish_tables(spark: SparkSession, output: str, **tables: DataFrame) -> Release:
     """Write the given tables and publish them together."""
-    draft = begin(spark, output)
-    in_parallel(spark, (partial(draft.replace, name, rows) for name, rows in tables.items()))
-    return draft.publish()
+    with begin(spark, output) as draft:
+        in_parallel(spark, (partial(draft.replace, name, rows) for name, rows in tables.items()))
+        return draft.publish()

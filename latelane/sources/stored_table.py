@@ -1,7 +1,7 @@
 """A table kept as a list of Parquet folders, oldest first, so that a change writes only its own rows.
 
-Without a key, the table is all rows of all folders. With one, a later folder's row replaces an earlier
-one's, and a row flagged as removed takes its key out.
+Without a key, the table is all rows of all folders. With one, the later folders are a log of changes: of the
+rows for one key the highest version counts, and one that is flagged as removed takes its key out.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from latelane.functions.columns import quoted
-from latelane.operators.frames import last_per_key, union_all
-from latelane.operators.lookups import matching, without
+from latelane.operators.frames import last_per_key, matching, union_all, without
 
-REMOVED = "_removed"
-_PART = "_part"
+VERSION, REMOVED = "_version", "_removed"
 
 
 @dataclass(frozen=True)
@@ -32,38 +30,39 @@ class StoredTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if len(self.parts) == 1 or not self.key:
-            return union_all(self._scan(spark, part, self.columns) for part in self.parts)
+            return self._scan(spark, self.parts, self.columns)
         # The first folder holds nearly all rows, so it is only filtered, never regrouped.
-        changes = self.with_parts(self.parts[1:])._versions(spark)
-        unchanged = without(self._scan(spark, self.parts[0], self.columns), changes.selectExpr(*self.key))
+        changes = self.with_parts(self.parts[1:])._log(spark)
+        unchanged = without(self._scan(spark, self.parts[:1], self.columns), changes.selectExpr(*self.key))
         return unchanged.unionByName(_present(self._newest(changes)))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys` in all of its columns."""
         if len(self.parts) > 1 and set(keys.columns) <= set(self.key):
-            return _present(self._newest(matching(self._versions(keys.sparkSession), keys)))
+            return _present(self._newest(matching(self._log(keys.sparkSession), keys)))
         return matching(self.read(keys.sparkSession), keys)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """The rows of all folders, replaced ones included. Cheaper to scan than the table itself."""
-        return _present(self._versions(spark))
+        return _present(self._log(spark))
 
     def net_changes(self, spark: SparkSession) -> DataFrame:
         """The rows and removals of one folder that would have the same effect as all of these."""
-        versions = self._versions(spark)
-        return (self._newest(versions) if self.key else versions).drop(_PART)
+        return self._newest(self._log(spark)) if self.key else self.read(spark)
 
-    def _scan(self, spark: SparkSession, part: str, columns: dict[str, str]) -> DataFrame:
-        rows = spark.read.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())).parquet(part)
-        return rows.selectExpr(*map(quoted, columns)) if self.partition_by else rows
+    def _scan(self, spark: SparkSession, parts: Sequence[str], columns: dict[str, str]) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+        if not self.partition_by:
+            return reader.parquet(*parts)
+        # Spark finds partitions only below one root at a time.
+        return union_all(reader.parquet(part).selectExpr(*map(quoted, columns)) for part in parts)
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        scans = (self._scan(spark, part, {**self.columns, REMOVED: "boolean"}) for part in self.parts)
-        return union_all(scan.selectExpr("*", f"{number} AS {_PART}") for number, scan in enumerate(scans))
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return self._scan(spark, self.parts, {**self.columns, VERSION: "bigint", REMOVED: "boolean"})
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.key, [_PART, f"{REMOVED} IS NULL"])
+    def _newest(self, log: DataFrame) -> DataFrame:
+        return last_per_key(log, self.key, [VERSION, f"{REMOVED} IS NULL"])
 
 
-def _present(versions: DataFrame) -> DataFrame:
-    return versions.where(f"{REMOVED} IS NULL").drop(REMOVED, _PART)
+def _present(log: DataFrame) -> DataFrame:
+    return log.where(f"{REMOVED} IS NULL").drop(VERSION, REMOVED)

@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from latelane.operators.changes import own_defect
 from latelane.operators.facts import priced_items
-from latelane.session import in_parallel, materialize
-from latelane.sources.releases import Draft
+from latelane.operators.skew import hot_keys, salted_join
+from latelane.session import in_parallel
+from latelane.sources.releases import Draft, amend
 from latelane.sources.schemas import MESSAGE_VERSION, SOURCES
-from latelane.streaming.runner import start, upsert_and_total
+from latelane.streaming.runner import start_updates
+from latelane.streaming.state import REFUSED_ID, net_sums, revisions, set_aside, with_refusal
 
 ITEM_KEY = SOURCES["order_items"].key
 
-_MEASURES = {"item_count": "1", "price_cents": "price_cents", "freight_cents": "freight_cents"}
+_MEASURES = ("item_count", "price_cents", "freight_cents")
 
 
-def _count_items(draft: Draft, accepted: DataFrame) -> None:
-    items = priced_items(accepted).select(*ITEM_KEY, *MESSAGE_VERSION, "category", "price_cents", "freight_cents")
-    before = draft["category_sales"] if "category_sales" in draft else None
-    totals = upsert_and_total(draft, "current_items", items, ITEM_KEY, before, "category", **_MEASURES)
-    draft.replace("category_sales", totals.where("item_count > 0"))
+def _apply_revisions(draft: Draft, revised: DataFrame) -> None:
+    current = revised.select("current.*")
+    so_far = [draft["category_sales"]] if draft.notes["batch"] else []
+    gained, lost = [current.where("refused IS NULL"), *so_far], [revised.select("replaced.*")]
+    totals = net_sums(gained, lost, "category", _MEASURES).where("item_count > 0")
+    writes = partial(draft.replace, "category_sales", totals), partial(set_aside, draft, current)
+    hot, *_ = in_parallel(draft.spark, [partial(hot_keys, current, "product_id"), *writes])
+    draft.notes["hot_products"] = list(hot.items())
 
 
 def track_category_sales(
-    item_feed: DataFrame, categories: DataFrame, output: str, every: str | None = None
+    item_feed: DataFrame, categories: DataFrame, output: str, every: str | None = None, arrived: DataFrame | None = None
 ) -> StreamingQuery:
     """Keep `category_sales`: count, price and freight of the reported items, each by its newest sound message.
 
     `categories` is `facts.product_categories`. Messages with a null key, a bad amount or an unknown
-    product go to `quarantine`.
+    product go to `quarantine`. A stream cannot be counted beforehand, so the products that are salted are those
+    that were hot in the last micro-batch of the run before, or at first among the messages that have `arrived`.
     """
+    noted = amend(item_feed.sparkSession, output).notes.get("hot_products")
+    hot = hot_keys(arrived, "product_id") if noted is None and arrived is not None else dict(noted or ())
+    labelled = salted_join(item_feed, categories, "product_id", "left", hot, ["message_id"])
     reason = f"coalesce({own_defect('item_feed')}, if(category IS NULL, 'orphan', NULL))"
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        labelled = batch.join(categories, "product_id", "left")
-        judged = materialize(labelled.selectExpr(*batch.columns, "category", f"{reason} AS reason"))
-        refused = judged.where("reason IS NOT NULL").drop("category").distinct()
-        in_parallel(
-            draft.spark,
-            [
-                lambda: _count_items(draft, judged.where("reason IS NULL")),
-                lambda: draft.upsert("quarantine", refused, ["message_id"]),
-            ],
-        )
-
-    return start(item_feed, output, apply, every)
+    items = priced_items(with_refusal(labelled, reason, item_feed.columns)).selectExpr("*", "1L AS item_count")
+    key = (*ITEM_KEY, REFUSED_ID)
+    revised = revisions(items.select(*key, *MESSAGE_VERSION, "product_id", "category", *_MEASURES, "refused"), key)
+    return start_updates(revised, output, _apply_revisions, every)

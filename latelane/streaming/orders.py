@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from latelane.functions.columns import named
-from latelane.functions.measures import PENDING, percent, total
+from latelane.functions.measures import PENDING, percent
 from latelane.functions.parsing import parse_time
-from latelane.operators.changes import REPORTED_LATE, merged_source
+from latelane.operators.changes import REPORTED_LATE, merged_source, newest
 from latelane.operators.facts import PROMISED, delivery_outcomes
-from latelane.operators.lookups import narrowed
-from latelane.operators.skew import hot_keys, salted_join
-from latelane.session import in_parallel
+from latelane.operators.frames import matching
+from latelane.session import in_parallel, scratch
 from latelane.sources.releases import Draft, amend
 from latelane.sources.schemas import MESSAGE_VERSION
-from latelane.streaming.runner import days_of, start, upsert_and_total, winning_changes
+from latelane.streaming.runner import days_of, start, start_updates
+from latelane.streaming.state import REFUSED_ID, net_sums, revisions, set_aside, with_refusal
 
 ORDER_KEY = ("order_id",)
 
@@ -30,45 +30,46 @@ def track_orders(order_feed: DataFrame, output: str, every: str | None = None) -
 
     Messages without an order id go to `quarantine`.
     """
+    columns = ("order_id", "message_id", "changed_at", "order_status", "eligible_delivery", "is_late", "delivery_days")
+    screened = with_refusal(order_feed, "if(order_id IS NULL, 'null_key', NULL)", order_feed.columns)
+    judged = delivery_outcomes(screened).select(*columns, REFUSED_ID, "refused")
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        judged = delivery_outcomes(batch.where("order_id IS NOT NULL")).select(
-            "order_id", "message_id", "changed_at", "order_status", "eligible_delivery", "is_late", "delivery_days"
-        )
-        winners = winning_changes(draft, "current_orders", judged, ORDER_KEY).drop("replaced")
-        refused = batch.where("order_id IS NULL").distinct().selectExpr("*", "'null_key' AS reason")
-        in_parallel(
-            draft.spark,
-            [
-                partial(draft.upsert, "current_orders", winners, ORDER_KEY),
-                partial(draft.upsert, "quarantine", refused, ["message_id"]),
-            ],
-        )
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        store = partial(draft.upsert, "current_orders", changed.where("refused IS NULL").select(*columns), ORDER_KEY)
+        in_parallel(draft.spark, [store, partial(set_aside, draft, changed)])
 
-    return start(order_feed, output, apply, every)
+    return start_updates(newest(judged, (*ORDER_KEY, REFUSED_ID)), output, apply, every)
 
 
-def _located(orders: DataFrame, states: DataFrame) -> DataFrame:
-    hot = hot_keys(orders, "customer_id")
-    located = salted_join(delivery_outcomes(orders), states, "customer_id", "left", hot, ["order_id", "message_id"])
-    return located.select("order_id", *MESSAGE_VERSION, "customer_state", "eligible_delivery", "is_late")
+def _counted(orders: DataFrame, *kept: str) -> DataFrame:
+    return delivery_outcomes(orders).select("order_id", "customer_id", *kept, *named(**_STATE_MEASURES))
 
 
-def _store_state_rates(draft: Draft, totals: DataFrame) -> None:
-    rates = totals.where("orders > 0").selectExpr("*", f"{percent('late_orders', 'eligible_orders')} AS late_pct")
-    draft.replace("state_late_rates", rates)
+def _state_rates(*counts: DataFrame) -> DataFrame:
+    totals = net_sums(counts, [], "customer_state", _STATE_MEASURES).where("orders > 0")
+    return totals.selectExpr("*", f"{percent('late_orders', 'eligible_orders')} AS late_pct")
 
 
 def _seed_state_rates(draft: Draft, orders: DataFrame, customers: DataFrame, customer_feed: DataFrame) -> None:
     current = merged_source("customers", customers, customer_feed.where("customer_id IS NOT NULL"))
     states = draft.replace("customer_states", current.select("customer_id", "customer_state"))
-    unversioned = orders.selectExpr("*", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS message_id")
-    stored = draft.replace("order_outcomes", _located(unversioned, states))
-    sums = named(**{name: total(sql) for name, sql in _STATE_MEASURES.items()})
-    _store_state_rates(draft, stored.groupBy("customer_state").agg(*sums))
+    by_customer = net_sums([draft.replace("export_orders", _counted(orders))], [], "customer_id", _STATE_MEASURES)
+    rates = draft.replace("export_rates", _state_rates(by_customer.join(states, "customer_id", "left")))
+    draft.replace("state_late_rates", rates)
     draft.publish()
 
 
+def _revise_state_rates(draft: Draft, revised: DataFrame) -> None:
+    """An order's first message replaces its export row. Changes are summed by customer before states are joined."""
+    exported = draft.lookup("export_orders", revised.where("replaced IS NULL").select("current.order_id"))
+    gained, lost = [revised.select("current.*")], [revised.select("replaced.*"), exported]
+    so_far = draft["state_late_rates" if draft.notes["batch"] else "export_rates"]
+    with scratch(draft.spark) as stage:
+        by_customer = stage(net_sums(gained, lost, "customer_id", _STATE_MEASURES))
+        states = draft.lookup("customer_states", by_customer.select("customer_id"))
+        draft.replace("state_late_rates", _state_rates(so_far, by_customer.join(states, "customer_id", "left")))
+
+
 def track_state_late_rates(
     order_feed: DataFrame,
     output: str,
@@ -82,19 +83,11 @@ def track_state_late_rates(
     The first run starts from the export's `orders` and fixes each customer's state, from `customers`
     and the whole of `customer_feed`.
     """
-    first = amend(order_feed.sparkSession, output)
-    if "state_late_rates" not in first:
-        _seed_state_rates(first, orders, customers, customer_feed)
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        messages = _located(batch, narrowed(draft["customer_states"], batch.select("customer_id")))
-        before = draft["state_late_rates"]
-        totals = upsert_and_total(
-            draft, "order_outcomes", messages, ORDER_KEY, before, "customer_state", **_STATE_MEASURES
-        )
-        _store_state_rates(draft, totals)
-
-    return start(order_feed.where("order_id IS NOT NULL"), output, apply, every)
+    with amend(order_feed.sparkSession, output) as first:
+        if "state_late_rates" not in first:
+            _seed_state_rates(first, orders, customers, customer_feed)
+    messages = _counted(order_feed.where("order_id IS NOT NULL"), *MESSAGE_VERSION)
+    return start_updates(revisions(messages, ORDER_KEY), output, _revise_state_rates, every)
 
 
 def count_daily_statuses(order_feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -112,7 +105,7 @@ def count_daily_statuses(order_feed: DataFrame, output: str, every: str | None =
     def apply(draft: Draft, batch: DataFrame) -> None:
         unseen = batch.distinct()
         if "seen_messages" in draft:
-            seen = narrowed(draft["seen_messages"].where(days_of(batch)), batch.select("message_id"))
+            seen = matching(draft["seen_messages"].where(days_of(batch)), batch.select("message_id"))
             unseen = unseen.join(seen, "message_id", "left_anti")
         terms = draft.append("seen_messages", unseen.sortWithinPartitions("day")).selectExpr(
             "day", "order_status", "1L AS messages", "bigint(delayed) AS delayed_messages"
@@ -136,18 +129,18 @@ def track_overdue_orders(order_feed: DataFrame, output: str, every: str | None =
     )
 
     def overdue(orders: DataFrame, today: str) -> DataFrame:
-        late = orders.where(f"{PENDING} AND estimated_date < DATE '{today}'").drop(*MESSAGE_VERSION)
+        late = orders.where(f"estimated_date < DATE '{today}'")
         return late.selectExpr("*", f"datediff(DATE '{today}', estimated_date) AS days_overdue")
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        winners = winning_changes(draft, "current_orders", batch, ORDER_KEY).drop("replaced")
-        changed = draft.upsert("current_orders", winners, ORDER_KEY)
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        promised = changed.where(f"{PENDING} AND estimated_date IS NOT NULL").drop(*MESSAGE_VERSION)
+        still_open = draft.upsert("open_orders", promised, ORDER_KEY, removed=changed)
         latest = changed.selectExpr("string(date(max(changed_at)))").first()[0]
         day_so_far = draft.notes.get("today")
         today = draft.notes["today"] = max(filter(None, [day_so_far, latest]), default=date.min.isoformat())
         if today == day_so_far:
-            draft.upsert("overdue_alerts", overdue(changed, today), ORDER_KEY, removed=changed)
+            draft.upsert("overdue_alerts", overdue(still_open, today), ORDER_KEY, removed=changed)
         else:
-            draft.replace("overdue_alerts", overdue(draft["current_orders"], today))
+            draft.replace("overdue_alerts", overdue(draft["open_orders"], today))
 
-    return start(messages, output, apply, every)
+    return start_updates(newest(messages, ORDER_KEY), output, apply, every)

@@ -12,8 +12,8 @@ from latelane.functions.measures import DELAY_DAYS
 from latelane.functions.parsing import parse_score
 from latelane.operators.deliveries import POOR_SCORE
 from latelane.operators.facts import delivery_outcomes
-from latelane.operators.frames import union_all
-from latelane.operators.lookups import narrowed
+from latelane.operators.frames import matching, union_all
+from latelane.operators.skew import hot_keys, salted_join
 from latelane.sources.releases import Draft
 from latelane.streaming.runner import days_of, start
 
@@ -38,17 +38,16 @@ def _matches(deliveries: DataFrame, reviews: DataFrame, hours: int) -> DataFrame
         "changed_at AS reviewed",
         "review_score",
     )
-    return (
-        late.join(poor, ["order_id", "period"])
-        .where(f"abs(reviewed - reported) <= INTERVAL {hours:d} HOURS")
-        .select("order_message_id", "review_message_id", "order_id", "review_score", "days_late")
-    )
+    pairs = salted_join(poor, late, "order_id", "inner", hot_keys(poor, "order_id"), ["review_message_id"], ["period"])
+    near = pairs.where(f"abs(reviewed - reported) <= INTERVAL {hours:d} HOURS")
+    return near.select("order_message_id", "review_message_id", "order_id", "review_score", "days_late")
 
 
 def _add_matches(hours: int, draft: Draft, batch: DataFrame) -> None:
     earlier = batch.limit(0)
     if "candidates" in draft:
-        earlier = narrowed(draft["candidates"].where(days_of(batch, _days_apart(hours))), batch.select("order_id"))
+        near = draft["candidates"].where(days_of(batch, _days_apart(hours)))
+        earlier = matching(near, batch.select("order_id").distinct())
     unseen = batch.distinct().join(earlier, ["feed", "message_id"], "left_anti")
     new = draft.append("candidates", unseen.sortWithinPartitions("day"))
     # Every new pair has a new message on at least one side, and falls under exactly one of these.

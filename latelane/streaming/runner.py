@@ -1,73 +1,59 @@
 """Run a stream into a published output, one release per micro-batch.
 
-No message is ever too late here, so no watermark could bound a state store. The jobs keep their state
-in the Parquet tables that they publish instead. Each micro-batch updates all of a job's tables in one
-step and recognises what it has seen before by content, so a batch that is replayed after a stop, or
-even after the loss of the stream's checkpoint, changes nothing.
+Each micro-batch updates all of a job's tables in one step. One that is replayed after a stop changes nothing,
+and after the loss of its checkpoint a stream reads its feed again and arrives at the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from latelane.functions.columns import named
-from latelane.functions.measures import total
-from latelane.operators.changes import superseding
-from latelane.operators.frames import union_all
-from latelane.session import materialize
+from latelane.session import scratch
 from latelane.sources.releases import Draft, amend
 
+Apply = Callable[[Draft, DataFrame], None]
 
-def start(
-    stream: DataFrame, output: str, apply: Callable[[Draft, DataFrame], None], every: str | None = None
-) -> StreamingQuery:
-    """Call `apply` with the next release and each micro-batch, and publish that release.
+
+def _run(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start(stream: DataFrame, output: str, apply: Apply, every: str | None = None) -> StreamingQuery:
+    """Call `apply`, which must recognise rows that it has seen, with the next release and each micro-batch.
 
     With `every`, such as '5 minutes', the query runs until it is stopped. Without, it takes what has
     arrived and ends. Either way it resumes where the last run on `output` left off.
     """
 
-    def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        draft = amend(batch.sparkSession, output)
-        apply(draft, batch)
-        draft.publish()
+    def publish_batch(batch: DataFrame, _number: int) -> None:
+        with amend(batch.sparkSession, output) as draft:
+            apply(draft, batch)
+            draft.publish()
 
-    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", f"{output}/checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return _run(stream.writeStream.foreachBatch(publish_batch), output, every)
 
 
-def winning_changes(draft: Draft, table: str, messages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The messages that change `table`, each with the row that it `replaced`, if any."""
-    stored = draft.lookup(table, messages.select(*key).distinct()) if table in draft else messages.limit(0)
-    return superseding(messages, stored, key)
+def start_updates(updates: DataFrame, output: str, apply: Apply, every: str | None = None) -> StreamingQuery:
+    """Like `start`, for the changed keys of a stateful stream. The note `batch` is the number of the micro-batch.
 
+    Each is applied once. Number 0 means that the state begins anew, and so must any sum over its changes.
+    """
 
-def upsert_and_total(
-    draft: Draft,
-    table: str,
-    messages: DataFrame,
-    key: Sequence[str],
-    totals: DataFrame | None,
-    group: str,
-    **measures: str,
-) -> DataFrame:
-    """Upsert messages into `table` and return `totals`, the sums of `measures` per `group`, brought up to date.
+    def publish_batch(batch: DataFrame, number: int) -> None:
+        with amend(batch.sparkSession, output) as draft, scratch(batch.sparkSession) as stage:
+            # Reading the batch is what commits the state, so even a replayed one is read.
+            changed = stage(batch)
+            if number == 0 or number != draft.notes.get("batch"):
+                draft.notes["batch"] = number
+                apply(draft, changed)
+                draft.publish()
 
-    A corrected row first takes back what it contributed, so the table is never summed again.
-    """
-    changes = materialize(winning_changes(draft, table, messages, key))
-    draft.upsert(table, changes.drop("replaced"), key)
-    replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
-    terms = [
-        changes.select(group, *named(**measures)),
-        replaced.select(group, *named(**{name: f"-({sql})" for name, sql in measures.items()})),
-        *([] if totals is None else [totals]),
-    ]
-    return union_all(terms).groupBy(group).agg(*named(**{name: total(name) for name in measures}))
+    return _run(updates.writeStream.outputMode("update").foreachBatch(publish_batch), output, every)
 
 
 def days_of(batch: DataFrame, margin: int = 0) -> Column:

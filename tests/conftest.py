@@ -4,7 +4,6 @@ from contextlib import ExitStack
 
 import pytest
 
-from latelane.operators import sizes
 from latelane.session import create_session
 from tests.odd_tables import damaged_tables
 from tests.support import sample_folder, write_tables
@@ -41,14 +40,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def treat_tables_as_large(configure, monkeypatch):
-    """A switch after which nothing is small enough to broadcast, or to shuffle without filtering it first."""
-
-    def switch() -> None:
-        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(sizes, "LARGE_TABLE_BYTES", 0)
-
-    return switch
+def treat_tables_as_large(configure):
+    """A switch after which nothing is small enough to broadcast."""
+    return lambda: configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

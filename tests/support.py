@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -17,6 +17,7 @@ from latelane.sources.schemas import FEEDS, SCHEMAS, SOURCES
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "BIGINT": "bigint",
     "INTEGER": "int",
     "DOUBLE": "double",
@@ -146,3 +147,19 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str, ordered:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan of a frame, as it stands after any action on it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scans_and_shuffles(result: DataFrame) -> tuple[int, int]:
+    plan = executed_plan(result)
+    return plan.count("FileScan"), plan.count("Exchange hashpartitioning")
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files and stored results during `action`."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

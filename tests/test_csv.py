@@ -8,12 +8,12 @@ import random
 import pytest
 
 from latelane.queries import uploads as upload_queries
-from latelane.sources import csv_inspection, uploads
-from latelane.sources.csv_export import FILE_COLUMN, TOO_LONG_COLUMN, read_source
+from latelane.sources import uploads
+from latelane.sources.csv_export import DEFECT_COLUMN, FILE_COLUMN, read_source
 from latelane.sources.csv_inspection import inspect_export
 from latelane.sources.schemas import SOURCES
 from latelane.sources.text_formats import read_csv, write_csv
-from tests.support import assert_rows, frame, read_rows
+from tests.support import assert_rows, executed_plan, frame, read_rows
 
 HEADER = b"seller_id,seller_city,seller_state"
 VERDICTS = {
@@ -124,22 +124,26 @@ def test_sample_uploads(spark, sample):
     assert_rows(upload_queries.source_manifest(spark, sample).collect(), manifest)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_inspection.WHOLE_FILE_BYTES, 0], ids=["whole", "streamed"])
-def test_export_files_are_judged_and_hashed(spark, tmp_path, whole_file_bytes):
-    contents = [content for content in VERDICTS if content]
-    files = inspect_export(spark, export_folder(tmp_path, "sellers", contents), whole_file_bytes)
-    assert {file.source_name for file in files if file.verdict == "missing_source"} == set(SOURCES) - {"sellers"}
-    present = [file for file in files if file.verdict != "missing_source"]
-    rows = read_source(spark, "sellers", [file for file in present if file.verdict == "ok"]).collect()
+def test_export_files_are_judged_and_hashed(spark, tmp_path):
+    verdicts = {**VERDICTS, HEADER + b'\na,"never closed\nb,c': "open_quote"}
+    export = inspect_export(spark, export_folder(tmp_path, "sellers", verdicts))
+    missing = {refusal["file"] for refusal in export.refusals if refusal["verdict"] == "missing_source"}
+    assert missing == {path for name, path in export.paths.items() if name != "sellers"}
+    bad_headers = sum(refusal["files"] for refusal in export.refusals if refusal["verdict"] == "bad_header")
+    assert bad_headers == list(verdicts.values()).count("bad_header")
+    rows = read_source(spark, export, "sellers").collect()
 
     def verdict(file):
-        too_long = [row[TOO_LONG_COLUMN] for row in rows if row[FILE_COLUMN] == file.path]
-        by_records = "long_record" if any(too_long) else "ok" if too_long else "no_records"
+        defects = [row[DEFECT_COLUMN] for row in rows if row[FILE_COLUMN] == file.path]
+        by_records = next(filter(None, defects), "ok") if defects else "no_records"
         return by_records if file.verdict == "ok" else file.verdict
 
-    by_hash = {hashlib.sha256(content).hexdigest(): content for content in contents}
-    expected = {content: VERDICTS[content] for content in contents}
-    assert {by_hash[file.sha256]: verdict(file) for file in present} == expected
+    expected = {
+        hashlib.sha256(content).hexdigest(): wanted
+        for content, wanted in verdicts.items()
+        if content.removeprefix(b"\xef\xbb\xbf")
+    }
+    assert {file.sha256: verdict(file) for file in export.files.collect()} == expected
 
 
 def test_export_files_parse_like_the_csv_module(spark, tmp_path):
@@ -147,30 +151,51 @@ def test_export_files_parse_like_the_csv_module(spark, tmp_path):
     contents = [random_file(chance, source) for _ in range(40)]
     contents += [b"order_id,review_score" + end + b'mixed,1\r\nline,"2"\r\n\r\nends,3\n' for end in (b"\n", b"\r\n")]
     files = inspect_export(spark, export_folder(tmp_path, "order_reviews", contents))
-    rows = read_source(spark, "order_reviews", files).collect()
+    rows = read_source(spark, files, "order_reviews").collect()
     expected = [record for content in contents for record in records_of(content, source)]
     assert_rows((row[: len(source.columns)] for row in rows), expected)
 
 
-@pytest.mark.parametrize("line_break", ["", "\n"], ids=["one line each", "line break in quotes"])
-def test_a_large_file_is_split_among_tasks_where_that_is_safe(spark, tmp_path, configure, monkeypatch, line_break):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    monkeypatch.setattr(csv_inspection, "CHUNK_BYTES", 101)
+@pytest.mark.parametrize("line_break", ["", "\n"], ids=["one line each", "line breaks in quotes"])
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, configure, line_break):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "101"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance, text = random.Random(4), io.StringIO()
-    records = [[number, *("".join(random_text(chance).splitlines()) for _ in range(2))] for number in range(3000)]
-    csv.writer(text).writerows([*(record[: chance.randint(0, 6)] for record in records), ["last", line_break]])
+    records = [[at, *(line_break.join(random_text(chance).splitlines()) for _ in range(2))] for at in range(3000)]
+    longer_than_a_block = ["last", f'a,"{line_break}' * 2000]
+    csv.writer(text).writerows([*(record[: chance.randint(0, 6)] for record in records), longer_than_a_block])
     content = b"\xef\xbb\xbf" + HEADER + b"\r\n" + text.getvalue().encode()
-    files = inspect_export(spark, export_folder(tmp_path, "sellers", [content]), whole_file_bytes=0)
-    rows = read_source(spark, "sellers", files).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert (len({row.task for row in rows}) == 1) == bool(line_break)
+    export = inspect_export(spark, export_folder(tmp_path, "sellers", [content]))
+    assert export.files.first().sha256 == hashlib.sha256(content).hexdigest()
+    source = read_source(spark, export, "sellers")
+    rows = source.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in rows}) >= 8 and ("Exchange" in executed_plan(source)) == bool(line_break)
     assert_rows((row[:3] for row in rows), records_of(content, SOURCES["sellers"]))
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        HEADER + b'\ns 5" a,"one\ntwo",7" b\n"x\n",b,"\ny"\n',
+        HEADER + b'\r\na,b,"x\r"\r\nc,d,KV\r\n',
+        HEADER + b'\na,b,"x\r"\r\nc,d,KV\r\n',
+        HEADER + b"\n" + HEADER + b"\n",
+    ],
+    ids=["quotes within fields", "CR in quotes", "mixed line ends", "a record like the header"],
+)
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, configure, content):
+    export = inspect_export(spark, export_folder(tmp_path, "sellers", [content]))
+    for block_bytes in ("128m", "5"):
+        configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+        rows = read_source(spark, export, "sellers").collect()
+        assert_rows((row[:3] for row in rows), records_of(content, SOURCES["sellers"]))
+
+
 def test_written_text_reads_back_unchanged(spark, tmp_path):
     chance = random.Random(3)
     rows = [(str(number), random_text(chance) or None, random_text(chance) or None) for number in range(3000)]
     rows.append(("lone returns", "a\rb", "c\r"))
     write_csv(spark.createDataFrame(rows, SOURCES["sellers"].columns), f"{tmp_path}/sellers.csv")
     assert_rows(read_csv(spark, f"{tmp_path}/sellers.csv").collect(), rows)
-    loaded = read_source(spark, "sellers", inspect_export(spark, str(tmp_path)))
+    loaded = read_source(spark, inspect_export(spark, str(tmp_path)), "sellers")
     assert_rows((row[:3] for row in loaded.collect()), rows)

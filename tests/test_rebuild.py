@@ -7,6 +7,7 @@ import json
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from latelane.cli import main
@@ -80,10 +81,11 @@ def test_the_audit_record(build, export, sample):
     assert record["source"] == export and record["generated_utc"].endswith("+00:00")
     assert list(record["checks"].values()) == [True] * 14
     assert record["warnings"] == dict(run_sql(sample, quality.QUALITY_WARNINGS_SQL)[1])
+    manifest = Path(build.output, record["manifest"]).read_text().splitlines()
     for name in SOURCES:
-        [file] = record["tables"][name]["files"]
+        [file] = (file for file in map(json.loads, manifest) if file["source_name"] == name)
         assert file["sha256"] == hashlib.sha256(Path(f"{export}/{name}.csv").read_bytes()).hexdigest()
-        assert file["rows"] == len(read_rows(sample, name))
+        assert file["rows"] == record["tables"][name] == len(read_rows(sample, name))
     assert audit.audit_entries(build).count() == 29
 
 
@@ -106,9 +108,13 @@ def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(s
         rebuild.rebuild(spark, sound, output, progress=stop)
     assert (live(spark, output).tables, live(spark, output).files) == (before.tables, before.files)
     assert before["order_fact"].count() == build["order_fact"].count()
+    summary = Path(output, "reports/summary.json")
+    assert before.unused_runs() == [] and json.loads(summary.read_text())["all_orders"] > 1
 
-    rebuild.rebuild(spark, sound, output)
+    Path(sound, "sellers.csv").rename(Path(sound, "shops.txt"))
+    assert main(["rebuild", sound, output, "--file", "sellers=shops.txt"]) == 0
     restarted = live(spark, output)
+    assert restarted.unused_runs() == before.runs_in_use() and json.loads(summary.read_text())["all_orders"] == 1
     assert restarted["seller_fact"].select("order_id", "canal_nº1").collect() == [("o", "app")]
     assert [len(lines) for lines in lines_of(restarted.files["reports/seller_priority"])] == [1]
 
@@ -117,7 +123,7 @@ def test_a_refused_or_stopped_build_leaves_the_live_one_and_a_restart_finishes(s
     ("content", "verdict"),
     # Broken files, made up for the test.
     [
-        (b"", "missing_source"),
+        (b"", "bad_header"),
         (b"seller id\n", "bad_header"),
         (b"seller_id,seller_city,seller_state\ns,,,", "long_record"),
     ],
@@ -130,6 +136,18 @@ def test_a_broken_file_refuses_the_build(spark, tmp_path, capsys, content, verdi
     assert main(["status", f"{tmp_path}/build"]) == 1
 
 
+def test_an_empty_part_or_a_missing_source_is_refused(spark, tmp_path):
+    folder = Path(write_export(tmp_path / "export", {"sellers": SOUND_EXPORT["sellers"]}))
+    (folder / "order_reviews.csv").mkdir()
+    (folder / "order_reviews.csv/whole.csv").write_text("order_id,review_score\no,2\n")
+    (folder / "order_reviews.csv/truncated.csv").touch()
+    with pytest.raises(ChecksFailed, match="truncated.csv, verdict=bad_header") as refusal:
+        load.load_sources(spark, str(folder), f"{tmp_path}/sources")
+    assert [failure["verdict"] for failure in refusal.value.failures].count("missing_source") == 5
+    with pytest.raises(ChecksFailed, match="missing_source"):
+        load.load_sources(spark, f"{tmp_path}/nowhere", f"{tmp_path}/sources")
+
+
 def test_a_source_without_rows_is_not_loaded(spark, tmp_path):
     with pytest.raises(ChecksFailed, match="source_name=products, check_name=not_empty"):
         load.load_sources(spark, write_export(tmp_path, {**SOUND_EXPORT, "products": []}), f"{tmp_path}/sources")
@@ -196,6 +214,9 @@ def test_another_session_can_query_the_build(spark, build):
         "WITH none AS (SELECT * FROM sellers LIMIT 0) INSERT OVERWRITE sellers SELECT * FROM none",
         "FROM sellers INSERT INTO sellers SELECT *",
         "SELECT 1); DROP VIEW sellers; (SELECT 1",
+        "SELECT 1) UNION ALL (SELECT 2",
+        "EXPLAIN DROP VIEW sellers",
+        "RESET",
         "SET spark.sql.ansi.enabled = false",
     ],
 )
@@ -204,6 +225,27 @@ def test_only_queries_are_run(spark, statement):
         workbook.run_query(spark, statement)
 
 
+@pytest.mark.parametrize("statement", ["SELECT 1; -- note", "EXPLAIN SELECT 1", "-- why\nexplain formatted VALUES 1"])
+def test_any_form_of_query_is_run(spark, statement):
+    assert workbook.run_query(spark, statement).count() == 1
+
+
+def test_the_sql_command_delivers_all_rows(spark, build, tmp_path, capsys):
+    assert main(["sql", build.output, "SELECT * FROM range(2500)"]) == 0
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(2500))]
+    assert main(["sql", build.output, "SELECT * FROM order_fact", "--to", f"{tmp_path}/rows"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == build["order_fact"].count()
+
+
+def test_facts_are_sorted_by_state_and_cases_follow_a_selection(build, tmp_path):
+    for file in build["order_fact"].inputFiles():
+        states = [state or "" for state in pq.read_table(file)["customer_state"].to_pylist()]
+        assert states == sorted(states)
+    assert main(["cases", build.output, str(tmp_path), "--year", "2018", "--state", "KV"]) == 0
+    [late] = build["monthly_components"].where("year = '2018' AND state = 'KV'").selectExpr("sum(late)").first()
+    assert live(build.spark, str(tmp_path))["cases"].count() == late > 0
+
+
 def test_opening_an_empty_output_fails_clearly(spark, tmp_path):
     with pytest.raises(NothingPublished):
         workbook.open_tables(spark, str(tmp_path))
@@ -212,12 +254,13 @@ def test_opening_an_empty_output_fails_clearly(spark, tmp_path):
 def test_reading_commands(build, snapshot_location, sample, tmp_path, capsys):
     for command, expected in [
         (["status", build.output], build.files["reports/summary"]),
-        (["sql", build.output, "SELECT count(*) AS known FROM category_translation"], "|58"),
+        (["sql", build.output, "SELECT count(*) AS known FROM category_translation"], "known\n58"),
         (["workbook", build.output], "cancellation_pct"),
         (["findings", build.output], "top_seller_id"),
         (["query", "diagnostics.lane_priority", sample], "seller_state"),
         (["train", "delivery-time", build.output, f"{tmp_path}/model", "--cutoff", "2018-06-01"], "promises_kept"),
         (["dashboard", snapshot_location, "--state", "KV", "--minimum", "30"], "focus"),
+        (["dashboard", snapshot_location, "--state", "none"], "orders_without_reviews"),
         (["seller-queue", snapshot_location, str(tmp_path), "--year", "2018"], "seller_queue"),
     ]:
         assert main(command) == 0

@@ -9,7 +9,7 @@ import pytest
 from latelane.cli import main
 from latelane.operators.model import Model
 from latelane.operators.quality import ChecksFailed
-from latelane.plans import refresh
+from latelane.plans import rebuild, refresh
 from latelane.plans.build import begin_from_tables, store_model
 from latelane.plans.exports import write_reports
 from latelane.queries import feeds
@@ -17,7 +17,17 @@ from latelane.queries.definitions import fact_rows, over_merged
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import Draft, amend, live
 from latelane.sources.schemas import FEEDS
-from tests.support import SOUND_EXPORT, assert_matches_sql, assert_rows, frame, run_sql, write_tables
+from tests.support import (
+    SOUND_EXPORT,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    read_rows,
+    rows_read,
+    run_sql,
+    write_export,
+    write_tables,
+)
 
 
 def message(feed, number, day, **changes):
@@ -109,3 +119,48 @@ def test_a_refresh_that_does_not_reconcile_is_not_published(spark, draft):
     with pytest.raises(ChecksFailed, match="order_grain"):
         apply(spark, output, review_feed=[message("review_feed", 1, day=1)])
     assert live(spark, output).number == number
+
+
+def test_the_audit_record_and_the_reports_follow_a_refresh(spark, tmp_path):
+    output = rebuild.rebuild(spark, write_export(tmp_path / "export", SOUND_EXPORT), f"{tmp_path}/build").output
+    messages = {
+        "customer_feed": [message("customer_feed", 1, day=1, customer_id="new", customer_state=None)],
+        "order_feed": [message("order_feed", 1, day=1, order_id="second", customer_id="new")],
+        "review_feed": [message("review_feed", 1, day=1)],
+    }
+    for release in (2, 3):
+        apply(spark, output, **messages)
+        record = json.loads(Path(output, "reports/audit.json").read_text())
+        assert (record["release"], record["built_as_release"]) == (release, 1)
+        assert list(record["tables"].values()) == [2, 2, 1, 2, 1, 1, 1]
+        assert {name: count for name, count in record["warnings"].items() if count} == {
+            "orders_with_multiple_reviews": 1,
+            "delivered_orders_missing_items": 1,
+            "orders_without_reviews": 1,
+            "orders_without_items": 1,
+            "missing_customer_states": 1,
+        }
+        assert json.loads(Path(output, "reports/summary.json").read_text())["all_orders"] == 2
+
+
+def test_an_orphan_is_judged_again_only_when_its_parent_arrives(spark, draft):
+    output = draft.publish().output
+    parents = [None, "never", "later"]
+    orphans = [message("order_feed", at, day=1, order_id=str(at), customer_id=who) for at, who in enumerate(parents)]
+    apply(spark, output, order_feed=orphans, review_feed=[message("review_feed", 1, day=1, order_id="2")])
+    release = apply(spark, output, customer_feed=[message("customer_feed", 1, day=2, customer_id="later")])
+    written = release.tables["order_feed_quarantine"].history(spark)
+    assert sorted(row.message_id for row in written.collect()) == [0, 1, 2]
+    assert sorted(row.message_id for row in release["order_feed_quarantine"].collect()) == [0, 1]
+    assert [(row.order_id, row.batch) for row in release["review_feed_accepted"].collect()] == [("2", "release 3")]
+
+
+def test_a_refresh_reads_each_stored_table_about_once(spark, sample, tmp_path):
+    draft = begin_from_tables(ParquetFolder(spark, sample), str(tmp_path))
+    store_model(draft)
+    write_reports(draft, draft)
+    release = draft.publish()
+    stored = sum(release[name].count() for name in release.tables)
+    messages = {feed: read_rows(sample, feed)[:2] for feed in FEEDS}
+    # The keys of the orders are read a second time, and the reports read the components, which loom large here.
+    assert rows_read(spark, lambda: apply(spark, release.output, **messages)) < 1.5 * stored

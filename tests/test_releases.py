@@ -81,3 +81,30 @@ def test_small_writes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
         draft.append("numbers", spark.range(1))
     assert files < set(draft["numbers"].inputFiles())
     assert draft["numbers"].count() == 100_006
+
+
+def test_an_unfinished_draft_is_discarded_and_a_published_one_kept(spark, tmp_path):
+    for publish in (True, False):
+        with pytest.raises(InterruptedError), amend(spark, str(tmp_path)) as draft:
+            draft.append("numbers", spark.range(3))
+            if publish:
+                draft.publish()
+            raise InterruptedError
+    release = live(spark, str(tmp_path))
+    assert release["numbers"].count() == 3 and len(list((tmp_path / "runs").iterdir())) == 1
+
+
+def test_the_live_release_is_found_without_the_history_and_from_a_stale_hint(spark, tmp_path):
+    for _ in range(4):
+        amend(spark, str(tmp_path)).publish()
+    (tmp_path / "releases/0000000001.json").unlink()
+    (tmp_path / "releases/.latest.crc").unlink()
+    (tmp_path / "releases/latest").write_text("2")
+    assert live(spark, str(tmp_path)).number == 4
+
+
+def test_the_parts_of_a_report_become_one_file_with_one_header(spark, tmp_path):
+    draft = begin(spark, f"{tmp_path}/a [b] c")
+    spark.range(0, 6, 1, 3).toDF("nº").write.csv(draft.new_file("report", also_at="report.csv"), header=True)
+    draft.publish()
+    assert (tmp_path / "a [b] c/report.csv").read_text().split() == ["nº", *"012345"]

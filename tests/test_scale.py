@@ -4,14 +4,27 @@ import itertools
 import random
 import re
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from latelane.operators import graph, lookups, ranking, skew
+from latelane.estimators import purchase_features
+from latelane.operators import changes, frames, graph, quality, ranking, reconciliation, skew
+from latelane.operators.model import reporting_model
 from latelane.operators.status_history import FLOOD_MESSAGES, status_periods
 from latelane.queries import dashboard, diagnostics, facts, reports, uploads
-from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, read_rows, rows_frame, write_tables
+from latelane.sources.parquet import ParquetFolder
+from latelane.sources.releases import begin
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    frame,
+    read_rows,
+    rows_frame,
+    scans_and_shuffles,
+    write_tables,
+)
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
 
@@ -70,16 +83,13 @@ def test_components_of_a_chain_a_star_and_pairs(spark):
     assert {component for _, component in labels} == {"chain 0", "star 0", *(f"pair{at} left" for at in range(20))}
 
 
-@pytest.mark.parametrize("words", [2, lookups.FILTER_WORDS], ids=["saturated", "roomy"])
-def test_lookups_are_exact_however_full_the_filter(spark, monkeypatch, treat_tables_as_large, words):
+def test_lookups_match_nulls_and_whole_keys(spark, treat_tables_as_large):
     treat_tables_as_large()
-    monkeypatch.setattr(lookups, "FILTER_WORDS", words)
     rows = list(itertools.product([None, *map(str, range(60))], repeat=2))
     wanted = rows[::37]
     table, keys = (rows_frame(spark, values, "first string, second string") for values in (rows, wanted))
-    assert_rows(lookups.matching(table, keys).collect(), wanted)
-    assert_rows(lookups.without(table, keys).collect(), set(rows) - set(wanted))
-    assert (lookups.narrowed(table, keys).count() < 2 * len(wanted)) == (words > 2)
+    assert_rows(frames.matching(table, keys).collect(), wanted)
+    assert_rows(frames.without(table, keys).collect(), set(rows) - set(wanted))
 
 
 @pytest.fixture(scope="module")
@@ -126,8 +136,33 @@ def test_salting_evens_out_the_tasks_and_keeps_unmatched_rows(spark, configure,
     assert max(Counter(row.task for row in rows).values()) < 2000
 
 
+def test_a_key_that_is_hot_only_at_the_end_of_each_file_is_spread(spark, configure, treat_tables_as_large):
+    treat_tables_as_large()
+    configure({"spark.sql.adaptive.enabled": "false"})
+    many = spark.range(0, 60_000, 1, 4).selectExpr("id", "if(id % 15000 < 10000, id, -1) AS key")
+    joined = skew.spread_join(many, spark.range(-1, 60_000).toDF("key"), "key")
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 1.5 * 60_000 / 8
+
+
+def test_hot_keys_are_salted_beyond_the_facts(spark, skewed, tmp_path, treat_tables_as_large):
+    treat_tables_as_large()
+    tables, model = ParquetFolder(spark, skewed), begin(spark, str(tmp_path))
+    orders = model.replace("purchases", purchase_features.purchases(tables))
+    purchase_features.learn_features(model, orders, date(2018, 6, 1))
+    bulk = tables["order_items"].selectExpr("*", "xxhash64(order_id, order_item_id) AS message_id")
+    for result, key in [
+        (purchase_features.with_features(orders, model), "seller"),
+        (changes.accepted_messages(tables, {"item_feed": bulk}, lambda _, rows: rows)["item_feed"], "product_id"),
+    ]:
+        assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt#", executed_plan(result))
+
+
 @hot_joins
-def test_hot_keys_that_are_not_salted_can_be_split_by_spark(spark, skewed, configure, query, statement, key):
+def test_hot_keys_that_are_not_salted_can_be_split_by_spark(
+    spark, skewed, configure, monkeypatch, query, statement, key
+):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10**9)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -172,3 +207,12 @@ def test_a_filter_on_outcomes_does_not_parse_times_again(spark, sample):
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample):
     assert "TakeOrderedAndProject(limit=15" in executed_plan(reports.seller_top_k(spark, sample))
     assert "row_number(), 15, Partial" in executed_plan(dashboard.all_scope_seller_queues(spark, sample))
+
+
+def test_the_numbers_of_scans_and_shuffles(spark, sample, treat_tables_as_large):
+    treat_tables_as_large()
+    tables = ParquetFolder(spark, sample)
+    assert scans_and_shuffles(facts.order_item_totals(spark, sample)) == (1, 1)
+    assert scans_and_shuffles(facts.order_fact(spark, sample)) == (4, 5)
+    assert scans_and_shuffles(quality.source_gate(tables)) == (7, 2)
+    assert scans_and_shuffles(reconciliation.model_reconciliation(reporting_model(tables))) == (9, 11)

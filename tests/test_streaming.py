@@ -14,7 +14,7 @@ from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import Draft, live
 from latelane.streaming.landing import landing_summary
 from latelane.streaming.orders import track_orders
-from tests.support import SOUND_EXPORT, arrow_table, assert_matches_sql, assert_rows, read_rows
+from tests.support import SOUND_EXPORT, arrow_table, assert_matches_sql, assert_rows, read_rows, rows_read
 
 STATIC_TABLES = ("market_orders", "customers", "customer_feed", "products", "category_translation")
 
@@ -97,18 +97,38 @@ def test_files_in_disorder(spark, sample, tmp_path, monkeypatch):
     assert_rows(streams.stream_csv_landing(spark, sample).collect(), expected)
 
 
-def test_losing_the_checkpoint_doubles_nothing(spark, sample, tmp_path):
-    assert main(["stream", "daily-counts", sample, f"{tmp_path}/first"]) == 0
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        ("daily-counts", "daily_status_counts", streams.STREAM_DAILY_STATUS_COUNTS_SQL),
+        ("state-rates", "state_late_rates", streams.STREAM_STATE_LATE_RATES_SQL),
+    ],
+    ids=["daily-counts", "state-rates"],
+)
+def test_losing_the_checkpoint_doubles_nothing(spark, sample, tmp_path, job, table, statement):
+    assert main(["stream", job, sample, f"{tmp_path}/first"]) == 0
     output = str(shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns("checkpoint")))
-    assert main(["stream", "daily-counts", sample, output]) == 0
-    assert live(spark, output).number == 2
-    assert_matches_sql(live(spark, output)["daily_status_counts"], sample, streams.STREAM_DAILY_STATUS_COUNTS_SQL)
+    assert main(["stream", job, sample, output]) == 0
+    assert live(spark, output).number == live(spark, f"{tmp_path}/first").number + 1
+    assert_matches_sql(live(spark, output)[table], sample, statement)
 
 
 def message(number, changed_at, **columns):
     return {"message_id": number, "changed_at": changed_at, "received_at": changed_at, **columns}
 
 
+@pytest.mark.parametrize("job", ["orders", "overdue", "state-rates", "category-sales"])
+def test_a_small_batch_does_not_read_the_state(spark, tmp_path, job):
+    inbox, feed = Inbox(tmp_path, job), "item_feed" if job == "category-sales" else "order_feed"
+    for name in STATIC_TABLES:
+        inbox.deliver(name, SOUND_EXPORT.get(name, []))
+    row = {**SOUND_EXPORT["market_orders"][0], **SOUND_EXPORT["order_items"][0], "order_status": "shipped"}
+    inbox.deliver(feed, [message(at, datetime(2018, 10, 1), **row | {"order_id": str(at)}) for at in range(1500)])
+    inbox.run()
+    inbox.deliver(feed, [message(1500, datetime(2018, 10, 1), **row | {"order_id": "7"})])
+    assert 0 < rows_read(spark, inbox.run) < 30
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     inbox, tables = Inbox(tmp_path, "orders"), ParquetFolder(spark, str(tmp_path))
     inbox.deliver("order_feed", [message(1, datetime(2018, 10, 1), order_id="o", order_status="processing")])
