@@ -27,10 +27,10 @@ from latelane.session import scratch
 
 THRESHOLD = 0.7
 COUNTED_CLAUSES = 3
-# A term is a word, or a stem of one of these lengths followed by a star.
+# A term is a word, or a stem of one of these lengths followed by a star, which stands for any ending.
 STEM_LENGTHS = range(3, 9)
 # A learned term occurs in this many toxic documents at least, and this share of its documents is toxic.
-MIN_DOCUMENTS, MIN_PRECISION = 3, 0.7
+MIN_DOCUMENTS, MIN_PRECISION = 2, 0.5
 # A toxic document is explained by this many insults. A new term must supply MIN_GAIN of those still missing.
 EXPLAINING_INSULTS, MIN_GAIN = 2, 4
 
@@ -58,10 +58,11 @@ def _texts(values: pa.Array) -> Iterator[str]:
 
 def _terms(words: Iterable[str]) -> set[str]:
     """The distinct words and their stems."""
-    terms = stems = set(words)
+    terms = set(words)
+    stems = {word[:-1] for word in terms}
     for length in reversed(STEM_LENGTHS):
         stems = {stem[:length] for stem in stems}
-        terms = terms.union([f"{stem}*" for stem in stems if len(stem) == length])
+        terms.update([f"{stem}*" for stem in stems if len(stem) == length])
     return terms
 
 
@@ -82,7 +83,7 @@ class ToxicityModel:
         self._triggers.make_automaton()
 
     def word_class(self, word: str) -> str:
-        return self._classes.get(word) or ("insult" if word.startswith(self._stems) else "word")
+        return self._classes.get(word) or ("insult" if word[:-1].startswith(self._stems) else "word")
 
     def _may_match(self, text: str) -> bool:
         """Every weighted path reads an insult or a verb of harm, so text in which none begins need not be parsed."""

@@ -88,4 +88,4 @@ def test_held_out_accuracy_on_the_sample(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     pairs = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
     caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (0, 1), (1, 0)])
-    assert caught > 0.85 * (caught + missed) and caught > 0.9 * (caught + wronged)
+    assert caught > 0.9 * (caught + missed) and caught > 0.95 * (caught + wronged)
