@@ -180,7 +180,9 @@ class _Join:
             sets = [tokens for batch in batches for tokens in shingler.value.sets(batch["text"])]
             return pa.table(report(Tile(sets, rows["block"].to_numpy(), threshold, orders), rows["label"].to_numpy()))
 
-        return tiles.distinct().join(self.texts, "doc_id").groupBy("tile").applyInArrow(compare_tile, schema)
+        # The list of tiles grows with the corpus, so it is never broadcast. Hashing it spares sorting all texts.
+        filled = self.texts.join(tiles.distinct().hint("shuffle_hash"), "doc_id")
+        return filled.groupBy("tile").applyInArrow(compare_tile, schema)
 
 
 def _merges(tile: Tile, labels: np.ndarray) -> dict:
