@@ -59,11 +59,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`."""
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
+    *cleaning, last = (function for _, function in STAGES)
     with scratch(spark) as stage:
-        for _, clean in cleaning:
-            docs = stage(clean(spark, docs, sf_dir))
-        return staged(last(spark, docs, sf_dir))
+        for clean in cleaning:
+            # Only the input of the last stage has to outlive this call.
+            store = staged if clean is cleaning[-1] else stage
+            docs = store(clean(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
