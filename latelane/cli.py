@@ -205,8 +205,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for command in job("rebuild", _rebuild, "sources", "build"), job("audit", _audit, "sources", "output"):
-        renamed = "a source whose file or directory is not called SOURCE.csv"
-        command.add_argument("--file", type=_file_name, action="append", default=[], metavar="SOURCE=NAME", help=renamed)
+        usage = {"metavar": "SOURCE=NAME", "help": "a source whose file or directory is not called SOURCE.csv"}
+        command.add_argument("--file", type=_file_name, action="append", default=[], **usage)
     job("model", _model, "tables", "build")
     job("apply-feeds", _apply_feeds, "feeds", "build").add_argument("--snapshot", help="renew this snapshot as well")
     job("snapshot", _snapshot, "build", "snapshot")

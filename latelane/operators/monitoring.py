@@ -122,7 +122,8 @@ def monthly_restatement(old: DataFrame, new: DataFrame) -> DataFrame:
     counted = ", ".join(f"coalesce(bigint({sql}), 0) AS {name}" for name, sql in figures.items())
 
     def contributions(fact: DataFrame, side: str) -> DataFrame:
-        return fact.selectExpr("order_id", f"order_status AS {side}_status", f"struct(purchase_month, {counted}) AS {side}")
+        entry = f"struct(purchase_month, {counted}) AS {side}"
+        return fact.selectExpr("order_id", f"order_status AS {side}_status", entry)
 
     cause = """CASE
         WHEN old IS NULL THEN 'new_order'

@@ -59,7 +59,7 @@ def _key_census(sources: Tables, tables: Collection[str], with_children: bool, w
                        {" OR ".join(f"{column} IS NULL" for column in key)} AS incomplete, {at == 0} AS first_use)"""
             for at, (table, key) in enumerate(uses(user))
         )
-        invalid = [f"first_use AND {parse(column)} IS NULL AS {column}" for name, column, parse in rules if name == user]
+        invalid = [f"first_use AND {parse(name)} IS NULL AS {name}" for table, name, parse in rules if table == user]
         used = sources[user].selectExpr(*SOURCES[user].rules, f"inline(array({entries}))")
         return used.selectExpr("keyed_table", "key_1", "key_2", "incomplete", f"'{user}' AS used_by", *invalid)
 

@@ -129,7 +129,10 @@ def kpis(orders, late):
                 ("d", None, None, 2, 29, "entered"),
             ],
         ),
-        (feeds.monthly_restatement, [("2017-12", "status", 1, 0, -1, 0, -1000), ("2018-01", "new_order", 1, 1, 1, 0, 1000)]),
+        (
+            feeds.monthly_restatement,
+            [("2017-12", "status", 1, 0, -1, 0, -1000), ("2018-01", "new_order", 1, 1, 1, 0, 1000)],
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -155,7 +158,8 @@ def test_cohorts_count_persons_across_the_new_year(spark, tmp_path):
 
 def test_a_product_with_exactly_one_in_two_hundred_late_items_is_reported(spark, tmp_path):
     products = ["common"] * 397 + ["just enough"] * 2 + ["rare", None]
-    folder = marketplace(tmp_path, [*(order(arrived=9, product_id=name) for name in products), order(product_id="rare")])
+    late = [order(arrived=9, product_id=name) for name in products]
+    folder = marketplace(tmp_path, [*late, order(product_id="rare")])
     expected = [("common", 397, 400), ("just enough", 2, 400)]
     assert_rows(estimates.approx_late_products(spark, folder).collect(), expected)
 
@@ -176,7 +180,8 @@ def test_open_orders_bound_the_late_rate_and_lengthen_the_wait(spark, tmp_path):
     still_open = [order(arrived=None, order_status="shipped"), order(arrived=None, order_status="processing", **last)]
     folder = marketplace(tmp_path, [order(), order(), order(arrived=11), order(order_status="canceled"), *still_open])
     assert_rows(monitoring.late_rate_bounds(spark, folder).collect(), [("2018-03", 3, 1, 2, 1, 100 / 3, 40.0, 60.0)])
-    assert_rows(diagnostics.delivery_survival(spark, folder).collect(), [(None, 5, 4, 2, 50.0), (None, 10, 1, 1, 100.0)])
+    waits = diagnostics.delivery_survival(spark, folder)
+    assert_rows(waits.collect(), [(None, 5, 4, 2, 50.0), (None, 10, 1, 1, 100.0)])
 
 
 def test_a_message_is_delayed_only_beyond_a_full_day(spark, tmp_path):
