@@ -12,7 +12,7 @@
 
 Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle.
 A null or wordless text has none and is linked with nothing, and so is a row without `doc_id`. Rows that repeat a
-`doc_id` are one document. Other columns are ignored. The input is read up to four times.
+`doc_id` are one document. Other columns are ignored. The input is read three times.
 """
 
 from __future__ import annotations
@@ -68,15 +68,18 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, stage: Stage):
         self.similarity, self.stage = similarity, stage
-        self.texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        self.shingler = broadcast(docs.sparkSession, fit_shingler(self.texts, similarity.width))
-        profiles = stage(self._profiles())
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        self.shingler = broadcast(docs.sparkSession, fit_shingler(texts, similarity.width))
+        profiles = stage(self._profiles(texts))
         firsts = profiles.groupBy("digest").agg(*named(representative="min(doc_id)"))
         self.classes = stage(spread_join(profiles.drop("prefix"), firsts, "digest", "left").drop("digest"))
         chosen = firsts.selectExpr("digest", "representative AS doc_id")
         self.members = self._neighbourhoods(stage(profiles.join(chosen, ["doc_id", "digest"], "left_semi")))
+        # The one shuffle of all texts. The members grow with the corpus, and hashing them spares sorting the texts.
+        needed = self.members.select("doc_id").distinct().hint("shuffle_hash")
+        self.texts = stage(texts.where(r"text RLIKE r'\S'").join(needed, "doc_id", "left_semi").distinct())
 
-    def _profiles(self) -> DataFrame:
+    def _profiles(self, texts: DataFrame) -> DataFrame:
         shingler, threshold = self.shingler, self.similarity.fraction
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +95,7 @@ class _Join:
                     {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "prefix": posted}
                 )
 
-        return self.texts.mapInArrow(describe, "doc_id long, n_shingles long, digest string, prefix array<long>")
+        return texts.mapInArrow(describe, "doc_id long, n_shingles long, digest string, prefix array<long>")
 
     def _neighbourhoods(self, profiles: DataFrame) -> DataFrame:
         """One row per `leader` and `doc_id`, with the document's `load` and the `blocks` that all of them fill."""
@@ -180,9 +183,7 @@ class _Join:
             sets = [tokens for batch in batches for tokens in shingler.value.sets(batch["text"])]
             return pa.table(report(Tile(sets, rows["block"].to_numpy(), threshold, orders), rows["label"].to_numpy()))
 
-        # The list of tiles grows with the corpus, so it is never broadcast. Hashing it spares sorting all texts.
-        filled = self.texts.join(tiles.distinct().hint("shuffle_hash"), "doc_id")
-        return filled.groupBy("tile").applyInArrow(compare_tile, schema)
+        return tiles.distinct().join(self.texts, "doc_id").groupBy("tile").applyInArrow(compare_tile, schema)
 
 
 def _merges(tile: Tile, labels: np.ndarray) -> dict:

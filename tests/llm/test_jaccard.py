@@ -96,9 +96,10 @@ def test_odd_rows(spark):
     long, ten = prose(random.Random(3), 300_000), "a b c d e f g h i j"
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two Words"), (6, "two\twords"), (7, "two"), (8, "É")]
     rows += [(9, "é"), (10, long), (11, long + " more"), (12, ten + " k l"), (13, ten + " k"), (13, ten + " k")]
-    docs = documents(spark, [*rows, (None, "two")], clashing="label tile block digest component_id")
+    docs = documents(spark, [*rows, (None, "two"), (12, " ")], clashing="label tile block digest component_id")
     found = jaccard.components(docs, jaccard.Similarity(3, 0.9)).collect()
-    assert_rows((row[:3] for row in found), [*expected_components(rows, 3, Fraction(9, 10)), (None, 1, None)])
+    expected = [*expected_components(rows, 3, Fraction(9, 10)), (None, 1, None), (12, 0, 12)]
+    assert_rows((row[:3] for row in found), expected)
     assert (13, 9, 12, 13) in found
 
 
