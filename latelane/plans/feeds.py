@@ -41,7 +41,7 @@ def due_messages(draft: Draft, feeds: Mapping[str, DataFrame], stage: Stage) ->
                 retried = waiting.join(due[SOURCES[parent].feed], column, "left_semi")
                 found.append(retried.select(waiting.columns))
         if found:
-            due[feed] = stage(union_all(found)) if accepted_table(feed) in draft else found[0]
+            due[feed] = stage(union_all(found))
 
     for level in changes.FEED_LEVELS:
         in_parallel(draft.spark, (partial(gather, feed) for feed in level))
