@@ -1,4 +1,4 @@
-"""Getting this package's code and its models to the executors."""
+"""Getting models and texts to the Python workers of the executors."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 @dataclass
 class _WithCode:
@@ -20,3 +22,12 @@ class _WithCode:
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size, with its class, to each worker once. The worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(model))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    Texts fill Spark's default of 64 MB, and each task then holds several such buffers outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

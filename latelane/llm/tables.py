@@ -6,8 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latelane.llm.shipping import prefer_small_batches
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A whole table, in a session that is ready to take its rows through Python."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
