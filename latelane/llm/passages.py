@@ -130,7 +130,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, spans_column: str | Non
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(by_document, "doc_id", "left")
     # Only texts that have something to be compared with go to Python.
     content = F.expr("if(excerpts IS NOT NULL, binary(make_valid_utf8(row.text)), NULL)")
-    trimmed = rows.select("row", trim(content, "excerpts").alias("trimmed"))
+    # Marked as nondeterministic, it is not copied into a later filter, which would trim every text twice.
+    trimmed = rows.select("row", trim.asNondeterministic()(content, "excerpts").alias("trimmed"))
     row = F.col("row").withField("text", F.coalesce("trimmed.text", "row.text"))
     if spans_column:
         row = row.withField(spans_column, F.col("trimmed.spans"))
