@@ -24,7 +24,7 @@ from latelane.llm.shipping import broadcast
 
 ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of the words it has seen, and starts afresh beyond either number.
-REMEMBERED_WORDS, REMEMBERED_IDS = 1_200_000, 8_000_000
+REMEMBERED_WORDS, REMEMBERED_IDS = 600_000, 4_000_000
 _WORDS_PER_RUN = 256
 
 
