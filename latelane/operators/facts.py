@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from latelane.functions.columns import named, quoted
 from latelane.functions.measures import DELIVERED, ELIGIBLE, days_between
 from latelane.functions.parsing import parse_cents, parse_score, parse_time
-from latelane.operators.skew import hot_keys, salted_join
+from latelane.operators.skew import hot_keys_against, salted_join
 from latelane.sources.schemas import MERGE_COLUMNS, SOURCES, Tables
 
 PURCHASED = "order_purchase_timestamp"
@@ -145,12 +145,13 @@ def product_categories(sources: Tables) -> DataFrame:
 def join_parent(rows: DataFrame, parent: DataFrame, how: str, sources: Tables, child: str) -> DataFrame:
     """Join rows of the source `child` to a `parent` whose first column is its key, salting the hot keys."""
     key = parent.columns[0]
-    return salted_join(rows, parent, key, how, hot_keys(sources[child], key), SOURCES[child].key)
+    hot = hot_keys_against(sources[child], key, sources[SOURCES[child].parents[key]])
+    return salted_join(rows, parent, key, how, hot, SOURCES[child].key)
 
 
 def join_seller(orders: DataFrame, sellers: DataFrame, how: str, sources: Tables) -> DataFrame:
     """The same for orders and one seller of each. The items tell which sellers are hot."""
-    hot = hot_keys(sources["order_items"], "seller_id")
+    hot = hot_keys_against(sources["order_items"], "seller_id", sellers)
     return salted_join(orders, sellers, sellers.columns[0], how, hot, ["order_id"])
 
 

@@ -36,6 +36,13 @@ def hot_keys(table: DataFrame, column: str) -> dict[Hashable, float]:
     return {key: count / rows for key, count in frequent if count >= max(HOT_ROWS, rows / most)}
 
 
+def hot_keys_against(table: DataFrame, column: str, parent: DataFrame) -> dict[Hashable, float]:
+    """Like `hot_keys`, but none, and nothing read, if Spark would broadcast `parent` and so shuffle no key at all."""
+    probe = f"EXPLAIN SELECT * FROM range({10**12}) huge JOIN {{parent}} ON huge.id = hash({parent.columns[0]})"
+    [(plan,)] = table.sparkSession.sql(probe, parent=parent).collect()
+    return {} if plan.split("Join")[0].endswith("BroadcastHash") else hot_keys(table, column)
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
