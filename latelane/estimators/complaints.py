@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -14,8 +14,8 @@ from latelane.operators.deliveries import POOR_SCORE
 from latelane.operators.skew import spread_join
 from latelane.session import materialize, staged
 
-# Every word is hashed to one of this many features, so the model has a fixed size and no word is left out.
-FEATURES = 1 << 15
+# Every word is hashed to one of this many features, so the model has a bounded size and no word is left out.
+FEATURES = 1 << 16
 NO_WORDS = "(no telling words)"
 TERMS_SHOWN = 8
 PASSES = 15
@@ -48,13 +48,14 @@ def _comments(orders: DataFrame, reviews: DataFrame, language: str) -> DataFrame
 
 def _with_main_topic(comments: DataFrame, topics: int, seed: int) -> DataFrame:
     """Fit the topics and give each comment its likeliest one as `found`; null if it has no telling word."""
-    vectors = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(comments)
-    worded = vectors.where("size(words) > 0")
-    if worded.isEmpty():
+    hashed = comments.selectExpr("*", f"transform(words, word -> string(pmod(hash(word), {FEATURES}))) AS hashes")
+    used = sorted(row.feature for row in hashed.selectExpr("explode(hashes) AS feature").distinct().collect())
+    if not used:
         return comments.selectExpr("*", "0D AS fit", "int(NULL) AS found")
+    vectors = CountVectorizerModel.from_vocabulary(used, "hashes", "features").transform(hashed)
     model = LDA(
         k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1], seed=seed
-    ).fit(worded)
+    ).fit(vectors.where("size(words) > 0"))
     mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
     main = ("array_max(mix) AS fit", "if(fit > 0, int(array_position(mix, fit)), NULL) AS found")
     return mixed.selectExpr(*comments.columns, *main)
