@@ -19,10 +19,12 @@ import itertools
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from latelane.operators.frames import union_all
@@ -197,8 +199,10 @@ def _release_file(output: str, number: int) -> str:
 
 
 def _live_listing(spark: SparkSession, output: str) -> dict[str, Any]:
-    system, latest = FileSystem(spark, output), f"{output}/{_LATEST}"
-    number = int(system.read_text(latest)) if system.exists(latest) else 0
+    system, latest, number = FileSystem(spark, output), f"{output}/{_LATEST}", 0
+    # The number is only a head start, so one that cannot be read while it is being replaced is done without.
+    with suppress(Py4JJavaError):
+        number = int(system.read_text(latest)) if system.exists(latest) else 0
     while system.exists(_release_file(output, number + 1)):
         number += 1
     return json.loads(system.read_text(_release_file(output, number))) if number else {"number": 0}
