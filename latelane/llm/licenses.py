@@ -148,11 +148,14 @@ class LicenseModel:
         """Add the softmax of `logits` under the columns `temperature` and `unknown_offset`."""
         steps = {
             "adjusted": "transform(logits, (logit, at) -> logit / temperature + if(at = 0, unknown_offset, 0))",
-            "odds": "transform(adjusted, logit -> exp(logit - array_max(adjusted)))",
-            "probabilities": "transform(odds, one -> one / aggregate(odds, 0D, (sum, other) -> sum + other))",
+            "highest": "array_max(adjusted)",
+            "odds": "transform(adjusted, logit -> exp(logit - highest))",
+            "all_odds": "aggregate(odds, 0D, (sum, one) -> sum + one)",
+            "probabilities": "transform(odds, one -> one / all_odds)",
         }
         for name, expression in steps.items():
-            scored = scored.withColumn(name, F.expr(expression))
+            # `explode` keeps each step from being copied into the next one's lambda, and run once per family there.
+            scored = scored.selectExpr("*", f"explode(array({expression})) AS {name}")
         return scored
 
     def _calibrated(self, held_out: DataFrame) -> LicenseModel:
