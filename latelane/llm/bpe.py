@@ -9,8 +9,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import count, islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from latelane.llm.batches import bounds_of, ragged_range, slices, to_binary, to_
 from latelane.llm.shipping import broadcast
 
 ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of the words it has seen, and starts afresh beyond either number.
+# A worker remembers the ids of the words it has seen, and forgets some beyond either number.
 REMEMBERED_WORDS, REMEMBERED_IDS = 600_000, 4_000_000
 _WORDS_PER_RUN = 256
 
@@ -71,7 +72,8 @@ class ByteBpe:
         self._bytes = np.array([len(token) for token in ordered], np.int32)
         self._characters = np.array([sum(byte >> 6 != 2 for byte in token) for token in ordered], np.int32)
         self._continues = np.array([b"\x80" <= token < b"\xc0" for token in ordered])
-        self._forget()
+        self._known: dict[bytes, int] = {}
+        self._known_ids, self._known_bounds = array("I"), array("q", [0])
 
     @classmethod
     def from_json(cls, path: str) -> ByteBpe:
@@ -91,8 +93,10 @@ class ByteBpe:
         return cls(tokenizer)
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._known_ids, self._known_bounds = array("I"), array("q", [0])
+        """Keep only the words that were seen first, which are mostly the common ones."""
+        kept = min(REMEMBERED_WORDS // 2, bisect_right(self._known_bounds, REMEMBERED_IDS // 2) - 1)
+        self._known = dict(islice(self._known.items(), kept))
+        del self._known_ids[self._known_bounds[kept] :], self._known_bounds[kept + 1 :]
 
     def _learn(self, words: pa.Array) -> None:
         """Encode new words. They go to the library in runs, joined wherever it would split them again."""
