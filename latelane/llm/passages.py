@@ -1,33 +1,38 @@
 """Removal of long passages that repeat across documents, by deduplicating content-defined chunks.
 
-Of the chunks with one digest, that of the smallest `doc_id` is the original. The copies in a later document are
-then compared with the text around their originals, byte by byte. That finds where a passage really begins and
-ends, and it means that no collision of digests can remove anything.
+1. Of the chunks with one digest, the first in the smallest `doc_id` is the original.
+2. The copies in a later document are compared with the text around their originals, byte by byte. That finds where
+   a passage really begins and ends, and it settles nearly all of them.
+3. It cannot settle a passage whose chunks first occur in other surroundings, as when still earlier documents quote
+   parts of it. Only there, among shared chunks, is each run of words digested and deduplicated by itself. So such a
+   passage is found, and a text that merely strings short common lines together is left alone.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.columns import named
 from latelane.llm import gear
 from latelane.llm.batches import slices
-from latelane.operators.skew import spread_join
+from latelane.operators.skew import hot_keys, salted_join, spread_join
 from latelane.session import Stage, scratch, staged
 
+Span = tuple[int, int]
+
 # A shared passage reaches at most this far beyond its outermost shared chunk.
 _MARGIN = gear.WINDOW + gear.DIGEST_BYTES
 # Copied chunks are fetched together if they line up with one original and lie in one stretch of this many bytes.
 _STRETCH = 4096
-# A word in UTF-8 lies between white space, except that each kana or ideograph (U+3000 to U+9FFF) is one.
-_WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]*|[^\s\xe3-\xe9]+")
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -49,25 +54,32 @@ def _chunks(texts: DataFrame) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, stage: Stage) -> DataFrame:
-    """For each document with copied chunks, the earlier text around their originals and the byte where it lines up."""
-    chunks = stage(_chunks(texts))
-    originals = (
-        chunks.where("NOT again")
-        .groupBy("digest")
-        .agg(*named(original="min(doc_id)", original_start="min_by(start, doc_id)", holders="count(*)"))
-        .where("holders > 1")
-    )
-    copies = stage(
-        spread_join(chunks.drop("again"), originals, "digest", spread_by=["doc_id", "start"])
-        .where("doc_id > original")
-        .groupBy("doc_id", "original", *named(shift="original_start - start", stretch=f"start DIV {_STRETCH}"))
-        .agg(*named(first=f"min(start) - {_MARGIN}", last=f"max(start + length) + {_MARGIN}"))
-        .selectExpr("doc_id", "original", "shift", "greatest(first, 0, -shift) AS first", "last")
-    )
+    """The bytes `first` to `last` around each document's shared chunks, and whether those are `copied`.
+
+    If they are copied from another document, `content` is the text there, which lies `shift` bytes further on.
+    """
+    with scratch(texts.sparkSession) as briefly:
+        chunks = briefly(_chunks(texts))
+        originals = (
+            chunks.where("NOT again")
+            .groupBy("digest")
+            .agg(*named(original="min(doc_id)", original_start="min_by(start, doc_id)", holders="count(*)"))
+            .where("holders > 1")
+        )
+        shared = stage(
+            spread_join(chunks.drop("again"), originals, "digest", spread_by=["doc_id", "start"])
+            .groupBy("doc_id", "original", *named(shift="original_start - start", stretch=f"start DIV {_STRETCH}"))
+            .agg(*named(first=f"greatest(min(start) - {_MARGIN}, 0)", last=f"max(start + length) + {_MARGIN}"))
+        )
     sources = texts.selectExpr("doc_id AS original", "binary(text) AS content")
-    excerpt = "struct(first, substring(content, first + shift + 1, last - first) AS content)"
-    fetched = spread_join(copies, sources, "original", spread_by=["doc_id"])
-    return fetched.selectExpr("doc_id", f"{excerpt} AS excerpt")
+    content = F.expr("substring(content, greatest(first + shift, 0) + 1, last - greatest(first, -shift))")
+    fetched = spread_join(shared.where("doc_id > original"), sources, "original", spread_by=["doc_id"])
+    excerpt = "struct(original, shift, first, last, doc_id > original OR shift <> 0 AS copied, content)"
+    return (
+        fetched.withColumn("content", content)
+        .unionByName(shared.where("doc_id = original"), allowMissingColumns=True)
+        .selectExpr("doc_id", f"{excerpt} AS excerpt")
+    )
 
 
 def _runs(flags: np.ndarray, shortest: int) -> list[list[int]]:
@@ -77,23 +89,96 @@ def _runs(flags: np.ndarray, shortest: int) -> list[list[int]]:
     return runs[runs[:, 1] - runs[:, 0] >= shortest].tolist()
 
 
-def _repeated_spans(text: bytes, excerpts: Iterable[dict], min_words: int) -> Iterator[tuple[int, int]]:
-    """The stretches of whole words, in bytes, that the excerpts cover without a break."""
-    own, covered = np.frombuffer(text, np.uint8), np.zeros(len(text), bool)
-    for excerpt in excerpts:
-        first, content = excerpt["first"], excerpt["content"]
-        here = own[first : first + len(content)]
-        for start, end in _runs(here == np.frombuffer(content, np.uint8)[: len(here)], gear.DIGEST_BYTES):
-            covered[first + start : first + end] = True
-    for start, end in _runs(covered, 2 * min_words - 1):
-        # Looking a character beyond each end shows whether the outermost words go on there.
-        around = _WORD.finditer(text, max(start - 4, 0), end + 1)
-        words = [span for span in map(re.Match.span, around) if start <= span[0] and span[1] <= end]
-        if len(words) >= min_words:
-            yield words[0][0], words[-1][1]
+def _merged(spans: Iterable[Span]) -> list[Span]:
+    merged: list[Span] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _word_runs(data: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of so many `words` starts and ends in UTF-8.
 
+    A word lies between ASCII white space, except that each kana or ideograph (U+3000 to U+9FFF) is one.
+    """
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    before, after = inside[:-1], inside[1:]
+    edges, ideographs = before != after, np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    edges[ideographs] = edges[ideographs + 3] = True
+    ends = np.flatnonzero(edges & before)[words - 1 :]
+    return np.flatnonzero(edges & after)[: len(ends)], ends
+
+
+def _equal_spans(data: np.ndarray, excerpts: Iterable[dict]) -> Iterator[Span]:
+    for excerpt in filter(itemgetter("content"), excerpts):
+        first, content = max(excerpt["first"], -excerpt["shift"]), np.frombuffer(excerpt["content"], np.uint8)
+        here = data[first : first + len(content)]
+        for start, end in _runs(here == content[: len(here)], gear.DIGEST_BYTES):
+            yield first + start, first + end
+
+
+def _compare(text: bytes, excerpts: Sequence[dict], min_words: int) -> tuple[list[Span], list[Span]]:
+    """The passages that an original proves to repeat, and the other runs of `min_words` words that still may."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = _word_runs(data, min_words)
+    proven, shared, copied = np.zeros((3, len(starts)), bool)
+
+    def within(start: int, end: int) -> slice:
+        return slice(starts.searchsorted(start), ends.searchsorted(end, "right"))
+
+    extent, alignment = itemgetter("first", "last"), itemgetter("original", "shift")
+    for span in _merged(map(extent, excerpts)):
+        shared[within(*span)] = True
+    for first, last in _merged(extent(excerpt) for excerpt in excerpts if excerpt["copied"]):
+        copied[ends.searchsorted(first, "right") : starts.searchsorted(last)] = True
+    for _, aligned in groupby(sorted(excerpts, key=alignment), alignment):
+        for span in _merged(_equal_spans(data, aligned)):
+            proven[within(*span)] = True
+    doubtful = shared & copied & ~proven
+    passages = [(starts[first], ends[last - 1]) for first, last in _runs(proven, 1)]
+    return passages, list(zip(starts[doubtful].tolist(), ends[doubtful].tolist()))
+
+
+def _candidates(texts: DataFrame, excerpts: DataFrame, min_words: int) -> DataFrame:
+    """The results of `_compare` in bytes. A span that is not `proven` has a 128-bit hash, as `digest` and `rest`."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "content"):
+            spans, counts, hashes = [], [], bytearray()
+            for text, found in zip(batch["content"].to_pylist(), batch["excerpts"]):
+                proven, doubtful = _compare(text, found.as_py(), min_words)
+                spans += proven + doubtful
+                counts += len(proven), len(doubtful)
+                hashes += bytes(16 * len(proven))
+                hashes += b"".join([xxhash.xxh3_128_digest(text[start:end]) for start, end in doubtful])
+            rows, in_doubt = np.divmod(np.repeat(np.arange(len(counts)), counts), 2)
+            start, end = np.array(spans, np.int32).reshape(-1, 2).T
+            digest, rest = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
+            columns = {"start": start, "end": end, "proven": in_doubt == 0, "digest": digest, "rest": rest}
+            yield pa.record_batch({name: batch[name].take(rows) for name in ("doc_id", "wording")} | columns)
+
+    by_document = excerpts.groupBy("doc_id").agg(*named(excerpts="collect_list(excerpt)"))
+    copying = texts.join(by_document.where("array_contains(excerpts.copied, true)"), "doc_id")
+    return copying.selectExpr("doc_id", "xxhash64(text) AS wording", "binary(text) AS content", "excerpts").mapInArrow(
+        compare, "doc_id long, wording long, start int, end int, proven boolean, digest long, rest long"
+    )
 
-def _cut_out(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[str | None, list[tuple[int, int]]]:
+
+def _repeats(candidates: DataFrame) -> DataFrame:
+    """The `spans` to cut from each text. Its hash, `wording`, tells apart the rows that repeat a `doc_id`."""
+    doubtful = candidates.where("NOT proven")
+    holders = doubtful.groupBy("digest", "rest").agg(*named(earliest="min(doc_id)", latest="max(doc_id)"))
+    hot, repeating = hot_keys(doubtful, "digest"), holders.where("earliest < latest")
+    matched = salted_join(doubtful, repeating, "digest", "inner", hot, ["doc_id", "start"], also_on=["rest"])
+    spans = candidates.where("proven").union(matched.where("doc_id > earliest").select(candidates.columns))
+    return spans.groupBy("doc_id", "wording").agg(*named(spans="collect_list(array(start, end))"))
+
+
+def _cut_out(text: bytes, spans: Iterable[Span]) -> tuple[str | None, list[Span]]:
     """The rest of a text, or None if it is unchanged, and the spans in code points."""
     kept, removed, byte, character = [], [], 0, 0
     for start, end in spans:
@@ -105,33 +190,34 @@ def _cut_out(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[str | None,
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, spans_column: str | None = "removed_spans") -> DataFrame:
-    """Cut out of `text` each stretch of `min_words` words or more that documents with smaller ids already have.
+    """Cut out of `text` each run of `min_words` words that a document with a smaller id has too, byte for byte.
 
-    A passage is certain to be found if it has `gear.GUARANTEED_BYTES` bytes, and all but certain with half as
+    A passage shares a chunk, and so is found, if it has `gear.GUARANTEED_BYTES` bytes, and nearly always with half as
     many. `spans_column` gets the `start` and `end` of the cuts in code points of the old text, and replaces any
     column of that name. All rows and other columns are kept. Null and empty texts, rows without an id, repeats
     within one document and rows that merely repeat a `doc_id` are left as they are.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     with scratch(docs.sparkSession) as stage:
-        excerpts = staged(_excerpts(texts, stage))
+        repeats = staged(_repeats(stage(_candidates(texts, stage(_excerpts(texts, stage)), min_words))))
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: long, end: long>>>")
-    def trim(contents: pa.Array, earlier: pa.Array) -> pa.Array:
+    def trim(contents: pa.Array, repeated: pa.Array) -> pa.Array:
         results = []
-        for content, found in zip(contents, earlier):
+        for content, spans in zip(contents, repeated):
             text = content.as_py()
-            results.append(_cut_out(text, _repeated_spans(text, found.as_py(), min_words)) if text else (None, []))
+            results.append(_cut_out(text, _merged(spans.as_py())) if text else (None, []))
         return pa.array(results, pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))]))
 
-    by_document = excerpts.groupBy("doc_id").agg(*named(excerpts="collect_list(excerpt)"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(by_document, "doc_id", "left")
-    # Only texts that have something to be compared with go to Python.
-    content = F.expr("if(excerpts IS NOT NULL, binary(make_valid_utf8(row.text)), NULL)")
+    rows = docs.select("doc_id", *named(wording="xxhash64(make_valid_utf8(text))"), F.struct("*").alias("row"))
+    rows = rows.join(repeats, ["doc_id", "wording"], "left")
+    # Only texts that lose something go to Python.
+    content = F.expr("if(spans IS NOT NULL, binary(make_valid_utf8(row.text)), NULL)")
     # Marked as nondeterministic, it is not copied into a later filter, which would trim every text twice.
-    trimmed = rows.select("row", trim.asNondeterministic()(content, "excerpts").alias("trimmed"))
+    trimmed = rows.select("row", trim.asNondeterministic()(content, "spans").alias("trimmed"))
     row = F.col("row").withField("text", F.coalesce("trimmed.text", "row.text"))
     if spans_column:
         row = row.withField(spans_column, F.col("trimmed.spans"))

@@ -58,6 +58,44 @@ def test_planted_passages_go_to_the_word(spark):
     assert sorted((row.doc_id, row.text, list(map(tuple, row.removed_spans))) for row in found) == expected
 
 
+def words_left(rows, min_words):
+    """By brute force, the words of each document that lie in no run of an earlier one."""
+    first = {}
+    for doc_id, text in sorted(rows):
+        words, gone = text.split(), set()
+        for at in range(len(words) - min_words + 1):
+            if first.setdefault(tuple(words[at : at + min_words]), doc_id) < doc_id:
+                gone.update(range(at, at + min_words))
+        yield doc_id, [word for at, word in enumerate(words) if at not in gone]
+
+
+def test_quoted_stitched_and_edited_texts_match_brute_force(spark):
+    chance, texts = random.Random(7), []
+
+    def fresh(count):
+        return [f"{chance.getrandbits(24):06x}" for _ in range(count)]
+
+    for _ in range(20):
+        passage = fresh(chance.randint(50, 58))
+        texts += [passage[6:-6], passage[:30], *(fresh(9) + passage + fresh(9) for _ in range(2))]
+        passage = fresh(55)
+        texts += [passage[:40] + fresh(20) + passage, fresh(5) + passage]
+    lines = [fresh(chance.randint(8, 30)) for _ in range(9)]
+    texts += [sum(chance.choices(lines, k=chance.randint(1, 7)), []) for _ in range(200)]
+    family = [fresh(1500)]
+    for _ in range(30):
+        family.append([fresh(1)[0] if chance.random() < 0.02 else word for word in chance.choice(family)])
+    rows = list(enumerate(map(" ".join, texts + chance.sample(family, len(family)))))
+    found = passages.remove_repeats(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text.split()) for row in found) == list(words_left(rows, 50))
+
+
+def test_texts_under_one_id_are_cut_apart(spark):
+    passage, other = (prose(random.Random(seed), 80) for seed in (8, 9))
+    found = passages.remove_repeats(documents(spark, [(1, passage), (2, passage), (2, other), (2, None), (2, "")]))
+    assert_rows((row[:2] for row in found.collect()), [(1, passage), (2, ""), (2, other), (2, None), (2, "")])
+
+
 def test_odd_rows(spark):
     chance = random.Random(6)
     long, own, laughter = prose(chance, 200_000), prose(chance, 80), " ".join(["ha"] * 200)
