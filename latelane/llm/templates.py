@@ -145,6 +145,10 @@ def _evaluator(tree: ast.expr, names: set[str], functions: Functions) -> Callabl
         test, yes, no = (_evaluator(operand, names, functions) for operand in operands)
         return lambda scope: yes(scope) if test(scope) else no(scope)
 
+    def shortened(decisive: bool, *operands: ast.expr) -> Callable[[Scope], object]:
+        first, rest = (_evaluator(operand, names, functions) for operand in operands)
+        return lambda scope: known if bool(known := first(scope)) == decisive else rest(scope)
+
     match tree:
         case ast.Constant(value):
             return lambda scope: value
@@ -166,7 +170,7 @@ def _evaluator(tree: ast.expr, names: set[str], functions: Functions) -> Callabl
             return chosen(test, yes, no)
         case ast.BoolOp(word, [first, *others]):
             rest = ast.BoolOp(word, others) if len(others) > 1 else others[0]
-            return chosen(first, rest, first) if isinstance(word, ast.And) else chosen(first, first, rest)
+            return shortened(isinstance(word, ast.Or), first, rest)
     raise TemplateError(f"Not allowed here: {ast.unparse(tree)}")
 
 
@@ -187,7 +191,10 @@ class _Folder(ast.NodeTransformer):
         operands = tree.args if isinstance(tree, ast.Call) else ast.iter_child_nodes(tree)
         known = all(isinstance(operand, ast.Constant) for operand in operands if isinstance(operand, ast.expr))
         if isinstance(tree, ast.expr) and known:
-            return ast.Constant(_evaluator(tree, set(), self._functions)({}))
+            try:
+                return ast.Constant(_evaluator(tree, set(), self._functions)({}))
+            except (ArithmeticError, LookupError, TypeError) as error:
+                raise TemplateError(f"Has no value: {ast.unparse(tree)}") from error
         return tree
 
 
