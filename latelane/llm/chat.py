@@ -10,12 +10,15 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from latelane.functions.columns import named
 from latelane.llm.batches import slices
 from latelane.llm.templates import FUNCTIONS, Template
+from latelane.operators.ranking import sorted_slices
+from latelane.operators.skew import hot_keys
 
 TURN_TAGS = """\
 {% for message in messages -%}
@@ -70,6 +73,17 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tupl
     return rows.mapInArrow(run, schema)
 
 
+def _split_crowds(rows: DataFrame) -> DataFrame:
+    """Add `slice`, which cuts a stretch into even ranges if null or repeated turn numbers have made it hot."""
+    key = F.xxhash64("conv_id", "stretch")
+    hot = list(hot_keys(rows.select(key.alias("key")), "key"))
+    ordinary = rows.where(~key.isin(hot)).selectExpr("*", "0 AS slice")
+    if not hot:
+        return ordinary
+    crowded = rows.where(key.isin(hot)).selectExpr("*", "monotonically_increasing_id() AS copy")
+    return ordinary.union(sorted_slices(crowded, ["conv_id", "stretch", "turn", "role", "text", "copy"]).drop("copy"))
+
+
 def format_conversations(turns: DataFrame, template: Template, part_turns: int = 256) -> DataFrame:
     """Render the rows (`conv_id`, `turn`, `role`, `text`) of each conversation in the order of `turn`.
 
@@ -78,30 +92,30 @@ def format_conversations(turns: DataFrame, template: Template, part_turns: int =
     `total_turns`, `text` and `loss_spans` in code points. Joined by `first_turn`, the texts are the conversation.
 
     A null role or text is empty, and null turns come last. Rows of one turn go by role and then text, and repeated
-    rows are all rendered. Rows without `conv_id` belong to no conversation. Other columns are ignored.
+    rows are all rendered; very many of either are shared out among tasks too. Rows without `conv_id` belong to no
+    conversation. Other columns are ignored, and an empty table gives no parts.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive.")
-    rows = turns.selectExpr(
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
         f"coalesce(turn DIV {part_turns}, {2**63 - 1}) AS stretch",
         "turn",
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    stretches = rows.groupBy("conv_id", "stretch").agg(
+    rows, part = _split_crowds(rows), ["conv_id", "stretch", "slice"]
+    stretches = rows.groupBy(*part).agg(
         *named(
-            earlier="sum(count(*)) OVER (PARTITION BY conv_id ORDER BY stretch) - count(*)",
+            earlier="sum(count(*)) OVER (PARTITION BY conv_id ORDER BY stretch, slice) - count(*)",
             total="sum(count(*)) OVER (PARTITION BY conv_id)",
         )
     )
-    within = "row_number() OVER (PARTITION BY conv_id, stretch ORDER BY turn NULLS LAST, role, text) - 1"
-    placed = rows.join(stretches, ["conv_id", "stretch"]).selectExpr(
-        "conv_id", "stretch", f"earlier + {within} AS position", "total", "role", "text"
-    )
+    within = "row_number() OVER (PARTITION BY conv_id, stretch, slice ORDER BY turn NULLS LAST, role, text) - 1"
+    placed = rows.join(stretches, part).selectExpr(*part, f"earlier + {within} AS position", "total", "role", "text")
 
     def render(ordered: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, _), stretch in groupby(ordered, itemgetter("conv_id", "stretch")):
+        for (conv_id, *_), stretch in groupby(ordered, itemgetter(*part)):
             for messages in batched(stretch, part_turns):
                 skipped, total = messages[0]["position"], messages[0]["total"]
                 rendering = template.render(messages, skipped, total)

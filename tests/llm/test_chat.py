@@ -2,6 +2,7 @@
 
 import ast
 import hashlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -51,6 +52,12 @@ def test_constants_fold_into_one_text():
     assert (node.kind, ast.literal_eval(node.value)) == ("write", "aX!b3")
 
 
+def test_nested_conditions_evaluate_each_operand_once():
+    calls, nested = [], "(" * 40 + "seen(message.role)" + " or message.text)" * 40
+    template = Template("{% for message in messages %}{{ " + nested + " }}{% endfor %}", {}, {"seen": calls.append})
+    assert (template.render(DIALOGUE[:1]).text, calls) == (" Hi ", ["user"])
+
+
 def test_a_generation_prompt_opens_the_next_turn():
     out = chat.chat_template(add_generation_prompt=True).render(DIALOGUE[:1])
     assert (out.text, out.spans) == ("<turn><role>user</role> Hi </turn>\n<turn><role>assistant</role>", [])
@@ -68,6 +75,9 @@ def test_a_generation_prompt_opens_the_next_turn():
         "{{ messages[0] }}",
         "{{ unset }}",
         "{{ 1 + }}",
+        "{{ 1 + 'a' }}",
+        "{{ 1 % 0 }}",
+        "{{ [1][2] }}",
         "{{ message.text",
         "{% if loop.first %}",
         "{% include 'file' %}",
@@ -111,6 +121,19 @@ def test_an_endless_conversation_is_spread_over_tasks(spark, configure):
     assert len(parts) == 63 and len({part.task for part in parts}) > 4
 
 
+@pytest.mark.parametrize("turn", [None, 1], ids=["unnumbered", "numbered alike"])
+def test_a_flood_of_one_turn_is_spread_over_tasks(spark, configure, turn):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = ["again"] * 2500 + [f"new {at:03d}" for at in range(500)]
+    rows = [*((7, turn, "user", text) for text in reversed(texts)), (7, 0, "user", "start"), (8, 0, "user", "other")]
+    template = Template(FULL_TEMPLATE, {"bos": "^"})
+    formatted = chat.format_conversations(table(spark, rows, TURNS, clashing="slice copy key"), template)
+    parts = formatted.selectExpr("first_turn", "text", "n_turns", "conv_id", "spark_partition_id() AS task").collect()
+    whole = template.render([{"role": "user", "text": text} for text in ["start", *texts]]).text
+    assert "".join(part.text for part in sorted(parts) if part.conv_id == 7) == whole
+    assert max(Counter(part.task for part in parts for _ in range(part.n_turns)).values()) < 0.6 * len(rows)
+
+
 def test_the_sample_reads_back(spark, sample):
     expected = {}
     for row in sorted(read_rows(sample, "conversations"), key=lambda row: row["turn"]):
