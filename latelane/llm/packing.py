@@ -115,7 +115,7 @@ def pack(
 
     return (
         _pieces(docs, vocabulary, capacity, end_id, narrow)
-        .selectExpr("*", f"pmod(xxhash64({seed}, doc_id), {groups}) AS group")
+        .selectExpr("*", f"pmod(xxhash64({seed}, doc_id, doc_tokens), {groups}) AS group")
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "token_ids")
         .mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")

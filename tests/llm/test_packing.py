@@ -60,6 +60,12 @@ def test_odd_rows_in_several_groups(spark, vocabulary):
     assert packing.pack(documents(spark, []), vocabulary, end_id=1).collect() == []
 
 
+def test_documents_without_ids_do_not_all_share_a_group(spark, vocabulary):
+    docs = documents(spark, [(None, " a" * length) for length in range(400)])
+    pieces = packing.pack(docs, vocabulary, end_id=1, group_docs=50).collect()
+    assert len(pieces) == 400 and max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary):
     docs = documents(spark, [(1, " a" * 4), (2, " a" * 3), (3, " a")])
     found = packing.sequences(packing.pack(docs, vocabulary, end_id=1, capacity=8), pad_id=9, capacity=8).collect()
