@@ -32,6 +32,7 @@ from latelane.llm.batches import bounds_of, slices, to_lists
 from latelane.llm.order_filter import Tile, prefix
 from latelane.llm.shingles import fit_shingler
 from latelane.llm.shipping import broadcast
+from latelane.operators.frames import last_per_key
 from latelane.operators.graph import connected_components
 from latelane.operators.skew import spread_join
 from latelane.session import Stage, scratch, staged
@@ -237,7 +238,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for the smallest id of each component. Rows without an id all stay."""
+    """One row, with all its columns, for the smallest id of each component.
+
+    Of rows that repeat that id, one with the longest text stays, whatever their order. Rows without an id all stay.
+    """
     copies = components(docs, similarity).where("doc_id <> component_id").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    kept = last_per_key(kept, ["doc_id"], ["octet_length(text)", "xxhash64(text)"])
     return docs.where("doc_id IS NULL").unionByName(kept)

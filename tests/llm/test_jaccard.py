@@ -103,6 +103,12 @@ def test_odd_rows(spark):
     assert (13, 9, 12, 13) in found
 
 
+def test_the_longest_text_of_a_repeated_id_is_kept(spark):
+    kept = [(1, "the longer text"), (2, None), (None, "no id"), (None, "no id")]
+    docs = documents(spark, [(1, None), (1, "short"), *kept, (2, None), (3, "The longer text")], clashing="winner")
+    assert_rows(jaccard.keep_one_per_group(docs).collect(), [(*row, "other") for row in kept])
+
+
 def test_the_sample(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     found = queries.near_duplicate_components(spark, sample).collect()
