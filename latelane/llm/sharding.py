@@ -83,10 +83,10 @@ def _number_slots(placed: DataFrame, lanes: int) -> DataFrame:
 def assign_shards(
     docs: DataFrame, shards: int, size: Column, group: Column, items_per_shard: int = 32, seed: int = 0
 ) -> DataFrame:
-    """Add `shard`, from 0, and `slot`, a gapless position there in a random order fixed by `seed` and `doc_id`.
+    """Add `shard`, from 0, and `slot`, a gapless position there in a random order that `seed` fixes.
 
     Rows with equal `group` share a shard, and the sums of `size` come out as even as the groups allow. A batch
-    has about `items_per_shard` items for each shard. To make files, write the result partitioned by `shard`.
+    has about `items_per_shard` items for each shard. `write_shards` makes files of the result.
 
     A null size is 0, and null groups are one group. Every row is kept, repeated or without an id, with all its
     columns except an earlier `shard` or `slot`. Groups of equal size go by a hash, so the result does not depend
@@ -98,10 +98,26 @@ def assign_shards(
         F.struct("*").dropFields("shard", "slot").alias("row"),
         F.xxhash64(group).alias("item"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("weight"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", group).alias("draw"),
     )
     with scratch(docs.sparkSession) as stage:
         items = stage(rows.groupBy("item").agg(*named(weight="sum(weight)")))
         shard_of = staged(_shard_items(items, shards, items_per_shard * shards, stage))
     placed = spread_join(rows, shard_of, "item", spread_by=["draw"])
     return _number_slots(placed, lanes=math.isqrt(docs.count() // shards) + 1)
+
+
+def write_shards(assigned: DataFrame, folder: str, file_rows: int = 100_000) -> DataFrame:
+    """Write the result of `assign_shards` into a new folder, as Parquet under `shard=<n>/first_slot=<n>/`.
+
+    A file has at most `file_rows` consecutive slots in order, so a large shard is written by many tasks. Returns
+    the manifest as read back: `shard`, `first_slot`, `file`, `bytes` and `rows` of each file. An empty shard has no
+    file, and a column `first_slot` is replaced.
+    """
+    if file_rows < 1:
+        raise ValueError("file_rows must be positive.")
+    layout, rows = ["shard", "first_slot"], assigned.withColumn("first_slot", F.expr(f"slot - slot % {file_rows}"))
+    rows.repartition(*layout).sortWithinPartitions(*layout, "slot").write.parquet(folder, partitionBy=layout)
+    stored = assigned.sparkSession.read.schema("slot long, shard int, first_slot long").parquet(folder)
+    files = stored.groupBy(*layout, *named(file="_metadata.file_path", bytes="_metadata.file_size"))
+    return files.agg(*named(rows="count(*)"))

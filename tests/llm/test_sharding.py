@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,18 @@ def test_odd_rows(spark):
     assert sharding.assign_shards(documents(spark, []), 40, size, group).collect() == []
 
 
+def test_files_hold_every_row_in_the_order_of_its_slot(spark, tmp_path):
+    rows = [(at, "x" * (at % 40) or None) for at in range(100)]
+    assigned = sharding.assign_shards(documents(spark, rows, clashing="file bytes"), 3, F.length("text"), F.col("text"))
+    stored = []
+    for entry in sharding.write_shards(assigned, f"{tmp_path}/shards", file_rows=16).collect():
+        content = pq.ParquetFile(entry.file.removeprefix("file:")).read().to_pydict()
+        assert entry.rows <= 16 and content["slot"] == list(range(entry.first_slot, entry.first_slot + entry.rows))
+        stored += zip(content["doc_id"], content["text"], [entry.shard] * entry.rows, content["slot"])
+    assert_rows(assigned.select("doc_id", "text", "shard", "slot").collect(), stored)
+    assert sharding.write_shards(assigned.limit(0), f"{tmp_path}/none").collect() == []
+
+
 def test_the_sample(spark, sample):
     texts = {row["doc_id"]: row["text"].encode() for row in read_rows(sample, "documents")}
     found = queries.balanced_shards(spark, sample).collect()
