@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latelane.operators import changes
 from latelane.operators.facts import priced_items
 from latelane.operators.frames import matching, union_all
+from latelane.plans.batch_joins import lookup_keys
 from latelane.session import Stage, in_parallel
 from latelane.sources.releases import Draft
 from latelane.sources.schemas import FEEDS, MERGE_COLUMNS, MESSAGE_VERSION, SOURCES, Tables
@@ -58,17 +59,17 @@ def rows_around(draft: Draft, messages: Mapping[str, DataFrame], stage: Stage) -
     if "customers" in given:
         # An order that has since moved to another customer is merely fetched in vain.
         orders = draft.tables["market_orders"].history(draft.spark)
-        ids.append(matching(orders, given["customers"].select("customer_id")).select("order_id"))
-    order_ids, found = stage(union_all(ids).distinct()), {}
+        ids.append(matching(orders, lookup_keys(given["customers"].select("customer_id"), stage)).select("order_id"))
+    order_ids, found = lookup_keys(union_all(ids), stage), {}
+
+    def fetch_parent(name: str, column: str, parent: str) -> None:
+        users = [found[name], *(given[table] for table in (name, parent) if table in given)]
+        fetch(parent, lookup_keys(union_all(rows.select(column) for rows in users), stage))
 
     def fetch(name: str, keys: DataFrame) -> None:
         found[name] = stage(draft.lookup(name, keys))
-        following = []
-        for column, parent in SOURCES[name].parents.items():
-            if parent != "market_orders":
-                users = [found[name], *(given[table] for table in (name, parent) if table in given)]
-                following.append(partial(fetch, parent, union_all(rows.select(column) for rows in users).distinct()))
-        in_parallel(draft.spark, following)
+        links = [(column, parent) for column, parent in SOURCES[name].parents.items() if parent != "market_orders"]
+        in_parallel(draft.spark, (partial(fetch_parent, name, *link) for link in links))
 
     children = ("order_items", "order_reviews") if "order_fact" in draft else ("order_items",)
     in_parallel(draft.spark, (partial(fetch, name, order_ids) for name in ("market_orders", *children)))

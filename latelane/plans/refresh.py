@@ -20,6 +20,7 @@ from latelane.operators.quality import quality_warnings, require
 from latelane.operators.reconciliation import compare, fact_figures, figures
 from latelane.plans import feeds as feed_jobs
 from latelane.plans.audit import AUDIT_FILE, refresh_audit
+from latelane.plans.batch_joins import runtime_filters, small_broadcasts
 from latelane.plans.exports import write_reports
 from latelane.session import Stage, in_parallel, scratch
 from latelane.sources.releases import Draft, NothingPublished, Release, amend
@@ -120,6 +121,20 @@ def _refresh_model(refresh: _Refresh, stored_orders: int) -> None:
         refresh_audit(draft, growth)
 
 
+def _apply_messages(draft: Draft, messages: Mapping[str, DataFrame], batch: str | None, stage: Stage) -> None:
+    stored_orders = draft["market_orders"]
+    around = feed_jobs.rows_around(draft, messages, stage)
+    accepted = feed_jobs.store_accepted(draft, around, messages, batch)
+
+    def merge() -> None:
+        changed = feed_jobs.merge_sources(draft, around, accepted)
+        if "order_fact" in draft:
+            count = draft.notes.get("orders") or stored_orders.count()
+            _refresh_model(_Refresh(draft, around, changed, stage), count)
+
+    in_parallel(draft.spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])
+
+
 def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame], batch: str | None = None) -> Release:
     """Apply a batch of messages, by feed name, to the live release of `output` and publish the next.
 
@@ -128,22 +143,12 @@ def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame]
     quarantine and is merged with the batch that brings the parent. Merged messages are recorded under the name
     `batch`, or else under the number of the release.
     """
-    with amend(spark, output) as draft, scratch(spark) as stage:
+    with amend(spark, output) as draft, scratch(spark) as stage, small_broadcasts(spark):
         if "market_orders" not in draft:
             raise NothingPublished(f"{output} holds no sources to apply messages to.")
         feed_jobs.allow_merges(draft)
         messages = feed_jobs.due_messages(draft, feeds, stage)
-        if not messages:
-            return draft.publish()
-        stored_orders = draft["market_orders"]
-        around = feed_jobs.rows_around(draft, messages, stage)
-        accepted = feed_jobs.store_accepted(draft, around, messages, batch)
-
-        def merge() -> None:
-            changed = feed_jobs.merge_sources(draft, around, accepted)
-            if "order_fact" in draft:
-                count = draft.notes.get("orders") or stored_orders.count()
-                _refresh_model(_Refresh(draft, around, changed, stage), count)
-
-        in_parallel(spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])
+        if messages:
+            with runtime_filters(spark, union_all(rows.select("message_id") for rows in messages.values()).count()):
+                _apply_messages(draft, messages, batch, stage)
         return draft.publish()

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,7 +45,10 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_folder_lock = threading.Lock()
+_folder_lock, _settings_lock = threading.Lock(), threading.Lock()
+# By session and setting: how many running blocks have changed it, and its value before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_originals: dict[tuple[SparkSession, str], str] = {}
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -99,6 +103,25 @@ def staged(frame: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. Where blocks overlap, the last one to end restores them."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _originals.setdefault((spark, name), spark.conf.get(name))
+            _holders[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.set(name, _originals.pop((spark, name)))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """A function like `staged` for the steps of a long job, whose files go at the end of the block.

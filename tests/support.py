@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -53,6 +54,10 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def made_up_id(number: int) -> str:
+    return hashlib.md5(str(number).encode()).hexdigest()
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a source, feed or upload table. Columns that a row leaves out are null."""
     if name == "csv_files":
@@ -156,10 +161,15 @@ def scans_and_shuffles(result: DataFrame) -> tuple[int, int]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files and stored results during `action`."""
+    return stage_total(spark, action, "inputRecords")
+
+
+def stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    """The sum of one of Spark's stage metrics over all that `action` runs."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
