@@ -6,6 +6,7 @@ from latelane.plans import batch_joins, refresh
 from latelane.plans.build import begin_from_tables
 from latelane.session import configured
 from latelane.sources.parquet import ParquetFolder
+from latelane.sources.releases import begin
 from tests.support import SOUND_EXPORT, made_up_id, stage_total, write_tables
 from tests.test_refresh import message
 
@@ -50,3 +51,13 @@ def test_overlapping_blocks_restore_a_setting(spark):
         assert spark.conf.get(name) == "2k"
         block.__exit__(None, None, None)
     assert spark.conf.get(name) == before
+
+
+def bytes_stored(rows):
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return sum(size for _, size in files.collect())
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, tables, tmp_path):
+    stored = begin(spark, str(tmp_path)).replace("ids", tables["market_orders"].select("order_id"))
+    assert bytes_stored(stored) < 20 * ORDERS
