@@ -90,7 +90,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=PARQUET_CODEC)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

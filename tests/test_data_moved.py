@@ -4,7 +4,7 @@ import pytest
 
 from latelane.plans import batch_joins, refresh
 from latelane.plans.build import begin_from_tables
-from latelane.session import configured
+from latelane.session import configured, scratch
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import begin
 from tests.support import SOUND_EXPORT, made_up_id, stage_total, write_tables
@@ -61,3 +61,8 @@ def bytes_stored(rows):
 def test_stored_ids_take_less_room_than_their_text(spark, tables, tmp_path):
     stored = begin(spark, str(tmp_path)).replace("ids", tables["market_orders"].select("order_id"))
     assert bytes_stored(stored) < 20 * ORDERS
+
+
+def test_ids_between_steps_take_less_room_than_their_text(spark, tables):
+    with scratch(spark) as stage:
+        assert bytes_stored(stage(tables["market_orders"].select("order_id"))) < 20 * ORDERS
