@@ -20,7 +20,7 @@ from latelane.operators.quality import quality_warnings, require
 from latelane.operators.reconciliation import compare, fact_figures, figures
 from latelane.plans import feeds as feed_jobs
 from latelane.plans.audit import AUDIT_FILE, refresh_audit
-from latelane.plans.batch_joins import runtime_filters, small_broadcasts
+from latelane.plans.batch_joins import lookup_keys, runtime_filters, small_broadcasts
 from latelane.plans.exports import write_reports
 from latelane.session import Stage, in_parallel, scratch
 from latelane.sources.releases import Draft, NothingPublished, Release, amend
@@ -39,8 +39,9 @@ class _Refresh:
         ids = [rows.select("order_id") for name, rows in changed.items() if name in _BY_ORDER]
         if "customers" in changed:
             ids.append(matching(around["market_orders"], changed["customers"].select("customer_id")).select("order_id"))
-        self.touched = stage(union_all(ids).distinct())
-        self.before = {**around, **{name: matching(around[name], self.touched) for name in _BY_ORDER}}
+        self.touched = lookup_keys(union_all(ids), stage)
+        own = in_parallel(draft.spark, (partial(stage, matching(around[name], self.touched)) for name in _BY_ORDER))
+        self.before = {**around, **dict(zip(_BY_ORDER, own))}
         self.after = dict(self.before)
 
         def apply(name: str) -> None:

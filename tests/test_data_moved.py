@@ -3,10 +3,10 @@
 import pytest
 
 from latelane.plans import batch_joins, refresh
-from latelane.plans.build import begin_from_tables
+from latelane.plans.build import begin_from_tables, store_model
 from latelane.session import configured, scratch
 from latelane.sources.parquet import ParquetFolder
-from latelane.sources.releases import begin
+from latelane.sources.releases import begin, live
 from tests.support import SOUND_EXPORT, made_up_id, stage_total, write_tables
 from tests.test_refresh import message
 
@@ -66,3 +66,12 @@ def test_stored_ids_take_less_room_than_their_text(spark, tables, tmp_path):
 def test_ids_between_steps_take_less_room_than_their_text(spark, tables):
     with scratch(spark) as stage:
         assert bytes_stored(stage(tables["market_orders"].select("order_id"))) < 20 * ORDERS
+
+
+def test_a_refresh_shuffles_no_stored_table_whole(spark, tables, tmp_path, treat_tables_as_large):
+    draft = begin_from_tables(tables, str(tmp_path))
+    store_model(draft)
+    output = draft.publish().output
+    treat_tables_as_large()
+    assert stage_total(spark, lambda: cancel(tables, output, 50), "shuffleWriteRecords") < ORDERS / 2
+    assert live(spark, output)["seller_components"].select("orders", "delivered").collect() == [(ORDERS, ORDERS - 50)]
