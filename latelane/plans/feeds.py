@@ -86,6 +86,12 @@ def store_accepted(
     )
 
 
+def set_aside(messages: DataFrame, accepted: DataFrame, stage: Stage) -> DataFrame:
+    """The messages that were not accepted, found by their ids so that the many accepted ones are not shuffled."""
+    ids = messages.select(*MESSAGE_KEY).join(accepted, list(MESSAGE_KEY), "left_anti")
+    return matching(messages, lookup_keys(ids, stage))
+
+
 def store_refused(draft: Draft, feeds: Mapping[str, DataFrame], accepted: Mapping[str, DataFrame]) -> None:
     """Write the other messages, with their reasons, to `<feed>_quarantine`, and release those now accepted."""
 

@@ -133,7 +133,10 @@ def _apply_messages(draft: Draft, messages: Mapping[str, DataFrame], batch: str
             count = draft.notes.get("orders") or stored_orders.count()
             _refresh_model(_Refresh(draft, around, changed, stage), count)
 
-    in_parallel(draft.spark, [merge, partial(feed_jobs.store_refused, draft, messages, accepted)])
+    def quarantine(feed: str) -> None:
+        feed_jobs.store_refused(draft, {feed: feed_jobs.set_aside(messages[feed], accepted[feed], stage)}, accepted)
+
+    in_parallel(draft.spark, [merge, *(partial(quarantine, feed) for feed in messages)])
 
 
 def apply_feeds(spark: SparkSession, output: str, feeds: Mapping[str, DataFrame], batch: str | None = None) -> Release:

@@ -1,6 +1,7 @@
 """How much builds and refreshes shuffle, write and send to the driver."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from latelane.plans import batch_joins, refresh
 from latelane.plans.build import begin_from_tables, store_model
@@ -75,3 +76,23 @@ def test_a_refresh_shuffles_no_stored_table_whole(spark, tables, tmp_path, treat
     treat_tables_as_large()
     assert stage_total(spark, lambda: cancel(tables, output, 50), "shuffleWriteRecords") < ORDERS / 2
     assert live(spark, output)["seller_components"].select("orders", "delivered").collect() == [(ORDERS, ORDERS - 50)]
+
+
+def test_accepted_messages_are_not_shuffled_to_find_the_refused(spark, tables, tmp_path, treat_tables_as_large):
+    output, count, length = begin_from_tables(tables, str(tmp_path)).publish().output, 500, 6400
+    # Made-up comments that do not compress, and one score that is refused.
+    comment = F.expr(f"array_join(transform(sequence(1, {length // 64}), at -> sha2(order_id || at, 256)), '')")
+    messages = tables["order_feed"].where(f"message_id < {count}")
+    reviews = messages.withColumns(
+        {
+            "review_score": F.expr("if(message_id = 7, '9', '5')"),
+            "review_comment_message": comment,
+            "review_creation_date": F.lit("2018-10-01"),
+        }
+    ).select(tables["review_feed"].columns)
+    treat_tables_as_large()
+    batch = {"review_feed": reviews}
+    moved = stage_total(spark, lambda: refresh.apply_feeds(spark, output, batch), "shuffleWriteBytes")
+    # A message is shuffled once to find its order and once to drop its copies.
+    assert moved < 2.5 * count * length
+    assert live(spark, output)["review_feed_quarantine"].select("message_id", "reason").collect() == [(7, "bad_value")]
