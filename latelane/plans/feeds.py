@@ -49,6 +49,24 @@ def due_messages(draft: Draft, feeds: Mapping[str, DataFrame], stage: Stage) ->
     return due
 
 
+def keys_around(draft: Draft, messages: Mapping[str, DataFrame], stage: Stage) -> dict[str, DataFrame]:
+    """The keys and versions of the stored rows that the messages may replace or refer to.
+
+    Unless there are facts to refresh, a merge needs no more than that.
+    """
+    users: dict[str, list[DataFrame]] = {}
+    for feed, rows in messages.items():
+        for name in (FEEDS[feed], *SOURCES[FEEDS[feed]].parents.values()):
+            if SOURCES[name].key:
+                users.setdefault(name, []).append(rows.select(SOURCES[name].key[0]))
+
+    def fetch(name: str) -> DataFrame:
+        table = draft.tables[name].narrowed([*SOURCES[name].key, *MERGE_COLUMNS])
+        return stage(table.lookup(lookup_keys(union_all(users[name]), stage)))
+
+    return dict(zip(users, in_parallel(draft.spark, (partial(fetch, name) for name in users))))
+
+
 def rows_around(draft: Draft, messages: Mapping[str, DataFrame], stage: Stage) -> dict[str, DataFrame]:
     """The stored rows that the messages may replace or refer to, with all that their orders are built from.
 
@@ -71,7 +89,7 @@ def rows_around(draft: Draft, messages: Mapping[str, DataFrame], stage: Stage) -
         links = [(column, parent) for column, parent in SOURCES[name].parents.items() if parent != "market_orders"]
         in_parallel(draft.spark, (partial(fetch_parent, name, *link) for link in links))
 
-    children = ("order_items", "order_reviews") if "order_fact" in draft else ("order_items",)
+    children = ("order_items", "order_reviews")
     in_parallel(draft.spark, (partial(fetch, name, order_ids) for name in ("market_orders", *children)))
     return found
 

@@ -124,7 +124,8 @@ def _refresh_model(refresh: _Refresh, stored_orders: int) -> None:
 
 def _apply_messages(draft: Draft, messages: Mapping[str, DataFrame], batch: str | None, stage: Stage) -> None:
     stored_orders = draft["market_orders"]
-    around = feed_jobs.rows_around(draft, messages, stage)
+    fetch = feed_jobs.rows_around if "order_fact" in draft else feed_jobs.keys_around
+    around = fetch(draft, messages, stage)
     accepted = feed_jobs.store_accepted(draft, around, messages, batch)
 
     def merge() -> None:

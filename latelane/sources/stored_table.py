@@ -28,6 +28,10 @@ class StoredTable:
     def with_parts(self, parts: Sequence[str]) -> StoredTable:
         return replace(self, parts=parts)
 
+    def narrowed(self, names: Sequence[str]) -> StoredTable:
+        """The table with only those of its columns that are named. They must include its key."""
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name in names})
+
     def read(self, spark: SparkSession) -> DataFrame:
         if len(self.parts) == 1 or not self.key:
             return self._scan(spark, self.parts, self.columns)

@@ -8,7 +8,7 @@ from latelane.plans.build import begin_from_tables, store_model
 from latelane.session import configured, scratch
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import begin, live
-from tests.support import SOUND_EXPORT, made_up_id, stage_total, write_tables
+from tests.support import SOUND_EXPORT, made_up_id, rows_read, stage_total, write_tables
 from tests.test_refresh import message
 
 ORDERS = 20_000
@@ -96,3 +96,9 @@ def test_accepted_messages_are_not_shuffled_to_find_the_refused(spark, tables, t
     # A message is shuffled once to find its order and once to drop its copies.
     assert moved < 2.5 * count * length
     assert live(spark, output)["review_feed_quarantine"].select("message_id", "reason").collect() == [(7, "bad_value")]
+
+
+def test_a_merge_without_facts_reads_only_the_changed_source_and_its_parent(spark, tables, tmp_path):
+    output = begin_from_tables(tables, str(tmp_path)).publish().output
+    assert rows_read(spark, lambda: cancel(tables, output, 50)) < 2.5 * ORDERS
+    assert live(spark, output)["market_orders"].where("merge_action = 'updated'").count() == 50
