@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from latelane.plans import batch_joins, refresh
 from latelane.plans.build import begin_from_tables, store_model
 from latelane.session import configured, scratch
+from latelane.sources.csv_export import read_source
+from latelane.sources.csv_inspection import inspect_export
 from latelane.sources.parquet import ParquetFolder
 from latelane.sources.releases import begin, live
-from tests.support import SOUND_EXPORT, made_up_id, rows_read, stage_total, write_tables
+from tests.support import SOUND_EXPORT, made_up_id, rows_read, stage_total, write_export, write_tables
 from tests.test_refresh import message
 
 ORDERS = 20_000
@@ -102,3 +104,15 @@ def test_a_merge_without_facts_reads_only_the_changed_source_and_its_parent(spar
     output = begin_from_tables(tables, str(tmp_path)).publish().output
     assert rows_read(spark, lambda: cancel(tables, output, 50)) < 2.5 * ORDERS
     assert live(spark, output)["market_orders"].where("merge_action = 'updated'").count() == 50
+
+
+def test_one_quoted_line_break_does_not_regroup_the_other_records(spark, tmp_path, treat_tables_as_large):
+    treat_tables_as_large()
+    # Made-up comments that do not compress.
+    comments = ["".join(made_up_id(100 * row + at) for at in range(100)) for row in range(300)] + ["two\nlines"]
+    reviews = [{**SOUND_EXPORT["order_reviews"][0], "review_comment_message": comment} for comment in comments]
+    export = inspect_export(spark, write_export(tmp_path, SOUND_EXPORT | {"order_reviews": reviews}))
+    records, rows = read_source(spark, export, "order_reviews"), []
+    moved = stage_total(spark, lambda: rows.extend(records.collect()), "shuffleWriteBytes")
+    assert moved < 1.5 * sum(map(len, comments))
+    assert sorted(row.review_comment_message for row in rows) == sorted(comments)
